@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.clock import HOUR, slot_number
+from pulsemill.session import checkpointed
 
 
 def with_previous(
@@ -48,6 +49,21 @@ def top_rows(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number all the rows of a few large groups from 1 in ``rank``, by an order without ties.
+
+    The rows are range-partitioned and numbered within each part, and only the sizes of the parts
+    meet in one task. They are stored first, since a recomputation could cut other ranges.
+    """
+    rows = rows.repartitionByRange(*keys, *order).withColumn("part", F.spark_partition_id())
+    rows, part = checkpointed(rows), [*keys, "part"]
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("part")) - F.col("count")
+    offsets = rows.groupBy(*part).count().select(*part, before.alias("offset"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    numbered = rows.join(offsets, part).withColumn("rank", F.col("offset") + within)
+    return numbered.drop("part", "offset")
+
+
 def value_distribution(
     rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]
 ) -> DataFrame:

@@ -1,16 +1,22 @@
 """Getting events into shape: checked scans, ingestion of dumps, merging and compaction."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.jobs import ingest
 from pulsemill.jobs.logs import compact_logs
 from pulsemill.operators.events import both_logs
-from pulsemill.plans.sql_parts import BOTH_LOGS
+from pulsemill.periods import Period
+from pulsemill.plans.defaults import RUN_DATE
+from pulsemill.plans.sql_parts import BOTH_LOGS, IN_REPORT_WINDOW, YESTERDAY
 from pulsemill.session import scratch_folder
 from pulsemill.sources.logs import FEED, MESSAGES, read_logs, with_event_date
 from pulsemill.sources.schemas import FEED_EVENT, MESSAGE_EVENT, Schema
 
+_EVENT_COLUMNS = ("log", *{**FEED.schema, **MESSAGES.schema})
+
 
 def scan_feed_actions(spark: SparkSession, source: str) -> DataFrame:
     """The feed log, checked against its declared schema."""
@@ -28,6 +34,25 @@ def scan_message_actions(spark: SparkSession, source: str) -> DataFrame:
 SCAN_MESSAGE_ACTIONS_SQL = "SELECT * FROM message_actions"
 
 
+def filter_previous_day(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The rows of both logs that the nightly load of ``run_date`` reads, labelled by ``log``."""
+    return both_logs(*read_logs(spark, source, Period.yesterday(run_date))).select(*_EVENT_COLUMNS)
+
+
+FILTER_PREVIOUS_DAY_SQL = f"SELECT {', '.join(_EVENT_COLUMNS)} FROM {BOTH_LOGS} WHERE {YESTERDAY}"
+
+
+def filter_trailing_days(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The rows of both logs that the morning reports of ``run_date`` read, labelled by ``log``."""
+    logs = read_logs(spark, source, Period.report_window(run_date))
+    return both_logs(*logs).select(*_EVENT_COLUMNS)
+
+
+FILTER_TRAILING_DAYS_SQL = f"""
+SELECT {", ".join(_EVENT_COLUMNS)} FROM {BOTH_LOGS} WHERE {IN_REPORT_WINDOW}
+"""
+
+
 def _validation_sql(fields: str, schema: Schema) -> str:
     """Status and typed columns, from a relation of ``line_id``, ``whole`` and text fields."""
     bad_numbers = " OR ".join(

@@ -11,6 +11,8 @@ A write that fails is never listed and so leaves no rows. Nothing is ever delete
 keeps showing the table as it was when read. One job at a time may write to a table.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
 from collections.abc import Iterable, Sequence
@@ -60,6 +62,14 @@ class Table:
     small: bool = False
     file_format: str = "parquet"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """The table at ``path``, as the job that wrote it declared it."""
+        index = _latest_index(spark, path)
+        if index is None:
+            raise FileNotFoundError(f"There is no table at {path}.")
+        return cls(spark, path, **index["layout"])
+
     def exists(self) -> bool:
         """Whether the table has been created, which its first write also does."""
         return self._index()["version"] > 0
@@ -154,21 +164,33 @@ class Table:
         parse = _PARTITION_TYPES[self.schema[self.partition_by]]
         return None if value == _NULL_PARTITION else parse(value)
 
+    def _layout(self) -> dict:
+        return {
+            "schema": dict(self.schema),
+            "partition_by": self.partition_by,
+            "small": self.small,
+            "file_format": self.file_format,
+        }
+
     def _index(self) -> dict:
-        versions = files.list_names(self.spark, f"{self.path}/_index")
-        if not versions:
+        index = _latest_index(self.spark, self.path)
+        if index is None:
             return {"version": 0, "loads": {}, "progress": None}
-        index = json.loads(files.read_text(self.spark, f"{self.path}/_index/{versions[-1]}"))
-        if index["schema"] != dict(self.schema):
-            raise SchemaError(f"{self.path} holds a table of {ddl(index['schema'])}")
+        if index["layout"] != self._layout():
+            raise SchemaError(f"{self.path} holds another kind of table: {index['layout']}")
         return index
 
     def _publish(self, previous: dict, loads: dict, progress: int | str | None = None) -> None:
         index = {
             "version": previous["version"] + 1,
-            "schema": dict(self.schema),
+            "layout": self._layout(),
             "progress": previous["progress"] if progress is None else progress,
             "loads": loads,
         }
         path = f"{self.path}/_index/{index['version']:010d}.json"
         files.create_text(self.spark, path, json.dumps(index))
+
+
+def _latest_index(spark: SparkSession, path: str) -> dict | None:
+    versions = files.list_names(spark, f"{path}/_index")
+    return json.loads(files.read_text(spark, f"{path}/_index/{versions[-1]}")) if versions else None
