@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -41,29 +42,34 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("long")
 
 
-def slot_number(moment: Column | str, length: timedelta) -> Column:
-    """The number of whole slots from 1970 to ``moment``; slots are whole minutes long."""
-    if length <= timedelta(0) or length % MINUTE:
-        raise ValueError(f"A slot must last a whole number of minutes, not {length}.")
-    days = F.unix_date(F.to_date(moment)).cast("long")
-    minutes = (days * 24 + F.hour(moment)) * 60 + F.minute(moment)
-    return F.floor(minutes / (length // MINUTE))
+def duration(span: timedelta) -> str:
+    """A span as the text that windows, watermarks and triggers take."""
+    return f"{span.total_seconds():.0f} seconds"
 
 
-def slot_start(number: Column | str, length: timedelta) -> Column:
-    """The moment at which a slot numbered by :func:`slot_number` begins."""
-    return _epoch() + interval(length) * _column(number)
+def slot_start(length: timedelta, step: timedelta | None = None) -> Column:
+    """The start of the clock slot of ``time``. It is plain integer arithmetic, and so very fast.
+
+    Spark allows one such expression in a projection, and drops the rows that have no time. With a
+    ``step``, slots overlap and a row is repeated for each slot that it is in.
+    """
+    return F.window("time", duration(length), duration(step or length))["start"]
 
 
 def to_instant(moment: Column | str) -> Column:
-    """The ``timestamp`` for a zoneless UTC time, which is the only type that watermarks accept."""
-    seconds = (_column(moment) - _epoch()).cast("decimal(18, 6)")
-    return F.timestamp_seconds(seconds)
+    """A zoneless UTC time as a ``timestamp`` in whole seconds, the type that watermarks need."""
+    return F.timestamp_seconds(seconds_between(_epoch(), moment))
 
 
 def from_instant(instant: Column | str) -> Column:
     """The inverse of :func:`to_instant`."""
-    return _epoch() + interval(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return _epoch() + interval(SECOND) * F.unix_seconds(instant)
+
+
+def local_day(instant: Column | str, zone: str) -> Column:
+    """The calendar day in a time zone at an instant, by the zone's offset at that moment."""
+    wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.date_from_unix_date(F.floor(wall_clock / DAY.total_seconds()).cast("int"))
 
 
 def missed_cutoff(time_of_day: timedelta) -> Column:

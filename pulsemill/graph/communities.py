@@ -25,7 +25,7 @@ def communities(edges: DataFrame, rounds_per_level: int = 5, min_gain: float = 0
     levels, quality = [], _modularity(edges, ends)
     while True:
         grouping = _move_nodes(edges, ends, rounds_per_level, seed=len(levels))
-        edges = contract(edges, grouping)
+        edges = checkpointed(contract(edges, grouping))
         gain = _modularity(edges, ends) - quality
         if gain > 0 or not levels:
             levels.append(grouping)

@@ -23,5 +23,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ]
         winner = F.min(F.least(*draws))["id"].alias("group")
         levels.append(checkpointed(edges.groupBy(F.col("src").alias("node")).agg(winner)))
-        edges = contract(edges, levels[-1]).where(F.col("src") != F.col("dst"))
+        edges = checkpointed(contract(edges, levels[-1]).where(F.col("src") != F.col("dst")))
     return final_groups(levels, "component")

@@ -56,14 +56,16 @@ def send(edges: Salted, values: DataFrame) -> DataFrame:
 
 def contract(edges: DataFrame, grouping: DataFrame) -> DataFrame:
     """The undirected graph between groups. Edges inside a group add up to a loop on it."""
-    groups = grouping.select(F.col("node").alias("src"), "group")
-    for _ in ("one end", "the other end"):
-        edges = checkpointed(
-            salted_join(edges, groups, "src")
-            .groupBy(F.col("dst").alias("src"), F.col("group").alias("dst"))
+
+    def relabel_and_turn(half: Salted) -> DataFrame:
+        return (
+            send(half, grouping.select("node", "group"))
+            .groupBy(F.col("node").alias("src"), F.col("group").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
         )
-    return edges
+
+    salted = Salted.of(edges, "src")
+    return relabel_and_turn(salted.deal(relabel_and_turn(salted)))
 
 
 def final_groups(levels: Sequence[DataFrame], name: str) -> DataFrame:

@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import MINUTE, slot_number
+from pulsemill.functions.clock import MINUTE, slot_start
 from pulsemill.functions.metrics import known, totals
 from pulsemill.operators.conversations import unordered_pair
 from pulsemill.operators.events import between_users, user_events
 from pulsemill.session import checkpointed
 
-SIGNALS = ("peak_per_minute", "nonstop_minutes", "peak_daily_hours", "peak_receivers", "cold_contacts")
+SIGNALS = ("peak_pace", "nonstop_minutes", "peak_daily_hours", "peak_receivers", "cold_contacts")
 
 # A minute is nonstop if the account acts in at least five of its six ten-second parts.
 NONSTOP_PARTS = 5
@@ -28,18 +28,17 @@ Z_90 = 1.2816
 def behaviour_signals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each account's ``events`` and ``SIGNALS``.
 
-    * Pace: ``peak_per_minute`` is the most events in one clock minute.
+    * Pace: ``peak_pace`` is the most seconds of one clock minute with events.
     * Rhythm: ``nonstop_minutes`` counts minutes without a pause, and ``peak_daily_hours`` is the
       most hours of one day with events.
     * Contacts: ``peak_receivers`` is the most people written to in one ten-minute slot, and
       ``cold_contacts`` counts those who never wrote back.
 
-    Redeliveries are the pipeline's doing and not the account's, so they count once.
+    Redeliveries are the collector's doing and not the account's, so no signal counts rows.
     """
-    events = user_events(feed, messages).select("user_id", "time", "post_id", "receiver_id", "action")
     sent = between_users(messages).where(known("time"))
     return (
-        _pace_and_rhythm(events.distinct())
+        _pace_and_rhythm(user_events(feed, messages))
         .unionByName(_fan_out(sent), allowMissingColumns=True)
         .unionByName(_cold_contacts(sent), allowMissingColumns=True)
         .groupBy("user_id")
@@ -47,24 +46,31 @@ def behaviour_signals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _pace_and_rhythm(events: DataFrame) -> DataFrame:
-    def distinct_count(small_number: Column) -> Column:
-        return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), small_number.cast("int"))))
+def _count_distinct_below_64(number: Column) -> Column:
+    """An exact distinct count through a bit mask, which needs no shuffle of its own."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+    return F.bit_count(F.bit_or(bit))
+
 
+def _pace_and_rhythm(events: DataFrame) -> DataFrame:
     return (
-        events.groupBy("user_id", slot_number("time", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("events"), distinct_count(F.second("time") / 10).alias("parts"))
-        .groupBy("user_id", F.floor(F.col("minute") / (24 * 60)))
+        events.groupBy("user_id", slot_start(MINUTE).alias("minute"))
+        .agg(
+            F.count("*").alias("events"),
+            _count_distinct_below_64(F.second("time")).alias("pace"),
+            _count_distinct_below_64(F.second("time") / 10).alias("parts"),
+        )
+        .groupBy("user_id", F.to_date("minute"))
         .agg(
             F.sum("events").alias("events"),
-            F.max("events").alias("peak"),
+            F.max("pace").alias("pace"),
             F.count_if(F.col("parts") >= NONSTOP_PARTS).alias("nonstop_minutes"),
-            distinct_count(F.pmod(F.col("minute") / 60, F.lit(24))).alias("hours"),
+            _count_distinct_below_64(F.hour("minute")).alias("hours"),
         )
         .groupBy("user_id")
         .agg(
             *totals(["events", "nonstop_minutes"]),
-            F.max("peak").alias("peak_per_minute"),
+            F.max("pace").alias("peak_pace"),
             F.max("hours").alias("peak_daily_hours"),
         )
     )
@@ -72,7 +78,7 @@ def _pace_and_rhythm(events: DataFrame) -> DataFrame:
 
 def _fan_out(sent: DataFrame) -> DataFrame:
     return (
-        sent.groupBy("user_id", slot_number("time", FAN_OUT_WINDOW))
+        sent.groupBy("user_id", slot_start(FAN_OUT_WINDOW).alias("slot"))
         .agg(F.count_distinct("receiver_id").alias("receivers"))
         .groupBy("user_id")
         .agg(F.max("receivers").alias("peak_receivers"))

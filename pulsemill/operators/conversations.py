@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.clock import DAY, interval, seconds_between
-from pulsemill.functions.metrics import known, totals
+from pulsemill.functions.metrics import known
 from pulsemill.functions.slices import ATTRIBUTES
 from pulsemill.operators.events import between_users, day, user_events
 from pulsemill.operators.ordering import value_distribution, with_previous
+from pulsemill.session import checkpointed
 
 PAIR = ("user_a", "user_b")
 
@@ -42,14 +43,9 @@ def conversation_pairs(messages: DataFrame) -> DataFrame:
 
 def replies(messages: DataFrame, max_delay: timedelta = DAY) -> DataFrame:
     """Messages that directly follow one from the other side within ``max_delay``."""
-    turns = (
-        between_users(messages)
-        .where(known("time"))
-        .select(*unordered_pair(), "user_id", "time")
-        .distinct()
-    )
+    turns = between_users(messages).where(known("time")).select(*unordered_pair(), "user_id", "time")
     return (
-        with_previous(turns, PAIR, "user_id", F.struct("user_id", "time"))
+        with_previous(turns, PAIR, ["user_id"], F.struct("user_id", "time"))
         .where(F.col("previous.user_id") != F.col("user_id"))
         .where(F.col("time") <= F.col("previous.time") + interval(max_delay))
         .select("user_id", "time", seconds_between("previous.time", "time").alias("seconds"))
@@ -58,7 +54,7 @@ def replies(messages: DataFrame, max_delay: timedelta = DAY) -> DataFrame:
 
 def reply_times(messages: DataFrame) -> DataFrame:
     """Each day's replies and repliers, with the exact median and 90th percentile of the delay."""
-    answers = replies(messages).select(day(), "user_id", "seconds")
+    answers = checkpointed(replies(messages).select(day(), "user_id", "seconds"))
     percentiles = {"p50_seconds": 50, "p90_seconds": 90}
     repliers = answers.groupBy("day").agg(F.count_distinct("user_id").alias("repliers"))
     return (
@@ -74,20 +70,14 @@ def message_flow(feed: DataFrame, messages: DataFrame) -> DataFrame:
     A message carries only its sender's attributes. The receiver's come from an as-of join to their
     own latest event at or before the message, and are null if they have none.
     """
-    sightings = (
-        user_events(feed, messages)
-        .select(F.col("user_id").alias("receiver_id"), "time", F.struct(*ATTRIBUTES).alias("seen"))
-        .distinct()
-    )
-    deliveries = (
-        messages.where(known("user_id", "receiver_id", "time"))
-        .groupBy("receiver_id", "time", "user_id", *ATTRIBUTES)
-        .agg(F.count("*").alias("messages"))
+    sightings = user_events(feed, messages).select(
+        F.col("user_id").alias("receiver_id"), "time", *ATTRIBUTES
     )
-    # At equal times, sightings go by their attributes and come before messages.
-    timeline = deliveries.unionByName(sightings, allowMissingColumns=True).withColumn(
-        "turn", F.struct(F.col("seen").isNull(), "seen")
+    deliveries = messages.where(known("user_id", "receiver_id", "time")).select(
+        "receiver_id", "time", *ATTRIBUTES, "user_id"
     )
+    timeline = deliveries.unionByName(sightings, allowMissingColumns=True)
+    seen = F.when(~known("user_id"), F.struct(*ATTRIBUTES))
     flows = [
         F.struct(
             F.lit(name).alias("dimension"),
@@ -96,10 +86,11 @@ def message_flow(feed: DataFrame, messages: DataFrame) -> DataFrame:
         )
         for name in ATTRIBUTES
     ]
+    # A sighting has no sender, so at equal times it sorts before the messages.
     return (
-        with_previous(timeline, ["receiver_id"], "turn", F.col("seen"))
-        .where(known("messages"))
-        .select(F.inline(F.array(*flows)), "user_id", "messages")
+        with_previous(timeline, ["receiver_id"], ["user_id", *ATTRIBUTES], seen)
+        .where(known("user_id"))
+        .select(F.inline(F.array(*flows)), "user_id", "copies")
         .groupBy("dimension", "sender_value", "receiver_value")
-        .agg(*totals(["messages"]), F.count_distinct("user_id").alias("senders"))
+        .agg(F.sum("copies").alias("messages"), F.count_distinct("user_id").alias("senders"))
     )

@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution cannot split a skewed join if one side is an aggregate on the join key or is
+already partitioned by it, and it never splits a window. These helpers find the hot keys first and
+treat them apart. Which keys count as hot affects only the speed, never the result.
+"""
 
 from __future__ import annotations
 
@@ -11,51 +16,82 @@ from pyspark.sql import functions as F
 
 from pulsemill.session import cached
 
-# A key is split so that no task gets many more of its rows than this session setting allows.
+# A key is hot if it has more rows than this session setting allows one task to get from it.
 SHARD_SETTING = "spark.pulsemill.rowsPerShard"
-DEFAULT_ROWS_PER_SHARD = 200_000
+DEFAULT_ROWS_PER_SHARD = 50_000
 
-# At most this many keys are split, which bounds the broadcast. Any other key is joined whole, and
-# holds less than one part in MAX_HOT_KEYS of the rows.
+# Only this many of the hottest keys are treated apart, which bounds every broadcast here. Any
+# other key holds less than one part in MAX_HOT_KEYS of the rows, and goes the ordinary way.
 MAX_HOT_KEYS = 10_000
 
+# Key sizes are estimated from this many rows per full shard, which makes them good to about 10%.
+_PROBES_PER_SHARD = 100
 
-@dataclass(frozen=True)
-class Salted:
-    """The large side of a join, with the rows of each hot key dealt into shards.
 
-    Adaptive execution cannot split a skewed join if one side is an aggregate on the join key or
-    is already partitioned by it. Salting can, and repeats only the lookup rows of hot keys.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys with the number of ``shards`` that each would fill, or None if there are none.
+
+    This runs a job that reads the key columns and shuffles next to nothing.
+    """
+    spark = rows.sparkSession
+    rows_per_shard = int(spark.conf.get(SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD)))
+    probes = min(_PROBES_PER_SHARD, rows_per_shard)
+    most_shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = (
+        rows.select(*keys)
+        .sample(probes / rows_per_shard, seed=0)
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") > probes)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / probes), F.lit(most_shards)).alias("shards"))
+        .toArrow()
+    )
+    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join to a ``lookup`` with one row per key, fit for raw rows with any number of copies.
+
+    The rows of hot keys are not shuffled at all: their few lookup rows are broadcast to them.
     """
+    hot = hot_keys(rows, [key])
+    if hot is None:
+        return rows.join(lookup, key)
+    in_place = rows.join(F.broadcast(lookup.join(hot, key, "semi")), key)
+    return rows.join(hot, key, "anti").join(lookup, key).unionByName(in_place)
+
+
+@dataclass(frozen=True)
+class Salted:
+    """Distinct rows, such as edges, made ready for joins by dealing each hot key into shards."""
 
     rows: DataFrame
     key: str
-    hot_keys: DataFrame | None
+    hot: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Salted:
-        """Count the rows per key, which runs a job, and deal those of hot keys by their content."""
-        spark = rows.sparkSession
-        rows_per_shard = int(spark.conf.get(SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD)))
-        sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
-        hottest = sizes.where(F.col("shards") > 1).orderBy(F.desc("shards"), key)
-        found = hottest.limit(MAX_HOT_KEYS).toArrow()
-        if not found.num_rows:
-            return cls(rows, key, None)
-        hot_keys = F.broadcast(spark.createDataFrame(found))
-        shard = F.pmod(F.xxhash64(*rows.columns), F.coalesce("shards", F.lit(1)))
-        dealt = rows.join(hot_keys, key, "left").withColumn("shard", shard).drop("shards")
-        return cls(dealt, key, hot_keys)
+        """Find the hot keys of ``rows`` and deal them."""
+        return cls(rows, key, hot_keys(rows, [key])).deal(rows)
+
+    def deal(self, rows: DataFrame) -> Salted:
+        """Deal other rows with the same hot keys. A row's content picks its shard."""
+        if self.hot is not None:
+            shard = F.pmod(F.xxhash64(*rows.columns), F.coalesce("shards", F.lit(1)))
+            rows = rows.join(self.hot, self.key, "left").withColumn("shard", shard).drop("shards")
+        return replace(self, rows=rows)
 
     @property
     def _join_keys(self) -> list[str]:
-        return [self.key] if self.hot_keys is None else [self.key, "shard"]
+        return [self.key] if self.hot is None else [self.key, "shard"]
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join of the rows to ``lookup``, which has few rows per key."""
-        if self.hot_keys is not None:
+        """An inner or left join to ``lookup``, whose rows are repeated for the hot keys only."""
+        if self.hot is not None:
             shards = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
-            lookup = lookup.join(self.hot_keys, self.key, "left").withColumn("shard", shards)
+            lookup = lookup.join(self.hot, self.key, "left").withColumn("shard", shards)
         return self.rows.join(lookup, self._join_keys, how).drop("shard", "shards")
 
     @contextmanager
@@ -69,9 +105,3 @@ class Salted:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """A single :class:`Salted` join. It reads ``rows`` twice, so they should be cheap to read."""
     return Salted.of(rows, key).join(lookup, how)
-
-
-def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``other``, with null matching null."""
-    taken = other.select(*[F.col(key).alias(f"taken_{key}") for key in keys])
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"taken_{key}")) for key in keys], "anti")

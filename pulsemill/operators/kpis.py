@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemill.functions.clock import SECOND, local_day, slot_start, to_instant
 from pulsemill.functions.metrics import (
     FEED_COUNTERS,
     ctr,
@@ -138,23 +139,16 @@ def feed_kpis_in_zones(feed: DataFrame, zones: Sequence[str]) -> DataFrame:
     Rows are merged per user and combination of local days before they are repeated per zone.
     """
     local_days = {zone: f"day_{number}" for number, zone in enumerate(zones)}
-    usage = (
-        feed.where(known("time"))
-        .groupBy(
-            "user_id",
-            *[
-                F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), "time")).alias(name)
-                for zone, name in local_days.items()
-            ],
-        )
-        .agg(*feed_counts())
-    )
     zone_days = [
         F.struct(F.lit(zone).alias("time_zone"), F.col(name).alias("day"))
         for zone, name in local_days.items()
     ]
     return (
-        usage.select(F.inline(F.array(*zone_days)), "user_id", *FEED_COUNTERS)
+        feed.withColumn("at", to_instant(slot_start(SECOND)))
+        .groupBy("user_id", *[local_day("at", zone).alias(n) for zone, n in local_days.items()])
+        .agg(*feed_counts())
+        .repartition("user_id")
+        .select(F.inline(F.array(*zone_days)), "user_id", *FEED_COUNTERS)
         .groupBy("time_zone", "day")
         .agg(F.count_distinct("user_id").alias("dau"), *totals(FEED_COUNTERS))
         .select("time_zone", "day", "dau", "likes", "views", ctr())

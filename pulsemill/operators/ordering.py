@@ -5,37 +5,45 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import HOUR, slot_number
+from pulsemill.functions.clock import HOUR, slot_start
+from pulsemill.operators.joins import hot_keys
 from pulsemill.session import checkpointed
 
 
 def with_previous(
-    timeline: DataFrame, keys: Sequence[str], tiebreak: str, value: Column
+    timeline: DataFrame, keys: Sequence[str], tiebreak: Sequence[str], value: Column
 ) -> DataFrame:
-    """Add ``previous``: the latest non-null ``value`` among the earlier rows with the same keys.
+    """The distinct rows of ``timeline``, with their number of ``copies`` and a ``previous`` value.
 
-    Rows are ordered by their non-null ``time`` and then by ``tiebreak``. This serves both as
-    ``lag`` and, over a union of two inputs, as an as-of join. A key's rows are sorted one clock
-    hour at a time. Each hour is opened by a seed row that carries the last value of the hours
-    before it, and the seeds come from a window over just one summary row per hour.
+    That is the latest non-null ``value`` among the earlier rows with the same keys, in the order of
+    the non-null ``time`` and then of ``tiebreak``. This serves both as ``lag`` and, over a union of
+    two inputs, as an as-of join.
+
+    An ordinary key takes one shuffle. A hot key is sorted one clock hour at a time: each hour is
+    opened by a seed row with the last value of the hours before it, and the seeds come from a
+    window over just one summary row per hour.
     """
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.last("offered", ignorenulls=True)
-    rows = timeline.withColumns({"hour": slot_number("time", HOUR), "offered": value})
-    position = F.when(F.col("offered").isNotNull(), F.struct("time", tiebreak))
-    seeds = (
-        rows.groupBy(*keys, "hour")
-        .agg(F.max_by("offered", position).alias("offered"))
-        .withColumn("offered", latest.over(earlier.partitionBy(*keys).orderBy("hour")))
-        .where(F.col("offered").isNotNull())
-    )
-    in_hour = earlier.partitionBy(*keys, "hour").orderBy(F.asc_nulls_first("time"), tiebreak)
-    return (
-        rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumn("previous", latest.over(in_hour))
-        .where(F.col("time").isNotNull())
-        .drop("hour", "offered")
-    )
+
+    def merged(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*timeline.columns).agg(F.count("*").alias("copies"))
+        return distinct.withColumn("previous", value)
+
+    def shifted(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*order)
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("previous", F.last("previous", ignorenulls=True).over(earlier))
+
+    in_order, hot = ["time", *tiebreak], hot_keys(timeline, keys)
+    ordinary = timeline if hot is None else timeline.join(hot, list(keys), "anti")
+    result = shifted(merged(ordinary.repartition(*keys)), keys, in_order)
+    if hot is None:
+        return result
+    busy = merged(timeline.join(hot, list(keys), "semi")).withColumn("hour", slot_start(HOUR))
+    last_in_hour = F.max_by("previous", F.when(F.col("previous").isNotNull(), F.struct(*in_order)))
+    seeds = shifted(busy.groupBy(*keys, "hour").agg(last_in_hour.alias("previous")), keys, ["hour"])
+    # A seed has no time, and so sorts first.
+    seeded = shifted(busy.unionByName(seeds, allowMissingColumns=True), [*keys, "hour"], in_order)
+    return result.unionByName(seeded.where(F.col("time").isNotNull()).drop("hour"))
 
 
 def top_rows(

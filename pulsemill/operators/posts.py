@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import DAY, HOUR, seconds_between, slot_number
-from pulsemill.functions.metrics import (
-    FEED_COUNTERS,
-    ctr,
-    feed_counts,
-    is_like,
-    is_view,
-    known,
-    totals,
-)
+from pulsemill.functions.clock import DAY, seconds_between
+from pulsemill.functions.metrics import ctr, feed_counts, is_like, is_view, known
 from pulsemill.operators.events import day
+from pulsemill.operators.joins import lookup_join
 from pulsemill.operators.ordering import top_rows, with_previous
 
 
@@ -39,13 +32,10 @@ def top_posts(feed: DataFrame, count: int = 10) -> DataFrame:
 def like_attribution(feed: DataFrame) -> DataFrame:
     """Each distinct like with the user's latest view of that post at or before it, if any."""
     pair = ["user_id", "post_id"]
-    timeline = (
-        feed.where(known(*pair, "time") & (is_view() | is_like()))
-        .select(*pair, "time", is_like().alias("is_like"))
-        .distinct()
-    )
+    actions = feed.where(known(*pair, "time") & (is_view() | is_like()))
+    timeline = actions.select(*pair, "time", is_like().alias("is_like"))
     return (
-        with_previous(timeline, pair, "is_like", F.when(~F.col("is_like"), F.col("time")))
+        with_previous(timeline, pair, ["is_like"], F.when(~F.col("is_like"), F.col("time")))
         .where("is_like")
         .select(
             *pair,
@@ -57,24 +47,14 @@ def like_attribution(feed: DataFrame) -> DataFrame:
 
 
 def attention_decay(feed: DataFrame) -> DataFrame:
-    """Posts, views, likes and CTR by the number of 24-hour periods since a post's first event.
-
-    A post's first time is attached to each hour in which the post has events. Joining on post and
-    hour then spreads a pinned post over as many tasks as it has hours.
-    """
-    events = feed.where(known("post_id", "time")).withColumn("hour", slot_number("time", HOUR))
-    births = (
-        events.groupBy("post_id", "hour")
-        .agg(F.min("time").alias("born"))
-        .withColumn("born", F.min("born").over(Window.partitionBy("post_id")))
-    )
+    """Posts, views, likes and CTR by the number of 24-hour periods since a post's first event."""
+    events = feed.where(known("post_id", "time")).select("post_id", "time", "action")
+    births = events.groupBy("post_id").agg(F.min("time").alias("born"))
     age = F.floor(seconds_between("born", "time") / DAY.total_seconds()).cast("int")
     one_row_per_age = (
-        events.groupBy("post_id", "hour", "time")
-        .agg(*feed_counts())
-        .join(births, ["post_id", "hour"])
+        lookup_join(events, births, "post_id")
         .groupBy(age.alias("age_days"))
-        .agg(F.count_distinct("post_id").alias("posts"), *totals(FEED_COUNTERS))
+        .agg(F.count_distinct("post_id").alias("posts"), *feed_counts())
     )
     so_far = Window.orderBy("age_days")
     ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import interval, slot_number
+from pulsemill.functions.clock import interval, slot_start
 from pulsemill.functions.metrics import feed_counts, totals
 from pulsemill.operators.events import user_events
 
@@ -21,7 +21,7 @@ def fragments(events: DataFrame, counts: Sequence[Column], gap: timedelta) -> Da
     This happens before the shuffle, and leaves even the busiest account one row per slot.
     """
     return (
-        events.groupBy("user_id", slot_number("time", gap).alias("slot"))
+        events.groupBy("user_id", slot_start(gap).alias("slot"))
         .agg(
             F.min("time").alias("session_start"),
             F.max("time").alias("session_end"),

@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.sources.files import make_temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -16,7 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Iterations and micro-batches repeat their plans, which need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -48,17 +52,22 @@ def _local_folder() -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. What is written there stays."""
     return f"{shared_folder(spark)}/pulsemill/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, for data that is of no use once the application ends."""
+    return make_temporary_folder(spark, f"{shared_folder(spark)}/pulsemill")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
 
     Unlike ``DataFrame.checkpoint``, a table also gives the planner its true size. Estimates would
     multiply from one round of an iteration to the next.
     """
-    path = scratch_folder(rows.sparkSession, "checkpoint")
+    path = f"{temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

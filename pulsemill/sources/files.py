@@ -29,14 +29,35 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (store, location), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    if store.exists(destination) or not store.rename(location, destination):
+        raise FileExistsError(f"Cannot create {new_path}; another job may have got there first.")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole under a name that is not taken yet."""
-    store, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = store.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    store, location = _locate(spark, draft)
+    stream = store.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if store.exists(location) or not store.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job in the meantime.")
+    move(spark, draft, path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, unique name, which goes away when the Spark application ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return folder

@@ -20,10 +20,9 @@ from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsemill.operators.joins import without_keys
 from pulsemill.session import cached
 from pulsemill.sources import files
 from pulsemill.sources.schemas import Schema, SchemaError, check, ddl
@@ -138,15 +137,20 @@ class Table:
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Put ``changes`` in place of the stored rows with the same keys, null matching null.
 
-        A change that fails ``keep`` only removes its key. Just the partitions that ``changes``
-        touch are rewritten, so a key must stay in its partition.
+        Rows that fail ``keep`` are not stored, so such a change just removes its key. Only the
+        partitions that ``changes`` touch are rewritten, so a key must stay in its partition.
         """
         with cached(changes.select(*self.schema)) as changed:
             touched = distinct_values(changed, self.partition_by)
-            if touched:
-                unchanged = without_keys(self.read(touched), changed, keys)
-                added = changed if keep is None else changed.where(keep)
-                self.replace(unchanged.unionByName(added), touched)
+            if not touched:
+                return
+            stored = self.read(touched).withColumn("is_new", F.lit(False))
+            latest = (
+                stored.unionByName(changed.withColumn("is_new", F.lit(True)))
+                .withColumn("has_new", F.max("is_new").over(Window.partitionBy(*keys)))
+                .where(F.col("is_new") == F.col("has_new"))
+            )
+            self.replace(latest if keep is None else latest.where(keep), touched)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         check(rows, self.schema, f"rows for {self.path}")

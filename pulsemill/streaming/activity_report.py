@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.metrics import known, totals
+from pulsemill.functions.metrics import is_like, is_view, known
 from pulsemill.functions.slices import ATTRIBUTES
 from pulsemill.jobs.activity_report import report_table
-from pulsemill.operators.activity import feed_activity, message_links, report_from_parts
-from pulsemill.operators.events import both_logs
+from pulsemill.operators.activity import Grain, message_links, report_from_parts
 from pulsemill.session import cached
-from pulsemill.sources.logs import FEED, LOGS, MESSAGES
+from pulsemill.sources.logs import FEED, MESSAGES
 from pulsemill.sources.schemas import USER_ATTRIBUTES
 from pulsemill.sources.tables import Table, distinct_values
 from pulsemill.streaming.core import read_stream, start
 
-# Rows with views are sums of the feed, and rows with messages are links between two users.
-SUBTOTALS = {
-    "event_date": "date",
-    **USER_ATTRIBUTES,
-    **dict.fromkeys(["views", "likes", "user_id", "receiver_id", "messages"], "bigint"),
-}
+# A subtotal with views sums up feed rows, and one with messages is a link between two users.
+_KEYS = {"event_date": "date", **USER_ATTRIBUTES, "user_id": "bigint", "receiver_id": "bigint"}
+_SUMS = dict.fromkeys(["views", "likes", "messages"], "bigint")
 
 
 def start_activity_report(
@@ -35,27 +31,27 @@ def start_activity_report(
     summed up again from their subtotals.
     """
     report = report_table(spark, target)
-    subtotals = Table(spark, f"{target}/subtotals", SUBTOTALS, "event_date")
+    subtotals = Table(spark, f"{target}/subtotals", {**_KEYS, **_SUMS}, "event_date")
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(_subtotals(batch)) as arrived:
+        sums = [F.sum(name).alias(name) for name in _SUMS]
+        with cached(batch.groupBy(*_KEYS).agg(*sums)) as arrived:
             days = distinct_values(arrived, "event_date")
-            if not days:
-                return
             if subtotals.progress() != number:
                 subtotals.append(arrived, number)
         stored = subtotals.read(days)
         feed_totals, links = stored.where(known("views")), stored.where(known("messages"))
         report.replace(report_from_parts(feed_totals, links), days)
 
-    return start(both_logs(*[read_stream(spark, source, log) for log in LOGS]), target, write, every)
-
-
-def _subtotals(batch: DataFrame) -> DataFrame:
-    feed_totals = feed_activity(batch.where(F.col("log") == FEED.label), ATTRIBUTES)
-    links = (
-        message_links(batch.where(F.col("log") == MESSAGES.label))
-        .groupBy("event_date", "user_id", "receiver_id", *ATTRIBUTES)
-        .agg(*totals(["messages"]))
+    actions = (
+        read_stream(spark, source, FEED)
+        .where(known("time"))
+        .select(
+            Grain.DAY.start(),
+            *ATTRIBUTES,
+            F.when(is_view(), 1).otherwise(0).alias("views"),
+            F.when(is_like(), 1).otherwise(0).alias("likes"),
+        )
     )
-    return feed_totals.unionByName(links, allowMissingColumns=True)
+    messages = message_links(read_stream(spark, source, MESSAGES))
+    return start(actions.unionByName(messages, allowMissingColumns=True), target, write, every)

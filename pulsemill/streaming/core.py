@@ -8,15 +8,17 @@ batch boundaries or restarts.
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsemill.functions.clock import duration
 from pulsemill.sources import files
 from pulsemill.sources.logs import Log
-from pulsemill.sources.schemas import ddl, read_checked
+from pulsemill.sources.schemas import check, ddl
 
 # The live jobs count a row only if it was loaded at most this long after its event.
 MAX_DELAY = timedelta(hours=1)
@@ -24,18 +26,29 @@ MAX_DELAY = timedelta(hours=1)
 # Every watermark trails by this much more than it must, for files that arrive a little out of turn.
 ARRIVAL_SLACK = timedelta(minutes=15)
 
+# A stream starts with these settings, unless its session has chosen others.
+STREAM_SETTINGS = {
+    # State goes to disk instead of the heap, and a checkpoint uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for the watermark, so a batch without rows has nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def read_stream(spark: SparkSession, source: str, log: Log) -> DataFrame:
     """A log as a stream with its declared schema, which the files already there must have."""
     path = f"{source}/{log.name}.parquet"
     if files.list_names(spark, path):
-        read_checked(spark, path, log.schema)
-    return spark.readStream.schema(ddl(log.schema)).parquet(path).select(*log.schema)
+        check(spark.read.parquet(path, recursiveFileLookup=True), log.schema, path)
+    return spark.readStream.schema(ddl(log.schema)).parquet(path, recursiveFileLookup=True)
 
 
 def watermarked(rows: DataFrame, lag: timedelta) -> DataFrame:
     """Declare that the ``event_time`` of a row trails the latest one seen by at most ``lag``."""
-    return rows.withWatermark("event_time", f"{(lag + ARRIVAL_SLACK).total_seconds():.0f} seconds")
+    return rows.withWatermark("event_time", duration(lag + ARRIVAL_SLACK))
 
 
 def first_sightings(rows: DataFrame, lag: timedelta | None = None) -> DataFrame:
@@ -77,8 +90,20 @@ def start(
         finally:
             spark.catalog.dropGlobalTempView(view)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch)
-    writer = writer.option("checkpointLocation", f"{target}/_checkpoint")
-    if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds():.0f} seconds").start()
+    trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
+    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    with _stream_settings(spark):
+        return writer.start(checkpointLocation=f"{target}/_checkpoint")
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need not outlast that moment."""
+    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STREAM_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -102,4 +102,5 @@ def start_feed_sessions(
             table.replace(sessions.withColumn("end_date", F.to_date("session_end")), days, number)
 
     accepted = known("user_id") & arrived_within(MAX_DELAY)
-    return start(read_stream(spark, source, FEED).where(accepted), target, write, every)
+    actions = read_stream(spark, source, FEED).where(accepted).select("user_id", "time", "action")
+    return start(actions, target, write, every)

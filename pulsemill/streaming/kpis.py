@@ -75,7 +75,7 @@ def start_app_intraday(
 
     Each log has a watermark of its own, so one may lag behind the other without losing rows.
     """
-    quarter = clock.slot_start(clock.slot_number("time", QUARTER_HOUR), QUARTER_HOUR)
+    quarter = clock.slot_start(QUARTER_HOUR)
     streams = [
         _with_newcomers(
             read_stream(spark, source, log)

@@ -98,13 +98,11 @@ def start_burst_alerts(
 
     An alert is written as soon as it is due, and its counts are updated as more messages arrive.
     """
-    step = clock.slot_number("time", BURST_STEP)
-    window_start = clock.to_instant(clock.slot_start("step", BURST_STEP)).alias("event_time")
+    window_start = clock.to_instant(clock.slot_start(BURST_WINDOW, BURST_STEP))
     messages = (
         read_stream(spark, source, MESSAGES)
         .where(known("user_id", "receiver_id") & clock.arrived_within(MAX_DELAY))
-        .withColumn("step", F.explode(F.sequence(step - BURST_WINDOW // BURST_STEP + 1, step)))
-        .select(window_start, "user_id", "receiver_id")
+        .select(window_start.alias("event_time"), "user_id", "receiver_id")
     )
     alerts = (
         _with_new_pairs(messages, lag=MAX_DELAY + BURST_WINDOW)
@@ -136,7 +134,7 @@ def start_unanswered(
     """
 
     def role(name: str, asker: str, asked: str, hours_back: int) -> Column:
-        hour = clock.slot_start(clock.slot_number("time", ANSWER_WITHIN) - hours_back, ANSWER_WITHIN)
+        hour = F.col("hour") - clock.interval(hours_back * ANSWER_WITHIN)
         return F.struct(
             F.lit(name).alias("role"),
             F.col(asker).alias("user_id"),
@@ -160,6 +158,7 @@ def start_unanswered(
     messages = (
         between_users(read_stream(spark, source, MESSAGES))
         .where(clock.arrived_within(MAX_DELAY))
+        .withColumn("hour", clock.slot_start(ANSWER_WITHIN))
         .select(F.inline(roles), "time")
     )
     waiting = (

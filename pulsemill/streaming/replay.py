@@ -1,18 +1,20 @@
 """Feeding stored logs to a streaming job in their order of arrival, to backfill or rehearse it."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.clock import MINUTE, slot_number
-from pulsemill.session import scratch_folder
+from pulsemill.session import temporary_folder
+from pulsemill.sources import files
 from pulsemill.sources.logs import Log
 
 StreamJob = Callable[[SparkSession, str, str], StreamingQuery]
 
+# A file is read by one task, so this keeps a delivery spread over the cluster.
+ROWS_PER_FILE = 500_000
+
 
 def replay(
     spark: SparkSession,
@@ -20,19 +22,24 @@ def replay(
     logs: Sequence[Log],
     source: str,
     target: str,
-    deliveries: int = 3,
+    step: str = "month",
 ) -> None:
-    """Deliver ``logs`` to ``job`` in equal spans of ``loaded_at``, with their rows unchanged.
+    """Deliver ``logs`` to ``job`` one ``day``, ``week`` or ``month`` of ``loaded_at`` at a time.
 
-    The job is started anew for each delivery, and picks up from its checkpoint.
+    The rows are unchanged. The job is started anew for each delivery, and picks up from its
+    checkpoint.
     """
-    stored = {log.name: log.read(spark, source) for log in logs}
-    minute = slot_number("loaded_at", MINUTE)
-    arrivals = reduce(DataFrame.union, (rows.select("loaded_at") for rows in stored.values()))
-    first, last = arrivals.agg(F.min(minute), F.max(minute)).toDF("first", "last").fillna(0).first()
-    delivery = F.floor((minute - first) * deliveries / (last - first + 1))
-    inbox = scratch_folder(spark, "inbox")
-    for number in range(deliveries):
-        for name, rows in stored.items():
-            rows.where(delivery == number).write.parquet(f"{inbox}/{name}.parquet", mode="append")
-        job(spark, inbox, target).awaitTermination()
+    work, load_date = temporary_folder(spark), F.to_date("loaded_at")
+    delivery = load_date if step == "day" else F.trunc(load_date, step)
+    waiting = {}
+    for log in logs:
+        rows = log.read(spark, source).withColumn("delivery", delivery)
+        writer = rows.write.partitionBy("delivery").option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(f"{work}/{log.name}")
+        files.make_folder(spark, f"{work}/inbox/{log.name}.parquet")
+        for name in files.list_names(spark, f"{work}/{log.name}"):
+            waiting.setdefault(name, []).append(log.name)
+    for name in sorted(waiting):
+        for log_name in waiting[name]:
+            files.move(spark, f"{work}/{log_name}/{name}", f"{work}/inbox/{log_name}.parquet/{name}")
+        job(spark, f"{work}/inbox", target).awaitTermination()
