@@ -15,9 +15,9 @@ from pulsemill.session import cached
 
 def _weighted_points(rows: DataFrame, features: Sequence[Column], *extra: Column) -> DataFrame:
     """Equal examples as one, with a ``weight``. It leaves a fit as it is and shortens each pass."""
-    points = rows.groupBy(F.array(*[f.cast("double") for f in features]).alias("features"), *extra)
+    points = rows.groupBy(F.array(*[f.cast("double") for f in features]).alias("point"), *extra)
     weighted = points.agg(F.count("*").alias("weight"))
-    return weighted.withColumn("features", array_to_vector(F.col("features")))
+    return weighted.withColumn("features", array_to_vector(F.col("point")))
 
 
 def fit_probability(
@@ -43,15 +43,17 @@ def fit_clusters(
     """The number of the nearest k-means centre, from the best of ``restarts`` seeded fits.
 
     Centres are numbered from 0 by the sum of their coordinates. There are fewer than ``count`` if
-    the rows have fewer distinct points.
+    the rows have fewer distinct points. MLlib draws its start by position, so the points are first
+    laid out by their values, which makes the fit independent of how the rows were stored.
     """
-    with cached(_weighted_points(rows, features)) as points:
-        if points.count() < 2:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = _weighted_points(rows, features).repartition(tasks, "point")
+    with cached(laid_out.sortWithinPartitions("point")) as points:
+        count = min(count, points.count())
+        if count < 2:
             return F.lit(0)
-        fits = [
-            KMeans(k=count, seed=seed, maxIter=rounds, tol=0.005, weightCol="weight").fit(points)
-            for seed in range(restarts)
-        ]
+        kmeans = KMeans(k=count, initMode="random", maxIter=rounds, tol=0.005, weightCol="weight")
+        fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
     point = F.array(*features)

@@ -72,7 +72,8 @@ def _user_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
     directions = centred.withColumn("length", length).withColumns(
         {axis: F.round(F.col(axis) / F.col("length"), 3) for axis in EMBEDDING}
     )
-    taste = fit_clusters(directions, [F.col(axis) for axis in EMBEDDING], tastes, rounds=10)
+    axes = [F.col(axis) for axis in EMBEDDING]
+    taste = fit_clusters(directions, axes, tastes, restarts=2, rounds=10)
     return directions.select("user_id", "likes", taste.alias("taste"))
 
 

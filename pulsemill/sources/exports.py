@@ -48,11 +48,12 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     written_as = {name: legacy for legacy, name in schemas.LEGACY_NAMES.items()}
     keys = {name: written_as.get(name, name) for name in schemas.MESSAGE_EVENT}
     layout = f"array<struct<{schemas.ddl(dict.fromkeys(keys.values(), 'string'))}>>"
-    # from_json ignores whatever follows an object. As the first element of an array, with a null
-    # for the second, the line must be exactly one value.
-    values = F.from_json(F.concat(F.lit("["), "line", F.lit(",null]")), layout, _STRICT_JSON)
+    # from_json ignores whatever follows a complete value. So the line goes into an array, followed
+    # by its own digest: that comes out as the second element only if the line is exactly one value.
+    wrapped = F.concat(F.lit("["), "line", F.lit(',{"os":"'), F.md5("line"), F.lit('"}]'))
+    values = F.from_json(wrapped, layout, _STRICT_JSON)
     first = F.get("values", 0)
-    whole = (F.size("values") == 2) & first.isNotNull() & F.get("values", 1).isNull()
+    whole = first.isNotNull() & (F.get("values", 1)["os"] == F.md5("line"))
     record = F.when(whole, F.struct(*[first[key].alias(name) for name, key in keys.items()]))
     records = lines.withColumn("values", values).withColumn("record", record)
     return _typed(records, schemas.MESSAGE_EVENT)

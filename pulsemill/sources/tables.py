@@ -110,9 +110,9 @@ class Table:
         """The rows of the given partitions, or of the whole table."""
         folders = self.folders(partitions)
         reader = self.spark.read.schema(ddl({**self.schema, "load": "string"}))
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.load(folders, self.file_format).select(*self.schema)
+        if not folders:
+            return reader.parquet().select(*self.schema)
+        return reader.load(folders, self.file_format, basePath=self.path).select(*self.schema)
 
     def append(self, rows: DataFrame, progress: int | str | None = None) -> None:
         """Add ``rows`` and keep every stored row."""

@@ -1,8 +1,9 @@
 import pytest
 
+from pulsemill.operators.joins import SHARD_SETTING
 from pulsemill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_data import write_odd_source
+from tests.support import action, message, write_source
 
 
 @pytest.fixture(scope="session")
@@ -17,5 +18,62 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
+
+
+@pytest.fixture
+def small_shards(spark):
+    """Make a key with over a dozen rows hot, so that small inputs take the paths for skew."""
+    spark.conf.set(SHARD_SETTING, "12")
+    yield
+    spark.conf.unset(SHARD_SETTING)
+
+
+@pytest.fixture(scope="session")
+def odd_source(tmp_path_factory):
+    return write_odd_source(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def worked_example(tmp_path_factory):
+    """Logs small enough to work out by hand, for a run on 2024-01-31.
+
+    On the 30th, user 1 uses both products, 2 only the messenger, and 5 only the feed. User 3 sends
+    but receives nothing, 4 only receives, and 6 writes from two systems, once to themselves.
+    """
+    third, second = {"age": 30, "os": "Android"}, {"gender": 0, "os": "Android"}
+    feed = [
+        action(3, "2024-01-22 23:59:59", **third),
+        action(3, "2024-01-23 00:00:00", **third),
+        action(1, "2024-01-29 10:00:00", "like"),
+        action(1, "2024-01-30 00:00:00"),
+        action(1, "2024-01-30 09:00:00"),
+        action(1, "2024-01-30 09:01:00", "like"),
+        action(5, "2024-01-30 12:00:00", "like", gender=0, age=40),
+        action(3, "2024-01-30 23:59:59", **third),
+        action(1, "2024-01-31 00:00:00"),
+    ]
+    messages = [
+        message(2, 1, "2024-01-23 10:00", **second),
+        message(2, 1, "2024-01-25 10:00", **second),
+        message(1, 2, "2024-01-30 08:00"),
+        message(1, 2, "2024-01-30 08:05"),
+        message(1, 4, "2024-01-30 08:10"),
+        message(2, 1, "2024-01-30 09:00", **second),
+        message(3, 1, "2024-01-30 10:00", **third),
+        message(6, 2, "2024-01-30 11:00", age=40),
+        message(6, 6, "2024-01-30 11:30", age=40, os="Android"),
+    ]
+    folder = tmp_path_factory.mktemp("example")
+    return write_source(folder, feed_actions=feed, message_actions=messages)
+
+
+@pytest.fixture
+def target(tmp_path):
+    return str(tmp_path / "target")

@@ -2,16 +2,19 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
-from pulsemill.sources import schemas
+from pulsemill.sources import files, schemas
 
 TABLES = {
     "feed_actions": schemas.FEED_LOG,
@@ -117,6 +120,21 @@ def assert_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
     actual, expected = result.toArrow(), run_duckdb(sql, source)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    layouts = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    assert layouts[0] == layouts[1], layouts
     assert_rows(actual, expected)
+
+
+@contextmanager
+def crash_before_publishing(number: int) -> Iterator[None]:
+    """Expect a job to die with the files of its ``number``-th write in place but not yet listed."""
+    create_text, calls = files.create_text, count(1)
+
+    def create_or_crash(*arguments) -> None:
+        if next(calls) == number:
+            raise RuntimeError("simulated crash")
+        create_text(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(files, "create_text", create_or_crash)
+        yield
