@@ -14,7 +14,7 @@ from pulsemill.plans.registry import all_plans
 from pulsemill.session import build_session, scratch_folder
 from pulsemill.sources.catalog import register_logs, run_sql
 from pulsemill.sources.tables import Table
-from pulsemill.streaming import feed, kpis, messenger
+from pulsemill.streaming import feed, kpis, messenger, unanswered
 from pulsemill.streaming.activity_report import start_activity_report
 
 
@@ -75,6 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "replace-days": activity_report.replace_days,
     "catch-up": activity_report.catch_up,
     "correct-late": activity_report.correct_late_days,
+    "repair-report": activity_report.repair,
     "feed-report": morning_reports.write_feed_report,
     "app-report": morning_reports.write_app_report,
     "ingest-feed": ingest.ingest_feed_export,
@@ -93,7 +94,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-feed-sessions": feed.start_feed_sessions,
     "stream-contact-totals": messenger.start_contact_totals,
     "stream-burst-alerts": messenger.start_burst_alerts,
-    "stream-unanswered": messenger.start_unanswered,
+    "stream-unanswered": unanswered.start_unanswered,
     "query": run_plan,
     "sql": run_statement,
     "read": read_table,

@@ -33,5 +33,5 @@ def logistic(margin: Column) -> Column:
 def smoothed_rate(
     hits: Column, trials: Column, mean: Column | float, strength: Column | float
 ) -> Column:
-    """A rate pulled towards ``mean``, as if there had been ``strength`` more trials at that rate."""
+    """A rate pulled towards ``mean``, as if by ``strength`` more trials at that rate."""
     return (hits + mean * strength) / (trials + strength)

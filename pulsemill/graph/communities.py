@@ -8,11 +8,11 @@ from pulsemill.graph.edges import contract, degrees, final_groups, send
 from pulsemill.operators.joins import Salted, salted_join
 from pulsemill.session import checkpointed
 
-# The share of the nodes that may move in one round. If all did, neighbours would keep trading places.
+# The share of the nodes that may move in a pass. If all did, neighbours would keep trading places.
 MOVING_PERCENT = 70
 
 
-def communities(edges: DataFrame, rounds_per_level: int = 5, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, passes_per_level: int = 5, min_gain: float = 0.01) -> DataFrame:
     """Each user's community in an undirected graph, named after its smallest user, and its size.
 
     Nodes move to the neighbouring community that raises modularity most, and the communities then
@@ -24,7 +24,7 @@ def communities(edges: DataFrame, rounds_per_level: int = 5, min_gain: float = 0
     ends = edges.agg(total("weight")).first()[0] or 1
     levels, quality = [], _modularity(edges, ends)
     while True:
-        grouping = _move_nodes(edges, ends, rounds_per_level, seed=len(levels))
+        grouping = _move_nodes(edges, ends, passes_per_level, seed=len(levels))
         edges = checkpointed(contract(edges, grouping))
         gain = _modularity(edges, ends) - quality
         if gain > 0 or not levels:
@@ -41,11 +41,11 @@ def _modularity(edges: DataFrame, ends: int) -> float:
     return float(shares.agg(total(F.col("share").cast("decimal(28, 24)"))).first()[0])
 
 
-def _move_nodes(edges: DataFrame, ends: int, rounds: int, seed: int) -> DataFrame:
-    """Start with each node alone, and let nodes change ``group`` for at most ``rounds`` rounds."""
+def _move_nodes(edges: DataFrame, ends: int, passes: int, seed: int) -> DataFrame:
+    """Start with each node alone, and let nodes change ``group`` up to ``passes`` times."""
     nodes = checkpointed(degrees(edges))
     between = edges.where(F.col("src") != F.col("dst"))
-    # Each edge is turned round, so that it carries the degree of the node that it leads to.
+    # Each edge is reversed, so that it carries the degree of the node that it leads to.
     inbound = checkpointed(
         send(Salted.of(between, "src"), nodes).select(
             F.col("node").alias("src"), F.col("src").alias("dst"), "weight", "degree"
@@ -53,15 +53,15 @@ def _move_nodes(edges: DataFrame, ends: int, rounds: int, seed: int) -> DataFram
     )
     members = nodes.withColumn("group", F.col("node"))
     with Salted.of(inbound, "src").pinned() as neighbours:
-        for turn in range(rounds):
-            members = checkpointed(_best_groups(neighbours, members, ends, seed * rounds + turn))
+        for turn in range(passes):
+            members = checkpointed(_best_groups(neighbours, members, ends, seed * passes + turn))
             if members.where("restless").isEmpty():
                 break
     return members
 
 
 def _best_groups(neighbours: Salted, members: DataFrame, ends: int, seed: int) -> DataFrame:
-    """One round of moves. ``restless`` marks the nodes that saw a better group, moved or not."""
+    """One pass of moves. ``restless`` marks the nodes that saw a better group, moved or not."""
     volumes = members.groupBy("group").agg(
         F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single")
     )

@@ -10,9 +10,9 @@ from pulsemill.session import checkpointed
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each user's component in an undirected graph, named after its smallest user, and its size.
 
-    In each round, every node joins whichever of itself and its neighbours has the least hash, and
+    In each pass, every node joins whichever of itself and its neighbours has the least hash, and
     the groups become the nodes of a smaller graph. A constant share of the nodes goes on average,
-    so even a long chain takes only a logarithmic number of rounds.
+    so even a long chain takes only a logarithmic number of passes.
     """
     edges = checkpointed(edges)
     levels = []

@@ -74,16 +74,13 @@ def final_groups(levels: Sequence[DataFrame], name: str) -> DataFrame:
     The result has ``user_id``, ``<name>_id`` and ``<name>_size``. A group that the next level does
     not mention is final.
     """
-    outcome = None
-    for depth, level in reversed(list(enumerate(levels))):
-        members = level.select("node", "group")
-        final = F.struct(F.lit(depth).alias("depth"), "group")
-        if outcome is not None:
-            above = outcome.withColumnRenamed("node", "group")
-            members, final = salted_join(members, above, "group", "left"), F.coalesce("final", final)
-        outcome = members.select("node", final.alias("final"))
+    outcome = levels[-1].select("node", "group")
+    for level in reversed(levels[:-1]):
+        above = outcome.toDF("group", "parent")
+        members = salted_join(level.select("node", "group"), above, "group", "left")
+        outcome = members.select("node", F.coalesce("parent", "group").alias("group"))
     outcome = checkpointed(outcome)
-    summary = outcome.groupBy("final").agg(
+    summary = outcome.groupBy("group").agg(
         F.min("node").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
     )
-    return salted_join(outcome, summary, "final").drop("final").withColumnRenamed("node", "user_id")
+    return salted_join(outcome, summary, "group").drop("group").withColumnRenamed("node", "user_id")

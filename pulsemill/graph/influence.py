@@ -9,12 +9,12 @@ from pulsemill.operators.joins import Salted
 from pulsemill.session import checkpointed
 
 
-def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each user's ``score`` after exactly ``rounds`` rounds from a uniform start.
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each user's ``score`` after exactly ``iterations`` iterations from a uniform start.
 
     A score is what flows in along edges plus a base that is the same for all: the random jump, and
     the spread-out scores of users without outgoing edges. Scores sum to 1, so the base follows from
-    the total inflow, and that one number is all that leaves the cluster in a round.
+    the total inflow, and that one number is all that leaves the cluster in an iteration.
     """
     edges = checkpointed(edges)
     receivers = edges.select(F.col("dst").alias("src"), F.lit(0).alias("weight"))
@@ -22,7 +22,7 @@ def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
     size = max(nodes.count(), 1)
     state, base = nodes.withColumn("inflow", F.lit(0.0)), 1 / size
     with Salted.of(edges, "src").pinned() as outgoing:
-        for _ in range(rounds):
+        for _ in range(iterations):
             share = F.try_divide(damping * (F.col("inflow") + base), "degree").alias("share")
             flows = send(outgoing, state.select("node", share))
             state = checkpointed(

@@ -16,8 +16,8 @@ def temporal_reach(messages: DataFrame, origin: int | None = None) -> DataFrame:
     """The fewest ``hops`` and the earliest time at which a chain from ``origin`` ends at each user.
 
     Each message of a chain is strictly later than the one before it. The default origin is the
-    sender with the most receivers. Round k knows the earliest arrivals within k hops; only users
-    whose arrival moved up pass the word on again, until nobody's does.
+    sender with the most receivers. Pass k knows the earliest arrivals within k hops; only users
+    whose arrival moved up send the word on again, until nobody's does.
     """
     edges = checkpointed(
         between_users(messages)

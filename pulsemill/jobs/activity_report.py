@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pulsemill.functions.clock import LOAD_TIME, missed_cutoff
 from pulsemill.operators.activity import activity_report
 from pulsemill.operators.events import both_logs
+from pulsemill.operators.quality import audit_report
 from pulsemill.periods import Period, date_literal
-from pulsemill.sources.logs import LOGS, read_logs, read_report_history, with_event_date
+from pulsemill.sources.logs import FEED, LOGS, read_logs, read_report_history, with_event_date
 from pulsemill.sources.schemas import ACTIVITY_REPORT
 from pulsemill.sources.tables import Table, distinct_values
 
@@ -26,7 +27,7 @@ def report_table(spark: SparkSession, target: str) -> Table:
 
 
 def import_history(spark: SparkSession, source: str, target: str) -> Table:
-    """Start the report as a copy of the earlier system's table. A report with rows is left alone."""
+    """Start the report as a copy of the earlier system's table. One with rows is left alone."""
     table = report_table(spark, target)
     if not table.partitions():
         table.append(read_report_history(spark, source))
@@ -66,8 +67,7 @@ def catch_up(
     Days are added oldest first, ``days_per_step`` at a time, so a stop loses one step at most.
     """
     table = report_table(spark, target)
-    logged = {day for log in LOGS for day in log.days(spark, source) if day < run_date}
-    missing = sorted(logged - table.partitions())
+    missing = sorted(_logged_days(spark, source, Period.all_before(run_date)) - table.partitions())
     for start in range(0, len(missing), days_per_step):
         days = missing[start : start + days_per_step]
         table.append(activity_report(*read_logs(spark, source, days)))
@@ -92,3 +92,22 @@ def correct_late_days(
     if days:
         table.replace(activity_report(*read_logs(spark, source, days)), days)
     return table
+
+
+def repair(spark: SparkSession, run_date: date, source: str, target: str) -> Table:
+    """Mend the days before ``run_date`` that fail the audit, as far as that is possible.
+
+    A day that the logs still cover is loaded afresh. An older day can only lose the rows that are
+    exact copies; versions that differ all stay, since nothing tells which of them is right.
+    """
+    table, past = report_table(spark, target), Period.all_before(run_date)
+    audit = audit_report(table.read(), FEED.read(spark, source, past), past.last)
+    faulty = distinct_values(audit.where(F.col("status") != "ok"), "event_date")
+    logged = faulty & _logged_days(spark, source, past)
+    reloaded = activity_report(*read_logs(spark, source, logged))
+    table.replace(table.read(faulty - logged).distinct().unionByName(reloaded), faulty)
+    return table
+
+
+def _logged_days(spark: SparkSession, source: str, period: Period) -> set[date]:
+    return {day for log in LOGS for day in log.days(spark, source, period)}

@@ -45,7 +45,8 @@ def _ingest(parsed: DataFrame, event: schemas.Schema, target: str) -> IngestOutp
         Table(spark, f"{target}/quarantine", QUARANTINE, "status"),
     )
     accepted = F.col("status") == ACCEPTED
-    with cached(with_event_date(parsed)) as lines:
+    raw_if_rejected = F.when(~accepted, F.col("line"))
+    with cached(with_event_date(parsed).withColumn("line", raw_if_rejected)) as lines:
         _append_new_lines(output.events, lines.where(accepted))
         _append_new_lines(output.quarantine, lines.where(~accepted))
     return output

@@ -4,16 +4,16 @@ The table remembers the last load date that it includes, and moves that mark in
 rows. A date is therefore applied exactly once, wherever a run stops.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.operators.events import user_events
 from pulsemill.operators.users import daily_profiles, merge_profiles
-from pulsemill.periods import date_literal
+from pulsemill.periods import Period, date_literal
 from pulsemill.session import cached
-from pulsemill.sources.logs import read_logs
+from pulsemill.sources.logs import LOGS
 from pulsemill.sources.tables import Table, distinct_values, user_bucket
 
 PROFILE = {
@@ -34,7 +34,7 @@ def profile_table(spark: SparkSession, target: str) -> Table:
 
 def build_profiles(spark: SparkSession, through: date, source: str, target: str) -> Table:
     """Build the user table afresh from everything loaded up to and on the day ``through``."""
-    events = user_events(*read_logs(spark, source)).where(_load_date() <= date_literal(through))
+    events = _loaded_events(spark, source, Period(date.min, through))
     table = profile_table(spark, target)
     table.overwrite(_profiles(daily_profiles(events)), through.isoformat())
     return table
@@ -49,12 +49,13 @@ def update_profiles(
     date as ``through``.
     """
     table = profile_table(spark, target)
-    events = user_events(*read_logs(spark, source))
-    if applied := table.progress():
-        events = events.where(_load_date() > date_literal(date.fromisoformat(applied)))
-    if through:
-        events = events.where(_load_date() <= date_literal(through))
-    with cached(daily_profiles(events, [_load_date(), user_bucket()])) as pending:
+    applied, last = table.progress(), through or date.max
+    first = date.fromisoformat(applied) + timedelta(1) if applied else date.min
+    if first > last:
+        return table
+    events = _loaded_events(spark, source, Period(first, last))
+    keys = [F.to_date("loaded_at").alias("load_date"), user_bucket()]
+    with cached(daily_profiles(events, keys)) as pending:
         for load_date in sorted(distinct_values(pending, "load_date")):
             arrived = pending.where(F.col("load_date") == date_literal(load_date))
             buckets = distinct_values(arrived, "bucket")
@@ -63,8 +64,8 @@ def update_profiles(
     return table
 
 
-def _load_date() -> Column:
-    return F.to_date("loaded_at").alias("load_date")
+def _loaded_events(spark: SparkSession, source: str, period: Period) -> DataFrame:
+    return user_events(*[log.read_loads(spark, source, period) for log in LOGS])
 
 
 def _profiles(parts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.metrics import total
 from pulsemill.functions.stats import logistic
-from pulsemill.session import cached
+from pulsemill.session import cached, tasks_for
 
 
 def _weighted_points(rows: DataFrame, features: Sequence[Column], *extra: Column) -> DataFrame:
@@ -38,7 +38,7 @@ def fit_probability(
 
 
 def fit_clusters(
-    rows: DataFrame, features: Sequence[Column], count: int, restarts: int = 1, rounds: int = 30
+    rows: DataFrame, features: Sequence[Column], count: int, restarts: int = 1, passes: int = 30
 ) -> Column:
     """The number of the nearest k-means centre, from the best of ``restarts`` seeded fits.
 
@@ -46,13 +46,12 @@ def fit_clusters(
     the rows have fewer distinct points. MLlib draws its start by position, so the points are first
     laid out by their values, which makes the fit independent of how the rows were stored.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = _weighted_points(rows, features).repartition(tasks, "point")
+    laid_out = _weighted_points(rows, features).repartition(tasks_for(rows), "point")
     with cached(laid_out.sortWithinPartitions("point")) as points:
         count = min(count, points.count())
         if count < 2:
             return F.lit(0)
-        kmeans = KMeans(k=count, initMode="random", maxIter=rounds, tol=0.005, weightCol="weight")
+        kmeans = KMeans(k=count, initMode="random", maxIter=passes, tol=0.005, weightCol="weight")
         fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)

@@ -16,7 +16,7 @@ from pulsemill.periods import Period, date_literal
 from pulsemill.session import checkpointed
 
 EMBEDDING = [f"x{axis}" for axis in range(16)]
-EMBEDDING_ROUNDS = 3
+EMBEDDING_ITERATIONS = 3
 
 # Attention to a post halves in about a day, and so does the weight of a view.
 HALF_LIFE = DAY
@@ -62,7 +62,7 @@ def _user_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
     likes = F.count_if("liked").alias("likes")
     signs = {axis: F.signum(F.xxhash64(F.lit(axis), "post_id")) for axis in EMBEDDING}
     users = pairs.withColumns(signs).groupBy("user_id").agg(*means, likes)
-    for _ in range(EMBEDDING_ROUNDS - 1):
+    for _ in range(EMBEDDING_ITERATIONS - 1):
         posts = by_user.join(users).groupBy("post_id").agg(*means)
         users = by_post.join(posts).groupBy("user_id").agg(*means, likes)
     users = checkpointed(users)
@@ -73,7 +73,7 @@ def _user_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
         {axis: F.round(F.col(axis) / F.col("length"), 3) for axis in EMBEDDING}
     )
     axes = [F.col(axis) for axis in EMBEDDING]
-    taste = fit_clusters(directions, axes, tastes, restarts=2, rounds=10)
+    taste = fit_clusters(directions, axes, tastes, restarts=2, passes=10)
     return directions.select("user_id", "likes", taste.alias("taste"))
 
 

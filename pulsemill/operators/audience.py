@@ -121,6 +121,7 @@ def weekly_flow(feed: DataFrame, messages: DataFrame, weeks: Period) -> DataFram
         )
     )
     calendar = feed.sparkSession.range(1).select(F.explode(weeks.days(7)).alias("week_start"))
+    # The window runs over one row per week.
     active_before = F.lag("active_users", default=0).over(Window.orderBy("week_start"))
     return (
         calendar.join(counts, "week_start", "left")
@@ -130,7 +131,7 @@ def weekly_flow(feed: DataFrame, messages: DataFrame, weeks: Period) -> DataFram
 
 
 def streaks(feed: DataFrame, messages: DataFrame, period: Period) -> DataFrame:
-    """Each user's active days, longest run of consecutive days, and run at the end of ``period``."""
+    """Each user's active days, longest run of them, and run at the end of ``period``."""
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
     runs = (
         _active_days(feed, messages)
@@ -147,6 +148,19 @@ def streaks(feed: DataFrame, messages: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def power_user_curve(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Users by their number of active days, with the views, likes and messages they account for."""
+    counts = [*FEED_COUNTERS, "message_rows"]
+    return (
+        user_days(feed, messages)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("active_days"), *totals(counts))
+        .groupBy("active_days")
+        .agg(F.count("*").alias("users"), *totals(counts))
+        .withColumnRenamed("message_rows", "messages")
+    )
+
+
 def adoption_funnel(
     feed: DataFrame, messages: DataFrame, window: timedelta = FUNNEL_WINDOW
 ) -> DataFrame:

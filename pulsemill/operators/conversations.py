@@ -41,9 +41,29 @@ def conversation_pairs(messages: DataFrame) -> DataFrame:
     )
 
 
+def new_contacts(messages: DataFrame, answer_within: timedelta = 7 * DAY) -> DataFrame:
+    """Per day: the pairs whose first message falls on it, and how many were answered in time."""
+    from_a = F.col("user_id") < F.col("receiver_id")
+    opened = F.least("first_ab", "first_ba")
+    answered = F.abs(F.col("first_ab") - F.col("first_ba")) <= interval(answer_within)
+    return (
+        between_users(messages)
+        .where(known("time"))
+        .groupBy(*unordered_pair())
+        .agg(
+            F.min(F.when(from_a, F.col("time"))).alias("first_ab"),
+            F.min(F.when(~from_a, F.col("time"))).alias("first_ba"),
+        )
+        .groupBy(F.to_date(opened).alias("day"))
+        .agg(F.count("*").alias("opened"), F.count_if(answered).alias("answered"))
+        .withColumn("answer_rate", F.col("answered") / F.col("opened"))
+    )
+
+
 def replies(messages: DataFrame, max_delay: timedelta = DAY) -> DataFrame:
     """Messages that directly follow one from the other side within ``max_delay``."""
-    turns = between_users(messages).where(known("time")).select(*unordered_pair(), "user_id", "time")
+    sent = between_users(messages).where(known("time"))
+    turns = sent.select(*unordered_pair(), "user_id", "time")
     return (
         with_previous(turns, PAIR, ["user_id"], F.struct("user_id", "time"))
         .where(F.col("previous.user_id") != F.col("user_id"))

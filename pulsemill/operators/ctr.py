@@ -19,6 +19,7 @@ from pulsemill.functions.metrics import (
 )
 from pulsemill.functions.slices import ATTRIBUTES, SLICE, each_slice
 from pulsemill.operators.events import day
+from pulsemill.session import checkpointed
 
 # The two-sided 95% quantile of the normal distribution.
 Z_95 = 1.96
@@ -30,7 +31,7 @@ def change_breakdown(feed: DataFrame) -> DataFrame:
     ``rate_effect`` is the part due to the slice's own CTR, and ``mix_effect`` the part due to its
     share of the views. A slice without views on one of the two days has only a mix effect.
     """
-    cells = (
+    cells = checkpointed(
         feed.where(known("time") & (is_view() | is_like()))
         .groupBy(day(), *ATTRIBUTES)
         .agg(*feed_counts())

@@ -14,11 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.session import cached
-
-# A key is hot if it has more rows than this session setting allows one task to get from it.
-SHARD_SETTING = "spark.pulsemill.rowsPerShard"
-DEFAULT_ROWS_PER_SHARD = 50_000
+from pulsemill.session import cached, rows_per_task, shuffle_partitions, tasks_for
 
 # Only this many of the hottest keys are treated apart, which bounds every broadcast here. Any
 # other key holds less than one part in MAX_HOT_KEYS of the rows, and goes the ordinary way.
@@ -34,9 +30,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     This runs a job that reads the key columns and shuffles next to nothing.
     """
     spark = rows.sparkSession
-    rows_per_shard = int(spark.conf.get(SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD)))
+    rows_per_shard, most_shards = rows_per_task(spark), 4 * shuffle_partitions(spark)
     probes = min(_PROBES_PER_SHARD, rows_per_shard)
-    most_shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = (
         rows.select(*keys)
         .sample(probes / rows_per_shard, seed=0)
@@ -52,7 +47,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join to a ``lookup`` with one row per key, fit for raw rows with any number of copies.
+    """An inner join to a ``lookup`` with one row per key, fit for raw rows and their copies.
 
     The rows of hot keys are not shuffled at all: their few lookup rows are broadcast to them.
     """
@@ -97,8 +92,8 @@ class Salted:
     @contextmanager
     def pinned(self) -> Iterator[Salted]:
         """Keep the rows partitioned and sorted, so that repeated joins shuffle only the lookups."""
-        arranged = self.rows.repartition(*self._join_keys).sortWithinPartitions(*self._join_keys)
-        with cached(arranged):
+        partitioned = self.rows.repartition(tasks_for(self.rows), *self._join_keys)
+        with cached(partitioned.sortWithinPartitions(*self._join_keys)) as arranged:
             yield replace(self, rows=arranged)
 
 

@@ -3,14 +3,23 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import LOAD_TIME, REPORT_TIME, missed_cutoff
-from pulsemill.functions.metrics import COUNTERS, is_like, is_view, known, total, totals
+from pulsemill.functions.clock import DAY, LOAD_TIME, REPORT_TIME, interval, missed_cutoff
+from pulsemill.functions.metrics import (
+    COUNTERS,
+    FEED_COUNTERS,
+    feed_counts,
+    is_like,
+    is_view,
+    known,
+    total,
+    totals,
+)
 from pulsemill.functions.slices import ATTRIBUTES, SLICE
-from pulsemill.operators.events import both_logs, first_deliveries
-from pulsemill.periods import date_literal
+from pulsemill.operators.events import both_logs, day, first_deliveries
+from pulsemill.periods import REPORT_DAYS, date_literal
 
 KNOWN_SYSTEMS = ("Android", "iOS")
 
@@ -74,6 +83,30 @@ def late_arrivals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def report_restatements(feed: DataFrame, run_date: date) -> DataFrame:
+    """A day's feed DAU, views and likes as each morning report up to ``run_date`` showed them.
+
+    Eight reports chart a day, and late rows raise its figures from one to the next. A row counts
+    from the first report that runs after it was loaded, and a user from their first such row.
+    """
+    first_report = F.to_date(F.col("loaded_at") + interval(DAY - REPORT_TIME))
+    report = F.greatest(F.datediff(first_report, F.to_date("time")), F.lit(1)).alias("report")
+    last_report = F.least(F.datediff(date_literal(run_date), "day"), F.lit(REPORT_DAYS))
+    is_debut = F.col("report") == F.min("report").over(Window.partitionBy("day", "user_id"))
+    return (
+        feed.where(known("time"))
+        .groupBy(day(), "user_id", report)
+        .agg(*feed_counts())
+        .where(F.col("report") <= last_report)
+        .withColumn("is_debut", known("user_id") & is_debut)
+        .groupBy("day", "report")
+        .agg(F.count_if("is_debut").alias("dau"), *totals(FEED_COUNTERS))
+        .withColumn("report", F.explode(F.sequence("report", last_report)))
+        .groupBy("day", F.date_add("day", "report").alias("run_date"))
+        .agg(*totals(["dau", *FEED_COUNTERS]))
+    )
+
+
 def audit_report(report: DataFrame, feed: DataFrame, last_day: date) -> DataFrame:
     """A ``status`` for each day from the report's first to ``last_day``.
 

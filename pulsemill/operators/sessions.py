@@ -6,9 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import interval, slot_start
+from pulsemill.functions.clock import DAY, MINUTE, interval, midnight, seconds_between, slot_start
 from pulsemill.functions.metrics import feed_counts, totals
 from pulsemill.operators.events import user_events
+from pulsemill.operators.ordering import value_distribution
+from pulsemill.session import checkpointed
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -33,7 +35,7 @@ def fragments(events: DataFrame, counts: Sequence[Column], gap: timedelta) -> Da
 
 
 def join_fragments(parts: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge fragments or sessions that overlap or lie at most ``gap`` apart, adding their counts."""
+    """Merge fragments or sessions that overlap or lie at most ``gap`` apart, and their counts."""
     in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -53,3 +55,56 @@ def app_sessions(feed: DataFrame, messages: DataFrame, gap: timedelta = SESSION_
     """Sessions over feed actions and sent messages, with their events counted by kind."""
     counts = [*feed_counts(), F.count_if(F.col("log") == "messages").alias("messages")]
     return join_fragments(fragments(user_events(feed, messages), counts, gap), gap)
+
+
+def session_kpis(sessions: DataFrame) -> DataFrame:
+    """Per day of their start: sessions, their users, and exact percentiles of their length."""
+    lengths = checkpointed(
+        sessions.select(
+            F.to_date("session_start").alias("day"),
+            "user_id",
+            seconds_between("session_start", "session_end").alias("seconds"),
+        )
+    )
+    percentiles = {"p50_seconds": 50, "p90_seconds": 90}
+    users = lengths.groupBy("day").agg(F.count_distinct("user_id").alias("users"))
+    return (
+        value_distribution(lengths, ["day"], "seconds", percentiles)
+        .join(users, "day")
+        .select(
+            "day",
+            F.col("size").alias("sessions"),
+            "users",
+            (F.col("size") / F.col("users")).alias("sessions_per_user"),
+            (F.col("sum_value") / F.col("users")).alias("seconds_per_user"),
+            *percentiles,
+        )
+    )
+
+
+def peak_concurrency(sessions: DataFrame) -> DataFrame:
+    """The most users in a session during one clock minute of each day, and the first such minute.
+
+    A session is cut at midnight, and each part adds one where it starts and takes one away after it
+    ends. These steps are summed per minute, so the running total spans at most 1,441 rows.
+    """
+
+    def minute(moment: str, on_other_days: int) -> Column:
+        on_the_day = F.to_date(moment) == F.col("day")
+        return F.when(on_the_day, F.hour(moment) * 60 + F.minute(moment)).otherwise(on_other_days)
+
+    days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+    edges = F.array(minute("session_start", 0), minute("session_end", DAY // MINUTE - 1) + 1)
+    busiest = F.min_by("minute", F.struct(-F.col("online"), "minute"))
+    return (
+        sessions.withColumn("day", F.explode(days))
+        .select("day", F.posexplode(edges).alias("edge", "minute"))
+        .groupBy("day", "minute")
+        .agg(F.sum(F.when(F.col("edge") == 0, 1).otherwise(-1)).alias("step"))
+        .withColumn("online", F.sum("step").over(Window.partitionBy("day").orderBy("minute")))
+        .groupBy("day")
+        .agg(
+            F.max("online").alias("peak_users"),
+            (midnight("day") + interval(MINUTE) * busiest).alias("peak_minute"),
+        )
+    )

@@ -17,6 +17,9 @@ SKETCH_BITS = 14
 # Percentiles are off by at most one part in RANK_ACCURACY of the rows.
 RANK_ACCURACY = 2000
 
+# Every scan task adds to the same few frequent-items sketches, so these are merged as a tree.
+SKETCHES_PER_MERGE = 1000
+
 
 def _sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, SKETCH_BITS)
@@ -53,7 +56,7 @@ def rolling_user_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def slice_reach(messages: DataFrame) -> DataFrame:
-    """Per week and slice of senders, messages and estimated distinct senders, receivers and pairs."""
+    """Per week and slice: messages, and estimates of distinct senders, receivers and pairs."""
     counted = {
         "senders": F.col("user_id"),
         "receivers": F.col("receiver_id"),
@@ -105,11 +108,16 @@ def heavy_hitters(feed: DataFrame, messages: DataFrame, share: float = 0.005) ->
         .unionByName(message_ids.unpivot([], None, "role", "id"))
         .where(known("id"))
     )
-    reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    frequent = F.call_function("approx_top_k", F.col("id"), F.lit(reported), F.lit(tracked))
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    filled = F.call_function("approx_top_k_accumulate", F.col("id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
     return (
-        ids.groupBy("role")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
-        .select("role", F.inline("frequent").alias("id", "estimated_rows"), "total_rows")
+        ids.withColumn("branch", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("role", "branch")
+        .agg(filled.alias("sketch"), F.count("*").alias("total_rows"))
+        .groupBy("role")
+        .agg(merged.alias("sketch"), *totals(["total_rows"]))
+        .select("role", F.inline(frequent).alias("id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )

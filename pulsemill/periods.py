@@ -55,8 +55,8 @@ class Period:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(offset) for offset in range(len(self)))
 
-    def __contains__(self, day: date | None) -> bool:
-        return day is not None and self.first <= day <= self.last
+    def __contains__(self, day: object) -> bool:
+        return isinstance(day, date) and self.first <= day <= self.last
 
     def covers(self, moment: Column | str = "time") -> Column:
         """Whether a date or timestamp is in the period. Spark pushes this test down to scans."""

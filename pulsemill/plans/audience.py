@@ -1,10 +1,12 @@
 """The size, make-up and loyalty of the audience."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.operators import audience
 from pulsemill.periods import Period
-from pulsemill.plans.defaults import COMPLETE_DAYS, COMPLETE_WEEKS
+from pulsemill.plans.defaults import COMPLETE_DAYS, COMPLETE_WEEKS, RUN_DATE
 from pulsemill.plans.sql_parts import IN_COMPLETE_DAYS, LIKES, USER_EVENTS, VIEWS, within
 from pulsemill.sources.logs import read_logs
 
@@ -119,6 +121,23 @@ FROM so_far GROUP BY 1
 """
 
 
+def power_user_curve(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE, days: int = 28
+) -> DataFrame:
+    """The users of the last four weeks by how many days they came, and each group's activity."""
+    return audience.power_user_curve(*read_logs(spark, source, Period.before(run_date, days)))
+
+
+POWER_USER_CURVE_SQL = f"""
+SELECT active_days, count(DISTINCT user_id) AS users, {VIEWS} AS views, {LIKES} AS likes,
+       count(*) FILTER (log = 'messages') AS messages
+FROM (
+    SELECT *, count(DISTINCT day) OVER (PARTITION BY user_id) AS active_days
+    FROM {USER_EVENTS} WHERE {within(Period.before(RUN_DATE, 28))})
+GROUP BY 1
+"""
+
+
 def messenger_adoption_funnel(
     spark: SparkSession, source: str, period: Period = COMPLETE_DAYS
 ) -> DataFrame:

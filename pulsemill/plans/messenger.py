@@ -23,6 +23,28 @@ FROM message_actions WHERE user_id <> receiver_id AND time IS NOT NULL GROUP BY
 """
 
 
+def new_contacts_daily(spark: SparkSession, source: str) -> DataFrame:
+    """How the social graph grows: conversations opened per day, and those answered in a week."""
+    return conversations.new_contacts(MESSAGES.read(spark, source))
+
+
+NEW_CONTACTS_DAILY_SQL = """
+WITH openers AS (
+    SELECT * FROM message_actions WHERE user_id <> receiver_id AND time IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY least(user_id, receiver_id), greatest(user_id, receiver_id) ORDER BY time) = 1
+), outcomes AS (
+    SELECT time::DATE AS day, EXISTS (
+        SELECT 1 FROM message_actions a WHERE a.user_id = o.receiver_id
+        AND a.receiver_id = o.user_id AND a.time <= o.time + INTERVAL 7 DAY) AS was_answered
+    FROM openers o
+)
+SELECT day, count(*) AS opened, count(*) FILTER (was_answered) AS answered,
+       answered / opened AS answer_rate
+FROM outcomes GROUP BY 1
+"""
+
+
 def reply_times_daily(spark: SparkSession, source: str) -> DataFrame:
     """Each day's replies, with the median and 90th percentile of the time to answer."""
     return conversations.reply_times(MESSAGES.read(spark, source))

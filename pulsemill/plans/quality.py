@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemill.operators import quality
 from pulsemill.periods import Period
 from pulsemill.plans.defaults import COMPLETE_DAYS, RUN_DATE
-from pulsemill.plans.sql_parts import BOTH_LOGS, VIEWS
+from pulsemill.plans.sql_parts import BOTH_LOGS, LIKES, VIEWS
 from pulsemill.sources.logs import FEED, read_logs, read_report_history
 
 
@@ -54,6 +54,21 @@ FROM {BOTH_LOGS} WHERE time IS NOT NULL GROUP BY 1, 2
 """
 
 
+def feed_report_restatements(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How each day's feed figures changed over the eight morning reports that charted it."""
+    return quality.report_restatements(FEED.read(spark, source), run_date)
+
+
+FEED_REPORT_RESTATEMENTS_SQL = f"""
+SELECT time::DATE AS day, run_date, count(DISTINCT user_id) AS dau, {VIEWS} AS views,
+       {LIKES} AS likes
+FROM (SELECT *, time::DATE + unnest(generate_series(1, 8))::INT AS run_date FROM feed_actions)
+WHERE run_date <= DATE '{RUN_DATE}' AND loaded_at < run_date + INTERVAL 11 HOUR GROUP BY 1, 2
+"""
+
+
 def report_history_audit(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Which days of the stored report are missing, doubled, half written or stale."""
     past = Period.all_before(run_date)

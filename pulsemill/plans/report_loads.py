@@ -9,7 +9,14 @@ from pulsemill.operators.activity import report_changes
 from pulsemill.periods import Period
 from pulsemill.plans.activity import report_sql
 from pulsemill.plans.defaults import REPORT_WINDOW, RUN_DATE
-from pulsemill.plans.sql_parts import BEFORE_RUN_DATE, IN_REPORT_WINDOW, YESTERDAY, within
+from pulsemill.plans.quality import REPORT_HISTORY_AUDIT_SQL
+from pulsemill.plans.sql_parts import (
+    BEFORE_RUN_DATE,
+    BOTH_LOGS,
+    IN_REPORT_WINDOW,
+    YESTERDAY,
+    within,
+)
 from pulsemill.session import scratch_folder
 
 
@@ -101,3 +108,23 @@ LEFT JOIN ({report_sql(BEFORE_RUN_DATE + " AND loaded_at < time::DATE + INTERVAL
   ON nightly.event_date = corrected.event_date AND nightly.dimension = corrected.dimension
  AND nightly.dimension_value IS NOT DISTINCT FROM corrected.dimension_value
 """
+
+
+def report_history_repair(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A copy of the stored history with its faulty days reloaded, or at least rid of copies."""
+    return jobs.repair(spark, run_date, source, _copy_of_history(spark, source)).read()
+
+
+REPORT_HISTORY_REPAIR_SQL = f"""
+WITH faulty AS (
+    SELECT event_date FROM ({REPORT_HISTORY_AUDIT_SQL}) WHERE status <> 'ok'
+), reloaded AS (
+    SELECT * FROM faulty INTERSECT SELECT time::DATE FROM {BOTH_LOGS}
+)
+SELECT * FROM report_history ANTI JOIN faulty USING (event_date)
+UNION ALL
+SELECT DISTINCT * FROM report_history
+SEMI JOIN faulty USING (event_date) ANTI JOIN reloaded USING (event_date)
+UNION ALL
+SELECT * FROM ({ACTIVITY_REPORT_BACKFILL_SQL}) SEMI JOIN reloaded USING (event_date)
+"""

@@ -12,7 +12,7 @@ from pulsemill.plans.users import sessions_sql
 from pulsemill.session import scratch_folder
 from pulsemill.sources.logs import FEED, LOGS, MESSAGES, Log
 from pulsemill.sources.schemas import FEED_EVENT
-from pulsemill.streaming import feed, kpis, messenger
+from pulsemill.streaming import feed, kpis, messenger, unanswered
 from pulsemill.streaming.activity_report import start_activity_report
 from pulsemill.streaming.replay import StreamJob, replay
 
@@ -86,8 +86,8 @@ SELECT * EXCLUDE (messages) FROM ({sessions_sql("log = 'feed' AND " + _PROMPT)})
 
 def stream_unanswered_messages(spark: SparkSession, source: str) -> DataFrame:
     """The messages of the stream that got no answer within an hour, or are still waiting."""
-    target = _replayed(spark, source, messenger.start_unanswered, [MESSAGES])
-    return messenger.unanswered_table(spark, target).read().select(*messenger.UNANSWERED)
+    target = _replayed(spark, source, unanswered.start_unanswered, [MESSAGES])
+    return unanswered.unanswered_table(spark, target).read().select(*unanswered.UNANSWERED)
 
 
 STREAM_UNANSWERED_MESSAGES_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemill.jobs.logs import sample_panel
 from pulsemill.jobs.profiles import PROFILE, build_profiles, update_profiles
 from pulsemill.operators.events import both_logs, usage_counts
-from pulsemill.operators.sessions import app_sessions
+from pulsemill.operators.sessions import app_sessions, peak_concurrency, session_kpis
 from pulsemill.operators.users import attribute_history
 from pulsemill.plans.defaults import RUN_DATE
 from pulsemill.plans.sql_parts import LIKES, USER_EVENTS, VIEWS
@@ -79,6 +79,40 @@ FROM numbered GROUP BY user_id, pauses
 USER_SESSIONS_SQL = sessions_sql()
 
 
+def session_kpis_daily(spark: SparkSession, source: str) -> DataFrame:
+    """How often and for how long people open the app, per day."""
+    return session_kpis(user_sessions(spark, source))
+
+
+SESSION_KPIS_DAILY_SQL = f"""
+SELECT session_start::DATE AS day, count(*) AS sessions, count(DISTINCT user_id) AS users,
+       sessions / users AS sessions_per_user, sum(span) / users AS seconds_per_user,
+       list(span ORDER BY span)[(sessions * 50 + 99) // 100] AS p50_seconds,
+       list(span ORDER BY span)[(sessions * 90 + 99) // 100] AS p90_seconds
+FROM (
+    SELECT *, (epoch_us(session_end) - epoch_us(session_start)) // 1000000 AS span
+    FROM ({USER_SESSIONS_SQL}))
+GROUP BY 1
+"""
+
+
+def peak_concurrency_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Each day's greatest number of users online at once, which the servers must be sized for."""
+    return peak_concurrency(user_sessions(spark, source))
+
+
+PEAK_CONCURRENCY_DAILY_SQL = f"""
+WITH online AS (
+    SELECT user_id, unnest(generate_series(
+        date_trunc('minute', session_start), session_end, INTERVAL 1 MINUTE)) AS peak_minute
+    FROM ({USER_SESSIONS_SQL})
+)
+SELECT peak_minute::DATE AS day, count(DISTINCT user_id) AS peak_users, peak_minute
+FROM online GROUP BY peak_minute
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY peak_users DESC, peak_minute) = 1
+"""
+
+
 def user_panel_sample(spark: SparkSession, source: str, share: float = 0.1) -> DataFrame:
     """The users of a stable panel, with the number of their rows stored from each log."""
     target = scratch_folder(spark, "panel")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemill.sources.files import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK_SETTING = "spark.pulsemill.rowsPerTask"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,6 +25,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this, even a cache of eight rows keeps one partition per shuffle task.
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,18 +69,48 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
 
     Unlike ``DataFrame.checkpoint``, a table also gives the planner its true size. Estimates would
-    multiply from one round of an iteration to the next.
+    multiply from one iteration to the next.
     """
     path = f"{temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those ``settings`` that the session has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. A lost partition is rebuilt from its lineage."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _COALESCE_CACHES):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to use for a full-size shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows are worth a task of their own. A key with more rows than this is hot."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "50000"))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows`` and size a fixed partitioning, which adaptive execution would not adjust."""
+    spark = rows.sparkSession
+    return min(rows.count() // rows_per_task(spark) + 1, shuffle_partitions(spark))

@@ -2,7 +2,8 @@
 
 A log is ``<source>/<name>.parquet``, a Parquet file or folder, or else ``<source>/<name>``, a table
 written by the compaction job. Parquet statistics do not help to skip zoneless timestamps, so a
-large log should be partitioned by ``event_date``: a read of some days then opens only their files.
+large log should be partitioned by ``event_date``, and perhaps by ``load_date``: a read of some days
+then opens only their files.
 """
 
 from collections.abc import Collection
@@ -31,9 +32,15 @@ class Log:
         """The rows whose event time falls on ``days``, or the whole log."""
         return self._with_dates(spark, source, days).select(*self.schema)
 
-    def days(self, spark: SparkSession, source: str) -> set[date]:
-        """The days on which the log has events."""
-        return distinct_values(self._with_dates(spark, source, None), "event_date") - {None}
+    def read_loads(self, spark: SparkSession, source: str, period: Period) -> DataFrame:
+        """The rows that were loaded in ``period``, whatever their event time."""
+        rows = self._with_dates(spark, source, None)
+        loaded = "load_date" if "load_date" in rows.columns else "loaded_at"
+        return rows.where(period.covers(loaded)).select(*self.schema)
+
+    def days(self, spark: SparkSession, source: str, period: Period) -> set[date]:
+        """The days of ``period`` on which the log has events."""
+        return distinct_values(self._with_dates(spark, source, period), "event_date")
 
     def _with_dates(self, spark: SparkSession, source: str, days: Days | None) -> DataFrame:
         table = self.table(spark, source)

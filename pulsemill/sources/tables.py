@@ -33,7 +33,6 @@ Partition = date | int | str | None
 USER_BUCKETS = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION_TYPES = {"date": date.fromisoformat, "int": int, "string": unquote}
 
 
 def user_bucket() -> Column:
@@ -41,9 +40,35 @@ def user_bucket() -> Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket")
 
 
-def distinct_values(rows: DataFrame, column: str) -> set:
+def distinct_values(rows: DataFrame, column: str) -> set[Partition]:
     """The values of a column whose domain is small by construction, such as days or buckets."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+    texts = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+    return {_parse(text, dict(rows.dtypes)[column]) for (text,) in texts}
+
+
+def _parse(text: str | None, kind: str) -> Partition:
+    """A broken clock can give a date outside Python's years 1 to 9999, which then stays text."""
+    if text is None or kind == "string":
+        return text
+    try:
+        return date.fromisoformat(text) if kind == "date" else int(text)
+    except ValueError:
+        return text
+
+
+def with_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``changes``, and the stored rows whose keys they lack, with null matching null.
+
+    An anti-join and a union would name ``changes`` twice, and Spark finds the cache of a
+    micro-batch only for the first mention.
+    """
+    return (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(changes.withColumn("is_new", F.lit(True)))
+        .withColumn("has_new", F.max("is_new").over(Window.partitionBy(*keys)))
+        .where(F.col("is_new") == F.col("has_new"))
+        .drop("is_new", "has_new")
+    )
 
 
 @dataclass(frozen=True)
@@ -134,23 +159,14 @@ class Table:
             loads[name] = [*loads.get(name, []), load]
         self._publish(index, loads, progress)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Put ``changes`` in place of the stored rows with the same keys, null matching null.
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``changes`` in place of the stored rows with the same keys.
 
-        Rows that fail ``keep`` are not stored, so such a change just removes its key. Only the
-        partitions that ``changes`` touch are rewritten, so a key must stay in its partition.
+        Only the partitions that ``changes`` touch are rewritten, so a key must keep its partition.
         """
         with cached(changes.select(*self.schema)) as changed:
-            touched = distinct_values(changed, self.partition_by)
-            if not touched:
-                return
-            stored = self.read(touched).withColumn("is_new", F.lit(False))
-            latest = (
-                stored.unionByName(changed.withColumn("is_new", F.lit(True)))
-                .withColumn("has_new", F.max("is_new").over(Window.partitionBy(*keys)))
-                .where(F.col("is_new") == F.col("has_new"))
-            )
-            self.replace(latest if keep is None else latest.where(keep), touched)
+            if touched := distinct_values(changed, self.partition_by):
+                self.replace(with_changes(self.read(touched), changed, keys), touched)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         check(rows, self.schema, f"rows for {self.path}")
@@ -164,9 +180,8 @@ class Table:
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by)
 
     def _partition(self, folder_name: str) -> Partition:
-        value = folder_name.partition("=")[2]
-        parse = _PARTITION_TYPES[self.schema[self.partition_by]]
-        return None if value == _NULL_PARTITION else parse(value)
+        text = unquote(folder_name.partition("=")[2])
+        return None if text == _NULL_PARTITION else _parse(text, self.schema[self.partition_by])
 
     def _layout(self) -> dict:
         return {

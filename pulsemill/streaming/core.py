@@ -8,14 +8,15 @@ batch boundaries or restarts.
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.clock import duration
+from pulsemill.functions.clock import duration, interval
+from pulsemill.session import default_settings
 from pulsemill.sources import files
 from pulsemill.sources.logs import Log
 from pulsemill.sources.schemas import check, ddl
@@ -92,18 +93,17 @@ def start(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _stream_settings(spark):
+    # Each partition of state costs a commit per batch, so the default is one for each core.
+    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, {**STREAM_SETTINGS, **state_partitions}):
         return writer.start(checkpointLocation=f"{target}/_checkpoint")
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need not outlast that moment."""
-    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def final_before(batch: DataFrame, column: str, lag: timedelta) -> Column:
+    """The moment that trails the batch's latest ``column`` by ``lag``; null for an empty batch.
+
+    It is the watermark of a table whose rows may still change. Such a table keeps those rows in its
+    null partition, and a batch rewrites only that one and appends what has become final.
+    """
+    latest = F.lit(batch.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")
+    return latest - interval(lag + ARRIVAL_SLACK)

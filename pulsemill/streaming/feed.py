@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.clock import arrived_within, interval, to_instant
+from pulsemill.functions.clock import arrived_within, to_instant
 from pulsemill.functions.metrics import feed_counts, known
 from pulsemill.operators.sessions import SESSION_GAP, fragments, join_fragments
 from pulsemill.session import cached
 from pulsemill.sources.logs import FEED, event_table, with_event_date
 from pulsemill.sources.schemas import FEED_EVENT, FEED_LOG
 from pulsemill.sources.tables import Table
-from pulsemill.streaming.core import MAX_DELAY, first_sightings, read_stream, start
+from pulsemill.streaming.core import MAX_DELAY, final_before, first_sightings, read_stream, start
 
 # How long after an event the source may still deliver it again.
 REDELIVERY_HORIZON = timedelta(hours=168)
@@ -72,7 +72,7 @@ def start_feed_landing(
 
 
 def session_table(spark: SparkSession, target: str) -> Table:
-    """The output of :func:`start_feed_sessions`, stored by the day on which a session ends."""
+    """The output of :func:`start_feed_sessions`. A session has no ``end_date`` while it is open."""
     return Table(spark, target, {**SESSIONS, "end_date": "date"}, "end_date")
 
 
@@ -81,8 +81,8 @@ def start_feed_sessions(
 ) -> StreamingQuery:
     """Keep a table of feed reading sessions current, the open ones included.
 
-    ``session_window`` shows a session only once it is closed, so here the table itself is the
-    state: each batch is merged with the stored sessions that end late enough to meet it.
+    ``session_window`` shows a session only once it is closed, so here the open sessions in the
+    table are the state, and each batch is merged with them.
     """
     table = session_table(spark, target)
 
@@ -90,16 +90,11 @@ def start_feed_sessions(
         if table.progress() == number:
             return
         with cached(fragments(batch, feed_counts(), SESSION_GAP)) as arrived:
-            reach = F.min("session_start") - interval(SESSION_GAP)
-            since, first_day = arrived.agg(reach.cast("string"), F.to_date(reach)).first()
-            if since is None:
-                return
-            days = [day for day in table.partitions() if day >= first_day]
-            stored = table.read(days).select(*SESSIONS)
-            is_open = F.col("session_end") >= F.lit(since).cast("timestamp_ntz")
-            merged = join_fragments(stored.where(is_open).unionByName(arrived), SESSION_GAP)
-            sessions = stored.where(~is_open).unionByName(merged)
-            table.replace(sessions.withColumn("end_date", F.to_date("session_end")), days, number)
+            still_open = table.read([None]).select(*SESSIONS)
+            sessions = join_fragments(still_open.unionByName(arrived), SESSION_GAP)
+            horizon = final_before(arrived, "session_end", MAX_DELAY + SESSION_GAP)
+            end_date = F.when(F.col("session_end") < horizon, F.to_date("session_end"))
+            table.replace(sessions.withColumn("end_date", end_date), [None], number)
 
     accepted = known("user_id") & arrived_within(MAX_DELAY)
     actions = read_stream(spark, source, FEED).where(accepted).select("user_id", "time", "action")

@@ -1,14 +1,13 @@
-"""Live views of the message stream: lifetime totals, bursts and unanswered messages."""
+"""Live views of the message stream: lifetime totals per user, and alerts on bursts."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.functions import clock
 from pulsemill.functions.metrics import MESSAGE_COUNTERS, known
-from pulsemill.operators.events import between_users
 from pulsemill.sources.logs import MESSAGES
 from pulsemill.sources.tables import Table
 from pulsemill.streaming.core import MAX_DELAY, first_sightings, read_stream, start, watermarked
@@ -17,8 +16,6 @@ BURST_WINDOW = timedelta(minutes=10)
 BURST_STEP = timedelta(minutes=5)
 BURST_RECEIVERS = 10
 
-ANSWER_WITHIN = timedelta(hours=1)
-
 # The changes of this many micro-batches pile up before they are folded into one row per user.
 BATCHES_PER_FOLD = 24
 
@@ -29,7 +26,6 @@ BURSTS = {
     "receivers": "bigint",
     "messages": "bigint",
 }
-UNANSWERED = {"user_id": "bigint", "receiver_id": "bigint", "time": "timestamp_ntz"}
 
 
 def _with_new_pairs(messages: DataFrame, lag: timedelta | None = None) -> DataFrame:
@@ -117,62 +113,3 @@ def start_burst_alerts(
     )
     table, keys = burst_table(spark, target), ["user_id", "window_start"]
     return start(alerts, target, lambda batch, _: table.upsert(batch, keys), every)
-
-
-def unanswered_table(spark: SparkSession, target: str) -> Table:
-    """The output of :func:`start_unanswered`."""
-    return Table(spark, target, {**UNANSWERED, "hour": "timestamp_ntz", "day": "date"}, "day")
-
-
-def start_unanswered(
-    spark: SparkSession, source: str, target: str, every: timedelta | None = None
-) -> StreamingQuery:
-    """Keep a table of the messages without an answer within an hour, waiting ones included.
-
-    Joining the stream to itself would pair all the messages of a lively conversation. Two times
-    settle a whole clock hour instead: the last answer in that hour, and the first in the next.
-    """
-
-    def role(name: str, asker: str, asked: str, hours_back: int) -> Column:
-        hour = F.col("hour") - clock.interval(hours_back * ANSWER_WITHIN)
-        return F.struct(
-            F.lit(name).alias("role"),
-            F.col(asker).alias("user_id"),
-            F.col(asked).alias("receiver_id"),
-            clock.to_instant(hour).alias("event_time"),
-        )
-
-    def time_as(name: str) -> Column:
-        return F.when(F.col("role") == name, F.col("time"))
-
-    def is_waiting(sent: Column) -> Column:
-        deadline = sent + clock.interval(ANSWER_WITHIN)
-        answered = (F.col("last_answer") > sent) | (F.col("next_answer") <= deadline)
-        return ~answered.eqNullSafe(True)
-
-    roles = F.array(
-        role("question", "user_id", "receiver_id", 0),
-        role("answer", "receiver_id", "user_id", 0),
-        role("next answer", "receiver_id", "user_id", 1),
-    )
-    messages = (
-        between_users(read_stream(spark, source, MESSAGES))
-        .where(clock.arrived_within(MAX_DELAY))
-        .withColumn("hour", clock.slot_start(ANSWER_WITHIN))
-        .select(F.inline(roles), "time")
-    )
-    waiting = (
-        watermarked(messages, MAX_DELAY + ANSWER_WITHIN)
-        .groupBy("event_time", "user_id", "receiver_id")
-        .agg(
-            F.collect_set(time_as("question")).alias("sent"),
-            F.max(time_as("answer")).alias("last_answer"),
-            F.min(time_as("next answer")).alias("next_answer"),
-        )
-        .where(F.size("sent") > 0)
-        .withColumn("time", F.explode_outer(F.filter("sent", is_waiting)))
-        .withColumn("hour", clock.from_instant("event_time"))
-        .withColumn("day", F.to_date("hour"))
-    )
-    table, keys = unanswered_table(spark, target), ["user_id", "receiver_id", "hour"]
-    return start(waiting, target, lambda batch, _: table.upsert(batch, keys, known("time")), every)

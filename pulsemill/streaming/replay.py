@@ -1,5 +1,6 @@
 """Feeding stored logs to a streaming job in their order of arrival, to backfill or rehearse it."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -29,17 +30,19 @@ def replay(
     The rows are unchanged. The job is started anew for each delivery, and picks up from its
     checkpoint.
     """
-    work, load_date = temporary_folder(spark), F.to_date("loaded_at")
+    staging, inbox = temporary_folder(spark), temporary_folder(spark)
+    load_date = F.to_date("loaded_at")
     delivery = load_date if step == "day" else F.trunc(load_date, step)
-    waiting = {}
+    waiting = defaultdict(list)
     for log in logs:
-        rows = log.read(spark, source).withColumn("delivery", delivery)
-        writer = rows.write.partitionBy("delivery").option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.parquet(f"{work}/{log.name}")
-        files.make_folder(spark, f"{work}/inbox/{log.name}.parquet")
-        for name in files.list_names(spark, f"{work}/{log.name}"):
-            waiting.setdefault(name, []).append(log.name)
+        folder = f"{log.name}.parquet"
+        writer = log.read(spark, source).withColumn("delivery", delivery).write
+        writer = writer.partitionBy("delivery").option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(f"{staging}/{folder}")
+        files.make_folder(spark, f"{inbox}/{folder}")
+        for name in files.list_names(spark, f"{staging}/{folder}"):
+            waiting[name].append(f"{folder}/{name}")
     for name in sorted(waiting):
-        for log_name in waiting[name]:
-            files.move(spark, f"{work}/{log_name}/{name}", f"{work}/inbox/{log_name}.parquet/{name}")
-        job(spark, f"{work}/inbox", target).awaitTermination()
+        for part in waiting[name]:
+            files.move(spark, f"{staging}/{part}", f"{inbox}/{part}")
+        job(spark, inbox, target).awaitTermination()

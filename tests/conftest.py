@@ -1,7 +1,6 @@
 import pytest
 
-from pulsemill.operators.joins import SHARD_SETTING
-from pulsemill.session import build_session
+from pulsemill.session import ROWS_PER_TASK_SETTING, build_session
 from tests.odd_data import write_odd_source
 from tests.support import action, message, write_source
 
@@ -25,9 +24,9 @@ def spark():
 @pytest.fixture
 def small_shards(spark):
     """Make a key with over a dozen rows hot, so that small inputs take the paths for skew."""
-    spark.conf.set(SHARD_SETTING, "12")
+    spark.conf.set(ROWS_PER_TASK_SETTING, "12")
     yield
-    spark.conf.unset(SHARD_SETTING)
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
 
 
 @pytest.fixture(scope="session")

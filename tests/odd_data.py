@@ -89,16 +89,20 @@ def _history() -> list[tuple]:
     ]
 
 
+def _action(dice: random.Random) -> tuple:
+    user, post, time = _skewed(dice, USERS), _skewed(dice, POSTS), _time(dice)
+    return action(user, time, dice.choice(ACTIONS), post, **_details(dice, time))
+
+
+def _message(dice: random.Random) -> tuple:
+    sender, receiver, time = _skewed(dice, USERS), _skewed(dice, USERS), _time(dice)
+    return message(sender, receiver, time, **_details(dice, time))
+
+
 def write_odd_source(folder: Path, seed: int = 0) -> str:
     dice = random.Random(seed)
-    feed = [
-        action(_skewed(dice, USERS), t, dice.choice(ACTIONS), _skewed(dice, POSTS), **_details(dice, t))
-        for t in (_time(dice) for _ in range(1500))
-    ]
-    messages = [
-        message(_skewed(dice, USERS), _skewed(dice, USERS), t, **_details(dice, t))
-        for t in (_time(dice) for _ in range(1200))
-    ]
+    feed = [_action(dice) for _ in range(1500)]
+    messages = [_message(dice) for _ in range(1200)]
     messages += [message(3, receiver, "2024-01-24 09:04:59.5") for receiver in range(12)]
     return write_source(
         folder,

@@ -15,7 +15,7 @@ from pulsemill.plans.defaults import REPORT_WINDOW
 from pulsemill.plans.feed import ctr_bootstrap_interval
 from pulsemill.plans.sql_parts import BOTH_LOGS, IN_REPORT_WINDOW, LIKES, USER_EVENTS, VIEWS, sliced
 from pulsemill.sources.logs import FEED
-from tests.support import assert_rows, jan, rows_of, run_duckdb, sample_data
+from tests.support import jan, rows_of, run_duckdb, sample_data
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -119,7 +119,8 @@ def test_bootstrap_band_agrees_with_plain_resampling(spark):
     for day, users in days:
         views, likes = users.views.to_numpy(), users.likes.to_numpy()
         drawn = np.random.default_rng(0).integers(len(users), size=(20_000, len(users)))
-        limits = np.quantile(likes[drawn].sum(1) / views[drawn].sum(1), [0.005, 0.055, 0.945, 0.995])
+        resampled = likes[drawn].sum(axis=1) / views[drawn].sum(axis=1)
+        limits = np.quantile(resampled, [0.005, 0.055, 0.945, 0.995])
         size, ctr, low, high = bands[day,]
         assert (size, ctr) == (len(users), likes.sum() / views.sum())
         assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]

@@ -70,7 +70,8 @@ def test_page_rank(spark, small_shards, shapes):
 
 
 def test_clustering(spark, small_shards, shapes):
-    assert_matches_sql(graph.contact_clustering(spark, shapes), graph.CONTACT_CLUSTERING_SQL, shapes)
+    users = graph.contact_clustering(spark, shapes)
+    assert_matches_sql(users, graph.CONTACT_CLUSTERING_SQL, shapes)
 
 
 def test_reach_follows_time_and_the_earliest_chain_need_not_be_the_shortest(spark, tmp_path):
@@ -80,9 +81,10 @@ def test_reach_follows_time_and_the_earliest_chain_need_not_be_the_shortest(spar
     chains = [(1, 2, 1), (2, 3, 2), (3, 4, 3), (1, 4, 9), (4, 5, 4), (4, 6, 10)]
     dead_ends = [(2, 7, 1), (5, 8, 0), (3, 1, 5)]
     rows = [message(a, b, minute(number)) for a, b, number in chains + dead_ends]
+    reached = [(2, 1, 1), (3, 2, 2), (4, 1, 3), (5, 4, 4), (6, 2, 10)]
     assert_rows(
         graph.message_reach_hops(spark, write_source(tmp_path, message_actions=rows)),
-        [(u, hops, minute(t)) for u, hops, t in ((2, 1, 1), (3, 2, 2), (4, 1, 3), (5, 4, 4), (6, 2, 10))],
+        [(user, hops, minute(number)) for user, hops, number in reached],
     )
 
 
@@ -111,7 +113,7 @@ def test_communities_of_the_sample_are_clear(spark):
 
 
 def test_a_hub_does_not_swallow_the_circles_and_row_order_is_irrelevant(spark, tmp_path, request):
-    circles = [pair for first in range(0, 96, 8) for pair in combinations(range(first, first + 8), 2)]
+    circles = [pair for n in range(0, 96, 8) for pair in combinations(range(n, n + 8), 2)]
     arcs = mutual([*circles, *[(1000, user) for user in range(96)], (2000, 2001)])
     source = source_of(tmp_path / "forward", arcs)
     found = rows_of(graph.contact_communities(spark, source))

@@ -1,4 +1,4 @@
-"""Parsing and loading dumps. All the lines here, broken ones included, are made up for the tests."""
+"""Parsing and loading dumps. All lines here, broken ones too, are made up for the tests."""
 
 from pulsemill.jobs import ingest
 from pulsemill.sources.exports import parse_feed_lines, parse_message_lines, read_export

@@ -71,8 +71,9 @@ def table(result):
 
 
 def likes_between(source, first: str, last: str):
-    sql = f"""SELECT DISTINCT user_id, post_id FROM feed_actions
-              WHERE action = 'like' AND {KNOWN_PAIR} AND time::DATE BETWEEN '{first}' AND '{last}'"""
+    sql = f"""
+        SELECT DISTINCT user_id, post_id FROM feed_actions
+        WHERE action = 'like' AND {KNOWN_PAIR} AND time::DATE BETWEEN '{first}' AND '{last}'"""
     return run_duckdb(sql, source).to_pandas()
 
 

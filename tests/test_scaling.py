@@ -69,7 +69,8 @@ def test_skew_handling_does_not_change_a_join(spark, skewed):
 
     assert_rows(summary(lookup_join(skewed, lookup, "key")), summary(skewed.join(lookup, "key")))
     with Salted.of(skewed, "key").pinned() as salted:
-        assert_rows(summary(salted.join(lookup, "left")), summary(skewed.join(lookup, "key", "left")))
+        plain = skewed.join(lookup, "key", "left")
+        assert_rows(summary(salted.join(lookup, "left")), summary(plain))
 
 
 def test_ranks_run_on_across_partitions(spark):

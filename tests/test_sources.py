@@ -2,7 +2,9 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from pulsemill.jobs.activity_report import catch_up
 from pulsemill.jobs.logs import compact_logs
 from pulsemill.periods import Period
 from pulsemill.sources import schemas
@@ -31,10 +33,12 @@ def test_the_legacy_spelling_is_corrected_and_extra_columns_are_dropped(spark, t
 
 def test_other_days_of_a_partitioned_log_are_never_opened(spark, tmp_path):
     log, row = tmp_path / "feed_actions.parquet", action(1, "2024-01-29 10:00")
-    write_rows(log / "event_date=2024-01-29" / "part.parquet", [row], FEED.schema)
-    (log / "event_date=2024-01-30").mkdir()
+    good, bad = (log / f"event_date={day}" / f"load_date={day}" for day in (jan(29), jan(30)))
+    write_rows(good / "part.parquet", [row], FEED.schema)
+    bad.mkdir(parents=True)
     # A corrupt file, made up for the test: reading it would fail.
-    (log / "event_date=2024-01-30" / "part.parquet").write_text("not a Parquet file")
+    (bad / "part.parquet").write_text("not a Parquet file")
+    assert_rows(FEED.read_loads(spark, str(tmp_path), Period.yesterday(jan(30))), [row])
     assert_rows(FEED.read(spark, str(tmp_path), Period.yesterday(jan(30))), [row])
     assert_rows(FEED.read(spark, str(tmp_path), {jan(29)}), [row])
 
@@ -50,6 +54,17 @@ def test_compacted_logs_are_a_source_and_compact_to_themselves(spark, odd_source
         assert "event_date=2024-01-30" in path
 
 
+def test_a_clock_beyond_the_year_9999_does_not_stop_a_job(spark, worked_example, tmp_path, target):
+    source = str(tmp_path / "logs")
+    for log in LOGS:
+        rows = log.read(spark, worked_example)
+        broken = rows.withColumn("time", F.col("time") + F.expr("INTERVAL 50000 YEARS"))
+        rows.union(broken).write.parquet(f"{source}/{log.name}.parquet")
+    compact_logs(spark, source, target)
+    assert FEED.read(spark, target).where("year(time) = 52024").count() == 9
+    assert len(catch_up(spark, jan(31), target, str(tmp_path / "report")).partitions()) == 4
+
+
 def test_sql_parameters_cannot_change_the_statement(spark, worked_example, target):
     register_logs(spark, worked_example, "analysts", target)
     text = "SELECT count(*) FROM IDENTIFIER(:db || '.feed_actions') WHERE os = :os"

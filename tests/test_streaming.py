@@ -8,7 +8,7 @@ import pytest
 from pulsemill.jobs.activity_report import report_table
 from pulsemill.plans import streams
 from pulsemill.sources.logs import FEED, LOGS, MESSAGES
-from pulsemill.streaming import feed, kpis, messenger
+from pulsemill.streaming import feed, kpis, messenger, unanswered
 from pulsemill.streaming.activity_report import start_activity_report
 from pulsemill.streaming.core import STREAM_SETTINGS
 from tests.support import (
@@ -58,8 +58,8 @@ JOBS = {
         streams.STREAM_MESSAGE_BURSTS_SQL,
     ),
     "unanswered": (
-        messenger.start_unanswered,
-        stored(messenger.unanswered_table),
+        unanswered.start_unanswered,
+        stored(unanswered.unanswered_table),
         streams.STREAM_UNANSWERED_MESSAGES_SQL,
     ),
 }
@@ -85,7 +85,7 @@ def deliver(spark, tmp_path, target):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_cuts_inside_busy_hours_and_a_crash_change_nothing(spark, odd_source, target, deliver, name):
+def test_cuts_in_busy_hours_and_a_crash_change_nothing(spark, odd_source, target, deliver, name):
     job, read, sql = JOBS[name]
 
     def loaded(start: str, end: str) -> list:
@@ -129,11 +129,13 @@ def test_a_late_row_joins_two_sessions_across_midnight(spark, target, deliver):
     deliver(feed.start_feed_sessions, [action(1, start), action(1, end)])
     assert table.read().count() == 2
     deliver(feed.start_feed_sessions, [action(1, "2024-01-11 00:00", "like", delay=3600)])
-    assert_rows(table.read(), [(1, at(start), at(end), 3, 2, 1, jan(11))])
+    assert_rows(table.read(), [(1, at(start), at(end), 3, 2, 1, None)])
+    deliver(feed.start_feed_sessions, [action(2, "2024-01-11 03:00")])
+    assert_rows(table.read().select("user_id", "end_date"), [(1, jan(11)), (2, None)])
 
 
 def test_a_waiting_message_leaves_the_table_once_answered(spark, target, deliver):
-    job, table = messenger.start_unanswered, messenger.unanswered_table(spark, target)
+    job, table = unanswered.start_unanswered, unanswered.unanswered_table(spark, target)
     deliver(job, messages=[message(1, 2, "2024-01-10 23:59"), message(4, 3, "2024-01-11 00:10")])
     assert_rows(table.read().select("user_id"), [(1,), (4,)])
     answered_before_it_arrives = message(3, 4, "2024-01-11 00:05", delay=3600)

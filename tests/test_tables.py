@@ -35,11 +35,6 @@ def test_upsert_matches_null_keys_and_rewrites_only_what_it_touches(table, frame
     assert table.progress() == 5
 
 
-def test_upsert_can_remove_a_key(table, frame):
-    table.upsert(frame((2, "b", None)), ["key"], keep=F.col("value").isNotNull())
-    assert table.partitions() == {1, None}
-
-
 def test_an_earlier_read_keeps_its_rows(table, frame):
     before, old_folders = table.read(), table.folders()
     table.overwrite(frame((9, "z", 9)))
