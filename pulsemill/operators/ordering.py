@@ -13,39 +13,41 @@ from pulsemill.session import checkpointed
 def with_previous(
     timeline: DataFrame, keys: Sequence[str], tiebreak: Sequence[str], value: Column
 ) -> DataFrame:
-    """The distinct rows of ``timeline``, with their number of ``copies`` and a ``previous`` value.
+    """Add ``previous``: the latest non-null ``value`` among the earlier rows with the same keys.
 
-    That is the latest non-null ``value`` among the earlier rows with the same keys, in the order of
-    the non-null ``time`` and then of ``tiebreak``. This serves both as ``lag`` and, over a union of
-    two inputs, as an as-of join.
+    Rows are in the order of their non-null ``time`` and then of ``tiebreak``. This serves both as
+    ``lag`` and, over a union of two inputs, as an as-of join. Equal rows may come out merged, and
+    ``copies`` says how many a row stands for.
 
     An ordinary key takes one shuffle. A hot key is sorted one clock hour at a time: each hour is
     opened by a seed row with the last value of the hours before it, and the seeds come from a
     window over just one summary row per hour.
     """
-
-    def merged(rows: DataFrame) -> DataFrame:
-        distinct = rows.groupBy(*timeline.columns).agg(F.count("*").alias("copies"))
-        return distinct.withColumn("previous", value)
-
-    def shifted(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-        earlier = Window.partitionBy(*group).orderBy(*order)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn("previous", F.last("previous", ignorenulls=True).over(earlier))
-
-    in_order, hot = ["time", *tiebreak], hot_keys(timeline, keys)
-    ordinary = timeline if hot is None else timeline.join(hot, list(keys), "anti")
-    result = shifted(merged(ordinary.repartition(*keys)), keys, in_order)
+    keys, in_order, hot = list(keys), ["time", *tiebreak], hot_keys(timeline, keys)
+    ordinary = timeline if hot is None else timeline.join(hot, keys, "anti")
+    ordinary = ordinary.withColumns({"copies": F.lit(1).cast("long"), "previous": value})
+    result = _shift(ordinary, keys, in_order)
     if hot is None:
         return result
-    busy = merged(timeline.join(hot, list(keys), "semi")).withColumn("hour", slot_start(HOUR))
+    busy = (
+        timeline.join(hot, keys, "semi")
+        .groupBy(*timeline.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"previous": value, "hour": slot_start(HOUR)})
+    )
     last_in_hour = F.max_by("previous", F.when(F.col("previous").isNotNull(), F.struct(*in_order)))
-    seeds = shifted(busy.groupBy(*keys, "hour").agg(last_in_hour.alias("previous")), keys, ["hour"])
+    seeds = _shift(busy.groupBy(*keys, "hour").agg(last_in_hour.alias("previous")), keys, ["hour"])
     # A seed has no time, and so sorts first.
-    seeded = shifted(busy.unionByName(seeds, allowMissingColumns=True), [*keys, "hour"], in_order)
+    seeded = _shift(busy.unionByName(seeds, allowMissingColumns=True), [*keys, "hour"], in_order)
     return result.unionByName(seeded.where(F.col("time").isNotNull()).drop("hour"))
 
 
+def _shift(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Replace each row's ``previous`` with the last non-null one before it in its group."""
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("previous", F.last("previous", ignorenulls=True).over(earlier))
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

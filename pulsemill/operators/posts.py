@@ -43,6 +43,7 @@ def like_attribution(feed: DataFrame) -> DataFrame:
             F.col("previous").alias("view_time"),
             seconds_between("previous", "time").alias("seconds_to_like"),
         )
+        .distinct()
     )
 
 
