@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -13,14 +14,25 @@ from pulsemill.periods import Period
 from pulsemill.plans.registry import all_plans
 from pulsemill.session import build_session, scratch_folder
 from pulsemill.sources.catalog import register_logs, run_sql
+from pulsemill.sources.schemas import SchemaError
 from pulsemill.sources.tables import Table
 from pulsemill.streaming import feed, kpis, messenger, unanswered
 from pulsemill.streaming.activity_report import start_activity_report
 
 
+def _date(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2024-01-31") from None
+
+
 def _period(text: str) -> Period:
     first, _, last = text.partition("..")
-    return Period(date.fromisoformat(first), date.fromisoformat(last or first))
+    try:
+        return Period(_date(first), _date(last or first))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
 
 
 def _seconds(text: str) -> timedelta:
@@ -63,10 +75,15 @@ def read_table(spark: SparkSession, target: str, output: str | None = None) -> N
 
 
 def list_folders(spark: SparkSession, target: str, retired: bool = False) -> None:
-    """List the folders that hold a table's current files, or those that it no longer needs."""
+    """List the folders that hold a table's current files, or the paths that it no longer needs."""
     table = Table.open(spark, target)
-    for folder in table.retired_folders() if retired else table.folders():
-        print(folder)
+    for path in table.retired_paths() if retired else table.folders():
+        print(path)
+
+
+def merge_files(spark: SparkSession, target: str) -> None:
+    """Merge the small files that appends have left in a table, while no job writes to it."""
+    Table.open(spark, target).merge_files()
 
 
 COMMANDS: dict[str, Callable] = {
@@ -99,6 +116,7 @@ COMMANDS: dict[str, Callable] = {
     "sql": run_statement,
     "read": read_table,
     "folders": list_folders,
+    "merge-files": merge_files,
 }
 
 OPTIONS = {
@@ -106,10 +124,10 @@ OPTIONS = {
     "target": {"help": "folder of the job's table or tables"},
     "export": {"help": "Parquet file or folder with the lines of a dump"},
     "output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
-    "run_date": {"type": date.fromisoformat, "help": "the day of the run, such as 2024-01-31"},
+    "run_date": {"type": _date, "help": "the day of the run, such as 2024-01-31"},
     "period": {"type": _period, "help": "first and last day, such as 2024-01-23..2024-01-30"},
-    "through": {"type": date.fromisoformat, "help": "the last load date to include"},
-    "loaded_since": {"type": date.fromisoformat, "help": "the first load date to look at"},
+    "through": {"type": _date, "help": "the last load date to include"},
+    "loaded_since": {"type": _date, "help": "the first load date to look at"},
     "days_per_step": {"type": int, "help": "how many days to store at a time"},
     "on_time_only": {"action": "store_true", "help": "leave out rows that missed their load"},
     "share": {"type": float, "help": "the share of users to keep"},
@@ -143,7 +161,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A streaming job is waited for."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("pulsemill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    outcome = COMMANDS[options.pop("command")](spark, **options)
+    try:
+        outcome = COMMANDS[options.pop("command")](spark, **options)
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"pulsemill: {error}") from None
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

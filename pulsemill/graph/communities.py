@@ -78,7 +78,7 @@ def _best_groups(neighbours: Salted, members: DataFrame, ends: int, seed: int) -
     option = F.struct(pull.alias("pull"), "own", draw.alias("draw"), "group", "single")
     best, own = F.max(option), F.max(F.when(F.col("own"), option))
     has_turn = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
-    # Of two lone nodes that choose each other, exactly one moves.
+    # A lone node joins another only if that drew higher, so two of them never just swap.
     moves = F.when(best["single"] & own["single"], best["draw"] > own["draw"]).otherwise(has_turn)
     return options.groupBy("node", "degree").agg(
         F.when(moves, best["group"]).otherwise(own["group"]).alias("group"),

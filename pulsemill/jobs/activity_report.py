@@ -13,7 +13,7 @@ from pulsemill.functions.clock import LOAD_TIME, missed_cutoff
 from pulsemill.operators.activity import activity_report
 from pulsemill.operators.events import both_logs
 from pulsemill.operators.quality import audit_report
-from pulsemill.periods import Period, date_literal
+from pulsemill.periods import Period
 from pulsemill.sources.logs import FEED, LOGS, read_logs, read_report_history, with_event_date
 from pulsemill.sources.schemas import ACTIVITY_REPORT
 from pulsemill.sources.tables import Table, distinct_values
@@ -39,8 +39,9 @@ def load_yesterday(spark: SparkSession, run_date: date, source: str, target: str
 
     Running a finished date again appends it again; use :func:`replace_days` to reload one.
     """
+    rows = activity_report(*read_logs(spark, source, Period.yesterday(run_date)))
     table = report_table(spark, target)
-    table.append(activity_report(*read_logs(spark, source, Period.yesterday(run_date))))
+    table.append(rows)
     return table
 
 
@@ -75,7 +76,7 @@ def catch_up(
 
 
 def correct_late_days(
-    spark: SparkSession, run_date: date, source: str, target: str, loaded_since: date | None = None
+    spark: SparkSession, run_date: date, source: str, target: str, loaded_since: date = date.min
 ) -> Table:
     """Upsert the days before ``run_date`` that got rows after their nightly load.
 
@@ -83,10 +84,8 @@ def correct_late_days(
     such day is recomputed whole. Pass the date of the last correction as ``loaded_since`` to skip
     the days that it already covered.
     """
-    rows = both_logs(*read_logs(spark, source, Period.all_before(run_date)))
-    late = rows.where(missed_cutoff(LOAD_TIME))
-    if loaded_since:
-        late = late.where(F.to_date("loaded_at") >= date_literal(loaded_since))
+    loads = [log.read_loads(spark, source, Period(loaded_since, date.max)) for log in LOGS]
+    late = both_logs(*loads).where(Period.all_before(run_date).covers() & missed_cutoff(LOAD_TIME))
     days = distinct_values(with_event_date(late), "event_date")
     table = report_table(spark, target)
     if days:

@@ -21,6 +21,10 @@ EMBEDDING_ITERATIONS = 3
 # Attention to a post halves in about a day, and so does the weight of a view.
 HALF_LIFE = DAY
 
+# The weight of a view at the cutoff. Weights are whole numbers, so that their sums, and with them
+# the ranking, come out the same in whatever order tasks add them up.
+FULL_WEIGHT = 2**24
+
 # How many viewers' worth of an even spread over the tastes a post's own spread is mixed with.
 TASTE_STRENGTH = 5
 
@@ -36,14 +40,12 @@ def recommend_posts(feed: DataFrame, cutoff: date, count: int = 10, tastes: int
     posts that someone else has liked and the user has not.
     """
     age = seconds_between(F.min("time"), midnight(date_literal(cutoff)))
+    freshness = F.ceil(FULL_WEIGHT * F.pow(F.lit(0.5), age / HALF_LIFE.total_seconds()))
     pairs = checkpointed(
         feed.where(known("user_id", "post_id") & (is_view() | is_like()))
         .where(Period.all_before(cutoff).covers())
         .groupBy("user_id", "post_id")
-        .agg(
-            F.bool_or(is_like()).alias("liked"),
-            F.pow(F.lit(0.5), age / HALF_LIFE.total_seconds()).alias("freshness"),
-        )
+        .agg(F.bool_or(is_like()).alias("liked"), freshness.alias("freshness"))
     )
     users = checkpointed(_user_tastes(pairs, tastes))
     ranking = ranked(_post_scores(pairs, users, tastes), ["taste"], [F.desc("score"), "post_id"])
@@ -91,7 +93,7 @@ def _post_scores(pairs: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
         )
         .groupBy("post_id")
         .agg(
-            (F.sum("attention") * like_rate).alias("appeal"),
+            (F.sum("attention") / FULL_WEIGHT * like_rate).alias("appeal"),
             F.map_from_entries(F.collect_list(F.struct("taste", "viewers"))).alias("by_taste"),
             F.sum("viewers").alias("viewers"),
             F.sum("likers").alias("likers"),

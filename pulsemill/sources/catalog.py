@@ -15,7 +15,7 @@ def _quoted(identifier: str) -> str:
 def register_logs(
     spark: SparkSession, source: str, database: str, location: str, logs: Sequence[Log] = LOGS
 ) -> None:
-    """Show the Parquet logs in ``source`` as views of ``database``.
+    """Show the logs in ``source`` as views of ``database``.
 
     A missing database is created at ``location``. Views hold no data, so no statement can write to
     the logs through them. They keep a log's extra columns, such as an ``event_date`` partition.
@@ -23,7 +23,7 @@ def register_logs(
     where = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{where}'")
     for log in logs:
-        path = f"{source}/{log.name}.parquet"
+        path = log.parquet_path(spark, source)
         stored = spark.read.parquet(path)
         check(stored.withColumnsRenamed(LEGACY_NAMES), log.schema, path)
         columns = ", ".join(

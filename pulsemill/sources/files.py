@@ -19,6 +19,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of :func:`list_names` as full paths."""
+    return [f"{folder}/{name}" for name in list_names(spark, folder)]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, by name, that matches a glob. A long listing stays inside the JVM."""
+    store, location = _locate(spark, pattern)
+    entries = store.globStatus(location)
+    return entries[-1].getPath().toString() if entries else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     store, location = _locate(spark, path)

@@ -53,6 +53,11 @@ class Log:
             rows = with_event_date(rows)
         return rows if days is None else rows.where(_falls_on(days))
 
+    def parquet_path(self, spark: SparkSession, source: str) -> str:
+        """One path that holds the whole log. A stored log is written in one load, so it has one."""
+        days = self.table(spark, source).folders()
+        return days[0].rpartition("/")[0] if days else f"{source}/{self.name}.parquet"
+
     def table(self, spark: SparkSession, folder: str) -> Table:
         """This log as a table stored by event day, which makes ``folder`` usable as a source."""
         return event_table(spark, f"{folder}/{self.name}", self.schema)

@@ -14,6 +14,7 @@ keeps showing the table as it was when read. One job at a time may write to a ta
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from pulsemill.session import cached
 from pulsemill.sources import files
 from pulsemill.sources.schemas import Schema, SchemaError, check, ddl
 
+logger = logging.getLogger(__name__)
+
 Partition = date | int | str | None
 
 # A stored table depends on this number, so changing it calls for a rebuild.
@@ -121,23 +124,25 @@ class Table:
             for load in loads
         ]
 
-    def retired_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, for the store's retention policy to expire."""
-        written = {
-            f"{self.path}/{load}/{name}"
-            for load in files.list_names(self.spark, self.path)
-            if load.startswith("load=")
-            for name in files.list_names(self.spark, f"{self.path}/{load}")
-        }
-        return sorted(written - set(self.folders()))
+    def retired_paths(self) -> list[str]:
+        """What replaced or failed writes left behind, for a retention policy to expire."""
+        current = set(self.folders())
+        in_use = {folder.rpartition("/")[0] for folder in current}
+        retired = files.list_paths(self.spark, f"{self.path}/_index")[:-1]
+        for load in files.list_paths(self.spark, self.path):
+            if load in in_use:
+                retired += [day for day in files.list_paths(self.spark, load) if day not in current]
+            elif load.startswith(f"{self.path}/load="):
+                retired.append(load)
+        return retired
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
-        folders = self.folders(partitions)
-        reader = self.spark.read.schema(ddl({**self.schema, "load": "string"}))
-        if not folders:
-            return reader.parquet().select(*self.schema)
-        return reader.load(folders, self.file_format, basePath=self.path).select(*self.schema)
+        if folders := self.folders(partitions):
+            reader = self.spark.read.schema(ddl({**self.schema, "load": "string"}))
+            return reader.load(folders, self.file_format, basePath=self.path).select(*self.schema)
+        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()]
+        return self.spark.range(1).select(*nulls).limit(0)
 
     def append(self, rows: DataFrame, progress: int | str | None = None) -> None:
         """Add ``rows`` and keep every stored row."""
@@ -155,9 +160,11 @@ class Table:
         loads = {n: ids for n, ids in index["loads"].items() if self._partition(n) not in emptied}
         load = f"load={uuid.uuid4().hex}"
         self._write(rows, f"{self.path}/{load}")
-        for name in files.list_names(self.spark, f"{self.path}/{load}"):
+        written = files.list_names(self.spark, f"{self.path}/{load}")
+        for name in written:
             loads[name] = [*loads.get(name, []), load]
         self._publish(index, loads, progress)
+        logger.info("Wrote %d of %d partitions to %s/%s", len(written), len(loads), self.path, load)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the stored rows with the same keys.
@@ -168,6 +175,11 @@ class Table:
             if touched := distinct_values(changed, self.partition_by):
                 self.replace(with_changes(self.read(touched), changed, keys), touched)
 
+    def merge_files(self) -> None:
+        """Rewrite the partitions that several appends have left in many small files."""
+        scattered = [self._partition(n) for n, ids in self._index()["loads"].items() if ids[1:]]
+        self.replace(self.read(scattered), scattered)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         check(rows, self.schema, f"rows for {self.path}")
         rows = rows.select(*self.schema)
@@ -211,5 +223,5 @@ class Table:
 
 
 def _latest_index(spark: SparkSession, path: str) -> dict | None:
-    versions = files.list_names(spark, f"{path}/_index")
-    return json.loads(files.read_text(spark, f"{path}/_index/{versions[-1]}")) if versions else None
+    latest = files.last_match(spark, f"{path}/_index/[0-9]*.json")
+    return json.loads(files.read_text(spark, latest)) if latest else None

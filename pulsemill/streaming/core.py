@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.functions.clock import duration, interval
-from pulsemill.session import default_settings
+from pulsemill.session import default_settings, is_single_machine
 from pulsemill.sources import files
 from pulsemill.sources.logs import Log
 from pulsemill.sources.schemas import check, ddl
@@ -93,9 +93,11 @@ def start(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    # Each partition of state costs a commit per batch, so the default is one for each core.
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**STREAM_SETTINGS, **state_partitions}):
+    settings = dict(STREAM_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition of state costs a commit per batch, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.start(checkpointLocation=f"{target}/_checkpoint")
 
 

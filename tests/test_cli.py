@@ -25,12 +25,13 @@ def test_a_run_date_is_required(capsys):
 def test_load_reload_and_read(spark, worked_example, target, capsys):
     places = ["--source", worked_example, "--target", target]
     main(["daily-activity", "--run-date", "2024-01-31", *places])
+    first_load = Table.open(spark, target).folders()[0].rpartition("/")[0]
     main(["replace-days", "--period", "2024-01-29..2024-01-30", *places])
     assert Table.open(spark, target).partitions() == {jan(29), jan(30)}
     main(["read", "--target", target])
     assert capsys.readouterr().out.count("2024-01-30") == 7
     main(["folders", "--target", target, "--retired"])
-    assert capsys.readouterr().out.count("event_date=") == 1
+    assert [path for path in capsys.readouterr().out.split() if "load=" in path] == [first_load]
 
 
 def test_a_query_is_written_out(spark, worked_example, target):

@@ -52,6 +52,8 @@ def test_compacted_logs_are_a_source_and_compact_to_themselves(spark, odd_source
         assert not log.read(spark, once).where("time IS NULL").isEmpty()
         (path,) = log.read(spark, once, Period.yesterday(jan(31))).inputFiles()
         assert "event_date=2024-01-30" in path
+    register_logs(spark, once, "compacted", str(tmp_path / "database"))
+    assert_rows(spark.table("compacted.feed_actions").drop("event_date"), FEED.read(spark, once))
 
 
 def test_a_clock_beyond_the_year_9999_does_not_stop_a_job(spark, worked_example, tmp_path, target):

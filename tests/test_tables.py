@@ -10,7 +10,7 @@ from pulsemill.session import CHECKPOINT_SETTING, checkpointed, shared_folder
 from pulsemill.sources import files
 from pulsemill.sources.schemas import SchemaError
 from pulsemill.sources.tables import Table
-from tests.support import assert_rows
+from tests.support import assert_rows, crash_before_publishing
 
 SCHEMA = {"part": "int", "key": "string", "value": "int"}
 
@@ -36,11 +36,11 @@ def test_upsert_matches_null_keys_and_rewrites_only_what_it_touches(table, frame
 
 
 def test_an_earlier_read_keeps_its_rows(table, frame):
-    before, old_folders = table.read(), table.folders()
-    table.overwrite(frame((9, "z", 9)))
-    assert before.count() == 4
-    assert_rows(table.read(), [(9, "z", 9)])
-    assert table.retired_folders() == sorted(old_folders)
+    before, (replaced,) = table.read(), table.folders([2])
+    table.replace(frame((2, "z", 9)), [2])
+    assert_rows(before.where("part = 2"), [(2, "b", 3)])
+    assert_rows(table.read([2]), [(2, "z", 9)])
+    assert table.retired_paths() == [f"{table.path}/_index/0000000001.json", replaced]
 
 
 def test_a_failing_task_leaves_the_table_as_it_was(table, frame):
@@ -50,6 +50,22 @@ def test_a_failing_task_leaves_the_table_as_it_was(table, frame):
     assert table.read().count() == 4
 
 
+def test_a_write_that_was_never_published_is_retired_whole(table, frame):
+    with crash_before_publishing(1):
+        table.append(frame((1, "x", 1)))
+    (abandoned,) = table.retired_paths()
+    assert Path(abandoned, "part=1").is_dir()
+    assert table.read().count() == 4
+
+
+def test_merging_files_keeps_the_rows(table, frame):
+    table.append(frame((1, "a", 1)))
+    before, untouched = table.read(), table.folders([2])
+    table.merge_files()
+    assert_rows(table.read(), before)
+    assert len(table.folders([1])) == 1 and table.folders([2]) == untouched
+
+
 def test_other_files_in_the_folder_survive_an_overwrite(table, frame):
     note = Path(table.path, "note.txt")
     note.write_text("keep me")
