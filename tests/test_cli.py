@@ -50,4 +50,4 @@ def test_a_stream_is_waited_for(spark, tmp_path, target):
     rows = [action(1, "2024-01-10 08:00")]
     write_rows(tmp_path / "feed_actions.parquet" / "1.parquet", rows, FEED.schema)
     main(["stream-feed-sessions", "--source", str(tmp_path), "--target", target])
-    assert Table.open(spark, target).partitions() == {jan(10)}
+    assert_rows(Table.open(spark, target).read().select("user_id", "events"), [(1, 1)])
