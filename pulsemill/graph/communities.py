@@ -11,6 +11,9 @@ from pulsemill.session import checkpointed
 # The share of the nodes that may move in a pass. If all did, neighbours would keep trading places.
 MOVING_PERCENT = 70
 
+# A level ends early once the nodes that would still move hold only this share of the edge ends.
+SETTLED_SHARE = 0.05
+
 
 def communities(edges: DataFrame, passes_per_level: int = 5, min_gain: float = 0.01) -> DataFrame:
     """Each user's community in an undirected graph, named after its smallest user, and its size.
@@ -24,8 +27,9 @@ def communities(edges: DataFrame, passes_per_level: int = 5, min_gain: float = 0
     ends = edges.agg(total("weight")).first()[0] or 1
     levels, quality = [], _modularity(edges, ends)
     while True:
-        grouping = _move_nodes(edges, ends, passes_per_level, seed=len(levels))
-        edges = checkpointed(contract(edges, grouping))
+        salted = Salted.of(edges, "src")
+        grouping = _move_nodes(salted, ends, passes_per_level, seed=len(levels))
+        edges = checkpointed(contract(salted, grouping))
         gain = _modularity(edges, ends) - quality
         if gain > 0 or not levels:
             levels.append(grouping)
@@ -41,21 +45,20 @@ def _modularity(edges: DataFrame, ends: int) -> float:
     return float(shares.agg(total(F.col("share").cast("decimal(28, 24)"))).first()[0])
 
 
-def _move_nodes(edges: DataFrame, ends: int, passes: int, seed: int) -> DataFrame:
+def _move_nodes(edges: Salted, ends: int, passes: int, seed: int) -> DataFrame:
     """Start with each node alone, and let nodes change ``group`` up to ``passes`` times."""
-    nodes = checkpointed(degrees(edges))
-    between = edges.where(F.col("src") != F.col("dst"))
+    nodes = checkpointed(degrees(edges.rows))
     # Each edge is reversed, so that it carries the degree of the node that it leads to.
-    inbound = checkpointed(
-        send(Salted.of(between, "src"), nodes).select(
-            F.col("node").alias("src"), F.col("src").alias("dst"), "weight", "degree"
-        )
+    inbound = (
+        send(edges, nodes)
+        .select(F.col("node").alias("src"), F.col("src").alias("dst"), "weight", "degree")
+        .where(F.col("src") != F.col("dst"))
     )
     members = nodes.withColumn("group", F.col("node"))
-    with Salted.of(inbound, "src").pinned() as neighbours:
+    with edges.deal(inbound).pinned() as neighbours:
         for turn in range(passes):
             members = checkpointed(_best_groups(neighbours, members, ends, seed * passes + turn))
-            if members.where("restless").isEmpty():
+            if members.agg(total("degree", F.col("restless"))).first()[0] <= SETTLED_SHARE * ends:
                 break
     return members
 

@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.graph.edges import contract, final_groups
+from pulsemill.graph.edges import contract, final_groups, send
+from pulsemill.operators.joins import Salted
 from pulsemill.session import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each user's component in an undirected graph, named after its smallest user, and its size.
 
-    In each pass, every node joins whichever of itself and its neighbours has the least hash, and
-    the groups become the nodes of a smaller graph. A constant share of the nodes goes on average,
-    so even a long chain takes only a logarithmic number of passes.
+    In each pass, every node joins the node with the least hash within two steps of it, and the
+    groups become the nodes of a smaller graph. A constant share of the nodes goes on average, so
+    even a long chain takes only a logarithmic number of passes.
     """
     edges = checkpointed(edges)
     levels = []
     while not levels or not edges.isEmpty():
+        salted, seed = Salted.of(edges, "src"), F.lit(len(levels))
         draws = [
-            F.struct(F.xxhash64(F.lit(len(levels)), end).alias("draw"), F.col(end).alias("id"))
+            F.struct(F.xxhash64(seed, end).alias("draw"), F.col(end).alias("id"))
             for end in ("src", "dst")
         ]
-        winner = F.min(F.least(*draws))["id"].alias("group")
-        levels.append(checkpointed(edges.groupBy(F.col("src").alias("node")).agg(winner)))
-        edges = checkpointed(contract(edges, levels[-1]).where(F.col("src") != F.col("dst")))
+        near = edges.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*draws)).alias("best"))
+        grouping = send(salted, near).groupBy("node").agg(F.min("best")["id"].alias("group"))
+        levels.append(checkpointed(grouping))
+        edges = checkpointed(contract(salted, levels[-1]).where(F.col("src") != F.col("dst")))
     return final_groups(levels, "component")

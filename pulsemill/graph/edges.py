@@ -54,18 +54,17 @@ def send(edges: Salted, values: DataFrame) -> DataFrame:
     return edges.join(values.withColumnRenamed("node", "src")).withColumnRenamed("dst", "node")
 
 
-def contract(edges: DataFrame, grouping: DataFrame) -> DataFrame:
+def contract(edges: Salted, grouping: DataFrame) -> DataFrame:
     """The undirected graph between groups. Edges inside a group add up to a loop on it."""
 
-    def relabel_and_turn(half: Salted) -> DataFrame:
+    def relabel_and_reverse(arcs: Salted) -> DataFrame:
         return (
-            send(half, grouping.select("node", "group"))
+            send(arcs, grouping.select("node", "group"))
             .groupBy(F.col("node").alias("src"), F.col("group").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
         )
 
-    salted = Salted.of(edges, "src")
-    return relabel_and_turn(salted.deal(relabel_and_turn(salted)))
+    return relabel_and_reverse(edges.deal(relabel_and_reverse(edges)))
 
 
 def final_groups(levels: Sequence[DataFrame], name: str) -> DataFrame:

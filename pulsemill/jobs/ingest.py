@@ -13,6 +13,8 @@ from pulsemill.sources.tables import Table, distinct_values
 
 QUARANTINE = {**schemas.EXPORT_LINES, "status": "string"}
 
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 class IngestOutput(NamedTuple):
     """The accepted events, stored by day, and the rejected lines, stored by status."""
@@ -76,7 +78,7 @@ def merge_feed_export(spark: SparkSession, export: str, target: str) -> Table:
     table = event_table(spark, target, schemas.FEED_EVENT)
     valid = parse_feed_lines(read_export(spark, export)).where(F.col("status") == ACCEPTED)
     with cached(with_event_date(valid).select(*table.schema)) as offered:
-        stored = table.read(distinct_values(offered, "event_date"))
+        stored = _possible_matches(table.read(distinct_values(offered, "event_date")), offered)
         missing = (
             offered.withColumn("is_stored", F.lit(False))
             .unionByName(stored.withColumn("is_stored", F.lit(True)))
@@ -86,3 +88,12 @@ def merge_feed_export(spark: SparkSession, export: str, target: str) -> Table:
         )
         table.append(missing)
     return table
+
+
+def _possible_matches(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """If the dump is small enough, keep most stored events out of the shuffle by their hashes."""
+    if offered.count() > MAX_BROADCAST_HASHES:
+        return stored
+    fingerprint = F.xxhash64(*offered.columns)
+    hashes = F.broadcast(offered.select(fingerprint.alias("hash")).distinct())
+    return stored.join(hashes, fingerprint == F.col("hash"), "semi")

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.metrics import (
     COUNTERS,
+    FEED_COUNTERS,
     MESSAGE_COUNTERS,
-    feed_counts,
+    is_like,
+    is_view,
     known,
     total,
     totals,
@@ -40,9 +42,21 @@ class Grain(Enum):
         return week_start() if self is Grain.WEEK else F.to_date("time").alias(self.value)
 
 
-def feed_activity(feed: DataFrame, keys: Sequence[str], grain: Grain = Grain.DAY) -> DataFrame:
-    """Views and likes per period and ``keys``. A group with only other actions has two zeros."""
-    return feed.where(known("time")).groupBy(grain.start(), *keys).agg(*feed_counts())
+def feed_tallies(feed: DataFrame, grain: Grain = Grain.DAY) -> DataFrame:
+    """Each feed action as its period, user and attributes, with the 0 or 1 it adds to a count."""
+    return feed.where(known("time")).select(
+        grain.start(),
+        "user_id",
+        *ATTRIBUTES,
+        F.when(is_view(), 1).otherwise(0).alias("views"),
+        F.when(is_like(), 1).otherwise(0).alias("likes"),
+    )
+
+
+def feed_activity(feed: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Views and likes per day, user and ``attributes``; other actions alone give two zeros."""
+    users = feed_tallies(feed).groupBy("event_date", "user_id", *attributes)
+    return users.agg(*totals(FEED_COUNTERS))
 
 
 def message_links(messages: DataFrame, grain: Grain = Grain.DAY) -> DataFrame:
@@ -99,16 +113,15 @@ def _sum_counters(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 def user_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The six counters per day, user and attributes, under the report's rules."""
-    user = ["user_id", *ATTRIBUTES]
-    parts = [feed_activity(feed, user), two_way_counts(message_links(messages))]
-    return _sum_counters(parts, ["event_date", *user])
+    parts = [feed_tallies(feed), two_way_counts(message_links(messages))]
+    return _sum_counters(parts, ["event_date", "user_id", *ATTRIBUTES])
 
 
 def complete_user_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The six counters per day and known user, with nobody left out and nothing counted twice."""
     links = message_links(messages)
     parts = [
-        feed_activity(feed.where(known("user_id")), ["user_id"]),
+        feed_activity(feed.where(known("user_id")), attributes=()),
         sent_counts(links, attributes=()),
         received_counts(links),
     ]
@@ -126,19 +139,18 @@ def activity_report(
     Views and likes add up regardless of the user, so the feed, by far the larger log, shrinks to
     one row per set of attributes inside its scan and is never shuffled by user.
     """
-    return report_from_parts(
-        feed_activity(feed, ATTRIBUTES, grain), message_links(messages, grain), grain, dimensions
-    )
+    tallies, links = feed_tallies(feed, grain), message_links(messages, grain)
+    return report_from_parts(tallies, links, grain, dimensions)
 
 
 def report_from_parts(
-    feed_totals: DataFrame,
+    tallies: DataFrame,
     links: DataFrame,
     grain: Grain = Grain.DAY,
     dimensions: Sequence[str] = ATTRIBUTES,
 ) -> DataFrame:
-    """The activity report from :func:`feed_activity` by attributes and :func:`message_links`."""
-    cells = _sum_counters([feed_totals, two_way_counts(links, grain)], [grain.value, *ATTRIBUTES])
+    """The activity report from :func:`feed_tallies` and :func:`message_links`, or their sums."""
+    cells = _sum_counters([tallies, two_way_counts(links, grain)], [grain.value, *ATTRIBUTES])
     return (
         cells.select(grain.value, each_slice(dimensions), *COUNTERS)
         .groupBy(grain.value, *SLICE)

@@ -60,7 +60,7 @@ FROM {sliced("per_user")} GROUP BY ALL
 
 def feed_user_daily(spark: SparkSession, source: str) -> DataFrame:
     """Likes and views per day, user and attributes."""
-    users = activity.feed_activity(FEED.read(spark, source), ["user_id", *ATTRIBUTES])
+    users = activity.feed_activity(FEED.read(spark, source))
     return users.select("event_date", "user_id", "likes", "views", *ATTRIBUTES)
 
 

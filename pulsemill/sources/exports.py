@@ -71,9 +71,11 @@ def _typed(records: DataFrame, schema: schemas.Schema) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     accepted = F.col("status") == ACCEPTED
+    # No filter is pushed through a generator. One on the status would repeat all the parsing.
+    verdict = F.inline(F.array(F.struct(status.alias("status"), "event")))
     return (
         records.withColumn("event", F.struct(*casts))
-        .withColumn("status", status)
+        .select(*schemas.EXPORT_LINES, verdict)
         .select(
             *schemas.EXPORT_LINES,
             "status",

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.metrics import is_like, is_view, known
-from pulsemill.functions.slices import ATTRIBUTES
+from pulsemill.functions.metrics import known
 from pulsemill.jobs.activity_report import report_table
-from pulsemill.operators.activity import Grain, message_links, report_from_parts
+from pulsemill.operators.activity import feed_tallies, message_links, report_from_parts
 from pulsemill.session import cached
 from pulsemill.sources.logs import FEED, MESSAGES
 from pulsemill.sources.schemas import USER_ATTRIBUTES
@@ -40,18 +39,9 @@ def start_activity_report(
             if subtotals.progress() != number:
                 subtotals.append(arrived, number)
         stored = subtotals.read(days)
-        feed_totals, links = stored.where(known("views")), stored.where(known("messages"))
-        report.replace(report_from_parts(feed_totals, links), days)
-
-    actions = (
-        read_stream(spark, source, FEED)
-        .where(known("time"))
-        .select(
-            Grain.DAY.start(),
-            *ATTRIBUTES,
-            F.when(is_view(), 1).otherwise(0).alias("views"),
-            F.when(is_like(), 1).otherwise(0).alias("likes"),
-        )
-    )
+        tallies, links = stored.where(known("views")), stored.where(known("messages"))
+        report.replace(report_from_parts(tallies, links), days)
+
+    actions = feed_tallies(read_stream(spark, source, FEED)).drop("user_id")
     messages = message_links(read_stream(spark, source, MESSAGES))
     return start(actions.unionByName(messages, allowMissingColumns=True), target, write, every)

@@ -1,5 +1,7 @@
 """Parsing and loading dumps. All lines here, broken ones too, are made up for the tests."""
 
+import pytest
+
 from pulsemill.jobs import ingest
 from pulsemill.sources.exports import parse_feed_lines, parse_message_lines, read_export
 from pulsemill.sources.schemas import EXPORT_LINES
@@ -119,7 +121,9 @@ def test_reruns_and_overlapping_dumps_load_no_line_twice(spark, tmp_path, target
     assert_rows(output.quarantine.read(), [(2, "dump", "broken", "malformed")])
 
 
-def test_merge_inserts_each_missing_event_once(spark, tmp_path, target):
+@pytest.mark.parametrize("limit", [0, ingest.MAX_BROADCAST_HASHES])
+def test_merge_inserts_each_missing_event_once(spark, tmp_path, target, monkeypatch, limit):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_HASHES", limit)
     source = write_source(tmp_path, feed_actions=[action(1, TIME, post=2, age=None)] * 2)
     stored_already, missing = tsv(user="01", age=r"\N"), tsv(age=r"\N", os="ios")
     export = write_export(tmp_path, [stored_already, missing, missing, "broken"])

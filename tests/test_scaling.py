@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsemill.operators.joins import Salted, hot_keys, lookup_join
 from pulsemill.operators.ordering import ranked
 from pulsemill.plans.registry import all_plans
+from pulsemill.sources.exports import parse_feed_lines, read_export
 from tests.support import assert_rows, rows_of
 
 PLANS = all_plans()
@@ -46,6 +47,12 @@ def test_leaders_are_cut_before_the_shuffle(explain, name):
     assert re.search(r"row_number\(\), 10, Partial", explain(name))
 
 
+def test_a_filter_on_the_status_does_not_repeat_the_parsing(spark, odd_source, capsys):
+    parsed = parse_feed_lines(read_export(spark, f"{odd_source}/feed_export.parquet"))
+    parsed.where("status = 'ok' AND age > 0").explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 @pytest.fixture
 def skewed(spark):
     """600,000 rows, of which key 0 holds a third."""
