@@ -44,6 +44,10 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _option(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -51,9 +55,28 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=100)
 
 
-def run_plan(spark: SparkSession, name: str, source: str, output: str | None = None) -> None:
-    """Run one of the ready-made queries with its default dates."""
-    _deliver(all_plans()[name].run(spark, source), output)
+def run_plan(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    run_date: date | None = None,
+    period: Period | None = None,
+    output: str | None = None,
+) -> None:
+    """Run one of the ready-made queries."""
+    plan = all_plans()[name]
+    dates = {key: value for key, value in (("run_date", run_date), ("period", period)) if value}
+    for unknown in dates.keys() - plan.date_parameters:
+        raise SystemExit(f"pulsemill: {name} takes no {_option(unknown)}")
+    _deliver(plan.run(spark, source, **dates), output)
+
+
+def _list_of_plans() -> str:
+    lines = ["queries:"]
+    for name, plan in sorted(all_plans().items()):
+        options = "".join(f" [{_option(key)}]" for key in plan.date_parameters)
+        lines += [f"  {name}{options}", f"      {plan.run.__doc__}"]
+    return "\n".join(lines)
 
 
 def run_statement(
@@ -133,7 +156,7 @@ OPTIONS = {
     "share": {"type": float, "help": "the share of users to keep"},
     "seed": {"type": int, "help": "another seed draws another sample"},
     "every": {"type": _seconds, "help": "seconds between batches; without it, stop when done"},
-    "name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "one of the queries below"},
     "text": {"help": "the statement, with :db and other :name markers"},
     "database": {"help": "the database to show the logs in"},
     "parameters": {"type": _assignment, "nargs": "*", "help": "name=value for each marker"},
@@ -147,10 +170,16 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command, function in COMMANDS.items():
         about = inspect.getdoc(function)
-        subcommand = subcommands.add_parser(command, help=about.splitlines()[0], description=about)
+        subcommand = subcommands.add_parser(
+            command,
+            help=about.splitlines()[0],
+            description=about,
+            epilog=_list_of_plans() if function is run_plan else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             subcommand.add_argument(
-                f"--{name.replace('_', '-')}",
+                _option(name),
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
                 **OPTIONS[name],

@@ -79,8 +79,8 @@ def value_distribution(
 ) -> DataFrame:
     """Exact nearest-rank percentiles of an integer column, with its size, sum and maximum.
 
-    Only a histogram is sorted. Counts that add up to n take at most sqrt(2n) different values, so
-    the histogram of a group stays small however many rows the group has.
+    Only a histogram is sorted. Counts that add up to n take at most sqrt(2n) different values,
+    and the clock bounds durations in seconds, so it stays small however many rows a group has.
     """
     group = Window.partitionBy(*keys)
     histogram = (

@@ -72,10 +72,10 @@ GROUP BY 1, 2, 3, 4
 
 
 def weekly_audience_flow(
-    spark: SparkSession, source: str, weeks: Period = COMPLETE_WEEKS
+    spark: SparkSession, source: str, period: Period = COMPLETE_WEEKS
 ) -> DataFrame:
     """Each week's new, retained and returning users, and those who left."""
-    return audience.weekly_flow(*read_logs(spark, source, weeks), weeks)
+    return audience.weekly_flow(*read_logs(spark, source, period), period)
 
 
 WEEKLY_AUDIENCE_FLOW_SQL = f"""

@@ -16,11 +16,11 @@ def _split(period: Period, held_out_days: int = 7) -> tuple[Period, Period]:
 
 
 def churn_prediction(
-    spark: SparkSession, source: str, cutoff: date = RUN_DATE - timedelta(14), days: int = 14
+    spark: SparkSession, source: str, run_date: date = RUN_DATE, days: int = 14
 ) -> DataFrame:
-    """Each recent user's chance of being absent for the two weeks from ``cutoff``."""
-    needed = Period.before(cutoff + timedelta(days), 3 * days)
-    return churn.churn_scores(*read_logs(spark, source, needed), cutoff, days)
+    """Each user's chance of being absent in the two weeks before ``run_date``, as seen earlier."""
+    logs = read_logs(spark, source, Period.before(run_date, 3 * days))
+    return churn.churn_scores(*logs, cutoff=run_date - timedelta(days), days=days)
 
 
 def user_segments(spark: SparkSession, source: str, period: Period = COMPLETE_DAYS) -> DataFrame:

@@ -17,6 +17,11 @@ class Plan(NamedTuple):
     run: Callable[..., DataFrame]
     sql: str | None
 
+    @property
+    def date_parameters(self) -> set[str]:
+        """Which of ``run_date`` and ``period`` the plan takes; neither if it covers all days."""
+        return {"run_date", "period"} & inspect.signature(self.run).parameters.keys()
+
 
 def all_plans() -> dict[str, Plan]:
     """Every public function of this package that takes ``spark`` and ``source``."""

@@ -15,12 +15,10 @@ from pulsemill.session import scratch_folder
 from pulsemill.sources.logs import read_logs
 
 
-def user_profile_upsert(
-    spark: SparkSession, source: str, built_through: date = RUN_DATE - timedelta(3)
-) -> DataFrame:
-    """The lifetime user table, built up to a load date and then updated with each later one."""
+def user_profile_upsert(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The lifetime user table, built three days before ``run_date`` and updated daily since."""
     target = scratch_folder(spark, "profiles")
-    build_profiles(spark, built_through, source, target)
+    build_profiles(spark, run_date - timedelta(3), source, target)
     return update_profiles(spark, source, target).read().select(*PROFILE)
 
 

@@ -42,13 +42,13 @@ def core_numbers(graph: dict[int, set[int]]) -> list[tuple]:
     return rows
 
 
-def page_rank(pairs: Iterable[tuple], rounds: int = 20) -> list[tuple]:
+def page_rank(pairs: Iterable[tuple], iterations: int = 20) -> list[tuple]:
     weights = Counter((a, b) for a, b in pairs if None not in (a, b) and a != b)
     nodes, sent = {node for pair in weights for node in pair}, Counter()
     for (a, _), weight in weights.items():
         sent[a] += weight
     scores = {node: 1 / len(nodes) for node in nodes}
-    for _ in range(rounds):
+    for _ in range(iterations):
         silent = sum(score for node, score in scores.items() if not sent[node])
         received = {node: silent / len(nodes) for node in nodes}
         for (a, b), weight in weights.items():

@@ -39,6 +39,14 @@ def test_a_query_is_written_out(spark, worked_example, target):
     assert_rows(pq.read_table(target), [(jan(30), 3, 2, 3, 2 / 3)])
 
 
+def test_a_query_takes_only_its_own_kind_of_dates(spark, worked_example, target):
+    command = ["query", "--name", "feed_kpi_snapshot", "--source", worked_example]
+    main([*command, "--run-date", "2024-01-24", "--output", target])
+    assert_rows(pq.read_table(target), [(jan(23), 1, 0, 1, 0.0)])
+    with pytest.raises(SystemExit, match="takes no --period"):
+        main([*command, "--period", "2024-01-23"])
+
+
 def test_sql_takes_parameters(spark, worked_example, target):
     text = "SELECT count(*) AS n FROM IDENTIFIER(:db || '.message_actions') WHERE time < :day"
     options = ["--source", worked_example, "--output", target, "--parameters", "day=2024-01-30"]
