@@ -59,7 +59,7 @@ def _parse(text: str | None, kind: str) -> Partition:
         return text
 
 
-def with_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the stored rows whose keys they lack, with null matching null.
 
     An anti-join and a union would name ``changes`` twice, and Spark finds the cache of a
@@ -173,7 +173,7 @@ class Table:
         """
         with cached(changes.select(*self.schema)) as changed:
             if touched := distinct_values(changed, self.partition_by):
-                self.replace(with_changes(self.read(touched), changed, keys), touched)
+                self.replace(_with_changes(self.read(touched), changed, keys), touched)
 
     def merge_files(self) -> None:
         """Rewrite the partitions that several appends have left in many small files."""

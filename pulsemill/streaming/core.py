@@ -34,6 +34,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state for the progress report costs an extra read with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output waits for the watermark, so a batch without rows has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.session import temporary_folder
+from pulsemill.session import default_settings, temporary_folder
 from pulsemill.sources import files
 from pulsemill.sources.logs import Log
 
@@ -16,6 +16,9 @@ StreamJob = Callable[[SparkSession, str, str], StreamingQuery]
 # A file is read by one task, so this keeps a delivery spread over the cluster.
 ROWS_PER_FILE = 500_000
 
+# A task's rows belong to only a few deliveries, so it can write them side by side without sorting.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def replay(
     spark: SparkSession,
@@ -38,7 +41,8 @@ def replay(
         folder = f"{log.name}.parquet"
         writer = log.read(spark, source).withColumn("delivery", delivery).write
         writer = writer.partitionBy("delivery").option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.parquet(f"{staging}/{folder}")
+        with default_settings(spark, _UNSORTED_WRITES):
+            writer.parquet(f"{staging}/{folder}")
         files.make_folder(spark, f"{inbox}/{folder}")
         for name in files.list_names(spark, f"{staging}/{folder}"):
             waiting[name].append(f"{folder}/{name}")

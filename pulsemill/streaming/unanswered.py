@@ -6,7 +6,7 @@ times settle a whole clock hour of it: the last answer in that hour, and the fir
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from pulsemill.functions.metrics import known
 from pulsemill.operators.events import between_users
 from pulsemill.session import cached
 from pulsemill.sources.logs import MESSAGES
-from pulsemill.sources.tables import Table, with_changes
+from pulsemill.sources.tables import Table
 from pulsemill.streaming.core import MAX_DELAY, final_before, read_stream, start, watermarked
 
 ANSWER_WITHIN = timedelta(hours=1)
@@ -41,34 +41,38 @@ def start_unanswered(
         with cached(batch) as changes:
             day = F.when(F.col("hour") < final_before(changes, "hour", _LAG), F.to_date("hour"))
             if table.progress() != number:
-                rows = with_changes(table.read([None]).drop("day"), changes, _KEYS)
-                table.replace(rows.where(known("time")).withColumn("day", day), [None], number)
-
-    messages = between_users(read_stream(spark, source, MESSAGES))
-    return start(_waiting(messages.where(clock.arrived_within(MAX_DELAY))), target, write, every)
+                candidates = table.read([None]).unionByName(changes, allowMissingColumns=True)
+                table.replace(_still_waiting(candidates).withColumn("day", day), [None], number)
+
+    messages = (
+        between_users(read_stream(spark, source, MESSAGES))
+        .where(clock.arrived_within(MAX_DELAY))
+        .withColumn("hour", clock.slot_start(ANSWER_WITHIN))
+        .select(*_KEYS, "time")
+    )
+    both = messages.unionByName(_answers(messages), allowMissingColumns=True)
+    return start(both, target, write, every)
 
 
-def _waiting(messages: DataFrame) -> DataFrame:
-    """For each changed sender, receiver and hour: the unanswered times, or else one null.
+def _answers(messages: DataFrame) -> DataFrame:
+    """The two deciding answers for each sender, receiver and hour that a batch has to do with.
 
-    The state of such an hour holds each of its distinct times once, however often it is delivered.
+    A message touches its own hour too, to bring out answers that arrived before it.
     """
     roles = F.array(
         _role("question", "user_id", "receiver_id", hours_back=0),
         _role("answer", "receiver_id", "user_id", hours_back=0),
         _role("next answer", "receiver_id", "user_id", hours_back=1),
     )
-    played = messages.withColumn("hour", clock.slot_start(ANSWER_WITHIN))
     return (
-        watermarked(played.select(F.inline(roles), "time"), _LAG)
+        watermarked(messages.select(F.inline(roles), "time"), _LAG)
         .groupBy("event_time", "user_id", "receiver_id")
         .agg(
-            F.collect_set(_time_as("question")).alias("sent"),
             F.max(_time_as("answer")).alias("last_answer"),
             F.min(_time_as("next answer")).alias("next_answer"),
         )
         .withColumn("hour", clock.from_instant("event_time"))
-        .select(*_KEYS, F.explode_outer(F.filter("sent", _is_unanswered)).alias("time"))
+        .drop("event_time")
     )
 
 
@@ -86,7 +90,12 @@ def _time_as(role: str) -> Column:
     return F.when(F.col("role") == role, F.col("time"))
 
 
-def _is_unanswered(sent: Column) -> Column:
-    deadline = sent + clock.interval(ANSWER_WITHIN)
-    answered = (F.col("last_answer") > sent) | (F.col("next_answer") <= deadline)
-    return ~answered.eqNullSafe(True)
+def _still_waiting(candidates: DataFrame) -> DataFrame:
+    same_hour, sent = Window.partitionBy(*_KEYS), F.col("time")
+    later_that_hour = F.max("last_answer").over(same_hour) > sent
+    in_next_hour = F.min("next_answer").over(same_hour) <= sent + clock.interval(ANSWER_WITHIN)
+    return (
+        candidates.distinct()
+        .withColumn("answered", (later_that_hour | in_next_hour).eqNullSafe(True))
+        .where(known("time") & ~F.col("answered"))
+    )

@@ -7,10 +7,12 @@ import pytest
 
 from pulsemill.jobs.activity_report import report_table
 from pulsemill.plans import streams
+from pulsemill.session import default_settings
 from pulsemill.sources.logs import FEED, LOGS, MESSAGES
 from pulsemill.streaming import feed, kpis, messenger, unanswered
 from pulsemill.streaming.activity_report import start_activity_report
 from pulsemill.streaming.core import STREAM_SETTINGS
+from pulsemill.streaming.replay import replay
 from tests.support import (
     action,
     assert_matches_sql,
@@ -100,6 +102,14 @@ def test_cuts_in_busy_hours_and_a_crash_change_nothing(spark, odd_source, target
     assert_matches_sql(read(spark, target).select(*columns), sql, odd_source)
 
 
+@pytest.fixture
+def counted_state(spark):
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    with default_settings(spark, {setting: "true"}):
+        yield
+
+
+@pytest.mark.usefixtures("counted_state")
 def test_a_day_takes_rows_until_eleven_and_its_state_is_freed_later(spark, target, deliver):
     job, hour = kpis.start_feed_kpis, 3600
     deliver(job, [action(user, "2024-01-10 08:00") for user in range(20)])
@@ -173,6 +183,14 @@ def test_contact_totals_survive_folding(spark, target, deliver, monkeypatch):
     assert_rows(messenger.read_contact_totals(spark, target), [(1, 1, 3, 1, 2), (2, 3, 0, 1, 0)])
 
 
+def test_a_replay_delivers_one_load_date_at_a_time(spark, worked_example, target):
+    replay(spark, feed.start_feed_sessions, [FEED], worked_example, target, step="day")
+    table = feed.session_table(spark, target)
+    assert table.progress() == 3
+    sessions = table.read().drop("end_date")
+    assert_matches_sql(sessions, streams.STREAM_FEED_SESSIONS_SQL, worked_example)
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, tmp_path, target):
     inbox = tmp_path / "feed_actions.parquet"
     inbox.mkdir()
