@@ -65,7 +65,7 @@ WITH paused AS (
         AS after_pause
     FROM {USER_EVENTS} WHERE {rows}
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY time) AS pauses
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY user_id ORDER BY time) AS pauses
     FROM paused
 )
 SELECT user_id, min(time) AS session_start, max(time) AS session_end, count(*) AS events,

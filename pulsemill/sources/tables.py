@@ -78,8 +78,9 @@ def _with_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 class Table:
     """A table with a declared schema, partitioned by one date, integer or string column.
 
-    ``small`` marks a table of aggregates, which gets one file per partition. The partitions of any
-    other table are split over as many tasks and files as their size calls for.
+    ``small`` marks a table of aggregates, which gets one sorted file per partition. The partitions
+    of any other table are split into as many files as their size calls for, each in the order of
+    ``sort_by``.
     """
 
     spark: SparkSession
@@ -87,6 +88,7 @@ class Table:
     schema: Schema
     partition_by: str
     small: bool = False
+    sort_by: str | None = None
     file_format: str = "parquet"
 
     @classmethod
@@ -185,10 +187,10 @@ class Table:
         rows = rows.select(*self.schema)
         if self.small:
             tasks = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(tasks, self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *self.schema)
+            rows, order = rows.repartition(tasks, self.partition_by), list(self.schema)
         else:
-            rows = rows.hint("rebalance", self.partition_by)
+            rows, order = rows.hint("rebalance", self.partition_by), filter(None, [self.sort_by])
+        rows = rows.sortWithinPartitions(self.partition_by, *order)
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by)
 
     def _partition(self, folder_name: str) -> Partition:
@@ -200,6 +202,7 @@ class Table:
             "schema": dict(self.schema),
             "partition_by": self.partition_by,
             "small": self.small,
+            "sort_by": self.sort_by,
             "file_format": self.file_format,
         }
 

@@ -15,7 +15,7 @@ from pulsemill.plans.defaults import REPORT_WINDOW
 from pulsemill.plans.feed import ctr_bootstrap_interval
 from pulsemill.plans.sql_parts import BOTH_LOGS, IN_REPORT_WINDOW, LIKES, USER_EVENTS, VIEWS, sliced
 from pulsemill.sources.logs import FEED
-from tests.support import jan, rows_of, run_duckdb, sample_data
+from tests.support import action, jan, rows_of, run_duckdb, sample_data, write_source
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -129,3 +129,10 @@ def test_bootstrap_band_agrees_with_plain_resampling(spark):
 def test_bootstrap_does_not_depend_on_partitioning(spark, odd_source):
     feed = FEED.read(spark, odd_source, REPORT_WINDOW)
     assert rows_of(bootstrap_interval(feed)) == rows_of(bootstrap_interval(feed.repartition(7)))
+
+
+def test_bootstrap_skips_days_and_resamples_without_views(spark, tmp_path):
+    rows = [action(1, "2024-01-29", "like"), action(None, "2024-01-29"), action(2, None)]
+    rows += [action(1, "2024-01-30", kind) for kind in ("view", "view", "like", "share")]
+    bands = ctr_bootstrap_interval(spark, write_source(tmp_path, feed_actions=rows))
+    assert rows_of(bands) == [(jan(30), 1, 0.5, 0.5, 0.5)]

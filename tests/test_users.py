@@ -64,9 +64,10 @@ def test_the_panel_is_a_tenth_whatever_the_pattern_of_ids(spark, stride):
     assert ids.where(in_panel(0.05) & ~in_panel(0.1)).isEmpty()
 
 
-def test_the_panel_keeps_all_the_rows_of_its_users_unchanged(spark, target):
-    source = sample_data("sf0.001")
-    panel = users.user_panel_sample(spark, source)
+@pytest.mark.parametrize(("data", "share"), [("sample", 0.1), ("odd", 0.5)])
+def test_the_panel_keeps_all_the_rows_of_its_users(spark, odd_source, target, data, share):
+    source = sample_data("sf0.001") if data == "sample" else odd_source
+    panel = users.user_panel_sample(spark, source, share)
     chosen = f"user_id IN {[row[0] for row in rows_of(panel)]}"
     counts = f"""
         SELECT user_id, count(*) FILTER (log = 'feed') AS feed_rows,
@@ -74,6 +75,6 @@ def test_the_panel_keeps_all_the_rows_of_its_users_unchanged(spark, target):
         FROM {BOTH_LOGS} WHERE {chosen} GROUP BY 1"""
     assert not panel.isEmpty()
     assert_matches_sql(panel, counts, source)
-    sample_panel(spark, source, target)
+    sample_panel(spark, source, target, share)
     for log in LOGS:
         assert_matches_sql(log.read(spark, target), f"FROM {log.name} WHERE {chosen}", source)
