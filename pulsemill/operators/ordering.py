@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import HOUR, slot_start
 from pulsemill.operators.joins import hot_keys
-from pulsemill.session import checkpointed
+from pulsemill.session import checkpointed, shuffle_partitions
 
 
 def with_previous(
@@ -19,9 +18,9 @@ def with_previous(
     ``lag`` and, over a union of two inputs, as an as-of join. Equal rows may come out merged, and
     ``copies`` says how many a row stands for.
 
-    An ordinary key takes one shuffle. A hot key is sorted one clock hour at a time: each hour is
-    opened by a seed row with the last value of the hours before it, and the seeds come from a
-    window over just one summary row per hour.
+    An ordinary key takes one shuffle. The rows of hot keys are cut into even parts and sorted one
+    part at a time: each part is opened by a seed row with the last value of the parts before it,
+    and the seeds come from a window over just one summary row per part.
     """
     keys, in_order, hot = list(keys), ["time", *tiebreak], hot_keys(timeline, keys)
     ordinary = timeline if hot is None else timeline.join(hot, keys, "anti")
@@ -29,17 +28,20 @@ def with_previous(
     result = _shift(ordinary, keys, in_order)
     if hot is None:
         return result
-    busy = (
-        timeline.join(hot, keys, "semi")
-        .groupBy(*timeline.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"previous": value, "hour": slot_start(HOUR)})
-    )
-    last_in_hour = F.max_by("previous", F.when(F.col("previous").isNotNull(), F.struct(*in_order)))
-    seeds = _shift(busy.groupBy(*keys, "hour").agg(last_in_hour.alias("previous")), keys, ["hour"])
+    busy = timeline.join(hot, keys, "semi").groupBy(*timeline.columns).count()
+    parts = min(hot.agg(F.sum("shards")).first()[0], shuffle_partitions(timeline.sparkSession))
+    busy = _numbered_parts(busy.repartitionByRange(parts, *keys, *in_order))
+    busy = busy.withColumnRenamed("count", "copies").withColumn("previous", value)
+    last_in_part = F.max_by("previous", F.when(F.col("previous").isNotNull(), F.struct(*in_order)))
+    seeds = _shift(busy.groupBy(*keys, "part").agg(last_in_part.alias("previous")), keys, ["part"])
     # A seed has no time, and so sorts first.
-    seeded = _shift(busy.unionByName(seeds, allowMissingColumns=True), [*keys, "hour"], in_order)
-    return result.unionByName(seeded.where(F.col("time").isNotNull()).drop("hour"))
+    seeded = _shift(busy.unionByName(seeds, allowMissingColumns=True), [*keys, "part"], in_order)
+    return result.unionByName(seeded.where(F.col("time").isNotNull()).drop("part"))
+
+
+def _numbered_parts(ranges: DataFrame) -> DataFrame:
+    """Store range-partitioned rows with their ``part``. Recomputing could cut other ranges."""
+    return checkpointed(ranges.withColumn("part", F.spark_partition_id()))
 
 
 def _shift(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -63,10 +65,9 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     """Number all the rows of a few large groups from 1 in ``rank``, by an order without ties.
 
     The rows are range-partitioned and numbered within each part, and only the sizes of the parts
-    meet in one task. They are stored first, since a recomputation could cut other ranges.
+    meet in one task.
     """
-    rows = rows.repartitionByRange(*keys, *order).withColumn("part", F.spark_partition_id())
-    rows, part = checkpointed(rows), [*keys, "part"]
+    rows, part = _numbered_parts(rows.repartitionByRange(*keys, *order)), [*keys, "part"]
     before = F.sum("count").over(Window.partitionBy(*keys).orderBy("part")) - F.col("count")
     offsets = rows.groupBy(*part).count().select(*part, before.alias("offset"))
     within = F.row_number().over(Window.partitionBy(*part).orderBy(*order))

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def replay(
     logs: Sequence[Log],
     source: str,
     target: str,
-    step: str = "month",
+    step: Literal["day", "week", "month"] = "month",
 ) -> None:
     """Deliver ``logs`` to ``job`` one ``day``, ``week`` or ``month`` of ``loaded_at`` at a time.
 

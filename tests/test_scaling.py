@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsemill.operators.joins import Salted, hot_keys, lookup_join
-from pulsemill.operators.ordering import ranked
+from pulsemill.operators.ordering import ranked, with_previous
 from pulsemill.plans.registry import all_plans
 from pulsemill.sources.exports import parse_feed_lines, read_export
 from tests.support import assert_rows, rows_of
@@ -87,3 +87,14 @@ def test_ranks_run_on_across_partitions(spark):
     assert len(numbered.inputFiles()) > 2
     expected = F.floor((size - 1 - F.col("id")) / 2) + 1
     assert rows_of(numbered.groupBy(F.col("rank") == expected).count()) == [(True, size)]
+
+
+def test_a_hot_key_is_spread_even_if_all_its_rows_have_the_same_time(skewed):
+    timeline = skewed.withColumn("time", F.expr("TIMESTAMP_NTZ '2024-01-30 10:00:00'"))
+    rare = F.when(F.col("id").isin(3, 450_000), F.col("id"))
+    result = with_previous(timeline, ["key"], ["id"], rare)
+    assert len(result.inputFiles()) >= 3
+    assert_rows(
+        result.where("key = 0").groupBy("previous").agg(F.min("id"), F.max("id")),
+        [(None, 0, 3), (3, 6, 450_000), (450_000, 450_003, 599_997)],
+    )
