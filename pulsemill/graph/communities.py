@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.metrics import total
 from pulsemill.graph.edges import contract, degrees, final_groups, send
 from pulsemill.operators.joins import Salted, salted_join
-from pulsemill.session import checkpointed
+from pulsemill.session import checkpointed, tasks_for
 
 # The share of the nodes that may move in a pass. If all did, neighbours would keep trading places.
 MOVING_PERCENT = 70
@@ -55,20 +55,21 @@ def _move_nodes(edges: Salted, ends: int, passes: int, seed: int) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
     )
     members = nodes.withColumn("group", F.col("node"))
+    join = salted_join if tasks_for(nodes) > 1 else DataFrame.join
     with edges.deal(inbound).pinned() as neighbours:
         for turn in range(passes):
-            members = checkpointed(_best_groups(neighbours, members, ends, seed * passes + turn))
+            groups = members.groupBy("group").agg(
+                F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single")
+            )
+            placed = join(members.drop("restless"), groups, "group")
+            members = checkpointed(_best_groups(neighbours, placed, ends, seed * passes + turn))
             if members.agg(total("degree", F.col("restless"))).first()[0] <= SETTLED_SHARE * ends:
                 break
     return members
 
 
-def _best_groups(neighbours: Salted, members: DataFrame, ends: int, seed: int) -> DataFrame:
+def _best_groups(neighbours: Salted, placed: DataFrame, ends: int, seed: int) -> DataFrame:
     """One pass of moves. ``restless`` marks the nodes that saw a better group, moved or not."""
-    volumes = members.groupBy("group").agg(
-        F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single")
-    )
-    placed = salted_join(members.select("node", "degree", "group"), volumes, "group")
     options = (
         send(neighbours, placed.drop("degree"))
         .unionByName(placed.withColumn("own", F.lit(True)), allowMissingColumns=True)

@@ -4,19 +4,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The glob for the names that Spark does not skip as bookkeeping.
+VISIBLE = "[^_.]*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's visible entries; none if the folder is missing."""
-    store, location = _locate(spark, folder)
-    if not store.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in store.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def list_names(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder is missing."""
+    store, location = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in store.globStatus(location) or ()]
 
 
 def list_paths(spark: SparkSession, folder: str) -> list[str]:
@@ -31,6 +31,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return entries[-1].getPath().toString() if entries else None
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a plain file at ``path``."""
+    store, location = _locate(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isFile()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     store, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 A log is ``<source>/<name>.parquet``, a Parquet file or folder, or else ``<source>/<name>``, a table
 written by the compaction job. Parquet statistics do not help to skip zoneless timestamps, so a
 large log should be partitioned by ``event_date``, and perhaps by ``load_date``: a read of some days
-then opens only their files.
+then lists and opens only their files.
 """
 
 from collections.abc import Collection
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.periods import Period, date_literal
-from pulsemill.sources import schemas
-from pulsemill.sources.tables import Table, distinct_values
+from pulsemill.sources import files, schemas
+from pulsemill.sources.tables import Table, distinct_values, partition_value
 
 Days = Period | Collection[date]
 
@@ -47,12 +47,26 @@ class Log:
         if table.exists():
             return table.read(day for day in table.partitions() if days is None or day in days)
         path = f"{table.path}.parquet"
-        rows = spark.read.parquet(path).withColumnsRenamed(schemas.LEGACY_NAMES)
-        schemas.check(rows, self.schema, path)
+        folders = [
+            f"{path}/{name}"
+            for name in files.list_names(spark, path, "event_date=*")
+            if days is not None and partition_value(name, "date") in days
+        ]
+        if len(folders) > 1:
+            # Spark takes the schema from the first file, and a change shows in the latest ones.
+            self._open(spark, path, folders[-1:])
+        rows = self._open(spark, path, folders)
         if "event_date" not in rows.columns:
             rows = with_event_date(rows)
         return rows if days is None else rows.where(_falls_on(days))
 
+    def _open(self, spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+        """The checked Parquet data at ``path``, or in just some of its ``folders``."""
+        reader = spark.read.option("basePath", path) if folders else spark.read
+        rows = reader.parquet(*(folders or [path])).withColumnsRenamed(schemas.LEGACY_NAMES)
+        schemas.check(rows, self.schema, folders[0] if folders else path)
+        return rows
+
     def parquet_path(self, spark: SparkSession, source: str) -> str:
         """One path that holds the whole log. A stored log is written in one load, so it has one."""
         days = self.table(spark, source).folders()

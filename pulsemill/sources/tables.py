@@ -49,6 +49,12 @@ def distinct_values(rows: DataFrame, column: str) -> set[Partition]:
     return {_parse(text, dict(rows.dtypes)[column]) for (text,) in texts}
 
 
+def partition_value(folder_name: str, kind: str) -> Partition:
+    """The value in a folder name such as ``event_date=2024-01-30``."""
+    text = unquote(folder_name.partition("=")[2])
+    return None if text == _NULL_PARTITION else _parse(text, kind)
+
+
 def _parse(text: str | None, kind: str) -> Partition:
     """A broken clock can give a date outside Python's years 1 to 9999, which then stays text."""
     if text is None or kind == "string":
@@ -194,8 +200,7 @@ class Table:
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by)
 
     def _partition(self, folder_name: str) -> Partition:
-        text = unquote(folder_name.partition("=")[2])
-        return None if text == _NULL_PARTITION else _parse(text, self.schema[self.partition_by])
+        return partition_value(folder_name, self.schema[self.partition_by])
 
     def _layout(self) -> dict:
         return {

@@ -42,10 +42,11 @@ STREAM_SETTINGS = {
 
 
 def read_stream(spark: SparkSession, source: str, log: Log) -> DataFrame:
-    """A log as a stream with its declared schema, which the files already there must have."""
+    """A log as a stream with its declared schema, which its last delivery so far must have."""
     path = f"{source}/{log.name}.parquet"
-    if files.list_names(spark, path):
-        check(spark.read.parquet(path, recursiveFileLookup=True), log.schema, path)
+    deliveries = path if files.is_file(spark, path) else f"{path}/{files.VISIBLE}"
+    if last := files.last_match(spark, deliveries):
+        check(spark.read.parquet(last, recursiveFileLookup=True), log.schema, last)
     return spark.readStream.schema(ddl(log.schema)).parquet(path, recursiveFileLookup=True)
 
 

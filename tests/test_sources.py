@@ -43,6 +43,16 @@ def test_other_days_of_a_partitioned_log_are_never_opened(spark, tmp_path):
     assert_rows(FEED.read(spark, str(tmp_path), {jan(29)}), [row])
 
 
+def test_a_column_that_only_the_latest_day_lacks_is_noticed(spark, tmp_path):
+    log, row = tmp_path / "feed_actions.parquet", action(1, "2024-01-29 10:00")
+    write_rows(log / "event_date=2024-01-29" / "part.parquet", [row], FEED.schema)
+    write_rows(log / "event_date=2024-01-30" / "part.parquet", [row[:-1]], schemas.FEED_EVENT)
+    for period in (Period.yesterday(jan(31)), Period.report_window(jan(31))):
+        with pytest.raises(schemas.SchemaError, match="2024-01-30: loaded_at"):
+            FEED.read(spark, str(tmp_path), period)
+    assert FEED.read(spark, str(tmp_path), Period.yesterday(jan(20))).isEmpty()
+
+
 def test_compacted_logs_are_a_source_and_compact_to_themselves(spark, odd_source, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     for source, target in ((odd_source, once), (odd_source, twice), (once, twice)):
