@@ -14,6 +14,9 @@ from pulsemill.sources.logs import Log
 
 StreamJob = Callable[[SparkSession, str, str], StreamingQuery]
 
+# Logs are small if they have at most this many rows for each core of the cluster.
+ROWS_PER_CORE = 5_000_000
+
 # A file is read by one task, so this keeps a delivery spread over the cluster.
 ROWS_PER_FILE = 500_000
 
@@ -27,23 +30,25 @@ def replay(
     logs: Sequence[Log],
     source: str,
     target: str,
-    step: Literal["day", "week", "month"] = "month",
+    step: Literal["day", "week", "month"] | None = None,
 ) -> None:
     """Deliver ``logs`` to ``job`` one ``day``, ``week`` or ``month`` of ``loaded_at`` at a time.
 
     The rows are unchanged. The job is started anew for each delivery, and picks up from its
-    checkpoint.
+    checkpoint. State is freed only between deliveries, so by default only small logs go by month.
     """
+    stored = {f"{log.name}.parquet": log.read(spark, source) for log in logs}
+    if step is None:
+        capacity = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        step = "month" if sum(rows.count() for rows in stored.values()) <= capacity else "day"
     staging, inbox = temporary_folder(spark), temporary_folder(spark)
     load_date = F.to_date("loaded_at")
     delivery = load_date if step == "day" else F.trunc(load_date, step)
     waiting = defaultdict(list)
-    for log in logs:
-        folder = f"{log.name}.parquet"
-        writer = log.read(spark, source).withColumn("delivery", delivery).write
-        writer = writer.partitionBy("delivery").option("maxRecordsPerFile", ROWS_PER_FILE)
+    for folder, rows in stored.items():
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         with default_settings(spark, _UNSORTED_WRITES):
-            writer.parquet(f"{staging}/{folder}")
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{staging}/{folder}")
         files.make_folder(spark, f"{inbox}/{folder}")
         for name in files.list_names(spark, f"{staging}/{folder}"):
             waiting[name].append(f"{folder}/{name}")

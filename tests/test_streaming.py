@@ -183,8 +183,9 @@ def test_contact_totals_survive_folding(spark, target, deliver, monkeypatch):
     assert_rows(messenger.read_contact_totals(spark, target), [(1, 1, 3, 1, 2), (2, 3, 0, 1, 0)])
 
 
-def test_a_replay_delivers_one_load_date_at_a_time(spark, worked_example, target):
-    replay(spark, feed.start_feed_sessions, [FEED], worked_example, target, step="day")
+def test_a_large_log_is_replayed_by_load_date(spark, worked_example, target, monkeypatch):
+    monkeypatch.setattr("pulsemill.streaming.replay.ROWS_PER_CORE", 0)
+    replay(spark, feed.start_feed_sessions, [FEED], worked_example, target)
     table = feed.session_table(spark, target)
     assert table.progress() == 3
     sessions = table.read().drop("end_date")
