@@ -76,16 +76,16 @@ def catch_up(
 
 
 def correct_late_days(
-    spark: SparkSession, run_date: date, source: str, target: str, loaded_since: date = date.min
+    spark: SparkSession, period: Period, source: str, target: str, loaded_since: date = date.min
 ) -> Table:
-    """Upsert the days before ``run_date`` that got rows after their nightly load.
+    """Upsert the days of ``period`` that got rows after their nightly load.
 
     One late message can change any slice of its day, and distinct contacts do not add up, so each
-    such day is recomputed whole. Pass the date of the last correction as ``loaded_since`` to skip
-    the days that it already covered.
+    such day is recomputed whole. The logs must therefore hold all the events of ``period``. Pass
+    the date of the last correction as ``loaded_since`` to skip the days that it already covered.
     """
     loads = [log.read_loads(spark, source, Period(loaded_since, date.max)) for log in LOGS]
-    late = both_logs(*loads).where(Period.all_before(run_date).covers() & missed_cutoff(LOAD_TIME))
+    late = both_logs(*loads).where(period.covers() & missed_cutoff(LOAD_TIME))
     days = distinct_values(with_event_date(late), "event_date")
     table = report_table(spark, target)
     if days:
@@ -93,16 +93,16 @@ def correct_late_days(
     return table
 
 
-def repair(spark: SparkSession, run_date: date, source: str, target: str) -> Table:
-    """Mend the days before ``run_date`` that fail the audit, as far as that is possible.
+def repair(spark: SparkSession, period: Period, source: str, target: str) -> Table:
+    """Mend the days that fail the audit, given logs that hold all the events of ``period``.
 
-    A day that the logs still cover is loaded afresh. An older day can only lose the rows that are
-    exact copies; versions that differ all stay, since nothing tells which of them is right.
+    A faulty day of ``period`` is loaded afresh. An older one can only lose the rows that are exact
+    copies; versions that differ all stay, since nothing tells which of them is right.
     """
-    table, past = report_table(spark, target), Period.all_before(run_date)
-    audit = audit_report(table.read(), FEED.read(spark, source, past), past.last)
+    table = report_table(spark, target)
+    audit = audit_report(table.read(), FEED.read(spark, source, period), period.last)
     faulty = distinct_values(audit.where(F.col("status") != "ok"), "event_date")
-    logged = faulty & _logged_days(spark, source, past)
+    logged = faulty & _logged_days(spark, source, period)
     reloaded = activity_report(*read_logs(spark, source, logged))
     table.replace(table.read(faulty - logged).distinct().unionByName(reloaded), faulty)
     return table

@@ -8,11 +8,12 @@ from pulsemill.jobs import activity_report as jobs
 from pulsemill.operators.activity import report_changes
 from pulsemill.periods import Period
 from pulsemill.plans.activity import report_sql
-from pulsemill.plans.defaults import REPORT_WINDOW, RUN_DATE
+from pulsemill.plans.defaults import COMPLETE_DAYS, REPORT_WINDOW, RUN_DATE
 from pulsemill.plans.quality import REPORT_HISTORY_AUDIT_SQL
 from pulsemill.plans.sql_parts import (
     BEFORE_RUN_DATE,
     BOTH_LOGS,
+    IN_COMPLETE_DAYS,
     IN_REPORT_WINDOW,
     YESTERDAY,
     within,
@@ -96,7 +97,7 @@ def activity_report_late_upsert(
     """The report as the nightly loads saw it, corrected for late rows, with each row's change."""
     target, past = _new_report(spark), Period.all_before(run_date)
     nightly = jobs.replace_days(spark, past, source, target, on_time_only=True).read()
-    return report_changes(nightly, jobs.correct_late_days(spark, run_date, source, target).read())
+    return report_changes(nightly, jobs.correct_late_days(spark, past, source, target).read())
 
 
 ACTIVITY_REPORT_LATE_UPSERT_SQL = f"""
@@ -110,16 +111,18 @@ LEFT JOIN ({report_sql(BEFORE_RUN_DATE + " AND loaded_at < time::DATE + INTERVAL
 """
 
 
-def report_history_repair(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+def report_history_repair(
+    spark: SparkSession, source: str, period: Period = COMPLETE_DAYS
+) -> DataFrame:
     """A copy of the stored history with its faulty days reloaded, or at least rid of copies."""
-    return jobs.repair(spark, run_date, source, _copy_of_history(spark, source)).read()
+    return jobs.repair(spark, period, source, _copy_of_history(spark, source)).read()
 
 
 REPORT_HISTORY_REPAIR_SQL = f"""
 WITH faulty AS (
     SELECT event_date FROM ({REPORT_HISTORY_AUDIT_SQL}) WHERE status <> 'ok'
 ), reloaded AS (
-    SELECT * FROM faulty INTERSECT SELECT time::DATE FROM {BOTH_LOGS}
+    SELECT * FROM faulty INTERSECT SELECT time::DATE FROM {BOTH_LOGS} WHERE {IN_COMPLETE_DAYS}
 )
 SELECT * FROM report_history ANTI JOIN faulty USING (event_date)
 UNION ALL

@@ -5,9 +5,15 @@ from datetime import date
 
 import pytest
 
+from pulsemill.functions.slices import ATTRIBUTES
 from pulsemill.jobs import activity_report as jobs
 from pulsemill.periods import Period
-from pulsemill.plans.report_loads import ACTIVITY_REPORT_CATCH_UP_SQL, activity_report_late_upsert
+from pulsemill.plans.defaults import COMPLETE_DAYS
+from pulsemill.plans.report_loads import (
+    ACTIVITY_REPORT_CATCH_UP_SQL,
+    REPORT_HISTORY_REPAIR_SQL,
+    activity_report_late_upsert,
+)
 from pulsemill.sources.schemas import ACTIVITY_REPORT
 from tests.support import (
     action,
@@ -105,8 +111,25 @@ def test_a_late_receipt_brings_in_the_messages_sent_before_it(spark, late_source
 
 
 def test_correction_skips_earlier_arrivals_and_can_be_repeated(spark, late_source, target):
-    jobs.replace_days(spark, Period.all_before(jan(31)), late_source, target, on_time_only=True)
-    table = jobs.correct_late_days(spark, jan(31), late_source, target, loaded_since=jan(23))
+    past = Period.all_before(jan(31))
+    jobs.replace_days(spark, past, late_source, target, on_time_only=True)
+    table = jobs.correct_late_days(spark, past, late_source, target, loaded_since=jan(23))
     assert table.partitions() == {jan(10), jan(20)}
-    once = rows_of(jobs.correct_late_days(spark, jan(31), late_source, target).read())
-    assert_rows(jobs.correct_late_days(spark, jan(31), late_source, target).read(), once)
+    once = rows_of(jobs.correct_late_days(spark, past, late_source, target).read())
+    assert_rows(jobs.correct_late_days(spark, past, late_source, target).read(), once)
+
+
+def test_a_second_repair_changes_nothing(spark, odd_source, target):
+    jobs.import_history(spark, odd_source, target)
+    for _ in range(2):
+        table = jobs.repair(spark, COMPLETE_DAYS, odd_source, target)
+        assert_matches_sql(table.read(), REPORT_HISTORY_REPAIR_SQL, odd_source)
+
+
+@pytest.mark.parametrize("job", [jobs.correct_late_days, jobs.repair])
+def test_a_wrong_clock_cannot_wipe_a_day_whose_events_are_gone(spark, tmp_path, target, job):
+    history = [(date(2023, 7, 1), name, "1", 900, 9, 9, 9, 9, 9) for name in ATTRIBUTES]
+    stray = action(1, "2023-07-01 10:00", delay=200 * DAY)
+    source = write_source(tmp_path / "logs", feed_actions=[stray], report_history=history)
+    jobs.import_history(spark, source, target)
+    assert_rows(job(spark, COMPLETE_DAYS, source, target).read(), history)
