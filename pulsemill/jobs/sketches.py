@@ -1,11 +1,13 @@
 """Small daily summaries of the audience, which outlive the logs that they were made from."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pulsemill.operators.sketches import daily_user_sketches
 from pulsemill.periods import Period
+from pulsemill.session import cached
 from pulsemill.sources.logs import read_logs
-from pulsemill.sources.tables import Table
+from pulsemill.sources.tables import Table, distinct_values
 
 USER_SKETCHES = {"log": "string", "day": "date", "users": "binary"}
 
@@ -15,8 +17,12 @@ def store_user_sketches(
 ) -> Table:
     """Store a sketch of the users per log and day, for ``period`` or for all days of the logs.
 
-    Stored days that the logs no longer cover are kept.
+    New sketches are merged into the stored ones. A rerun thus changes nothing, and a stray row on a
+    day that the logs no longer cover cannot wipe out that day's users.
     """
     table = Table(spark, target, USER_SKETCHES, "day", small=True)
-    table.upsert(daily_user_sketches(*read_logs(spark, source, period)), ["log", "day"])
+    with cached(daily_user_sketches(*read_logs(spark, source, period))) as fresh:
+        days = distinct_values(fresh, "day")
+        both = table.read(days).unionByName(fresh)
+        table.replace(both.groupBy("log", "day").agg(F.hll_union_agg("users").alias("users")), days)
     return table

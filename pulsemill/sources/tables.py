@@ -36,6 +36,7 @@ Partition = date | int | str | None
 USER_BUCKETS = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_GLOB_CHARACTERS = "*?[]{}\\"
 
 
 def user_bucket() -> Column:
@@ -189,6 +190,8 @@ class Table:
         self.replace(self.read(scattered), scattered)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        if set(folder) & set(_GLOB_CHARACTERS):
+            raise ValueError(f"Spark cannot read back {self.path}: avoid {_GLOB_CHARACTERS}")
         check(rows, self.schema, f"rows for {self.path}")
         rows = rows.select(*self.schema)
         if self.small:

@@ -47,12 +47,13 @@ def test_rolling_active_users(spark, source):
     assert_near(keyed(estimated, 2), keyed(run_duckdb(exact, source), 2))
 
 
-def test_sketches_outlive_the_logs(spark, worked_example, empty_source, target):
+def test_sketches_outlive_the_logs(spark, worked_example, tmp_path, target):
     for period in (Period(jan(20), jan(29)), Period(jan(29), jan(30))):
         store_user_sketches(spark, worked_example, target, period)
-    stored = store_user_sketches(spark, empty_source, target).read()
+    only_a_stray_row = write_source(tmp_path / "later", feed_actions=[action(9, "2024-01-23")])
+    stored = store_user_sketches(spark, only_a_stray_row, target).read()
     assert stored.count() == stored.select("log", "day").distinct().count()
-    assert keyed(sketches.rolling_user_estimates(stored), 2)["app", jan(29)] == (1, 3, 3)
+    assert keyed(sketches.rolling_user_estimates(stored), 2)["app", jan(29)] == (1, 4, 4)
 
 
 def test_slice_reach(spark, source):

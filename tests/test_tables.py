@@ -81,6 +81,11 @@ def test_the_declared_schema_is_enforced(spark, table, frame):
     assert Table.open(spark, table.path) == table
 
 
+def test_a_path_that_spark_would_read_as_a_pattern_is_refused(spark, target, frame):
+    with pytest.raises(ValueError, match="cannot read back"):
+        Table(spark, f"{target}[1]", SCHEMA, "part").append(frame((1, "a", 1)))
+
+
 def test_a_version_cannot_be_published_twice(spark, target):
     files.create_text(spark, f"{target}/1.json", "first")
     with pytest.raises(FileExistsError):
