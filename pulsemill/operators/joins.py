@@ -46,16 +46,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join to a ``lookup`` with one row per key, fit for raw rows and their copies.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a ``lookup`` with one row per key, fit for raw rows and copies.
 
     The rows of hot keys are not shuffled at all: their few lookup rows are broadcast to them.
     """
     hot = hot_keys(rows, [key])
     if hot is None:
-        return rows.join(lookup, key)
-    in_place = rows.join(F.broadcast(lookup.join(hot, key, "semi")), key)
-    return rows.join(hot, key, "anti").join(lookup, key).unionByName(in_place)
+        return rows.join(lookup, key, how)
+    in_place = rows.join(hot, key, "semi").join(F.broadcast(lookup.join(hot, key, "semi")), key, how)
+    return rows.join(hot, key, "anti").join(lookup, key, how).unionByName(in_place)
 
 
 @dataclass(frozen=True)

@@ -61,12 +61,17 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`create_file` for text, in UTF-8."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole under a name that is not taken yet."""
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     store, location = _locate(spark, draft)
     stream = store.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
