@@ -30,11 +30,6 @@ def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return mix(left * _BASE + right)
 
 
-def unsigned(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Spark's signed 64-bit hashes as unsigned ones."""
-    return values.to_numpy().view(np.uint64)
-
-
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the bounds of each text within them."""
     _, offsets, data = texts.buffers()
