@@ -7,7 +7,10 @@ Each takes a session and a folder that holds ``documents``, ``labels``, ``pages`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemill.llm.chat import format_chats
 from pulsemill.llm.exact_dedup import exact_duplicates
+from pulsemill.llm.html_extraction import extract_main_text
+from pulsemill.llm.line_dedup import drop_repeated_lines
 from pulsemill.llm.mixing import Recipe, cycled_weights, mix_usage
 from pulsemill.llm.near_dedup import near_duplicate_classes
 from pulsemill.llm.packing import pack_documents
@@ -61,6 +64,43 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines each document loses that three or more hold, and a digest of what is left."""
+    cleaned = drop_repeated_lines(read_table(spark, source), min_chars=20, min_docs=3)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+REPEATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+),
+judged AS (SELECT *, coalesce(keeper <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, source, "pages"))
+
+
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as training text, with its roles repaired."""
+    return format_chats(read_table(spark, source, "conversations"))
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words taken of every document by a mix of 150% of the corpus, weighted 5, 2, 1."""
     return mix_usage(read_table(spark, source), cycled_weights(SOURCE_WEIGHTS), RECIPE)
