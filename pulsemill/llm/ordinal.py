@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,6 @@ from pulsemill.session import checkpointed
 FEATURE_BITS = 48
 _GATE_SIZE = 1 << 18
 
-_MOMENTS = pa.schema(
-    [("feature", pa.int64()), ("texts", pa.int64())]
-    + [(name, pa.float64()) for name in ("total", "squares", "with_grade")]
-)
 _ENTRIES = pa.schema(
     [("grade", pa.int64()), ("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))]
 )
@@ -170,23 +166,29 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 def _best_features(
     sample: DataFrame, tally: dict[int, int], features: Features, count: int, rising_only: bool
 ) -> Vocabulary:
-    """The features of two or more texts that correlate most with the grade."""
-    rows = sum(tally.values())
-    mean = sum(grade * times for grade, times in tally.items()) / rows
+    """The features of two or more texts that correlate most with being above some threshold."""
+    rows, cuts = sum(tally.values()), sorted(tally)[:-1]
+    moments = ["total", "squares", *(f"above_{number}" for number in range(len(cuts)))]
+    schema = pa.schema({"feature": pa.int64(), "texts": pa.int64()} | dict.fromkeys(moments, pa.float64()))
     sums = (
-        map_batches(sample, partial(_moments, features), _MOMENTS)
+        map_batches(sample, partial(_moments, features, cuts, schema), schema)
         .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in _MOMENTS.names[1:]))
+        .agg(*(F.sum(name).alias(name) for name in ["texts", *moments]))
     )
-    spread = F.sqrt(F.greatest(F.col("squares") - F.col("total") ** 2 / rows, F.lit(1e-9)))
-    correlation = F.round((F.col("with_grade") - mean * F.col("total")) / spread, 6)
-    merit = correlation if rising_only else F.abs(correlation)
+    spread = F.greatest(F.col("squares") - F.col("total") ** 2 / rows, F.lit(1e-9))
+
+    def correlation(number: int, cut: int) -> Column:
+        share = sum(times for grade, times in tally.items() if grade > cut) / rows
+        excess = F.col(f"above_{number}") - share * F.col("total")
+        return (excess if rising_only else F.abs(excess)) / F.sqrt(spread * share * (1 - share))
+
+    merit = F.round(F.greatest(F.lit(0), *starmap(correlation, enumerate(cuts))), 6)
     best = sums.where((F.col("texts") > 1) & (merit > 0)).orderBy(merit.desc(), "feature")
     ids = sorted(row["feature"] for row in best.limit(count).collect())
     return Vocabulary(np.array(ids, np.int64))
 
 
-def _graded_chunks(batches: Batches):
+def _graded_chunks(batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
         grades = batch["grade"].to_numpy()
         for texts in chunks(batch["text"]):
@@ -194,12 +196,13 @@ def _graded_chunks(batches: Batches):
             grades = grades[len(texts) :]
 
 
-def _moments(features: Features, batches: Batches) -> Batches:
+def _moments(features: Features, cuts: list[int], schema: pa.Schema, batches: Batches) -> Batches:
     for texts, grades in _graded_chunks(batches):
         rows, columns, values = features.of(texts)
         ids, places, counts = np.unique(columns, return_inverse=True, return_counts=True)
-        sums = [np.bincount(places, terms) for terms in (values, values**2, values * grades[rows])]
-        yield pa.record_batch([ids, counts, *sums], schema=_MOMENTS)
+        moments = [values, values**2, *(values * (grades[rows] > cut) for cut in cuts)]
+        sums = [np.bincount(places, terms) for terms in moments]
+        yield pa.record_batch([ids, counts, *sums], schema=schema)
 
 
 def _entries(features: Features, vocabulary: Vocabulary, batches: Batches) -> Batches:

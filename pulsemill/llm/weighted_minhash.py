@@ -1,5 +1,6 @@
 """TF-IDF weighted word shingles, their consistent weighted samples, and their exact similarity."""
 
+from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
 
@@ -17,7 +18,7 @@ _SHINGLES_PER_STEP = 256
 _COLUMNS_PER_STEP = 2048
 
 
-def shingles(texts: pa.Array, width: int):
+def shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Yield, text by text, the sorted hashes of all its runs of ``width`` words, repeats included.
 
     A shorter text is one shingle, and a text without words has none.
