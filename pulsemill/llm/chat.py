@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.llm.role_repair import START, Repair, TurnRules
 from pulsemill.llm.tasks import Batches, batch_of, map_batches, map_groups, readable_text, rows_in
+from pulsemill.operators.joins import lookup_join
 from pulsemill.session import checkpointed
 
 _PART = [("conv_id", pa.int64()), ("part", pa.int64())]
@@ -121,9 +122,10 @@ def format_chats(
         parts = _gathered(rows.withColumn("part", F.lit(0).cast("long")), "text")
         parts = parts.withColumns({"entry": F.lit(START), "leave": F.lit(None).cast("string")})
     else:
-        rows = _cut(rows.join(long_ones, "conversation", "left"))
+        rows = _cut(lookup_join(rows, long_ones, "conversation", "left"))
         junctions = _junctions(rows.where(F.isnotnull("parts")), rules)
-        parts = _gathered(rows, "text").join(junctions, ["conversation", "part"], "left")
+        spread = rows.repartition("conversation", "part")
+        parts = _gathered(spread, "text").join(junctions, ["conversation", "part"], "left")
     columns = ["conversation.conv_id", "part", "turns.role", "turns.text", "entry", "leave"]
     return map_batches(parts.select(*columns), partial(_format, rules, template), _FORMATTED)
 
