@@ -26,5 +26,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         near = edges.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*draws)).alias("best"))
         grouping = send(salted, near).groupBy("node").agg(F.min("best")["id"].alias("group"))
         levels.append(checkpointed(grouping))
-        edges = checkpointed(contract(salted, levels[-1]).where(F.col("src") != F.col("dst")))
+        between = contract(salted, levels[-1]).where(F.col("src") != F.col("dst"))
+        edges = checkpointed(between, replaces=[edges])
     return final_groups(levels, "component")

@@ -31,7 +31,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
                 .agg(
                     F.max("degree").alias("degree"),
                     total(F.col("share") * F.col("weight")).alias("inflow"),
-                )
+                ),
+                replaces=[state],
             )
             base = (1 - state.agg(total("inflow")).first()[0]) / size
     return state.select(F.col("node").alias("user_id"), (F.col("inflow") + base).alias("score"))

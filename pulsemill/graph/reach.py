@@ -39,7 +39,8 @@ def temporal_reach(messages: DataFrame, origin: int | None = None) -> DataFrame:
             if frontier.isEmpty():
                 break
             arrivals = send(relays, frontier).where(F.col("time") > F.col("reached_at"))
-            reached = checkpointed(_merge(reached, arrivals.select("node", "time"), hops))
+            merged = _merge(reached, arrivals.select("node", "time"), hops)
+            reached = checkpointed(merged, replaces=[reached])
     return reached.select(F.col("node").alias("user_id"), "hops", "reached_at")
 
 

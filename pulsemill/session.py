@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.sources.files import make_temporary_folder
+from pulsemill.sources.files import make_temporary_folder, remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.pulsemill.rowsPerTask"
@@ -28,6 +29,9 @@ SETTINGS = {
 # Without this, even a cache of eight rows keeps one partition per shuffle task.
 _COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# The folder that this run made for each checkpoint.
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,15 +74,25 @@ def temporary_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, f"{shared_folder(spark)}/pulsemill")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, replaces: Iterable[DataFrame] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
 
     Unlike ``DataFrame.checkpoint``, a table also gives the planner its true size. Estimates would
-    multiply from one iteration to the next.
+    multiply from one iteration to the next. The checkpoints that it ``replaces`` are then released.
     """
-    path = f"{temporary_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = temporary_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _checkpoint_folders[stored] = folder
+    release(*replaces)
+    return stored
+
+
+def release(*checkpoints: DataFrame) -> None:
+    """Free the files of checkpoints that nothing will read again. Other DataFrames are ignored."""
+    for rows in checkpoints:
+        if folder := _checkpoint_folders.pop(rows, None):
+            remove(rows.sparkSession, folder)
 
 
 @contextmanager

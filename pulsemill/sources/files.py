@@ -14,14 +14,21 @@ def _locate(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> list[str]:
-    """The sorted names in a folder that match a glob; none if the folder is missing."""
+    """The sorted paths within a folder that match a glob; none if the folder is missing."""
     store, location = _locate(spark, f"{folder}/{pattern}")
-    return [entry.getPath().getName() for entry in store.globStatus(location) or ()]
+    paths = (entry.getPath().toString() for entry in store.globStatus(location) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
 
-def list_paths(spark: SparkSession, folder: str) -> list[str]:
+def list_paths(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> list[str]:
     """The entries of :func:`list_names` as full paths."""
-    return [f"{folder}/{name}" for name in list_names(spark, folder)]
+    return [f"{folder}/{name}" for name in list_names(spark, folder, pattern)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, which no longer depends on the working directory."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -84,3 +91,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     store.mkdirs(location)
     store.deleteOnExit(location)
     return folder
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. Callers pass only folders that they made in this run."""
+    store, location = _locate(spark, folder)
+    store.delete(location, True)
