@@ -1,4 +1,7 @@
-"""Communities by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities by a parallel form of the Louvain method (Blondel et al., 2008), with refinement."""
+
+from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,70 +9,83 @@ from pyspark.sql import functions as F
 from pulsemill.functions.metrics import total
 from pulsemill.graph.edges import contract, degrees, final_groups, send
 from pulsemill.operators.joins import Salted, salted_join
-from pulsemill.session import checkpointed, tasks_for
+from pulsemill.session import checkpointed, release
 
 # The share of the nodes that may move in a pass. If all did, neighbours would keep trading places.
 MOVING_PERCENT = 70
 
-# A level ends early once the nodes that would still move hold only this share of the edge ends.
-SETTLED_SHARE = 0.05
-
 
-def communities(edges: DataFrame, passes_per_level: int = 5, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, precision: float = 1e-7) -> DataFrame:
     """Each user's community in an undirected graph, named after its smallest user, and its size.
 
-    Nodes move to the neighbouring community that raises modularity most, and the communities then
-    become the nodes of the next level, until a level gains less than ``min_gain``. Moves follow
-    edges, so no community spans unconnected parts. Hashes stand in for chance and all sums are
-    whole numbers, so the same graph always gives the same result.
+    Users move to the neighbouring community that raises modularity most, until it stops rising at
+    the given ``precision``. Whole communities then move in the same way, and then single users
+    again, who thereby mend what earlier merges got wrong. This ends when no merge gains anything.
+    Moves follow edges, so no community spans unconnected parts. Hashes stand in for chance and all
+    sums are whole numbers, so the same graph always gives the same result.
     """
-    edges = checkpointed(edges)
-    ends = edges.agg(total("weight")).first()[0] or 1
-    levels, quality = [], _modularity(edges, ends)
-    while True:
-        salted = Salted.of(edges, "src")
-        grouping = _move_nodes(salted, ends, passes_per_level, seed=len(levels))
-        edges = checkpointed(contract(salted, grouping))
-        gain = _modularity(edges, ends) - quality
-        if gain > 0 or not levels:
-            levels.append(grouping)
-        if gain < min_gain:
-            return final_groups(levels, "community")
-        quality += gain
-
-
-def _modularity(edges: DataFrame, ends: int) -> float:
-    """The modularity when every node is a community, its loop holding the edges inside it."""
-    inside = total("weight", F.col("src") == F.col("dst")) / ends
-    shares = edges.groupBy("src").agg((inside - (F.sum("weight") / ends) ** 2).alias("share"))
-    return float(shares.agg(total(F.col("share").cast("decimal(28, 24)"))).first()[0])
-
-
-def _move_nodes(edges: Salted, ends: int, passes: int, seed: int) -> DataFrame:
-    """Start with each node alone, and let nodes change ``group`` up to ``passes`` times."""
-    nodes = checkpointed(degrees(edges.rows))
-    # Each edge is reversed, so that it carries the degree of the node that it leads to.
-    inbound = (
+    users = Salted.of(checkpointed(edges), "src")
+    ends, seeds = users.rows.agg(total("weight")).first()[0] or 1, count()
+    members = _each_alone(users)
+    with _inbound(users, members).pinned() as neighbours:
+        while True:
+            members = _settle(neighbours, members, ends, precision, seeds)
+            groups = Salted.of(checkpointed(contract(users, members)), "src")
+            apart = _each_alone(groups)
+            with _inbound(groups, apart).pinned() as neighbouring_groups:
+                merged = _settle(neighbouring_groups, apart, ends, precision, seeds)
+            if merged is apart:
+                return final_groups([members], "community")
+            parents = merged.select(F.col("node").alias("group"), F.col("group").alias("parent"))
+            regrouped = salted_join(members, parents, "group").withColumn("group", F.col("parent"))
+            members = checkpointed(regrouped, replaces=[members, merged, groups.rows])
+
+
+def _each_alone(edges: Salted) -> DataFrame:
+    return checkpointed(degrees(edges.rows)).withColumn("group", F.col("node"))
+
+
+def _inbound(edges: Salted, nodes: DataFrame) -> Salted:
+    """Each edge but the loops, reversed so that it carries the degree of the node it leads to."""
+    return edges.deal(
         send(edges, nodes)
         .select(F.col("node").alias("src"), F.col("src").alias("dst"), "weight", "degree")
         .where(F.col("src") != F.col("dst"))
     )
-    members = nodes.withColumn("group", F.col("node"))
-    join = salted_join if tasks_for(nodes) > 1 else DataFrame.join
-    with edges.deal(inbound).pinned() as neighbours:
-        for turn in range(passes):
-            groups = members.groupBy("group").agg(
-                F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single")
-            )
-            placed = join(members.drop("restless"), groups, "group")
-            members = checkpointed(_best_groups(neighbours, placed, ends, seed * passes + turn))
-            if members.agg(total("degree", F.col("restless"))).first()[0] <= SETTLED_SHARE * ends:
-                break
-    return members
-
-
-def _best_groups(neighbours: Salted, placed: DataFrame, ends: int, seed: int) -> DataFrame:
-    """One pass of moves. ``restless`` marks the nodes that saw a better group, moved or not."""
+
+
+def _settle(
+    neighbours: Salted, members: DataFrame, ends: int, precision: float, seeds: Iterator[int]
+) -> DataFrame:
+    """Let nodes change ``group`` while modularity rises. If it never does, return ``members``.
+
+    A pass measures the grouping that it starts from, so a step is judged by the pass after it.
+    """
+    best, best_score = members, None
+    while True:
+        moved = checkpointed(_move(neighbours, members, ends, next(seeds)))
+        score, restless = moved.agg(total("score"), F.count_if("restless")).first()
+        if best_score is not None and score - best_score <= precision * ends**2:
+            release(members, moved)
+            return best
+        if best is not members:
+            release(best)
+        if not restless:
+            release(moved)
+            return members
+        best, best_score, members = members, score, moved
+
+
+def _move(neighbours: Salted, members: DataFrame, ends: int, seed: int) -> DataFrame:
+    """One pass of moves. ``restless`` marks the nodes that saw a better group, moved or not.
+
+    Up to a constant, ``score`` sums to the modularity before the pass times ``ends`` squared.
+    """
+    members = members.select("node", "degree", "group")
+    groups = members.groupBy("group").agg(
+        F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single")
+    )
+    placed = salted_join(members, groups, "group")
     options = (
         send(neighbours, placed.drop("degree"))
         .unionByName(placed.withColumn("own", F.lit(True)), allowMissingColumns=True)
@@ -79,12 +95,14 @@ def _best_groups(neighbours: Salted, placed: DataFrame, ends: int, seed: int) ->
     others = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
     pull = F.col("weight") - F.col("degree") / ends * others
     draw = F.xxhash64(F.lit(seed), "group")
-    option = F.struct(pull.alias("pull"), "own", draw.alias("draw"), "group", "single")
+    option = F.struct(pull, "own", draw.alias("draw"), "group", "single", "weight", "volume")
     best, own = F.max(option), F.max(F.when(F.col("own"), option))
     has_turn = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
     # A lone node joins another only if that drew higher, so two of them never just swap.
     moves = F.when(best["single"] & own["single"], best["draw"] > own["draw"]).otherwise(has_turn)
+    inside, volume = (own[name].cast("decimal(18, 0)") for name in ("weight", "volume"))
     return options.groupBy("node", "degree").agg(
         F.when(moves, best["group"]).otherwise(own["group"]).alias("group"),
         (~best["own"]).alias("restless"),
+        (inside * ends - volume * F.col("degree")).alias("score"),
     )
