@@ -1,38 +1,54 @@
 """How tightly knit the surroundings of each user are: core numbers and clustering."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.metrics import total
 from pulsemill.graph.edges import degrees, send
 from pulsemill.operators.joins import Salted, salted_join
 from pulsemill.session import checkpointed
 
-STEPS_PER_CHECKPOINT = 3
-
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each user's number of contacts and core number in an undirected graph.
 
-    Starting from the degrees, every node repeatedly takes the h-index of its neighbours' values.
-    The values only fall, and settle on the core numbers (Lu, Zhou, Zhang and Stanley, 2016).
+    Starting from the degrees, nodes repeatedly take the h-index of their neighbours' values. The
+    values only fall, and settle on the core numbers (Lu, Zhou, Zhang and Stanley, 2016).
     """
     edges = checkpointed(edges)
-    contacts = checkpointed(degrees(edges))
-    bounds, sums = contacts.withColumnRenamed("degree", "bound"), []
+    start = {"bound": F.col("degree"), "before": F.lit(None).cast("long")}
+    nodes = checkpointed(degrees(edges).withColumns(start))
     with Salted.of(edges.drop("weight"), "src").pinned() as neighbours:
-        while len(sums) < 2 or sums[-1] < sums[-2]:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                bounds = _h_index(send(neighbours, bounds))
-            bounds = checkpointed(bounds)
-            sums.append(bounds.agg(total("bound")).first()[0])
-    return contacts.join(bounds, "node").select(
+        while not nodes.where(_has_fallen()).isEmpty():
+            nodes = checkpointed(_lower_bounds(neighbours, nodes), replaces=[nodes])
+    return nodes.select(
         F.col("node").alias("user_id"),
         F.col("degree").alias("contacts"),
         F.col("bound").cast("int").alias("core_number"),
     )
 
 
+def _has_fallen() -> Column:
+    """Whether a node's ``bound`` is below what it was ``before``. At first that was infinite."""
+    return ~F.col("bound").eqNullSafe(F.col("before"))
+
+
+def unsettled(neighbours: Salted, nodes: DataFrame) -> DataFrame:
+    """The neighbours of the nodes whose bound has just fallen. No other bound can fall next."""
+    return send(neighbours, nodes.where(_has_fallen()).select("node")).select("node").distinct()
+
+
+def _lower_bounds(neighbours: Salted, nodes: DataFrame) -> DataFrame:
+    """One step, in which only the edges of the unsettled nodes are shuffled."""
+    outgoing = send(neighbours, unsettled(neighbours, nodes))
+    incoming = neighbours.deal(outgoing.select(F.col("node").alias("src"), F.col("src").alias("dst")))
+    lowered = _h_index(send(incoming, nodes.select("node", "bound")))
+    return (
+        nodes.select("node", "degree", F.col("bound").alias("before"))
+        .join(lowered, "node", "left")
+        .withColumn("bound", F.least("bound", "before"))
+    )
+
+
 def _h_index(received: DataFrame) -> DataFrame:
     """The greatest h such that a node received h values of at least h, found on a histogram."""
     at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("bound")))

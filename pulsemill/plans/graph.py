@@ -8,6 +8,7 @@ from pulsemill.graph.components import connected_components
 from pulsemill.graph.edges import contact_edges, link_edges, message_edges
 from pulsemill.graph.influence import page_rank
 from pulsemill.graph.reach import temporal_reach
+from pulsemill.graph.suggestions import suggest_contacts
 from pulsemill.periods import Period
 from pulsemill.plans.defaults import REPORT_WINDOW
 from pulsemill.sources.logs import MESSAGES
@@ -53,6 +54,27 @@ FROM contact LEFT JOIN closed USING (a) GROUP BY 1
 """
 
 
+def contact_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """For each user, up to ten strangers whom at least two of their contacts know."""
+    return suggest_contacts(MESSAGES.read(spark, source))
+
+
+CONTACT_SUGGESTIONS_SQL = """
+WITH wrote AS (
+    SELECT DISTINCT user_id AS a, receiver_id AS b FROM message_actions WHERE user_id <> receiver_id
+), contact AS (
+    FROM wrote INTERSECT SELECT b, a FROM wrote
+), shared AS (
+    SELECT x.a, y.b, count(*) AS n FROM contact x JOIN contact y ON y.a = x.b AND y.b <> x.a
+    GROUP BY 1, 2 HAVING n >= 2
+)
+SELECT a AS user_id, row_number() OVER (PARTITION BY a ORDER BY n DESC, b)::INT AS position,
+       b AS suggested_id, n AS shared_contacts
+FROM shared ANTI JOIN (FROM wrote UNION SELECT b, a FROM wrote) USING (a, b)
+QUALIFY position <= 10
+"""
+
+
 def message_reach_hops(
     spark: SparkSession, source: str, period: Period = REPORT_WINDOW
 ) -> DataFrame:

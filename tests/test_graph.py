@@ -7,6 +7,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from pulsemill.graph.cohesion import unsettled
+from pulsemill.operators.joins import Salted
 from pulsemill.plans import graph
 from pulsemill.plans.sql_parts import IN_REPORT_WINDOW
 from tests import brute_force
@@ -120,3 +122,34 @@ def test_a_hub_does_not_swallow_the_circles_and_row_order_is_irrelevant(spark, t
     assert modularity_of(found, source) >= 0.65
     request.getfixturevalue("small_shards")
     assert_rows(graph.contact_communities(spark, source_of(tmp_path / "back", arcs[::-1])), found)
+
+
+@pytest.mark.parametrize(
+    ("groups", "size", "contacts", "between"),
+    [(10, 1000, 12, 0.28), (4, 2000, 10, 0.13), (3, 5000, 16, 0.04)],
+)
+def test_large_sparse_groups_are_found(spark, tmp_path, groups, size, contacts, between):
+    """Each graph is random but for planted groups, whose modularity is about 0.62."""
+    dice, pairs = random.Random(0), []
+    for user in dice.choices(range(groups * size), k=groups * size * contacts // 2):
+        group = user // size + (dice.randrange(1, groups) if dice.random() < between else 0)
+        pairs.append((user, group % groups * size + dice.randrange(size)))
+    source = source_of(tmp_path, mutual(pairs))
+    assert modularity_of(rows_of(graph.contact_communities(spark, source)), source) >= 0.6
+
+
+def test_only_the_neighbours_of_fallen_bounds_are_recomputed(spark):
+    chain = spark.createDataFrame(mutual(pairwise(range(8))), "src long, dst long")
+    bounds = [(node, 1 if node == 3 else 2, 2) for node in range(8)]
+    nodes = spark.createDataFrame(bounds, "node long, bound long, before long")
+    assert_rows(unsettled(Salted.of(chain, "src"), nodes), [(2,), (4,)])
+
+
+def test_suggestions_count_the_hub_but_need_a_second_contact(spark, tmp_path):
+    hub = [(0, user) for user in range(1, 200)]
+    arcs = [*mutual([*hub, (500, 1), (500, 2), (500, 3), (501, 1), (501, 2)]), (3, 2), (500, 0)]
+    assert_rows(
+        graph.contact_suggestions(spark, source_of(tmp_path, arcs)),
+        [(0, 1, 501, 2), (1, 1, 2, 3), (1, 2, 3, 2), (2, 1, 1, 3), (3, 1, 1, 2)]
+        + [(500, 1, 501, 2), (501, 1, 0, 2), (501, 2, 500, 2)],
+    )
