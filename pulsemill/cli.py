@@ -4,15 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.jobs import activity_report, ingest, logs, morning_reports, profiles, sketches
+from pulsemill.jobs import (
+    activity_report,
+    ingest,
+    logs,
+    morning_reports,
+    profiles,
+    retention,
+    sketches,
+)
 from pulsemill.periods import Period
 from pulsemill.plans.registry import all_plans
-from pulsemill.session import build_session, scratch_folder
+from pulsemill.session import build_session
 from pulsemill.sources.catalog import register_logs, run_sql
 from pulsemill.sources.schemas import SchemaError
 from pulsemill.sources.tables import Table
@@ -82,13 +90,17 @@ def _list_of_plans() -> str:
 def run_statement(
     spark: SparkSession,
     text: str,
-    source: str,
+    source: str | None = None,
+    report: str | None = None,
     database: str = "pulsemill",
     parameters: Sequence[tuple[str, str]] = (),
     output: str | None = None,
 ) -> None:
-    """Run SQL text against the logs."""
-    register_logs(spark, source, database, scratch_folder(spark, "database"))
+    """Run SQL text against the logs, the activity report, or both."""
+    if source:
+        register_logs(spark, source, database)
+    if report:
+        Table.open(spark, report).show_as(database, activity_report.REPORT_NAME)
     _deliver(run_sql(spark, text, database, dict(parameters)), output)
 
 
@@ -116,13 +128,19 @@ COMMANDS: dict[str, Callable] = {
     "catch-up": activity_report.catch_up,
     "correct-late": activity_report.correct_late_days,
     "repair-report": activity_report.repair,
+    "publish-report": activity_report.publish_report,
     "feed-report": morning_reports.write_feed_report,
     "app-report": morning_reports.write_app_report,
     "ingest-feed": ingest.ingest_feed_export,
     "ingest-messages": ingest.ingest_message_export,
     "copy-feed": ingest.copy_feed_events,
     "merge-feed": ingest.merge_feed_export,
+    "recover-exports": ingest.recover_exports,
+    "copy-logs": logs.copy_logs,
     "compact-logs": logs.compact_logs,
+    "load-arrivals": logs.load_arrivals,
+    "expire-events": retention.expire_events,
+    "erase-dormant": retention.erase_dormant_accounts,
     "sample-panel": logs.sample_panel,
     "build-profiles": profiles.build_profiles,
     "update-profiles": profiles.update_profiles,
@@ -146,10 +164,19 @@ OPTIONS = {
     "source": {"help": "folder that holds the logs"},
     "target": {"help": "folder of the job's table or tables"},
     "export": {"help": "Parquet file or folder with the lines of a dump"},
+    "dumps": {"help": "folder that holds both dumps"},
+    "logs": {"help": "folder of the stored logs, which the job changes"},
+    "archive": {"help": "folder of the table of archived counts"},
+    "report": {"help": "folder of the activity report"},
     "output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
     "run_date": {"type": _date, "help": "the day of the run, such as 2024-01-31"},
     "period": {"type": _period, "help": "first and last day, such as 2024-01-23..2024-01-30"},
-    "through": {"type": _date, "help": "the last load date to include"},
+    "through": {"type": _date, "help": "the last load date to include, which must be over"},
+    "load_date": {"type": _date, "help": "the last load date to take rows of"},
+    "recovered_at": {"type": datetime.fromisoformat, "help": "a time like 2024-01-31T23:00"},
+    "days_to_keep": {"type": int, "help": "how many days of raw events stay"},
+    "dormant_days": {"type": int, "help": "after how many days of silence an account is erased"},
+    "buckets": {"type": int, "help": "into how many parts a new table divides its users"},
     "loaded_since": {"type": _date, "help": "the first load date to look at"},
     "days_per_step": {"type": int, "help": "how many days to store at a time"},
     "on_time_only": {"action": "store_true", "help": "leave out rows that missed their load"},
@@ -158,7 +185,8 @@ OPTIONS = {
     "every": {"type": _seconds, "help": "seconds between batches; without it, stop when done"},
     "name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "one of the queries below"},
     "text": {"help": "the statement, with :db and other :name markers"},
-    "database": {"help": "the database to show the logs in"},
+    "database": {"help": "the database to show the tables in"},
+    "table_name": {"help": "the name of the table within its database"},
     "parameters": {"type": _assignment, "nargs": "*", "help": "name=value for each marker"},
     "retired": {"action": "store_true", "help": "list replaced and failed writes"},
 }

@@ -4,6 +4,7 @@ Every job here changes the table in single steps that either happen whole or not
 scheduler may retry it after any failure.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,8 @@ from pulsemill.sources.logs import FEED, LOGS, read_logs, read_report_history, w
 from pulsemill.sources.schemas import ACTIVITY_REPORT
 from pulsemill.sources.tables import Table, distinct_values
 
+REPORT_NAME = "activity_report"
+
 
 def report_table(spark: SparkSession, target: str) -> Table:
     """The report table at ``target``, created with its declared schema if it is missing."""
@@ -26,6 +29,19 @@ def report_table(spark: SparkSession, target: str) -> Table:
     return table
 
 
+def publish_report(
+    spark: SparkSession, target: str, database: str = "pulsemill", table_name: str = REPORT_NAME
+) -> Table:
+    """Give the report a name in SQL, which shows its current rows after every later load.
+
+    The name is stored with the table. With a shared metastore all sessions see it; without one, a
+    new session gets it by calling this again, which reads and writes no rows.
+    """
+    table = report_table(spark, target)
+    table.publish_as(database, table_name)
+    return table
+
+
 def import_history(spark: SparkSession, source: str, target: str) -> Table:
     """Start the report as a copy of the earlier system's table. One with rows is left alone."""
     table = report_table(spark, target)
@@ -86,7 +102,11 @@ def correct_late_days(
     """
     loads = [log.read_loads(spark, source, Period(loaded_since, date.max)) for log in LOGS]
     late = both_logs(*loads).where(period.covers() & missed_cutoff(LOAD_TIME))
-    days = distinct_values(with_event_date(late), "event_date")
+    return reload_days(spark, distinct_values(with_event_date(late), "event_date"), source, target)
+
+
+def reload_days(spark: SparkSession, days: Collection[date], source: str, target: str) -> Table:
+    """Report some days afresh from logs that hold all their events."""
     table = report_table(spark, target)
     if days:
         table.replace(activity_report(*read_logs(spark, source, days)), days)

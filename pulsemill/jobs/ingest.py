@@ -1,14 +1,17 @@
 """Loading the standby collector's text dumps into typed tables."""
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemill.jobs.activity_report import reload_days
+from pulsemill.periods import Period
 from pulsemill.session import cached
 from pulsemill.sources import schemas
 from pulsemill.sources.exports import ACCEPTED, parse_feed_lines, parse_message_lines, read_export
-from pulsemill.sources.logs import FEED, event_table, with_event_date
+from pulsemill.sources.logs import FEED, MESSAGES, event_table, with_dates, with_event_date
 from pulsemill.sources.tables import Table, distinct_values
 
 QUARANTINE = {**schemas.EXPORT_LINES, "status": "string"}
@@ -62,34 +65,65 @@ def _append_new_lines(table: Table, lines: DataFrame) -> None:
 
 
 def copy_feed_events(spark: SparkSession, source: str, target: str) -> Table:
-    """Store the feed log without its load times, as a table that dumps can be merged into."""
-    table = event_table(spark, target, schemas.FEED_EVENT)
+    """Store the feed log without its load times, as a source that dumps can be merged into."""
+    table = _feed_events(spark, target)
     if not table.partitions():
         table.append(with_event_date(FEED.read(spark, source)))
     return table
 
 
 def merge_feed_export(spark: SparkSession, export: str, target: str) -> Table:
-    """Insert, once each, the valid events of a dump that the stored feed events lack.
-
-    Only the days that the dump touches are read. They are compared by grouping, which matches nulls
-    and merges any number of copies of an event before the shuffle.
-    """
-    table = event_table(spark, target, schemas.FEED_EVENT)
+    """Insert, once each, the valid events of a dump that the stored feed events lack."""
+    table = _feed_events(spark, target)
     valid = parse_feed_lines(read_export(spark, export)).where(F.col("status") == ACCEPTED)
     with cached(with_event_date(valid).select(*table.schema)) as offered:
-        stored = _possible_matches(table.read(distinct_values(offered, "event_date")), offered)
-        missing = (
-            offered.withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)))
-            .groupBy(*table.schema)
-            .agg(F.bool_or("is_stored").alias("is_stored"))
-            .where(~F.col("is_stored"))
-        )
-        table.append(missing)
+        table.append(_missing_events(table, offered))
     return table
 
 
+def _feed_events(spark: SparkSession, folder: str) -> Table:
+    return event_table(spark, f"{folder}/{FEED.name}", schemas.FEED_EVENT)
+
+
+def recover_exports(
+    spark: SparkSession, recovered_at: datetime, dumps: str, logs: str, target: str
+) -> Table:
+    """Put the events that only the dumps have into the stored logs, and correct the stored report.
+
+    The events count as loaded at ``recovered_at``. The parsed dumps and their quarantines are kept
+    under ``recoveries`` in the logs' folder. Every finished day that the dumps have events of is
+    reported afresh, so a rerun after a stop ends with the same logs and the same report.
+    """
+    folder, days = f"{logs}/recoveries/{recovered_at:%Y%m%dT%H%M%S}", set()
+    for log, name, ingest in (
+        (FEED, "feed_export", ingest_feed_export),
+        (MESSAGES, "message_export", ingest_message_export),
+    ):
+        table = Table.open(spark, f"{logs}/{log.name}")
+        valid = ingest(spark, f"{dumps}/{name}.parquet", f"{folder}/{name}").events
+        missing = _missing_events(table, valid.read().drop("line_id"))
+        loaded_at = F.lit(recovered_at.isoformat()).cast("timestamp_ntz")
+        table.append(with_dates(missing.withColumn("loaded_at", loaded_at)))
+        days |= {day for day in valid.partitions() if day in Period.all_before(recovered_at.date())}
+    return reload_days(spark, days, logs, target)
+
+
+def _missing_events(table: Table, offered: DataFrame) -> DataFrame:
+    """The distinct ``offered`` events that ``table`` lacks. Only the days that they touch are read.
+
+    Events are compared by grouping, which matches nulls and merges any number of copies of an event
+    before the shuffle.
+    """
+    stored = table.read(distinct_values(offered, "event_date")).select(*offered.columns)
+    return (
+        offered.withColumn("is_stored", F.lit(False))
+        .unionByName(_possible_matches(stored, offered).withColumn("is_stored", F.lit(True)))
+        .groupBy(*offered.columns)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where(~F.col("is_stored"))
+    )
+
+
 def _possible_matches(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """If the dump is small enough, keep most stored events out of the shuffle by their hashes."""
     if offered.count() > MAX_BROADCAST_HASHES:

@@ -1,17 +1,64 @@
-"""Jobs that write a new copy of both logs. Their target is a valid source for any other job."""
+"""Jobs that store both logs by event day and load date. Their target is a source for any other job."""
 
-from pyspark.sql import SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsemill.operators.events import first_deliveries
 from pulsemill.operators.users import in_panel
-from pulsemill.sources.logs import LOGS, with_event_date
+from pulsemill.periods import Period
+from pulsemill.session import checkpointed, release
+from pulsemill.sources.logs import LOGS, with_dates
+from pulsemill.sources.tables import Table, distinct_values
+
+
+def copy_logs(spark: SparkSession, source: str, target: str) -> None:
+    """Store every row of both logs, repeats included. A rerun replaces the output."""
+    for log in LOGS:
+        log.table(spark, target).overwrite(with_dates(log.read(spark, source)))
 
 
 def compact_logs(spark: SparkSession, source: str, target: str) -> None:
-    """Store both logs by event day, each event once. A rerun replaces the output."""
+    """Store both logs with each event once. A rerun replaces the output."""
+    for log in LOGS:
+        log.table(spark, target).overwrite(with_dates(first_deliveries(log.read(spark, source))))
+
+
+def load_arrivals(spark: SparkSession, load_date: date, source: str, target: str) -> None:
+    """Grow both stored logs by what has arrived up to and on ``load_date``, each event once.
+
+    The first run takes all history. Later ones start with the date of the run before, so they also
+    take the rows that came in after it. Only the event days that these arrivals touch are read. The
+    stored rows always equal those of :func:`compact_logs`, and repeating a run changes nothing.
+    """
     for log in LOGS:
-        events = first_deliveries(log.read(spark, source))
-        log.table(spark, target).overwrite(with_event_date(events))
+        table = log.table(spark, target)
+        last_run = date.fromisoformat(table.progress() or date.min.isoformat())
+        first, mark = min(last_run, load_date), max(last_run, load_date).isoformat()
+        arrivals = with_dates(log.read_loads(spark, source, Period(first, load_date)))
+        if table.partitions():
+            _merge_arrivals(table, arrivals, mark)
+        else:
+            table.append(with_dates(first_deliveries(arrivals.drop("load_date"))), mark)
+
+
+def _merge_arrivals(table: Table, arrivals: DataFrame, mark: str) -> None:
+    """Append the new events. A day is rewritten only if a delivery predates the stored one."""
+    stored = table.read(distinct_values(arrivals, "event_date"))
+    event = [name for name in table.schema if name not in ("loaded_at", "load_date")]
+    changes = checkpointed(
+        stored.withColumnRenamed("loaded_at", "stored_at")
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(*event)
+        .agg(F.min("loaded_at").alias("loaded_at"), F.min("stored_at").alias("stored_at"))
+        .where(F.isnull("stored_at") | (F.col("loaded_at") < F.col("stored_at")))
+    )
+    rows = changes.drop("stored_at")
+    if outdated := distinct_values(changes.where(F.isnotnull("stored_at")), "event_date"):
+        rows = first_deliveries(rows.unionByName(table.read(outdated).drop("load_date")))
+    table.replace(with_dates(rows), outdated, mark)
+    release(changes)
 
 
 def sample_panel(
@@ -20,4 +67,4 @@ def sample_panel(
     """Store all the rows of a stable sample of the users. A rerun replaces the output."""
     for log in LOGS:
         rows = log.read(spark, source).where(in_panel(share, seed))
-        log.table(spark, target).overwrite(with_event_date(rows))
+        log.table(spark, target).overwrite(with_dates(rows))

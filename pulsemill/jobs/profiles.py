@@ -14,7 +14,7 @@ from pulsemill.operators.users import daily_profiles, merge_profiles
 from pulsemill.periods import Period, date_literal
 from pulsemill.session import cached
 from pulsemill.sources.logs import LOGS
-from pulsemill.sources.tables import Table, distinct_values, user_bucket
+from pulsemill.sources.tables import Table, distinct_values
 
 PROFILE = {
     "user_id": "bigint",
@@ -27,40 +27,39 @@ PROFILE = {
 }
 
 
-def profile_table(spark: SparkSession, target: str) -> Table:
+def profile_table(spark: SparkSession, target: str, buckets: int | None = None) -> Table:
     """The profiles at ``target``, each with the list of its active days."""
-    return Table(spark, target, {**PROFILE, "days_seen": "array<date>", "bucket": "int"}, "bucket")
+    return Table.of_users(spark, target, {**PROFILE, "days_seen": "array<date>"}, buckets)
 
 
-def build_profiles(spark: SparkSession, through: date, source: str, target: str) -> Table:
+def build_profiles(
+    spark: SparkSession, through: date, source: str, target: str, buckets: int | None = None
+) -> Table:
     """Build the user table afresh from everything loaded up to and on the day ``through``."""
     events = _loaded_events(spark, source, Period(date.min, through))
-    table = profile_table(spark, target)
-    table.overwrite(_profiles(daily_profiles(events)), through.isoformat())
+    table = profile_table(spark, target, buckets)
+    table.overwrite(_profiles(table, daily_profiles(events)), through.isoformat())
     return table
 
 
-def update_profiles(
-    spark: SparkSession, source: str, target: str, through: date | None = None
-) -> Table:
-    """Merge each load date that the user table lacks into it, in order.
+def update_profiles(spark: SparkSession, through: date, source: str, target: str) -> Table:
+    """Merge each load date up to ``through`` that the user table lacks into it, in order.
 
-    An applied date is never read again. While rows are still arriving, pass the last finished load
-    date as ``through``.
+    An applied date is never read again, so ``through`` must be a day that is over.
     """
     table = profile_table(spark, target)
-    applied, last = table.progress(), through or date.max
+    applied = table.progress()
     first = date.fromisoformat(applied) + timedelta(1) if applied else date.min
-    if first > last:
+    if first > through:
         return table
-    events = _loaded_events(spark, source, Period(first, last))
-    keys = [F.to_date("loaded_at").alias("load_date"), user_bucket()]
+    events = _loaded_events(spark, source, Period(first, through))
+    keys = [F.to_date("loaded_at").alias("load_date"), table.user_bucket()]
     with cached(daily_profiles(events, keys)) as pending:
         for load_date in sorted(distinct_values(pending, "load_date")):
             arrived = pending.where(F.col("load_date") == date_literal(load_date))
             buckets = distinct_values(arrived, "bucket")
             parts = table.read(buckets).unionByName(arrived, allowMissingColumns=True)
-            table.replace(_profiles(parts), buckets, load_date.isoformat())
+            table.replace(_profiles(table, parts), buckets, load_date.isoformat())
     return table
 
 
@@ -68,5 +67,5 @@ def _loaded_events(spark: SparkSession, source: str, period: Period) -> DataFram
     return user_events(*[log.read_loads(spark, source, period) for log in LOGS])
 
 
-def _profiles(parts: DataFrame) -> DataFrame:
-    return merge_profiles(parts).select("*", user_bucket())
+def _profiles(table: Table, parts: DataFrame) -> DataFrame:
+    return merge_profiles(parts).select("*", table.user_bucket())

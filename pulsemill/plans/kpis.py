@@ -9,7 +9,6 @@ from pulsemill.operators import kpis
 from pulsemill.periods import Period
 from pulsemill.plans.defaults import REPORT_WINDOW, RUN_DATE, TIME_ZONES
 from pulsemill.plans.sql_parts import BOTH_LOGS, IN_REPORT_WINDOW, LIKES, VIEWS, YESTERDAY, sliced
-from pulsemill.session import scratch_folder
 from pulsemill.sources.catalog import register_logs, run_sql
 from pulsemill.sources.logs import FEED, MESSAGES, read_logs
 
@@ -72,12 +71,12 @@ FROM message_actions WHERE {IN_REPORT_WINDOW} GROUP BY 1
 """
 
 ANALYST_STATEMENT = """
-SELECT to_date(time) AS day,
+SELECT event_date AS day,
        count(DISTINCT user_id) AS sender_users,
        count(user_id) AS messages,
        try_divide(messages, sender_users) AS messages_per_user
 FROM IDENTIFIER(:db || '.message_actions')
-WHERE to_date(time) BETWEEN to_date(:first_day) AND to_date(:last_day)
+WHERE event_date BETWEEN to_date(:first_day) AND to_date(:last_day)
 GROUP BY day
 """
 
@@ -86,7 +85,7 @@ def sql_source(
     spark: SparkSession, source: str, period: Period = REPORT_WINDOW, database: str = "pulsemill"
 ) -> DataFrame:
     """The messenger trend, as SQL text with its database and dates bound as parameters."""
-    register_logs(spark, source, database, scratch_folder(spark, "database"), [MESSAGES])
+    register_logs(spark, source, database, [MESSAGES])
     days = {"first_day": period.first.isoformat(), "last_day": period.last.isoformat()}
     return run_sql(spark, ANALYST_STATEMENT, database, days)
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.functions.metrics import COUNTERS
 from pulsemill.jobs import activity_report as jobs
 from pulsemill.operators.activity import report_changes
 from pulsemill.periods import Period
@@ -19,6 +20,7 @@ from pulsemill.plans.sql_parts import (
     within,
 )
 from pulsemill.session import scratch_folder
+from pulsemill.sources.catalog import run_sql
 
 
 def _new_report(spark: SparkSession) -> str:
@@ -100,14 +102,50 @@ def activity_report_late_upsert(
     return report_changes(nightly, jobs.correct_late_days(spark, past, source, target).read())
 
 
-ACTIVITY_REPORT_LATE_UPSERT_SQL = f"""
-SELECT corrected.*,
-       CASE WHEN nightly.event_date IS NULL THEN 'inserted'
-            WHEN corrected IS DISTINCT FROM nightly THEN 'updated' ELSE 'unchanged' END AS change
-FROM ({ACTIVITY_REPORT_BACKFILL_SQL}) corrected
-LEFT JOIN ({report_sql(BEFORE_RUN_DATE + " AND loaded_at < time::DATE + INTERVAL 47 HOUR")}) nightly
-  ON nightly.event_date = corrected.event_date AND nightly.dimension = corrected.dimension
- AND nightly.dimension_value IS NOT DISTINCT FROM corrected.dimension_value
+def changes_sql(before: str, after: str) -> str:
+    """The rows of the report ``after``, each marked as inserted, updated or unchanged."""
+    return f"""
+SELECT later.*,
+       CASE WHEN earlier.event_date IS NULL THEN 'inserted'
+            WHEN later IS DISTINCT FROM earlier THEN 'updated' ELSE 'unchanged' END AS change
+FROM ({after}) later LEFT JOIN ({before}) earlier
+  ON earlier.event_date = later.event_date AND earlier.dimension = later.dimension
+ AND earlier.dimension_value IS NOT DISTINCT FROM later.dimension_value
+"""
+
+
+ACTIVITY_REPORT_LATE_UPSERT_SQL = changes_sql(
+    report_sql(f"{BEFORE_RUN_DATE} AND loaded_at < time::DATE + INTERVAL 47 HOUR"),
+    ACTIVITY_REPORT_BACKFILL_SQL,
+)
+
+_MONTHLY_TOTALS = ", ".join(f"CAST(coalesce(sum({name}), 0) AS BIGINT) AS {name}" for name in COUNTERS)
+
+MONTHLY_STATEMENT = f"""
+SELECT trunc(event_date, 'month') AS month_start, dimension, dimension_value,
+       count(*) AS stored_rows, count(DISTINCT event_date) AS days, {_MONTHLY_TOTALS}
+FROM IDENTIFIER(:db || '.{jobs.REPORT_NAME}')
+GROUP BY ALL
+"""
+
+
+def report_table_sql(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE, database: str = "pulsemill"
+) -> DataFrame:
+    """Monthly totals by SQL on the named report, after its last two days were reloaded twice."""
+    target = jobs.publish_report(spark, _copy_of_history(spark, source), database).path
+    for _ in range(2):
+        jobs.replace_days(spark, Period.before(run_date, 2), source, target)
+    return run_sql(spark, MONTHLY_STATEMENT, database)
+
+
+REPORT_TABLE_SQL_SQL = f"""
+SELECT date_trunc('month', event_date)::DATE AS month_start, dimension, dimension_value,
+       count(*) AS stored_rows, count(DISTINCT event_date) AS days, {_MONTHLY_TOTALS}
+FROM (
+    SELECT * FROM report_history WHERE NOT {within(Period.before(RUN_DATE, 2), "event_date")}
+    UNION ALL ({report_sql(within(Period.before(RUN_DATE, 2)))}))
+GROUP BY 1, 2, 3
 """
 
 

@@ -19,7 +19,8 @@ def user_profile_upsert(spark: SparkSession, source: str, run_date: date = RUN_D
     """The lifetime user table, built three days before ``run_date`` and updated daily since."""
     target = scratch_folder(spark, "profiles")
     build_profiles(spark, run_date - timedelta(3), source, target)
-    return update_profiles(spark, source, target).read().select(*PROFILE)
+    # These logs get no further rows, so all their load dates are over.
+    return update_profiles(spark, date.max, source, target).read().select(*PROFILE)
 
 
 USER_PROFILE_UPSERT_SQL = f"""

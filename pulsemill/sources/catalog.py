@@ -6,33 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.sources.logs import LOGS, Log
 from pulsemill.sources.schemas import LEGACY_NAMES, check
+from pulsemill.sources.views import quoted, show_query
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def register_logs(spark: SparkSession, source: str, database: str, logs: Sequence[Log] = LOGS) -> None:
+    """Show the logs in ``source``, with all their loads so far, as views of ``database``.
 
-
-def register_logs(
-    spark: SparkSession, source: str, database: str, location: str, logs: Sequence[Log] = LOGS
-) -> None:
-    """Show the logs in ``source`` as views of ``database``.
-
-    A missing database is created at ``location``. Views hold no data, so no statement can write to
-    the logs through them. They keep a log's extra columns, such as an ``event_date`` partition.
+    Each view has an ``event_date``. Where a log is stored by day, a filter on that column keeps all
+    other days from being listed or read.
     """
-    where = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{where}'")
     for log in logs:
-        path = log.parquet_path(spark, source)
-        stored = spark.read.parquet(path)
-        check(stored.withColumnsRenamed(LEGACY_NAMES), log.schema, path)
-        columns = ", ".join(
-            f"{_quoted(name)} AS {_quoted(LEGACY_NAMES.get(name, name))}" for name in stored.columns
-        )
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{log.name} "
-            f"AS SELECT {columns} FROM parquet.{_quoted(path)}"
-        )
+        if table := log.stored(spark, source):
+            table.show_as(database, log.name)
+            continue
+        path = f"{source}/{log.name}.parquet"
+        raw = spark.read.parquet(path)
+        check(raw.withColumnsRenamed(LEGACY_NAMES), log.schema, path)
+        columns = [f"{quoted(name)} AS {quoted(LEGACY_NAMES.get(name, name))}" for name in raw.columns]
+        if "event_date" not in raw.columns:
+            columns.append("to_date(time) AS event_date")
+        query = f"SELECT {', '.join(columns)} FROM parquet.{quoted(path)}"
+        show_query(spark, database, log.name, query)
 
 
 def run_sql(
@@ -43,4 +37,4 @@ def run_sql(
     It names a table as ``IDENTIFIER(:db || '.feed_actions')``. Spark binds each value as a literal,
     so no value can change the statement.
     """
-    return spark.sql(text, args={**(parameters or {}), "db": _quoted(database)})
+    return spark.sql(text, args={**(parameters or {}), "db": quoted(database)})

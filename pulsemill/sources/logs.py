@@ -1,13 +1,13 @@
 """Readers for the inputs in a source folder, each checked against its declared schema.
 
 A log is ``<source>/<name>.parquet``, a Parquet file or folder, or else ``<source>/<name>``, a table
-written by the compaction job. Parquet statistics do not help to skip zoneless timestamps, so a
-large log should be partitioned by ``event_date``, and perhaps by ``load_date``: a read of some days
-then lists and opens only their files.
+written by a job. A table of bare events reads as a log whose ``loaded_at`` is null. Parquet
+statistics do not help to skip zoneless timestamps, so a large log should be partitioned by
+``event_date`` and then ``load_date``: a read of some days then lists and opens only their files.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,19 +34,36 @@ class Log:
 
     def read_loads(self, spark: SparkSession, source: str, period: Period) -> DataFrame:
         """The rows that were loaded in ``period``, whatever their event time."""
-        rows = self._with_dates(spark, source, None)
+        table = self.stored(spark, source)
+        if table and table.subpartition_by:
+            rows = table.read(dates for dates in table.subpartitions() if dates[1] in period)
+        else:
+            rows = self._with_dates(spark, source, None)
         loaded = "load_date" if "load_date" in rows.columns else "loaded_at"
         return rows.where(period.covers(loaded)).select(*self.schema)
 
     def days(self, spark: SparkSession, source: str, period: Period) -> set[date]:
-        """The days of ``period`` on which the log has events."""
-        return distinct_values(self._with_dates(spark, source, period), "event_date")
+        """The days of ``period`` on which the log has events. A log stored by day is not read."""
+        if table := self.stored(spark, source):
+            days = table.partitions()
+        elif names := files.list_names(spark, f"{source}/{self.name}.parquet", "event_date=*"):
+            days = {partition_value(name, "date") for name in names}
+        else:
+            days = distinct_values(self._with_dates(spark, source, period), "event_date")
+        return {day for day in days if day in period}
+
+    def stored(self, spark: SparkSession, source: str) -> Table | None:
+        """The table in ``source`` that a job has written this log's events to, if there is one."""
+        return Table.find(spark, f"{source}/{self.name}")
 
     def _with_dates(self, spark: SparkSession, source: str, days: Days | None) -> DataFrame:
-        table = self.table(spark, source)
-        if table.exists():
-            return table.read(day for day in table.partitions() if days is None or day in days)
-        path = f"{table.path}.parquet"
+        if table := self.stored(spark, source):
+            rows = table.read(day for day in table.partitions() if days is None or day in days)
+            if "loaded_at" not in rows.columns:
+                rows = rows.withColumn("loaded_at", F.lit(None).cast(self.schema["loaded_at"]))
+            schemas.check(rows, self.schema, table.path)
+            return rows
+        path = f"{source}/{self.name}.parquet"
         folders = [
             f"{path}/{name}"
             for name in files.list_names(spark, path, "event_date=*")
@@ -67,14 +84,11 @@ class Log:
         schemas.check(rows, self.schema, folders[0] if folders else path)
         return rows
 
-    def parquet_path(self, spark: SparkSession, source: str) -> str:
-        """One path that holds the whole log. A stored log is written in one load, so it has one."""
-        days = self.table(spark, source).folders()
-        return days[0].rpartition("/")[0] if days else f"{source}/{self.name}.parquet"
-
     def table(self, spark: SparkSession, folder: str) -> Table:
-        """This log as a table stored by event day, which makes ``folder`` usable as a source."""
-        return event_table(spark, f"{folder}/{self.name}", self.schema)
+        """This log as a table that makes ``folder`` a source. Write to it through :func:`with_dates`."""
+        by_day = event_table(spark, f"{folder}/{self.name}", self.schema)
+        schema = {**by_day.schema, "load_date": "date"}
+        return replace(by_day, schema=schema, subpartition_by="load_date")
 
 
 FEED = Log("feed", "feed_actions", schemas.FEED_LOG)
@@ -95,6 +109,17 @@ def read_logs(
     return FEED.read(spark, source, days), MESSAGES.read(spark, source, days)
 
 
+def load_dates(spark: SparkSession, source: str, period: Period) -> set[date]:
+    """The days of ``period`` on which either log got rows."""
+    loads = (with_dates(log.read_loads(spark, source, period)) for log in LOGS)
+    return {day for rows in loads for day in distinct_values(rows, "load_date")}
+
+
+def read_assignments(spark: SparkSession, source: str) -> DataFrame:
+    """Every time that a user was put into a group of an experiment."""
+    return schemas.read_checked(spark, f"{source}/experiment_groups.parquet", schemas.ASSIGNMENTS)
+
+
 def read_report_history(spark: SparkSession, source: str) -> DataFrame:
     """The activity report as an earlier system left it."""
     return schemas.read_checked(spark, f"{source}/report_history.parquet", schemas.ACTIVITY_REPORT)
@@ -111,3 +136,8 @@ def event_table(spark: SparkSession, path: str, schema: schemas.Schema) -> Table
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add the day of each event, null if it has no time."""
     return events.withColumn("event_date", F.to_date("time"))
+
+
+def with_dates(log: DataFrame) -> DataFrame:
+    """Add the day of each row's event and that of its load."""
+    return with_event_date(log).withColumn("load_date", F.to_date("loaded_at"))

@@ -31,6 +31,13 @@ LEGACY_NAMES = {"reciever_id": "receiver_id"}
 
 EXPORT_LINES = {"line_id": "bigint", "file_name": "string", "line": "string"}
 
+ASSIGNMENTS = {
+    "user_id": "bigint",
+    "experiment": "string",
+    "group_name": "string",
+    "assigned_at": "timestamp_ntz",
+}
+
 ACTIVITY_REPORT = {
     "event_date": "date",
     "dimension": "string",

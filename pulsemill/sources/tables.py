@@ -4,11 +4,13 @@ Spark's own overwrite deletes a partition before it moves the new files in, so a
 between loses rows, and an upsert cannot read what it is replacing. Here every write is an ordinary
 partitioned Spark write into a new folder, and a small index file then says which folders count::
 
-    report/load=4be0.../event_date=2024-01-30/part-....parquet
+    report/_loads/load=4be0.../event_date=2024-01-30/part-....parquet
     report/_index/0000000007.json
 
-A write that fails is never listed and so leaves no rows. Nothing is ever deleted, so a DataFrame
-keeps showing the table as it was when read. One job at a time may write to a table.
+A write that fails is never listed and so leaves no rows. Readers skip folders whose names start with
+an underscore, so a plain read of the table's path fails instead of showing replaced rows. Replaced
+files stay until they are discarded, so a DataFrame keeps showing the table as it was when read. One
+job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from datetime import date
 from urllib.parse import unquote
 
@@ -25,23 +27,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemill.session import cached
-from pulsemill.sources import files
+from pulsemill.sources import files, views
 from pulsemill.sources.schemas import Schema, SchemaError, check, ddl
 
 logger = logging.getLogger(__name__)
 
 Partition = date | int | str | None
-
-# A stored table depends on this number, so changing it calls for a rebuild.
-USER_BUCKETS = 8
+# Whole partitions, or pairs of a partition and one of its subpartitions.
+Selection = Iterable[Partition | tuple[Partition, Partition]]
+Progress = int | str | list[str] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _GLOB_CHARACTERS = "*?[]{}\\"
 
-
-def user_bucket() -> Column:
-    """The ``bucket`` by which a table with one row per user is partitioned."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket")
+# The load folders that this run has written, which are the only ones that it may remove.
+_own_loads: set[str] = set()
 
 
 def distinct_values(rows: DataFrame, column: str) -> set[Partition]:
@@ -83,7 +83,7 @@ def _with_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 
 @dataclass(frozen=True)
 class Table:
-    """A table with a declared schema, partitioned by one date, integer or string column.
+    """A table with a declared schema, partitioned by a date, integer or string column, or by two.
 
     ``small`` marks a table of aggregates, which gets one sorted file per partition. The partitions
     of any other table are split into as many files as their size calls for, each in the order of
@@ -97,14 +97,35 @@ class Table:
     small: bool = False
     sort_by: str | None = None
     file_format: str = "parquet"
+    subpartition_by: str | None = None
+    buckets: int | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """The table at ``path``, as the job that wrote it declared it."""
+    def find(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table at ``path``, as the job that wrote it declared it, if there is one."""
         index = _latest_index(spark, path)
-        if index is None:
-            raise FileNotFoundError(f"There is no table at {path}.")
-        return cls(spark, path, **index["layout"])
+        return None if index is None else cls(spark, path, **index["layout"])
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """:meth:`find` a table that must exist."""
+        if table := cls.find(spark, path):
+            return table
+        raise FileNotFoundError(f"There is no table at {path}.")
+
+    @classmethod
+    def of_users(cls, spark: SparkSession, path: str, schema: Schema, buckets: int | None) -> Table:
+        """A table with a row per user, partitioned by :meth:`user_bucket`.
+
+        A new table gets ``buckets`` of them, by default one per core; a stored one keeps its own.
+        """
+        stored = cls.find(spark, path)
+        buckets = stored.buckets if stored else buckets or spark.sparkContext.defaultParallelism
+        return cls(spark, path, {**schema, "bucket": "int"}, "bucket", buckets=buckets)
+
+    def user_bucket(self) -> Column:
+        """The ``bucket`` of each ``user_id``."""
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int").alias("bucket")
 
     def exists(self) -> bool:
         """Whether the table has been created, which its first write also does."""
@@ -113,67 +134,91 @@ class Table:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._publish(self._index(), {})
+            self._publish(self._index())
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return {self._partition(name) for name in self._index()["loads"]}
+        return {values[0] for values in self.subpartitions()}
 
-    def progress(self) -> int | str | None:
+    def subpartitions(self) -> set[tuple[Partition, ...]]:
+        """The pairs of a partition and a subpartition that hold rows."""
+        return {self._values(name) for name in self._index()["loads"]}
+
+    def progress(self) -> Progress:
         """The latest mark stored with a write, by which a job knows where to resume."""
         return self._index()["progress"]
 
-    def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+    def folders(self, partitions: Selection | None = None) -> list[str]:
         """Where the current files of the given partitions lie, or those of the whole table."""
         wanted = None if partitions is None else set(partitions)
         return [
-            f"{self.path}/{load}/{name}"
+            f"{self._loads}/{load}/{name}"
             for name, loads in self._index()["loads"].items()
-            if wanted is None or self._partition(name) in wanted
+            if wanted is None or self._is_among(name, wanted)
             for load in loads
         ]
 
     def retired_paths(self) -> list[str]:
         """What replaced or failed writes left behind, for a retention policy to expire."""
         current = set(self.folders())
-        in_use = {folder.rpartition("/")[0] for folder in current}
+        in_use = {self._load_of(folder) for folder in current}
         retired = files.list_paths(self.spark, f"{self.path}/_index")[:-1]
-        for load in files.list_paths(self.spark, self.path):
+        for load in files.list_paths(self.spark, self._loads, "load=*"):
             if load in in_use:
-                retired += [day for day in files.list_paths(self.spark, load) if day not in current]
-            elif load.startswith(f"{self.path}/load="):
+                retired += sorted(set(files.list_paths(self.spark, load, self._pattern)) - current)
+            else:
                 retired.append(load)
         return retired
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def discard_retired(self) -> list[str]:
+        """Remove the retired rows that this run wrote, and return where other retired rows lie.
+
+        Files of earlier runs may still have readers, so removing them is left to their owner.
+        """
+        others = []
+        for path in self.retired_paths():
+            if self._load_of(path) in _own_loads:
+                files.remove(self.spark, path)
+            elif path.startswith(self._loads):
+                others.append(path)
+        if others:
+            logger.warning("%d retired folders of earlier runs remain in %s", len(others), self.path)
+        return others
+
+    def read(self, partitions: Selection | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
-        if folders := self.folders(partitions):
+        return self.read_folders(self.folders(partitions))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`folders`."""
+        if folders:
             reader = self.spark.read.schema(ddl({**self.schema, "load": "string"}))
-            return reader.load(folders, self.file_format, basePath=self.path).select(*self.schema)
+            return reader.load(folders, self.file_format, basePath=self._loads).select(*self.schema)
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def append(self, rows: DataFrame, progress: int | str | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add ``rows`` and keep every stored row."""
         self.replace(rows, (), progress)
 
-    def overwrite(self, rows: DataFrame, progress: int | str | None = None) -> None:
+    def overwrite(self, rows: DataFrame, progress: Progress = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self.replace(rows, self.partitions(), progress)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition], progress: int | str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Selection, progress: Progress = None) -> None:
         """Empty the given partitions and add ``rows``, in one step."""
-        index, emptied = self._index(), set(partitions)
-        loads = {n: ids for n, ids in index["loads"].items() if self._partition(n) not in emptied}
+        index = self._index_without(partitions)
         load = f"load={uuid.uuid4().hex}"
-        self._write(rows, f"{self.path}/{load}")
-        written = files.list_names(self.spark, f"{self.path}/{load}")
+        self._write(rows, f"{self._loads}/{load}")
+        written = files.list_names(self.spark, f"{self._loads}/{load}", self._pattern)
         for name in written:
-            loads[name] = [*loads.get(name, []), load]
-        self._publish(index, loads, progress)
-        logger.info("Wrote %d of %d partitions to %s/%s", len(written), len(loads), self.path, load)
+            index["loads"].setdefault(name, []).append(load)
+        self._publish(index if progress is None else {**index, "progress": progress})
+        logger.info("Wrote %d partitions to %s/%s", len(written), self._loads, load)
+
+    def drop(self, partitions: Selection) -> None:
+        """Empty the given partitions, without reading or writing any rows."""
+        self._publish(self._index_without(partitions))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the stored rows with the same keys.
@@ -184,10 +229,44 @@ class Table:
             if touched := distinct_values(changed, self.partition_by):
                 self.replace(_with_changes(self.read(touched), changed, keys), touched)
 
-    def merge_files(self) -> None:
-        """Rewrite the partitions that several appends have left in many small files."""
-        scattered = [self._partition(n) for n, ids in self._index()["loads"].items() if ids[1:]]
-        self.replace(self.read(scattered), scattered)
+    def merge_files(self, max_loads: int = 1) -> None:
+        """Rewrite the partitions that more than ``max_loads`` appends have left in small files."""
+        loads = self._index()["loads"]
+        if scattered := [self._values(name) for name in loads if len(loads[name]) > max_loads]:
+            self.replace(self.read(scattered), scattered)
+
+    def show_as(self, database: str, name: str) -> None:
+        """Show the present rows in SQL as ``database.name``. This writes nothing to the table."""
+        locations = {
+            (*self._values(part), load.removeprefix("load=")): f"{self._loads}/{load}/{part}"
+            for part, loads in self._index()["loads"].items()
+            for load in loads
+        }
+        layout = views.Layout(self.schema, self._levels, self.file_format, self._loads)
+        views.show_folders(self.spark, database, name, layout, locations)
+
+    def publish_as(self, database: str, name: str) -> None:
+        """:meth:`show_as`, and have every later write, by any job, bring that name up to date."""
+        index = self._index()
+        if [database, name] in index["names"]:
+            self.show_as(database, name)
+        else:
+            self._publish({**index, "names": [*index["names"], [database, name]]})
+
+    @property
+    def _loads(self) -> str:
+        return f"{self.path}/_loads"
+
+    @property
+    def _levels(self) -> list[str]:
+        return [name for name in (self.partition_by, self.subpartition_by) if name]
+
+    @property
+    def _pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self._levels)
+
+    def _load_of(self, path: str) -> str:
+        return "/".join(path.split("/")[: self._loads.count("/") + 2])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if set(folder) & set(_GLOB_CHARACTERS):
@@ -196,41 +275,43 @@ class Table:
         rows = rows.select(*self.schema)
         if self.small:
             tasks = self.spark.sparkContext.defaultParallelism
-            rows, order = rows.repartition(tasks, self.partition_by), list(self.schema)
+            rows, order = rows.repartition(tasks, *self._levels), list(self.schema)
         else:
-            rows, order = rows.hint("rebalance", self.partition_by), filter(None, [self.sort_by])
-        rows = rows.sortWithinPartitions(self.partition_by, *order)
-        rows.write.save(folder, self.file_format, partitionBy=self.partition_by)
+            rows, order = rows.hint("rebalance", *self._levels), filter(None, [self.sort_by])
+        _own_loads.add(folder)
+        rows = rows.sortWithinPartitions(*self._levels, *order)
+        rows.write.save(folder, self.file_format, partitionBy=self._levels)
 
-    def _partition(self, folder_name: str) -> Partition:
-        return partition_value(folder_name, self.schema[self.partition_by])
+    def _values(self, name: str) -> tuple[Partition, ...]:
+        return tuple(map(partition_value, name.split("/"), map(self.schema.get, self._levels)))
+
+    def _is_among(self, name: str, wanted: set) -> bool:
+        values = self._values(name)
+        return values[0] in wanted or values in wanted
 
     def _layout(self) -> dict:
-        return {
-            "schema": dict(self.schema),
-            "partition_by": self.partition_by,
-            "small": self.small,
-            "sort_by": self.sort_by,
-            "file_format": self.file_format,
-        }
+        declared = replace(self, schema=dict(self.schema))
+        return {field.name: getattr(declared, field.name) for field in fields(self)[2:]}
 
     def _index(self) -> dict:
         index = _latest_index(self.spark, self.path)
         if index is None:
-            return {"version": 0, "loads": {}, "progress": None}
+            return {"version": 0, "layout": self._layout(), "progress": None, "names": [], "loads": {}}
         if index["layout"] != self._layout():
             raise SchemaError(f"{self.path} holds another kind of table: {index['layout']}")
         return index
 
-    def _publish(self, previous: dict, loads: dict, progress: int | str | None = None) -> None:
-        index = {
-            "version": previous["version"] + 1,
-            "layout": self._layout(),
-            "progress": previous["progress"] if progress is None else progress,
-            "loads": loads,
-        }
+    def _index_without(self, partitions: Selection) -> dict:
+        index, emptied = self._index(), set(partitions)
+        kept = {n: loads for n, loads in index["loads"].items() if not self._is_among(n, emptied)}
+        return {**index, "loads": kept}
+
+    def _publish(self, changed: dict) -> None:
+        index = {**changed, "version": changed["version"] + 1}
         path = f"{self.path}/_index/{index['version']:010d}.json"
         files.create_text(self.spark, path, json.dumps(index))
+        for database, name in index["names"]:
+            self.show_as(database, name)
 
 
 def _latest_index(spark: SparkSession, path: str) -> dict | None:

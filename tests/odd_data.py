@@ -99,11 +99,23 @@ def _message(dice: random.Random) -> tuple:
     return message(sender, receiver, time, **_details(dice, time))
 
 
+def _assignments(dice: random.Random) -> list[tuple]:
+    groups = {"a/b": ["control", "control", "new", "new", "New", None], "б": ["x", "control "]}
+    return [
+        (user, experiment, dice.choice(names), _time(dice))
+        for experiment, names in groups.items()
+        for user in [*USERS, 1, 2, 3, 999]
+    ] + [(7, "hot", "control", _time(dice)) for _ in range(40)]
+
+
 def write_odd_source(folder: Path, seed: int = 0) -> str:
     dice = random.Random(seed)
     feed = [_action(dice) for _ in range(1500)]
     messages = [_message(dice) for _ in range(1200)]
     messages += [message(3, receiver, "2024-01-24 09:04:59.5") for receiver in range(12)]
+    # User 99 has long been silent, but still gets a message.
+    feed.append(action(99, "2023-12-24 05:00"))
+    messages += [message(99, 7, "2023-12-25 05:00"), message(7, 99, "2024-01-29 05:00")]
     return write_source(
         folder,
         feed_actions=_with_copies(dice, feed),
@@ -111,4 +123,5 @@ def write_odd_source(folder: Path, seed: int = 0) -> str:
         feed_export=lines(_feed_lines(dice, feed)),
         message_export=lines(_message_lines(dice, messages)),
         report_history=_history(),
+        experiment_groups=_assignments(dice),
     )

@@ -22,6 +22,7 @@ TABLES = {
     "feed_export": schemas.EXPORT_LINES,
     "message_export": schemas.EXPORT_LINES,
     "report_history": schemas.ACTIVITY_REPORT,
+    "experiment_groups": schemas.ASSIGNMENTS,
 }
 
 ARROW_TYPES = {
@@ -35,6 +36,8 @@ ARROW_TYPES = {
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

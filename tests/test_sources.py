@@ -11,7 +11,7 @@ from pulsemill.sources import schemas
 from pulsemill.sources.catalog import register_logs, run_sql
 from pulsemill.sources.logs import FEED, LOGS, MESSAGES
 from pulsemill.streaming.core import read_stream
-from tests.support import action, assert_rows, jan, message, write_rows
+from tests.support import action, assert_rows, jan, message, rows_of, write_rows
 
 
 @pytest.mark.parametrize("read", [FEED.read, lambda spark, path: read_stream(spark, path, FEED)])
@@ -60,10 +60,12 @@ def test_compacted_logs_are_a_source_and_compact_to_themselves(spark, odd_source
     for log in LOGS:
         assert_rows(log.read(spark, twice), log.read(spark, once))
         assert not log.read(spark, once).where("time IS NULL").isEmpty()
-        (path,) = log.read(spark, once, Period.yesterday(jan(31))).inputFiles()
-        assert "event_date=2024-01-30" in path
-    register_logs(spark, once, "compacted", str(tmp_path / "database"))
-    assert_rows(spark.table("compacted.feed_actions").drop("event_date"), FEED.read(spark, once))
+        yesterday = log.read(spark, once, Period.yesterday(jan(31)))
+        loads = rows_of(yesterday.select(F.to_date("loaded_at")).distinct())
+        folders = sorted(path.split("/")[-3:-1] for path in yesterday.inputFiles())
+        assert folders == sorted(["event_date=2024-01-30", f"load_date={day}"] for (day,) in loads)
+    register_logs(spark, once, "compacted")
+    assert_rows(spark.table("compacted.feed_actions").select(*FEED.schema), FEED.read(spark, once))
 
 
 def test_a_clock_beyond_the_year_9999_does_not_stop_a_job(spark, worked_example, tmp_path, target):
@@ -77,8 +79,8 @@ def test_a_clock_beyond_the_year_9999_does_not_stop_a_job(spark, worked_example,
     assert len(catch_up(spark, jan(31), target, str(tmp_path / "report")).partitions()) == 4
 
 
-def test_sql_parameters_cannot_change_the_statement(spark, worked_example, target):
-    register_logs(spark, worked_example, "analysts", target)
+def test_sql_parameters_cannot_change_the_statement(spark, worked_example):
+    register_logs(spark, worked_example, "analysts")
     text = "SELECT count(*) FROM IDENTIFIER(:db || '.feed_actions') WHERE os = :os"
     assert_rows(run_sql(spark, text, "analysts", {"os": "Android"}), [(3,)])
     # Injection attempts, made up for the test.

@@ -4,10 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pulsemill.session import CHECKPOINT_SETTING, checkpointed, shared_folder
-from pulsemill.sources import files
+from pulsemill.sources import files, tables
 from pulsemill.sources.schemas import SchemaError
 from pulsemill.sources.tables import Table
 from tests.support import assert_rows, crash_before_publishing
@@ -73,6 +74,44 @@ def test_other_files_in_the_folder_survive_an_overwrite(table, frame):
     assert note.read_text() == "keep me"
 
 
+def test_a_plain_read_fails_instead_of_showing_replaced_rows(spark, table, frame):
+    table.overwrite(frame((1, "z", 9)))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_discarding_spares_current_files_foreign_ones_and_those_of_earlier_runs(
+    table, frame, monkeypatch
+):
+    monkeypatch.setattr(tables, "_own_loads", set())
+    earlier, foreign = table.folders([2]), Path(table.path, "_loads", "note.txt")
+    foreign.write_text("keep me")
+    table.replace(frame((2, "y", 8), (3, "x", 7)), [2])
+    (own,) = table.folders([2])
+    table.replace(frame((2, "z", 9)), [2])
+    assert table.discard_retired() == earlier
+    assert Path(earlier[0]).is_dir() and foreign.exists() and not Path(own).exists()
+    assert table.read().count() == 5
+
+
+def test_a_name_follows_every_write_of_any_job(spark, table, frame):
+    table.publish_as("shown", "things")
+    writer = Table.open(spark, table.path)
+    for write in (writer.append, lambda rows: writer.replace(rows, [1, None]), writer.overwrite):
+        assert_rows(spark.table("shown.things"), table.read())
+        write(frame((1, "z", 9)))
+    spark.sql("DROP DATABASE shown CASCADE")
+    table.publish_as("shown", "things")
+    assert_rows(spark.table("shown.things"), [(1, "z", 9)])
+
+
+def test_a_replaced_checkpoint_is_removed_and_no_other_input_is(spark, table):
+    first = checkpointed(stored := table.read(), replaces=[stored])
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert checkpointed(first, replaces=[first]).count() == stored.count() == 4
+    assert not folder.exists()
+
+
 def test_the_declared_schema_is_enforced(spark, table, frame):
     with pytest.raises(SchemaError, match="value should be int"):
         table.append(frame((1, "a", 1)).withColumn("value", F.lit("one")))

@@ -34,15 +34,26 @@ def test_profiles_resume_with_the_first_load_date_not_applied(spark, tmp_path, t
     )
     table = build_profiles(spark, jan(10), source, target)
     with crash_before_publishing(2):
-        update_profiles(spark, source, target)
+        update_profiles(spark, jan(13), source, target)
     assert table.progress() == "2024-01-11"
-    update_profiles(spark, source, target, through=jan(12))
+    update_profiles(spark, jan(12), source, target)
     assert_rows(table.read().select("user_id", "active_days", "likes"), [(1, 1, 1), (2, 1, 0)])
     for _ in range(2):
-        profiles = update_profiles(spark, source, target).read().select(*PROFILE)
+        profiles = update_profiles(spark, jan(13), source, target).read().select(*PROFILE)
         assert_matches_sql(profiles, users.USER_PROFILE_UPSERT_SQL, source)
 
 
+def test_a_row_loaded_after_the_evening_update_counts_the_next_day(spark, tmp_path, target):
+    rows = [action(1, "2024-01-10 09:00"), action(2, "2024-01-11 09:00")]
+    source = write_source(tmp_path / "evening", feed_actions=rows)
+    build_profiles(spark, jan(9), source, target, buckets=3)
+    update_profiles(spark, jan(10), source, target)
+    source = write_source(tmp_path / "night", feed_actions=[*rows, action(3, "2024-01-11 23:30")])
+    table = update_profiles(spark, jan(11), source, target)
+    assert_rows(table.read().select("user_id", "views"), [(1, 1), (2, 1), (3, 1)])
+    assert table.buckets == 3
+
+
 def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark, tmp_path):
     start, end, later = "2024-01-29 23:29:59", "2024-01-30 00:29:59", "2024-01-30 00:59:59.000001"
     source = write_source(
