@@ -104,7 +104,7 @@ SELECT * FROM accepted m WHERE NOT EXISTS (
 def stream_contact_totals(spark: SparkSession, source: str) -> DataFrame:
     """Each user's lifetime message counts and distinct contacts, as kept from the stream."""
     target = _replayed(spark, source, messenger.start_contact_totals, [MESSAGES])
-    return messenger.read_contact_totals(spark, target)
+    return messenger.contact_table(spark, target).read().select(*messenger.CONTACT_TOTALS)
 
 
 STREAM_CONTACT_TOTALS_SQL = """

@@ -2,22 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.metrics import known
+from pulsemill.functions.metrics import COUNTERS, MESSAGE_COUNTERS, known, total, totals
+from pulsemill.functions.slices import ATTRIBUTES, SLICE, each_slice
 from pulsemill.jobs.activity_report import report_table
-from pulsemill.operators.activity import feed_tallies, message_links, report_from_parts
-from pulsemill.session import cached
+from pulsemill.operators.activity import feed_tallies, message_links
+from pulsemill.session import checkpointed, release
 from pulsemill.sources.logs import FEED, MESSAGES
 from pulsemill.sources.schemas import USER_ATTRIBUTES
 from pulsemill.sources.tables import Table, distinct_values
 from pulsemill.streaming.core import read_stream, start
 
-# A subtotal with views sums up feed rows, and one with messages is a link between two users.
-_KEYS = {"event_date": "date", **USER_ATTRIBUTES, "user_id": "bigint", "receiver_id": "bigint"}
-_SUMS = dict.fromkeys(["views", "likes", "messages"], "bigint")
+# A day's contacts are folded into one set of files after this many batches have added to them.
+BATCHES_PER_FOLD = 16
+
+_USER_DAY = ["event_date", "user_id"]
+# A user's messages to one contact under one set of attributes if ``sent``, or else from one contact.
+_CONTACT = {
+    "event_date": "date",
+    "user_id": "bigint",
+    "sent": "boolean",
+    "contact": "bigint",
+    **USER_ATTRIBUTES,
+}
 
 
 def start_activity_report(
@@ -25,23 +35,80 @@ def start_activity_report(
 ) -> StreamingQuery:
     """Upsert the activity report's rows for every day that a micro-batch has events of.
 
-    No day is ever closed, so stream state could never be freed. Each batch is boiled down to
-    subtotals in a table instead, where a quiet day costs nothing, and the days that it touches are
-    summed up again from their subtotals.
+    No day is ever closed, so stream state could never be freed. Who wrote to whom is kept in a table
+    instead, where a quiet day costs nothing. A batch recomputes only the users whom it touches, and
+    adds the difference to the stored report.
     """
     report = report_table(spark, target)
-    subtotals = Table(spark, f"{target}/subtotals", {**_KEYS, **_SUMS}, "event_date")
+    contacts = Table(spark, f"{target}/_contacts", {**_CONTACT, "messages": "bigint"}, "event_date")
 
     def write(batch: DataFrame, number: int) -> None:
-        sums = [F.sum(name).alias(name) for name in _SUMS]
-        with cached(batch.groupBy(*_KEYS).agg(*sums)) as arrived:
-            days = distinct_values(arrived, "event_date")
-            if subtotals.progress() != number:
-                subtotals.append(arrived, number)
-        stored = subtotals.read(days)
-        tallies, links = stored.where(known("views")), stored.where(known("messages"))
-        report.replace(report_from_parts(tallies, links), days)
+        if contacts.progress() == number:
+            return
+        sums = [F.sum(name).alias(name) for name in ("views", "likes", "messages")]
+        arrived = checkpointed(batch.groupBy(*_CONTACT).agg(*sums))
+        days, new = distinct_values(arrived, "event_date"), arrived.where(known("messages"))
+        # The report goes first, since its changes follow from the contacts as they were before.
+        if report.progress() != number:
+            changes = message_changes(contacts.read(days), new.select(*contacts.schema))
+            rows = (
+                arrived.where(known("views"))
+                .unionByName(changes, allowMissingColumns=True)
+                .select("event_date", each_slice(ATTRIBUTES), *COUNTERS)
+                .unionByName(report.read(days))
+            )
+            report.replace(rows.groupBy("event_date", *SLICE).agg(*totals(COUNTERS)), days, number)
+        contacts.append(new, number)
+        contacts.merge_files(BATCHES_PER_FOLD)
+        release(arrived)
 
     actions = feed_tallies(read_stream(spark, source, FEED)).drop("user_id")
-    messages = message_links(read_stream(spark, source, MESSAGES))
+    messages = both_sides(message_links(read_stream(spark, source, MESSAGES)))
     return start(actions.unionByName(messages, allowMissingColumns=True), target, write, every)
+
+
+def both_sides(links: DataFrame) -> DataFrame:
+    """Each link once under its known sender and once under its known receiver."""
+    sent = F.col("sent")
+    return (
+        links.withColumn("sent", F.explode(F.lit([True, False])))
+        .select(
+            "event_date",
+            F.when(sent, F.col("user_id")).otherwise(F.col("receiver_id")).alias("user_id"),
+            sent,
+            F.when(sent, F.col("receiver_id")).otherwise(F.col("user_id")).alias("contact"),
+            *(F.when(sent, F.col(name)).alias(name) for name in ATTRIBUTES),
+            "messages",
+        )
+        .where(known("user_id"))
+    )
+
+
+def message_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """How ``new`` rows of :func:`both_sides` change the counters of the users whom they touch."""
+    touched = stored.join(new.select(*_USER_DAY).distinct(), _USER_DAY, "semi")
+    is_old = F.col("is_old")
+    sides = (
+        touched.withColumn("is_old", F.lit(True))
+        .unionByName(new.withColumn("is_old", F.lit(False)))
+        .groupBy(*_CONTACT)
+        .agg(total("messages", is_old).alias("before"), total("messages").alias("after"))
+        .groupBy(*_USER_DAY, "sent", *ATTRIBUTES)
+        .agg(*map(_messages_and_users, ("before", "after")))
+    )
+    receipts = sides.where(~F.col("sent")).select(*_USER_DAY, F.struct("before", "after").alias("got"))
+    was_counted = (F.col("before.messages") > 0) & (F.col("got.before.messages") > 0)
+
+    def change(counter: str) -> Column:
+        quantity, direction = counter.split("_")
+        side = "got." if direction == "received" else ""
+        before = F.when(was_counted, F.col(f"{side}before.{quantity}")).otherwise(0)
+        return (F.col(f"{side}after.{quantity}") - before).alias(counter)
+
+    two_way = sides.where("sent").join(receipts, _USER_DAY)
+    return two_way.select(*_USER_DAY, *ATTRIBUTES, *map(change, MESSAGE_COUNTERS))
+
+
+def _messages_and_users(count: str) -> Column:
+    users = F.count_if(known("contact") & (F.col(count) > 0))
+    return F.struct(F.sum(count).alias("messages"), users.alias("users")).alias(count)

@@ -7,19 +7,19 @@ batch boundaries or restarts.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.functions.clock import duration, interval
-from pulsemill.session import default_settings, is_single_machine
+from pulsemill.session import cached, default_settings
 from pulsemill.sources import files
 from pulsemill.sources.logs import Log
 from pulsemill.sources.schemas import check, ddl
+from pulsemill.sources.tables import Table, distinct_values
 
 # The live jobs count a row only if it was loaded at most this long after its event.
 MAX_DELAY = timedelta(hours=1)
@@ -55,20 +55,28 @@ def watermarked(rows: DataFrame, lag: timedelta) -> DataFrame:
     return rows.withWatermark("event_time", duration(lag + ARRIVAL_SLACK))
 
 
-def first_sightings(rows: DataFrame, lag: timedelta | None = None) -> DataFrame:
-    """Each distinct row of a stream once; counting the result gives an exact distinct count.
+def running_groups(rows: DataFrame, keys: Sequence[Column | str], *counts: Column) -> DataFrame:
+    """Aggregate a stream, and mark a group with ``is_new`` in the batch that first has rows of it.
 
-    ``dropDuplicates`` on a stream has no partial step and would send all copies of a hot row to one
-    task, so each Arrow batch is thinned first. With ``lag``, state expires by ``event_time``.
+    Counting the new groups gives an exact distinct count. Unlike ``dropDuplicates``, an aggregation
+    merges the copies of a hot row before the shuffle.
     """
+    # In a stream this is the time of the batch, and stays the same if the batch is run again.
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy(*keys).agg(*counts, is_new.alias("is_new"))
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    thinned = rows.mapInArrow(thin, ddl(dict(rows.dtypes)))
-    return (thinned if lag is None else watermarked(thinned, lag)).dropDuplicates()
+def accumulate(
+    table: Table, changes: DataFrame, number: int, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """``merge`` the ``changes`` of batch ``number`` with the stored rows beside them, only once."""
+    with cached(changes) as changed:
+        # Stream state advances only when a batch is read whole, even one already stored.
+        touched = distinct_values(changed, table.partition_by)
+        if touched and table.progress() != number:
+            rows = table.read(touched).unionByName(changed, allowMissingColumns=True)
+            table.replace(merge(rows), touched, number)
 
 
 def start(
@@ -96,11 +104,9 @@ def start(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    settings = dict(STREAM_SETTINGS)
-    if is_single_machine(spark):
-        # Each partition of state costs a commit per batch, and Spark's default is 200 of them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, settings):
+    # Each partition of state costs a commit per batch, so the default is one per core and not 200.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STREAM_SETTINGS | partitions):
         return writer.start(checkpointLocation=f"{target}/_checkpoint")
 
 

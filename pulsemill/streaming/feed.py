@@ -14,7 +14,14 @@ from pulsemill.session import cached
 from pulsemill.sources.logs import FEED, event_table, with_event_date
 from pulsemill.sources.schemas import FEED_EVENT, FEED_LOG
 from pulsemill.sources.tables import Table
-from pulsemill.streaming.core import MAX_DELAY, final_before, first_sightings, read_stream, start
+from pulsemill.streaming.core import (
+    MAX_DELAY,
+    final_before,
+    read_stream,
+    running_groups,
+    start,
+    watermarked,
+)
 
 # How long after an event the source may still deliver it again.
 REDELIVERY_HORIZON = timedelta(hours=168)
@@ -37,10 +44,10 @@ class Landing(NamedTuple):
 
 
 def landing_tables(spark: SparkSession, target: str) -> Landing:
-    """The output of :func:`start_feed_landing`."""
+    """The output of :func:`start_feed_landing`. Its events make ``target`` a source of the feed."""
     refused = {**FEED_LOG, "reason": "string", "load_date": "date"}
     return Landing(
-        event_table(spark, f"{target}/events", FEED_EVENT),
+        event_table(spark, f"{target}/{FEED.name}", FEED_EVENT),
         Table(spark, f"{target}/quarantine", refused, "load_date"),
     )
 
@@ -56,7 +63,8 @@ def start_feed_landing(
     )
     rows, refused = read_stream(spark, source, FEED).withColumn("reason", reason), known("reason")
     accepted = rows.where(~refused).select(*FEED_EVENT, to_instant("time").alias("event_time"))
-    events = first_sightings(accepted, REDELIVERY_HORIZON).drop("event_time")
+    sightings = running_groups(watermarked(accepted, REDELIVERY_HORIZON), accepted.columns)
+    events = sightings.where("is_new").select(*FEED_EVENT)
     landing = landing_tables(spark, target)
 
     def write(batch: DataFrame, number: int) -> None:

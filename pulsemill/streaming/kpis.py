@@ -1,21 +1,30 @@
 """Live metrics by day and by quarter-hour, with exact distinct users.
 
-Both jobs count each user's first sighting in a window next to the plain events, so their state is
-one small row per user and open window, and a micro-batch costs only as much as its own rows.
+Each job is one aggregation, with a small row of state per user and open window, and one more per
+window for its running totals. A batch adds its new users to the stored counts, so it costs only as
+much as its own rows.
 """
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.functions import clock
-from pulsemill.functions.metrics import ctr, feed_counts
-from pulsemill.sources.logs import FEED, MESSAGES
+from pulsemill.functions.metrics import FEED_COUNTERS, ctr, feed_counts, total
+from pulsemill.operators.events import both_logs
+from pulsemill.sources.logs import FEED, LOGS
 from pulsemill.sources.tables import Table
-from pulsemill.streaming.core import MAX_DELAY, first_sightings, read_stream, start, watermarked
+from pulsemill.streaming.core import (
+    MAX_DELAY,
+    accumulate,
+    read_stream,
+    running_groups,
+    start,
+    watermarked,
+)
 
 QUARTER_HOUR = timedelta(minutes=15)
 
@@ -31,11 +40,38 @@ APP_INTRADAY = {
 }
 
 
-def _with_newcomers(events: DataFrame, name: str, lag: timedelta) -> DataFrame:
-    """The events, and one more row for each user's first sighting, with their id in ``name``."""
-    users = events.select("event_time", F.col("user_id").alias(name))
-    newcomers = first_sightings(users, lag)
-    return watermarked(events, lag).unionByName(newcomers, allowMissingColumns=True)
+def _in_windows(events: DataFrame, window_start: Column, lag: timedelta) -> DataFrame:
+    return watermarked(events.withColumn("event_time", clock.to_instant(window_start)), lag)
+
+
+def _tallies(events: DataFrame) -> DataFrame:
+    """A row per window, log and ``member``, which is a user, or null for the totals of all rows."""
+    everyone_and_user = F.explode(F.array_distinct(F.array(F.lit(None), "user_id")))
+    members = events.withColumn("member", everyone_and_user)
+    counts = [*feed_counts(), F.count("user_id").alias("signed")]
+    return running_groups(members, ["event_time", "log", "member"], *counts)
+
+
+def _changes(tallies: DataFrame) -> DataFrame:
+    """Per window, the users who are new in a batch, and the totals so far of each log that it has."""
+    in_feed, is_total = F.col("log") == FEED.label, F.isnull("member")
+    newcomer = F.col("is_new") & ~is_total
+    return (
+        tallies.groupBy(clock.from_instant("event_time").alias("window_start"))
+        .agg(
+            F.count_if(newcomer & in_feed).alias("users"),
+            F.count_if(newcomer & ~in_feed).alias("sender_users"),
+            *(total(name, is_total).alias(name) for name in FEED_COUNTERS),
+            total("signed", is_total & ~in_feed).alias("messages"),
+        )
+        .withColumn("day", F.to_date("window_start"))
+    )
+
+
+def _merged(keys: list[str], added: list[str], running: list[str], rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in added]
+    latest = [F.max(name).alias(name) for name in running]
+    return rows.groupBy(*keys).agg(*sums, *latest).select("*", ctr())
 
 
 def feed_kpi_table(spark: SparkSession, target: str) -> Table:
@@ -48,19 +84,14 @@ def start_feed_kpis(
 ) -> StreamingQuery:
     """Keep each day's feed DAU, likes, views and CTR current until the next morning's report."""
     accepted = (F.col("time") <= F.col("loaded_at")) & ~clock.missed_cutoff(clock.REPORT_TIME)
-    events = (
-        read_stream(spark, source, FEED)
-        .where(accepted)
-        .withColumn("event_time", clock.to_instant(clock.midnight("time")))
-    )
-    days = (
-        _with_newcomers(events, "newcomer", lag=clock.DAY)
-        .groupBy("event_time")
-        .agg(F.count("newcomer").alias("dau"), *feed_counts())
-        .withColumns({"day": F.to_date(clock.from_instant("event_time")), "ctr": ctr()})
-    )
-    table = feed_kpi_table(spark, target)
-    return start(days, target, lambda batch, _: table.upsert(batch, ["day"]), every)
+    events = read_stream(spark, source, FEED).where(accepted).withColumn("log", F.lit(FEED.label))
+    tallies = _tallies(_in_windows(events, clock.midnight("time"), clock.DAY))
+    table, merge = feed_kpi_table(spark, target), partial(_merged, ["day"], ["dau"], [*FEED_COUNTERS])
+
+    def write(batch: DataFrame, number: int) -> None:
+        accumulate(table, _changes(batch).withColumnRenamed("users", "dau"), number, merge)
+
+    return start(tallies, target, write, every)
 
 
 def app_intraday_table(spark: SparkSession, target: str) -> Table:
@@ -75,28 +106,20 @@ def start_app_intraday(
 
     Each log has a watermark of its own, so one may lag behind the other without losing rows.
     """
-    quarter = clock.slot_start(QUARTER_HOUR)
     streams = [
-        _with_newcomers(
-            read_stream(spark, source, log)
-            .where(clock.arrived_within(MAX_DELAY))
-            .withColumns({"event_time": clock.to_instant(quarter), "log": F.lit(log.label)}),
-            newcomer,
+        _in_windows(
+            read_stream(spark, source, log).where(clock.arrived_within(MAX_DELAY)),
+            clock.slot_start(QUARTER_HOUR),
             MAX_DELAY,
         )
-        for log, newcomer in ((FEED, "new_user"), (MESSAGES, "new_sender"))
+        for log in LOGS
     ]
-    windows = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
-        .groupBy("event_time")
-        .agg(
-            F.count("new_user").alias("users"),
-            *feed_counts(),
-            F.count("new_sender").alias("sender_users"),
-            F.count(F.when(F.col("log") == MESSAGES.label, F.col("user_id"))).alias("messages"),
-        )
-        .withColumn("window_start", clock.from_instant("event_time"))
-        .withColumns({"day": F.to_date("window_start"), "ctr": ctr()})
-    )
     table = app_intraday_table(spark, target)
-    return start(windows, target, lambda batch, _: table.upsert(batch, ["window_start"]), every)
+    merge = partial(
+        _merged, ["window_start", "day"], ["users", "sender_users"], [*FEED_COUNTERS, "messages"]
+    )
+
+    def write(batch: DataFrame, number: int) -> None:
+        accumulate(table, _changes(batch), number, merge)
+
+    return start(_tallies(both_logs(*streams)), target, write, every)

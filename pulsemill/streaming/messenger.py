@@ -1,24 +1,32 @@
 """Live views of the message stream: lifetime totals per user, and alerts on bursts."""
 
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import starmap
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.functions import clock
-from pulsemill.functions.metrics import MESSAGE_COUNTERS, known
+from pulsemill.functions.metrics import MESSAGE_COUNTERS, known, total, totals
 from pulsemill.sources.logs import MESSAGES
+from pulsemill.sources.schemas import ddl
 from pulsemill.sources.tables import Table
-from pulsemill.streaming.core import MAX_DELAY, first_sightings, read_stream, start, watermarked
+from pulsemill.streaming.core import (
+    MAX_DELAY,
+    accumulate,
+    read_stream,
+    running_groups,
+    start,
+    watermarked,
+)
 
 BURST_WINDOW = timedelta(minutes=10)
 BURST_STEP = timedelta(minutes=5)
 BURST_RECEIVERS = 10
 
-# The changes of this many micro-batches pile up before they are folded into one row per user.
-BATCHES_PER_FOLD = 24
-
 CONTACT_TOTALS = dict.fromkeys(["user_id", *MESSAGE_COUNTERS], "bigint")
 BURSTS = {
     "user_id": "bigint",
@@ -28,58 +36,70 @@ BURSTS = {
 }
 
 
-def _with_new_pairs(messages: DataFrame, lag: timedelta | None = None) -> DataFrame:
-    """The messages, and each distinct row once more, marked as ``new_pair``."""
-    new_pairs = first_sightings(messages.where(known("user_id", "receiver_id")), lag)
-    messages = messages if lag is None else watermarked(messages, lag)
-    return messages.withColumn("new_pair", F.lit(False)).unionByName(
-        new_pairs.withColumn("new_pair", F.lit(True))
-    )
+def _with_new_pairs(messages: DataFrame, lag: timedelta) -> DataFrame:
+    """The messages, and each distinct row once more, marked as ``new_pair``.
 
+    An aggregation cannot feed another in a stream of updates, so this takes ``dropDuplicates``. That
+    would send all copies of a hot row to one task, so each Arrow batch is thinned first.
+    """
 
-def _contact_table(spark: SparkSession, target: str) -> Table:
-    return Table(spark, target, {**CONTACT_TOTALS, "batch": "int"}, "batch")
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
+    thinned = messages.mapInArrow(thin, ddl(dict(messages.dtypes)))
+    new_pairs = watermarked(thinned, lag).dropDuplicates().withColumn("new_pair", F.lit(True))
+    return watermarked(messages, lag).withColumn("new_pair", F.lit(False)).unionByName(new_pairs)
 
-def read_contact_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The output of :func:`start_contact_totals`: the current row of each user.
 
-    The counters only grow, so the greatest stored value of each is also the latest.
-    """
-    versions = _contact_table(spark, target).read()
-    return versions.groupBy("user_id").agg(*[F.max(name).alias(name) for name in MESSAGE_COUNTERS])
+def contact_table(spark: SparkSession, target: str, buckets: int | None = None) -> Table:
+    """The output of :func:`start_contact_totals`, with one row per user."""
+    return Table.of_users(spark, target, CONTACT_TOTALS, buckets)
 
 
 def start_contact_totals(
-    spark: SparkSession, source: str, target: str, every: timedelta | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: timedelta | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each user's lifetime message counts and exact distinct contacts current.
 
-    State has a row per pair and per user, never a set of contacts. Every batch changes users all
-    over the table, so it upserts by adding their new rows, and old rows are folded away in bulk.
+    State has a row per pair and per user, never a set of contacts. A batch rewrites the ``buckets``
+    of the users whom it changes.
     """
-    messages = read_stream(spark, source, MESSAGES).select("user_id", "receiver_id")
-    sent, new_pair = F.col("side") == 0, F.col("new_pair")
-    users = (
-        _with_new_pairs(messages)
-        .select(F.posexplode(F.array("user_id", "receiver_id")).alias("side", "user_id"), new_pair)
-        .where(known("user_id"))
-        .groupBy("user_id")
-        .agg(
-            F.count_if(~sent & ~new_pair).alias("messages_received"),
-            F.count_if(sent & ~new_pair).alias("messages_sent"),
-            F.count_if(~sent & new_pair).alias("users_received"),
-            F.count_if(sent & new_pair).alias("users_sent"),
-        )
+    # A link with a null end holds the running total of the user at its other end.
+    ends = [("user_id", "receiver_id"), ("user_id", F.lit(None)), (F.lit(None), "receiver_id")]
+    link = F.explode(F.array_distinct(F.array(*starmap(F.array, ends)))).alias("link")
+    links = running_groups(
+        read_stream(spark, source, MESSAGES).select(link),
+        [F.col("link")[0].alias("sender"), F.col("link")[1].alias("receiver")],
+        F.count("*").alias("messages"),
     )
-    table = _contact_table(spark, target)
+    table, sent = contact_table(spark, target, buckets), F.col("side") == 0
+    is_pair = known("sender", "receiver")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = [F.max(name).alias(name) for name in ("messages_received", "messages_sent")]
+        return rows.groupBy("user_id", "bucket").agg(*latest, *totals(["users_received", "users_sent"]))
 
     def write(batch: DataFrame, number: int) -> None:
-        table.append(batch.withColumn("batch", F.lit(number)))
-        if len(table.partitions()) > BATCHES_PER_FOLD:
-            table.overwrite(read_contact_totals(spark, target).withColumn("batch", F.lit(number)))
+        changes = (
+            batch.select("*", F.posexplode(F.array("sender", "receiver")).alias("side", "user_id"))
+            .where(known("user_id"))
+            .groupBy("user_id", table.user_bucket())
+            .agg(
+                total("messages", ~sent & ~is_pair).alias("messages_received"),
+                total("messages", sent & ~is_pair).alias("messages_sent"),
+                F.count_if(~sent & is_pair & F.col("is_new")).alias("users_received"),
+                F.count_if(sent & is_pair & F.col("is_new")).alias("users_sent"),
+            )
+        )
+        accumulate(table, changes, number, merge)
 
-    return start(users, target, write, every)
+    return start(links, target, write, every)
 
 
 def burst_table(spark: SparkSession, target: str) -> Table:

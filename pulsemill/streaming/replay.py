@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import SparkSession
@@ -12,10 +13,7 @@ from pulsemill.session import default_settings, temporary_folder
 from pulsemill.sources import files
 from pulsemill.sources.logs import Log
 
-StreamJob = Callable[[SparkSession, str, str], StreamingQuery]
-
-# Logs are small if they have at most this many rows for each core of the cluster.
-ROWS_PER_CORE = 5_000_000
+StreamJob = Callable[[SparkSession, str, str, timedelta], StreamingQuery]
 
 # A file is read by one task, so this keeps a delivery spread over the cluster.
 ROWS_PER_FILE = 500_000
@@ -30,29 +28,32 @@ def replay(
     logs: Sequence[Log],
     source: str,
     target: str,
-    step: Literal["day", "week", "month"] | None = None,
+    step: Literal["day", "week", "month"] = "week",
 ) -> None:
-    """Deliver ``logs`` to ``job`` one ``day``, ``week`` or ``month`` of ``loaded_at`` at a time.
+    """Deliver ``logs`` to one running ``job``, a ``step`` of ``loaded_at`` at a time.
 
-    The rows are unchanged. The job is started anew for each delivery, and picks up from its
-    checkpoint. State is freed only between deliveries, so by default only small logs go by month.
+    The rows are unchanged, and the result does not depend on the step. State is freed only between
+    deliveries, so a shorter step needs less of it, at the price of more batches.
     """
-    stored = {f"{log.name}.parquet": log.read(spark, source) for log in logs}
-    if step is None:
-        capacity = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        step = "month" if sum(rows.count() for rows in stored.values()) <= capacity else "day"
     staging, inbox = temporary_folder(spark), temporary_folder(spark)
     load_date = F.to_date("loaded_at")
     delivery = load_date if step == "day" else F.trunc(load_date, step)
     waiting = defaultdict(list)
-    for folder, rows in stored.items():
-        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    for log in logs:
+        folder = f"{log.name}.parquet"
+        writer = log.read(spark, source).withColumn("delivery", delivery).write.partitionBy("delivery")
         with default_settings(spark, _UNSORTED_WRITES):
             writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{staging}/{folder}")
         files.make_folder(spark, f"{inbox}/{folder}")
         for name in files.list_names(spark, f"{staging}/{folder}"):
             waiting[name].append(f"{folder}/{name}")
-    for name in sorted(waiting):
-        for part in waiting[name]:
-            files.move(spark, f"{staging}/{part}", f"{inbox}/{part}")
-        job(spark, inbox, target).awaitTermination()
+    query = job(spark, inbox, target, timedelta(0))
+    try:
+        for name in sorted(waiting):
+            for part in waiting[name]:
+                files.move(spark, f"{staging}/{part}", f"{inbox}/{part}")
+            # The first wait may be ended by a look at the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()

@@ -6,10 +6,13 @@ from itertools import count
 import pytest
 
 from pulsemill.jobs.activity_report import report_table
+from pulsemill.operators.activity import message_links
 from pulsemill.plans import streams
 from pulsemill.session import default_settings
 from pulsemill.sources.logs import FEED, LOGS, MESSAGES
-from pulsemill.streaming import feed, kpis, messenger, unanswered
+from pulsemill.sources.schemas import ddl
+from pulsemill.sources.tables import Table
+from pulsemill.streaming import activity_report, feed, kpis, messenger, unanswered
 from pulsemill.streaming.activity_report import start_activity_report
 from pulsemill.streaming.core import STREAM_SETTINGS
 from pulsemill.streaming.replay import replay
@@ -24,6 +27,7 @@ from tests.support import (
     rows_of,
     run_duckdb,
     write_rows,
+    write_source,
 )
 
 
@@ -51,7 +55,7 @@ JOBS = {
     ),
     "contacts": (
         messenger.start_contact_totals,
-        messenger.read_contact_totals,
+        stored(messenger.contact_table),
         streams.STREAM_CONTACT_TOTALS_SQL,
     ),
     "bursts": (
@@ -122,7 +126,8 @@ def test_a_day_takes_rows_until_eleven_and_its_state_is_freed_later(spark, targe
         kpis.feed_kpi_table(spark, target).read().select("day", "dau", "views"),
         [(jan(10), 21, 22), (jan(11), 1, 1), (jan(20), 1, 2)],
     )
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
+    # Only the last day is left, with its one user and its totals.
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2]
 
 
 def test_one_log_may_lag_far_behind_the_other(spark, target, deliver):
@@ -176,20 +181,53 @@ def test_a_burst_builds_up_over_batches(spark, target, deliver):
     assert_rows(table.read().drop("day"), [(1, at("2024-01-10 08:00"), 10, 11)])
 
 
-def test_contact_totals_survive_folding(spark, target, deliver, monkeypatch):
-    monkeypatch.setattr(messenger, "BATCHES_PER_FOLD", 1)
-    for rows in ([message(1, 2)], [message(1, 2), message(None, 2)], [message(1, 1, None)]):
+def test_contact_totals_have_one_row_per_user_after_every_batch(spark, target, deliver):
+    for rows, expected in (
+        ([message(1, 2)], [(1, 0, 1, 0, 1), (2, 1, 0, 1, 0)]),
+        ([message(1, 2), message(None, 2)], [(1, 0, 2, 0, 1), (2, 3, 0, 1, 0)]),
+        ([message(1, 1, None)], [(1, 1, 3, 1, 2), (2, 3, 0, 1, 0)]),
+    ):
         deliver(messenger.start_contact_totals, messages=rows)
-    assert_rows(messenger.read_contact_totals(spark, target), [(1, 1, 3, 1, 2), (2, 3, 0, 1, 0)])
+        assert_rows(Table.open(spark, target).read().drop("bucket"), expected)
 
 
-def test_a_large_log_is_replayed_by_load_date(spark, worked_example, target, monkeypatch):
-    monkeypatch.setattr("pulsemill.streaming.replay.ROWS_PER_CORE", 0)
-    replay(spark, feed.start_feed_sessions, [FEED], worked_example, target)
-    table = feed.session_table(spark, target)
-    assert table.progress() == 3
-    sessions = table.read().drop("end_date")
-    assert_matches_sql(sessions, streams.STREAM_FEED_SESSIONS_SQL, worked_example)
+def test_a_batch_recomputes_only_the_users_whom_it_touches(spark):
+    def sides(*pairs: tuple[int, int]):
+        rows = spark.createDataFrame([message(*pair) for pair in pairs], ddl(MESSAGES.schema))
+        return activity_report.both_sides(message_links(rows))
+
+    changes = activity_report.message_changes(sides((1, 2), (1, 2), (3, 4), (4, 3)), sides((2, 1)))
+    assert_rows(changes.select("user_id", "messages_sent", "messages_received"), [(1, 2, 1), (2, 1, 2)])
+
+
+def test_the_contacts_behind_the_report_are_folded(spark, target, deliver, monkeypatch):
+    monkeypatch.setattr(activity_report, "BATCHES_PER_FOLD", 1)
+    for pair in ((1, 2), (2, 1), (1, 2)):
+        deliver(start_activity_report, messages=[message(*pair)])
+    assert len(Table.open(spark, f"{target}/_contacts").folders()) == 1
+    by_os = report_table(spark, target).read().where("dimension = 'os'")
+    assert_rows(by_os, [(jan(30), "os", "iOS", 0, 0, 3, 3, 2, 2)])
+
+
+@pytest.fixture(scope="module")
+def two_days(tmp_path_factory):
+    """A session, a redelivery, a burst and an answer that all span one midnight."""
+    late, early = "2024-01-29 23:58", "2024-01-30 00:02"
+    return write_source(
+        tmp_path_factory.mktemp("two_days"),
+        feed_actions=[action(1, late), action(1, late, delay=600), action(1, early, "like")],
+        message_actions=[*(message(1, n, (late, early)[n % 2]) for n in range(12)), message(2, 1, early)],
+    )
+
+
+@pytest.mark.parametrize("step", ["day", "week"])
+@pytest.mark.parametrize("name", JOBS)
+def test_the_step_of_a_replay_changes_nothing(spark, two_days, target, name, step):
+    job, read, sql = JOBS[name]
+    replay(spark, job, LOGS, two_days, target, step)
+    expected = run_duckdb(sql, two_days)
+    assert expected.num_rows
+    assert_rows(read(spark, target).select(*expected.column_names), expected)
 
 
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, tmp_path, target):
