@@ -35,3 +35,17 @@ def smoothed_rate(
 ) -> Column:
     """A rate pulled towards ``mean``, as if by ``strength`` more trials at that rate."""
     return (hits + mean * strength) / (trials + strength)
+
+
+def two_sided_p_value(z: Column) -> Column:
+    """The chance that a standard normal value is further from 0 than ``z``, but at least 1e-12.
+
+    That is erfc(|z| / sqrt 2). The trapezoid rule gives its integral form to about twelve digits
+    (Chiarella and Reichel, 1968); very near zero, where the terms cancel, the tangent does.
+    """
+    x, step = F.least(F.abs(z) / math.sqrt(2), F.lit(6.0)), 0.5
+    squares = [(n * step) ** 2 for n in range(1, 13)]
+    terms = sum((2 * math.exp(-square) / (square + x * x) for square in squares), 1 / (x * x))
+    tail = step / math.pi * x * F.exp(-x * x) * terms - 2 / F.expm1(2 * math.pi / step * x)
+    near_zero = 1 - 2 / math.sqrt(math.pi) * x
+    return F.when(x < 1e-4, near_zero).when(z.isNotNull(), F.greatest(tail, F.lit(1e-12)))
