@@ -8,9 +8,12 @@ A parser keeps every line and adds a ``status``, the first of these that applies
 * ``ok``: the event columns hold the record. They are null under any other status.
 """
 
+import json
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ ACCEPTED = "ok"
 _TSV_NULL = r"\N"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's JSON parser refuses more digits or levels than this, so longer lines get a second try.
+_JSON_LIMIT = 1000
+
 # Spark's casts forgive spaces, plus signs and partial dates, so text must match these first.
 _INTEGER = r"\A-?[0-9]+\z"
 _MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -56,7 +62,36 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     whole = first.isNotNull() & (F.get("values", 1)["os"] == F.md5("line"))
     record = F.when(whole, F.struct(*[first[key].alias(name) for name, key in keys.items()]))
     records = lines.withColumn("values", values).withColumn("record", record)
-    return _typed(records, schemas.MESSAGE_EVENT)
+    is_long = F.length("line") > _JSON_LIMIT
+    rejected = F.when(F.isnull("record"), F.make_valid_utf8("line"))
+    second_try = F.coalesce("record", _parse_without_limits(rejected, keys))
+    retried = records.where(is_long).withColumn("record", second_try)
+    return _typed(records.where(~is_long).union(retried), schemas.MESSAGE_EVENT)
+
+
+def _parse_without_limits(line: Column, keys: Mapping[str, str]) -> Column:
+    """The text under each of ``keys`` in a JSON object, however long its numbers; else null."""
+    names = list(keys)
+
+    def parse(lines: pa.Array) -> pa.Array:
+        def as_text(value: object) -> str | None:
+            return value if value is None or isinstance(value, str) else json.dumps(value)
+
+        def record(text: str | None) -> dict | None:
+            try:
+                # The constants are NaN and Infinity, which JSON lacks and ``int`` refuses.
+                found = json.loads(text or "", parse_int=str, parse_float=str, parse_constant=int)
+            except (ValueError, RecursionError):
+                return None
+            if not isinstance(found, dict):
+                return None
+            texts = (as_text(found.get(key)) for key in keys.values())
+            return dict(zip(names, (own and own.encode(errors="replace") for own in texts)))
+
+        layout = pa.struct(dict.fromkeys(names, pa.string()))
+        return pa.array(map(record, lines.to_pylist()), layout)
+
+    return F.arrow_udf(parse, schemas.ddl(dict.fromkeys(names, "string")))(line)
 
 
 def _typed(records: DataFrame, schema: schemas.Schema) -> DataFrame:

@@ -57,16 +57,20 @@ MESSAGE_LINES = {
         record('"client": {"time": "local", "age": ["x"]}'),
         record('"receiver_id": "not the key that counts"'),
         f' {{"time": "{TIME}"}} ',
+        record(f'"extra": {"9" * 1200}, "os": "é", "age": 7'),
+        record(f'"extra": {"[" * 1100}{"]" * 1100}'),
     ],
     "no_time": ["{}", '{"time": null, "user_id": 1}', f'{{"TIME": "{TIME}"}}'],
     "bad_value": [
         *[record(f'"age": {value}') for value in ("1.0", "1e2", "true", '""', '" 1"', "[1]", "{}")],
         record(f'"user_id": {2**63}'),
+        record(f'"user_id": {"9" * 1200}'),
         '{"time": 1706608800}',
     ],
     "malformed": [
         *["", "null", "5", '"text"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{},null]"],
         *["{'age': 1}", '{"age": 1', '{"age": 007}', '{"age": NaN}', '{"age": 1,}'],
+        *["[" * 100_000, "9" * 1200, record(f'"extra": {"9" * 1200}, "age": NaN')],
     ],
 }
 
