@@ -16,7 +16,6 @@ from pulsemill.periods import Period, date_literal
 from pulsemill.session import checkpointed
 
 EMBEDDING = [f"x{axis}" for axis in range(16)]
-EMBEDDING_ITERATIONS = 3
 
 # Attention to a post halves in about a day, and so does the weight of a view.
 HALF_LIFE = DAY
@@ -32,12 +31,22 @@ TASTE_STRENGTH = 5
 RANKS_PER_BLOCK = 1000
 
 
-def recommend_posts(feed: DataFrame, cutoff: date, count: int = 10, tastes: int = 16) -> DataFrame:
+def recommend_posts(
+    feed: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    tastes: int = 16,
+    embedding_steps: int = 3,
+    clustering_passes: int = 10,
+) -> DataFrame:
     """The ``count`` best posts for each user with a like, learned from the rows before ``cutoff``.
 
     Users are grouped into ``tastes``. For a taste, a post scores its recent attention, times its
     like rate, times the share of its audience that has this taste. A user's candidates are all the
     posts that someone else has liked and the user has not.
+
+    ``embedding_steps`` is how often reading is averaged between users and posts: more steps give
+    broader tastes. ``clustering_passes`` bounds the k-means that follows. Each uses all the rows.
     """
     age = seconds_between(F.min("time"), midnight(date_literal(cutoff)))
     freshness = F.ceil(FULL_WEIGHT * F.pow(F.lit(0.5), age / HALF_LIFE.total_seconds()))
@@ -47,13 +56,13 @@ def recommend_posts(feed: DataFrame, cutoff: date, count: int = 10, tastes: int
         .groupBy("user_id", "post_id")
         .agg(F.bool_or(is_like()).alias("liked"), freshness.alias("freshness"))
     )
-    users = checkpointed(_user_tastes(pairs, tastes))
+    users = checkpointed(_user_tastes(pairs, tastes, embedding_steps, clustering_passes))
     ranking = ranked(_post_scores(pairs, users, tastes), ["taste"], [F.desc("score"), "post_id"])
     best = _best_unliked(ranking, users, pairs.where("liked"), count)
     return best.select("user_id", "position", "post_id", "score")
 
 
-def _user_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
+def _user_tastes(pairs: DataFrame, tastes: int, steps: int, passes: int) -> DataFrame:
     """Each user's ``taste`` and number of ``likes``.
 
     Posts get random vectors, which are averaged back and forth between users and posts. This power
@@ -64,7 +73,7 @@ def _user_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
     likes = F.count_if("liked").alias("likes")
     signs = {axis: F.signum(F.xxhash64(F.lit(axis), "post_id")) for axis in EMBEDDING}
     users = pairs.withColumns(signs).groupBy("user_id").agg(*means, likes)
-    for _ in range(EMBEDDING_ITERATIONS - 1):
+    for _ in range(steps - 1):
         posts = by_user.join(users).groupBy("post_id").agg(*means)
         users = by_post.join(posts).groupBy("user_id").agg(*means, likes)
     users = checkpointed(users)
@@ -75,7 +84,7 @@ def _user_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
         {axis: F.round(F.col(axis) / F.col("length"), 3) for axis in EMBEDDING}
     )
     axes = [F.col(axis) for axis in EMBEDDING]
-    taste = fit_clusters(directions, axes, tastes, restarts=2, passes=10)
+    taste = fit_clusters(directions, axes, tastes, restarts=2, passes=passes)
     return directions.select("user_id", "likes", taste.alias("taste"))
 
 

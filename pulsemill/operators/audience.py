@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pulsemill.functions.clock import interval
 from pulsemill.functions.metrics import FEED_COUNTERS, is_like, is_view, known, total, totals
 from pulsemill.operators.events import day, user_days, user_events, week_start
+from pulsemill.operators.joins import lookup_join
 from pulsemill.periods import Period, date_literal
+from pulsemill.session import checkpointed
 
 # The lengths in days of the windows for daily, weekly and monthly active users.
 ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
@@ -186,19 +188,14 @@ def _next_step(
 ) -> DataFrame:
     """Add the time of each user's first event from ``start`` up to, but not at, ``deadline``.
 
-    The join is on user and day, over distinct times, which spreads a busy account over many tasks.
+    A busy account's events stay where they are: its window comes to them, and each task passes on
+    only its earliest match.
     """
-    moments = events.select(F.col("user_id").alias("actor"), "time").distinct()
-    open_days = F.sequence(F.to_date(start), F.to_date(deadline))
-    in_window = [
-        F.col("actor") == F.col("user_id"),
-        F.to_date("time") == F.col("day"),
-        F.col("time") >= F.col(start),
-        F.col("time") < deadline,
-    ]
-    return (
-        users.withColumn("day", F.explode_outer(open_days))
-        .join(moments, in_window, "left")
-        .groupBy(*users.columns)
+    users = checkpointed(users)
+    firsts = (
+        lookup_join(events.select("user_id", "time"), users, "user_id")
+        .where((F.col("time") >= F.col(start)) & (F.col("time") < deadline))
+        .groupBy("user_id")
         .agg(F.min("time").alias(name))
     )
+    return users.join(firsts, "user_id", "left")

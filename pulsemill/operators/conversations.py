@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.clock import DAY, interval, seconds_between
+from pulsemill.functions.clock import DAY, interval, midnight, seconds_between
 from pulsemill.functions.metrics import known
 from pulsemill.functions.slices import ATTRIBUTES
 from pulsemill.operators.events import between_users, day, user_events
 from pulsemill.operators.ordering import value_distribution, with_previous
+from pulsemill.periods import Period
 from pulsemill.session import checkpointed
 
 PAIR = ("user_a", "user_b")
@@ -41,14 +42,21 @@ def conversation_pairs(messages: DataFrame) -> DataFrame:
     )
 
 
-def new_contacts(messages: DataFrame, answer_within: timedelta = 7 * DAY) -> DataFrame:
-    """Per day: the pairs whose first message falls on it, and how many were answered in time."""
+def new_contacts(
+    messages: DataFrame, period: Period, answer_within: timedelta = 7 * DAY
+) -> DataFrame:
+    """Per day: the pairs whose first message in ``period`` falls on it, and those answered in time.
+
+    A day has no ``answer_rate`` until ``is_final``: the time to answer its last message has run out
+    within the period.
+    """
+    is_final = period.covers(midnight("day") + interval(answer_within))
     from_a = F.col("user_id") < F.col("receiver_id")
     opened = F.least("first_ab", "first_ba")
     answered = F.abs(F.col("first_ab") - F.col("first_ba")) <= interval(answer_within)
     return (
         between_users(messages)
-        .where(known("time"))
+        .where(period.covers())
         .groupBy(*unordered_pair())
         .agg(
             F.min(F.when(from_a, F.col("time"))).alias("first_ab"),
@@ -56,7 +64,8 @@ def new_contacts(messages: DataFrame, answer_within: timedelta = 7 * DAY) -> Dat
         )
         .groupBy(F.to_date(opened).alias("day"))
         .agg(F.count("*").alias("opened"), F.count_if(answered).alias("answered"))
-        .withColumn("answer_rate", F.col("answered") / F.col("opened"))
+        .withColumn("answer_rate", F.when(is_final, F.col("answered") / F.col("opened")))
+        .withColumn("is_final", is_final)
     )
 
 

@@ -15,7 +15,7 @@ def with_previous(
     """Add ``previous``: the latest non-null ``value`` among the earlier rows with the same keys.
 
     Rows are in the order of their non-null ``time`` and then of ``tiebreak``. This serves both as
-    ``lag`` and, over a union of two inputs, as an as-of join. Equal rows may come out merged, and
+    ``lag`` and, over a union of two inputs, as an as-of join. Equal rows come out merged, and
     ``copies`` says how many a row stands for.
 
     An ordinary key takes one shuffle. The rows of hot keys are cut into even parts and sorted one
@@ -24,14 +24,13 @@ def with_previous(
     """
     keys, in_order, hot = list(keys), ["time", *tiebreak], hot_keys(timeline, keys)
     ordinary = timeline if hot is None else timeline.join(hot, keys, "anti")
-    ordinary = ordinary.withColumns({"copies": F.lit(1).cast("long"), "previous": value})
-    result = _shift(ordinary, keys, in_order)
+    result = _shift(_merged(ordinary.repartition(*keys)).withColumn("previous", value), keys, in_order)
     if hot is None:
         return result
-    busy = timeline.join(hot, keys, "semi").groupBy(*timeline.columns).count()
+    busy = _merged(timeline.join(hot, keys, "semi"))
     parts = min(hot.agg(F.sum("shards")).first()[0], shuffle_partitions(timeline.sparkSession))
     busy = _numbered_parts(busy.repartitionByRange(parts, *keys, *in_order))
-    busy = busy.withColumnRenamed("count", "copies").withColumn("previous", value)
+    busy = busy.withColumn("previous", value)
     last_in_part = F.max_by("previous", F.when(F.col("previous").isNotNull(), F.struct(*in_order)))
     seeds = _shift(busy.groupBy(*keys, "part").agg(last_in_part.alias("previous")), keys, ["part"])
     # A seed has no time, and so sorts first.
@@ -39,6 +38,10 @@ def with_previous(
     return result.unionByName(seeded.where(F.col("time").isNotNull()).drop("part"))
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def _numbered_parts(ranges: DataFrame) -> DataFrame:
     """Store range-partitioned rows with their ``part``. Recomputing could cut other ranges."""
     return checkpointed(ranges.withColumn("part", F.spark_partition_id()))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.operators import conversations
-from pulsemill.plans.sql_parts import USER_EVENTS
+from pulsemill.periods import Period
+from pulsemill.plans.defaults import COMPLETE_DAYS
+from pulsemill.plans.sql_parts import IN_COMPLETE_DAYS, USER_EVENTS
 from pulsemill.plans.users import LATEST_FIRST
 from pulsemill.sources.logs import MESSAGES, read_logs
 
@@ -23,25 +25,28 @@ FROM message_actions WHERE user_id <> receiver_id AND time IS NOT NULL GROUP BY
 """
 
 
-def new_contacts_daily(spark: SparkSession, source: str) -> DataFrame:
+def new_contacts_daily(
+    spark: SparkSession, source: str, period: Period = COMPLETE_DAYS
+) -> DataFrame:
     """How the social graph grows: conversations opened per day, and those answered in a week."""
-    return conversations.new_contacts(MESSAGES.read(spark, source))
+    return conversations.new_contacts(MESSAGES.read(spark, source, period), period)
 
 
-NEW_CONTACTS_DAILY_SQL = """
-WITH openers AS (
-    SELECT * FROM message_actions WHERE user_id <> receiver_id AND time IS NOT NULL
-    QUALIFY row_number() OVER (
+NEW_CONTACTS_DAILY_SQL = f"""
+WITH sent AS (
+    SELECT * FROM message_actions WHERE user_id <> receiver_id AND {IN_COMPLETE_DAYS}
+), openers AS (
+    SELECT * FROM sent QUALIFY row_number() OVER (
         PARTITION BY least(user_id, receiver_id), greatest(user_id, receiver_id) ORDER BY time) = 1
 ), outcomes AS (
-    SELECT time::DATE AS day, EXISTS (
-        SELECT 1 FROM message_actions a WHERE a.user_id = o.receiver_id
+    SELECT time::DATE AS day, day + 7 <= DATE '{COMPLETE_DAYS.last}' AS is_final, EXISTS (
+        SELECT 1 FROM sent a WHERE a.user_id = o.receiver_id
         AND a.receiver_id = o.user_id AND a.time <= o.time + INTERVAL 7 DAY) AS was_answered
     FROM openers o
 )
 SELECT day, count(*) AS opened, count(*) FILTER (was_answered) AS answered,
-       answered / opened AS answer_rate
-FROM outcomes GROUP BY 1
+       if(is_final, answered / opened, NULL) AS answer_rate, is_final
+FROM outcomes GROUP BY day, is_final
 """
 
 

@@ -47,6 +47,10 @@ def test_leaders_are_cut_before_the_shuffle(explain, name):
     assert re.search(r"row_number\(\), 10, Partial", explain(name))
 
 
+def test_the_funnel_brings_a_hot_account_its_window_in_place(explain, small_shards):
+    assert "BroadcastHashJoin LeftAnti" in explain("messenger_adoption_funnel")
+
+
 def test_a_filter_on_the_status_does_not_repeat_the_parsing(spark, odd_source, capsys):
     parsed = parse_feed_lines(read_export(spark, f"{odd_source}/feed_export.parquet"))
     parsed.where("status = 'ok' AND age > 0").explain()
@@ -75,8 +79,9 @@ def test_skew_handling_does_not_change_a_join(spark, skewed):
         return joined.groupBy("key", "value").agg(F.count("*"), F.sum("id"))
 
     assert_rows(summary(lookup_join(skewed, lookup, "key")), summary(skewed.join(lookup, "key")))
+    plain = skewed.join(lookup, "key", "left")
+    assert_rows(summary(lookup_join(skewed, lookup, "key", "left")), summary(plain))
     with Salted.of(skewed, "key").pinned() as salted:
-        plain = skewed.join(lookup, "key", "left")
         assert_rows(summary(salted.join(lookup, "left")), summary(plain))
 
 
