@@ -3,7 +3,7 @@
 import os
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from tokenizers import Tokenizer
 
@@ -11,9 +11,10 @@ ID_BYTES = 4
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 48
+_END_OF_CYRILLIC = 0x0530
 
 # Every kind of ASCII white space, between words, numbers, punctuation and accents.
-_PROBE = " The  cat's 12 hats,\tin\nNew York:\r\n\nété ́a \x0b- of\x0cthe end. "
+_PROBE = " The  cat's 12 hats,\tin\nNew York:\r\n\nété \u0301a \x0b- of\x0cthe end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,20 +27,60 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+
+def _model_input(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The pieces into which a tokenizer turns a text before its model sees them."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    splitter = tokenizer.pre_tokenizer
+    return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
+def _letters_and_marks(tokenizer: Tokenizer) -> tuple[dict[int, str], str]:
+    """How a tokenizer spells each letter within a word, and the marks at which it ends a word."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+        alone = _model_input(tokenizer, letter)
+        if len(alone) == 1 and _model_input(tokenizer, f"a{letter}a") == [f"a{alone[0]}a"]:
+            spellings[ord(letter)] = alone[0]
+    for added in tokenizer.get_added_tokens_decoder().values():
+        spellings.pop(ord(added.content[0]), None)
+    marks = [mark for mark in ".,;:!?" if _model_input(tokenizer, f"a{mark}") == ["a", mark]]
+    return spellings, "".join(marks)
+
+
 class _KnownWords(dict):
-    """The ids of the words seen lately. It starts afresh when full, which bounds its memory."""
+    """The ids of the words seen lately. It starts afresh when full, which bounds its memory.
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
+    Normalising and splitting a new word costs more than encoding it, so a word of plain letters
+    goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings, marks = _letters_and_marks(tokenizer)
+        self._letters, self._marks = frozenset(map(chr, self._spellings)), marks.encode()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        stem = word.rstrip(self._marks)
+        if not stem or not self._letters.issuperset(letters := stem.decode()):
+            ids = _encode_whole(self._tokenizer, word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            tokens = self._model.tokenize(letters.translate(self._spellings))
+            ids = pack_ids([token.id for token in tokens])
         if len(self) >= _MAX_REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Callable[[bytes], bytes]:
@@ -51,13 +92,5 @@ def encoder(vocabulary: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    known = _KnownWords(whole)
-
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
+    whole, by_word = partial(_encode_whole, tokenizer), _KnownWords(tokenizer).encode
     return by_word if by_word(_PROBE.encode()) == whole(_PROBE.encode()) else whole
