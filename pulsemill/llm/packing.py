@@ -56,7 +56,7 @@ class Packing:
     end_id: int = 2
     open_windows: int = 64
     max_padding: int = 16
-    partitions_per_merge: int = 32
+    partitions_per_merge: int = 8
 
 
 class Piece(NamedTuple):
