@@ -1,9 +1,10 @@
 """Document fingerprints by locally consistent parsing (Mehlhorn, Sundar and Uhrig, 1997).
 
 A text is cut into phrases of a few symbols, each phrase is named by a hash of its content, and the
-names are parsed again until one is left. Where to cut is decided by deterministic coin tossing (Cole
-and Vishkin, 1986), which looks only at a few neighbours. So a passage is parsed alike wherever it
-stands, and shares all its phrase names with its copies, except for a few at its ends on each level.
+names are parsed again until one is left. Where to cut is decided by deterministic coin tossing
+(Cole and Vishkin, 1986), which looks only at a few neighbours. So a passage is parsed alike
+wherever it stands, and shares all its phrase names with its copies, except for a few at its ends on
+each level.
 
 A fingerprint is the name of the whole text, followed by a min-hash sketch of its phrase names. Null
 and empty texts have the same fingerprint and no phrases. Nothing here is shuffled.
@@ -24,13 +25,14 @@ from pulsemill.llm.tasks import Batches, map_batches, map_columns, readable_text
 
 SKETCH_BINS = 128
 
-# Shorter phrases are shared by any two texts of a language, and are left out of a sketch. A short
-# text needs them, and keeps those that make up at least one part in this many of it.
-MIN_SKETCHED_CHARS = 12
+# Shorter phrases are shared by any two texts of a language, and are left out of a sketch.
+MIN_SKETCHED_CHARS = 8
+# A short text needs them, and keeps those that make up at least one part in this many of it.
+MIN_SKETCHED_PARTS = 32
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
-_PHRASES = pa.schema([(name, pa.int64()) for name in ("doc_id", "level", "start", "length", "name")])
+_PHRASES = pa.schema(dict.fromkeys(["doc_id", "level", "start", "length", "name"], pa.int64()))
 
 
 class Level(NamedTuple):
@@ -112,7 +114,7 @@ def fingerprint_texts(texts: pa.Array) -> pa.Array:
 def _sketch(texts: pa.Array) -> np.ndarray:
     """A row of 16-bit words per text: its root, then a tag of the least name in each bin, or 0."""
     sizes = pc.utf8_length(texts).to_numpy()
-    shortest = np.minimum(sizes // MIN_SKETCHED_CHARS, MIN_SKETCHED_CHARS)
+    shortest = np.minimum(sizes // MIN_SKETCHED_PARTS, MIN_SKETCHED_CHARS)
     roots = np.zeros((len(texts), 1), np.uint64)
     least = np.full(len(texts) * SKETCH_BINS, _EMPTY_BIN, np.uint64)
     for names, owner, _, lengths in parse(texts):
