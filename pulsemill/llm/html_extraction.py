@@ -1,12 +1,12 @@
 """The main text of web pages, through a wrapper that is inferred for each host from all its pages.
 
-Each task folds its pages into one wrapper per host, and those are merged in two steps, so a hot host
-is spread over all tasks and only wrappers are shuffled. Every page is then matched against its host's
-wrapper, which tells of each slot whether it is the same on all pages, mostly links, or text that
-varies. The article is the part of the page where the varying text is concentrated.
+Each task folds its pages into one wrapper per host, and those are merged in two steps, so a hot
+host is spread over all tasks and only wrappers are shuffled. Every page is then matched against its
+host's wrapper, which tells of each slot whether it is the same on all pages, mostly links, or text
+that varies. The article is the part of the page where the varying text is concentrated.
 
-A null or empty page gives an empty text. Pages whose URL is null or has no host are one site. With a
-single page, or with only copies of one, the markup and the amounts of text alone decide.
+A null or empty page gives an empty text. Pages whose URL is null or has no host are one site. With
+a single page, or with only copies of one, the markup and the amounts of text alone decide.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,20 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.markup import HEADINGS, PROSE, Text, read_page
+from pulsemill.llm.articles import main_text
+from pulsemill.llm.markup import read_page
 from pulsemill.llm.shards import fits_broadcast
 from pulsemill.llm.tasks import Batches, batch_of, map_batches, readable_text, rows_in
-from pulsemill.llm.wrappers import SLOT, Pattern, align, empty_wrapper
+from pulsemill.llm.wrappers import Pattern, empty_wrapper
 from pulsemill.operators.joins import lookup_join
 from pulsemill.session import checkpointed
 
-# A text belongs to the template if it never varies on this many pages, and on half of its host's.
-MIN_TEMPLATE_PAGES = 3
-# A slot with this share of its text inside links is a menu.
-MENU_LINK_SHARE = 0.8
-# The article lies within a container that has this share of its parent's varying text.
-ARTICLE_SHARE = 0.6
-
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _OPEN_WRAPPERS = 1000
 _MERGE_LANES = 64
@@ -74,7 +68,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         rows = rows.join(F.broadcast(wrappers), "host", "left")
     else:
         rows = lookup_join(rows, wrappers, "host", "left")
-    return map_batches(rows.drop("host"), _extract, _EXTRACTED).withColumn("url", F.col("url").cast("string"))
+    texts = map_batches(rows.drop("host"), _extract, _EXTRACTED)
+    return texts.withColumn("url", F.col("url").cast("string"))
 
 
 def _as_batches(wrappers: Iterable[tuple[str, Pattern]]) -> Batches:
@@ -115,86 +110,3 @@ def _extract(batches: Batches) -> Batches:
     for batch in batches:
         for rows in batched(rows_in(batch), 1024):
             yield batch_of([extracted(*row) for row in rows], _EXTRACTED)
-
-
-def main_text(page: str, wrapper: Pattern) -> str:
-    """The article of one page, given the wrapper of its site."""
-    root = _Match(Pattern.of(read_page(page)), wrapper, wrapper.pages)
-    article = root.article()
-    # If the pages are all copies of one article, that article itself looks like template.
-    with_template = article.template > article.varying
-    return "\n\n".join(text.content for text in sorted(article.texts(with_template)))
-
-
-class _Match:
-    """A part of a page, weighed by what the site's wrapper knows of it.
-
-    ``varying`` and ``template`` are the code points outside links that it holds on a typical page.
-    """
-
-    def __init__(self, part: Pattern, known: Pattern | None, site_pages: int, tag: str = "") -> None:
-        self.part = part
-        self.tag = part.label.partition(".")[0].rstrip("!@")
-        pairs = align(known.items if known else [], part.items)
-        self.children = [_Match(item, seen, site_pages, self.tag) for seen, item in pairs if item]
-        seen = known if known and known.pages else part
-        self.times_per_page = seen.times / seen.pages
-        # Furniture that holds the page's own article, such as a form around everything, is layout.
-        self.has_title = self.tag == "h1" or any(child.has_title for child in self.children)
-        self.holds_article = any(
-            child.holds_article or child.tag == "main" or (child.is_declared and child.has_title)
-            for child in self.children
-        )
-        if part.label.endswith("!") and not self.holds_article:
-            self.children = []
-        self.varying = sum(child.varying for child in self.children)
-        self.template = sum(child.template for child in self.children)
-        if part.label == SLOT and (tag in HEADINGS or seen.link_chars < MENU_LINK_SHARE * seen.chars):
-            weight = max(seen.chars - seen.link_chars, 1) / seen.pages
-            if seen.constant is not None and seen.pages >= max(MIN_TEMPLATE_PAGES, site_pages / 2):
-                self.template = weight
-            else:
-                self.varying = weight
-
-    @property
-    def is_declared(self) -> bool:
-        """Whether the markup calls this part the main content."""
-        return self.part.label.endswith("@")
-
-    def article(self) -> "_Match":
-        """The part that declares itself the article, or the smallest that holds most of the text."""
-        declared = [part for part in self._declared() if part.varying + part.template > 0]
-        if declared and self.tag != "article":
-            best = max(declared, key=lambda part: (part.varying + part.template) / part.times_per_page)
-            if best.has_title or best.varying + best.template >= (1 - ARTICLE_SHARE) * self.varying:
-                return best.article()
-        if self.tag == "article" or any(child._is_prose() and child.varying for child in self.children):
-            return self
-        # Repeated boxes, such as readers' comments, weigh as much as one of them.
-        weights = [child._weight() for child in self.children]
-        if sum(weights) > 0 and max(weights) >= ARTICLE_SHARE * sum(weights):
-            best = self.children[weights.index(max(weights))]
-            if not best.part.repeated:
-                return best.article()
-        return self
-
-    def texts(self, with_template: bool) -> Iterator[Text]:
-        """The blocks of text that this part holds."""
-        if self.varying or (with_template and self.template):
-            yield from self.part.texts
-            for child in self.children:
-                yield from child.texts(with_template)
-
-    def _declared(self) -> Iterator["_Match"]:
-        for child in self.children:
-            yield from [child] if child.is_declared else child._declared()
-
-    def _is_prose(self) -> bool:
-        is_group = self.part.label.startswith("(")
-        return self.tag in PROSE or self.tag == SLOT or (is_group and self.children[0]._is_prose())
-
-    def _weight(self) -> float:
-        if self._is_prose():
-            return self.varying
-        inner = sum(child._weight() for child in self.children)
-        return inner / self.times_per_page if self.part.repeated else inner

@@ -1,6 +1,7 @@
 """Raw HTML as a balanced stream of block tags and texts, however broken the page is.
 
-Inline tags dissolve into the text around them. Scripts, styles, comments and form controls vanish.
+Inline tags dissolve into the text around them. One line break is a space, and two end a block.
+Scripts, styles, comments and form controls vanish.
 """
 
 import html
@@ -37,9 +38,10 @@ _CLOSED_BY = {
 # Words in classes, ids and ARIA roles that mark a page's furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies search
-    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies search share sharing sidebar social sponsor sponsored
+    subscribe toolbar widget""".split()
 )
 # A class that starts with one of these words tells what an element has or is about, not what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -70,8 +72,8 @@ class Text(NamedTuple):
 class Element:
     """A pair of block tags and what lies between them.
 
-    The ``label`` is the tag and its first class. It ends in ``!`` for furniture, and in ``@`` for an
-    element that calls itself the main content.
+    The ``label`` is the tag and its first class or id. It ends in ``!`` for furniture, and in ``@``
+    for an element that calls itself the main content.
     """
 
     tag: str
@@ -110,7 +112,7 @@ def _label(tag: str, attributes: str) -> str:
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(found.get(name, "") for name in ("class", "id", "role")).split()
     parts = [words for name in names if (words := [w.lower() for w in _NAME_PARTS.findall(name)])]
-    label = f"{tag}.{'-'.join(parts[0])}" if parts and "class" in found else tag
+    label = f"{tag}.{'-'.join(parts[0])}" if parts else tag
     if (
         tag in _FURNITURE
         or "hidden" in found
@@ -130,23 +132,25 @@ class _Reader:
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._blocks = self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._after_break = False
         self._muted: list[str] = []
 
     def text(self, raw: str) -> None:
         if not self._muted:
             if "&" in raw:
-                raw = html.unescape(_OVERLONG_REFERENCE.sub("�", raw))
+                raw = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw))
             self._pieces.append(raw)
             self._link_chars += len(raw.strip()) if self._in_link else 0
+            self._after_break = self._after_break and raw.isspace()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._start_block(tag, _label(tag, attributes))
-        elif tag == "hr":
+        elif tag == "hr" or (tag == "br" and self._after_break):
             self._end_text()
         elif tag == "br":
             self._pieces.append(" ")
+            self._after_break = True
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in _VOID and (

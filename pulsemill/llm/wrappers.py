@@ -1,7 +1,7 @@
 """Union-free regular expressions over the tags of a site (Crescenzi, Mecca and Merialdo, 2001).
 
-A wrapper starts as one page and is aligned with one page after another. Where texts differ it gets a
-slot, where tags repeat a repeated group, and where tags are on one side only an optional one. Two
+A wrapper starts as one page and is aligned with one page after another. Where texts differ it gets
+a slot, where tags repeat a repeated group, and where tags are on one side only an optional one. Two
 wrappers are aligned in the same way, so a site's pages can be folded in any number of tasks.
 """
 
@@ -31,8 +31,8 @@ class Pattern:
     """A slot, an element around its ``items``, or a group of items, whose label is in brackets.
 
     The counts tell on how many ``pages`` it was found, and how many ``times`` in all. A slot also
-    has the lengths of its texts and, while they are all equal, their hash as ``constant``. Only the
-    pattern of a single page keeps the ``texts`` themselves.
+    has the lengths of its texts and, while all pages have the same, their hash as ``constant``.
+    Only the pattern of a single page keeps the ``texts`` themselves.
     """
 
     label: str
@@ -50,10 +50,22 @@ class Pattern:
     def of(cls, node: Element | Text) -> Pattern:
         """The expression of one page, with its adjacent repeats folded."""
         if isinstance(node, Text):
-            lengths = {"chars": len(node.content), "link_chars": node.link_chars}
-            return cls(SLOT, [], **lengths, constant=xxh32_intdigest(node.content.encode()), texts=[node])
+            slot = cls(SLOT, [], chars=len(node.content), link_chars=node.link_chars, texts=[node])
+            slot.constant = xxh32_intdigest(node.content.encode())
+            return slot
         items = [item for item in map(cls.of, node.children) if item.items or item.label == SLOT]
-        return cls(node.label, _fold_repeats(items))
+        label = node.label
+        if label in ("div", "section", "td", "tr") and items:
+            # Boxes without a name are told apart by how they begin.
+            is_link = 2 * items[0].link_chars > items[0].chars
+            label = f"{label}.[{'a' if is_link else items[0].label}]"
+        return cls(label, _fold_repeats(items))
+
+    @property
+    def kind(self) -> str:
+        """The label without the name of the element."""
+        tag, named, _ = self.label.partition(".")
+        return tag + self.label[-1] if named and self.label[-1] in "!@" else tag
 
     def walk(self) -> Iterator[Pattern]:
         """This pattern and all that it contains."""
@@ -91,6 +103,9 @@ class Pattern:
         return build(*json.loads(stored))
 
 
+Pairs = Iterator[tuple[Pattern | None, Pattern | None]]
+
+
 def empty_wrapper() -> Pattern:
     """The wrapper of no pages."""
     return Pattern("page", [], pages=0, times=0)
@@ -135,20 +150,25 @@ def _fold_repeats(items: list[Pattern]) -> list[Pattern]:
     return items
 
 
-def align(ours: list[Pattern], theirs: list[Pattern]) -> Iterator[tuple[Pattern | None, Pattern | None]]:
-    """Pair up two sequences by their labels, in order. An item without a partner gets None."""
+def align(ours: list[Pattern], theirs: list[Pattern]) -> Pairs:
+    """Pair up two sequences in order, by label or else by kind. An item left over gets None."""
     if _labels(ours) == _labels(theirs):
-        yield from zip(ours, theirs, strict=True)
+        return zip(ours, theirs, strict=True)
+    return _pairs(_with_groups_of(theirs, ours), _with_groups_of(ours, theirs), ["label", "kind"])
+
+
+def _pairs(ours: list[Pattern], theirs: list[Pattern], traits: list[str]) -> Pairs:
+    if not (ours and theirs and traits):
+        yield from ((item, None) for item in ours)
+        yield from ((None, item) for item in theirs)
         return
-    ours, theirs = _with_groups_of(theirs, ours), _with_groups_of(ours, theirs)
-    matcher = SequenceMatcher(None, _labels(ours), _labels(theirs))
-    for outcome, start, end, their_start, their_end in matcher.get_opcodes():
+    sides = ([getattr(item, traits[0]) for item in side] for side in (ours, theirs))
+    for outcome, start, end, their_start, their_end in SequenceMatcher(None, *sides).get_opcodes():
         left, right = ours[start:end], theirs[their_start:their_end]
         if outcome == "equal":
             yield from zip(left, right, strict=True)
         else:
-            yield from ((item, None) for item in left)
-            yield from ((None, item) for item in right)
+            yield from _pairs(left, right, traits[1:])
 
 
 def _with_groups_of(model: list[Pattern], items: list[Pattern]) -> list[Pattern]:
@@ -164,7 +184,7 @@ def _with_groups_of(model: list[Pattern], items: list[Pattern]) -> list[Pattern]
 
 @dataclass(slots=True)
 class _Merger:
-    """Resolves the mismatches of two patterns, with ``room`` for so many new parts, or any number."""
+    """Resolves the mismatches of two patterns. ``room`` limits the number of new parts, if set."""
 
     room: int | None
     same_page: bool
@@ -187,7 +207,9 @@ class _Merger:
         ours.chars += theirs.chars
         ours.link_chars += theirs.link_chars
         ours.texts += theirs.texts
-        if ours.constant != theirs.constant:
+        if self.same_page and ours.label == SLOT:
+            ours.constant = xxh32_intdigest(theirs.constant.to_bytes(4), ours.constant)
+        elif ours.constant != theirs.constant:
             ours.constant = None
 
     def _admit(self, item: Pattern) -> bool:

@@ -5,14 +5,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulsemill.llm import wrappers
-from pulsemill.llm.html_extraction import extract_main_text, main_text
+from pulsemill.llm.articles import main_text
+from pulsemill.llm.html_extraction import extract_main_text
 from pulsemill.llm.markup import read_page
 from pulsemill.llm.wrappers import Pattern, empty_wrapper
 from tests.llm.corpus import LONG_TEXT, prose, with_clashes
 from tests.support import assert_rows
 
 SOUP = st.lists(
-    st.sampled_from("<p> </p> <div> </div> <li> <h2> <b> <article> < > <!-- &# x y".split()), max_size=30
+    st.sampled_from(
+        "<p> </p> <div> </div> <li> <h2> <b> <article> < > <!-- &# x y".split()
+    ), max_size=30
 ).map("".join)
 
 
@@ -34,8 +37,8 @@ def unmarked_page(n: int) -> tuple[str, str]:
     page = (
         f"<div class=a><a href=/>Home</a> <a href=/{n}>Topic {n}</a></div>"
         f"<div class=b>{'We value your privacy. ' * 60}</div>"
-        f"<div class=c><h1>{blocks[0]}</h1>{''.join(f'<p>{block}' for block in blocks[1:])}"
-        f"<div class=f>Tell your friends about us.</div></div><div class=d>{replies}</div>"
+        f"<div class=c><h1>{blocks[0]}</h1><div class=f>Tell your friends about us.</div>"
+        f"{''.join(f'<p>{block}' for block in blocks[1:])}</div><div class=d>{replies}</div>"
     )
     return page, "\n\n".join(blocks)
 
@@ -46,7 +49,9 @@ def test_mismatches_become_slots_options_and_repeats():
         "<h1>Shop</h1><p>Sale</p><dl><dt>b<dd>2<dt>c<dd>3</dl>",
         "<h1>Shop</h1><dl><dt>d<dd>4</dl>",
     )
-    assert str(wrapper) == "<page><h1>#constant</>(<p>#constant</>)?<dl>(<dt>#text</><dd>#text</>)+</></>"
+    assert str(wrapper) == (
+        "<page><h1>#constant</>(<p>#constant</>)?<dl>(<dt>#text</><dd>#text</>)+</></>"
+    )
 
 
 def test_furniture_markup_and_references():
@@ -67,6 +72,40 @@ def test_only_the_wrapper_tells_an_unmarked_template_from_the_article():
     assert all(main_text(page, wrapper) == article != alone(page) for page, article in pages)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{teaser}</div><div>{legal}</div>",
+        "<div id=a>{menu}</div><div id=b>{teaser}</div><h1>{title}</h1>{body}<div id=c>{legal}",
+        "<div id=a><h1>{title}</h1><div id=b>{body}</div><h3>{n} replies</h3><div id=c>{replies}",
+        "<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{legal}<tr><td>{teaser}</table>",
+        "<div class=sidebar-left><div class={name}><h1>{title}</h1>{body}</div>{replies}</div>",
+        "<div class={name}><h1>{title}</h1>{boxes}</div><div class=x{name}>{legal}</div>",
+        "<div class={name}>{legal}</div><div class=x{name}><h2>{title}</h2>{body}</div>",
+        "<main><div><h1>{title}</h1>{body}</div><div>{replies}</div></main><article>{teaser}",
+    ],
+)
+def test_layouts_without_telling_names(layout):
+    def page(n: int) -> tuple[str, str]:
+        blocks = [prose(100 * n + k, 50) for k in range(2 + n % 3)]
+        parts = {
+            "menu": "<a href=/>Home</a> <a href=/news>All the news</a>",
+            "title": f"Title {n}",
+            "body": "".join(f"<p>{block}</p>" for block in blocks),
+            "boxes": "".join(f"<div>{block}</div>" for block in blocks),
+            "lines": "<br> <br>".join(blocks),
+            "teaser": prose(n, 12),
+            "legal": f"<p>{prose(1, 200)}</p><p>{prose(2, 200)}</p>",
+            "replies": "".join(f"<div><b>{k}</b><p>{prose(n + k, 40)}</div>" for k in range(n)),
+        }
+        text = "\n\n".join([parts["title"], *blocks])
+        return layout.format(n=n, name="abcdefgh"[n] * 3, **parts), text
+
+    pages = [page(n) for n in range(8)]
+    wrapper = wrapper_of(*(html for html, _ in pages))
+    assert [main_text(html, wrapper) for html, _ in pages] == [text for _, text in pages]
+
+
 def test_copies_of_one_page_keep_their_article():
     page = "<nav>No</nav><article><h1>Same</h1><p>again</p></article>"
     assert main_text(page, wrapper_of(*[page] * 5)) == "Same\n\nagain"
