@@ -1,6 +1,6 @@
 """Preparing text to train language models on: extraction, filters, dedup, mixing and packing.
 
 A table of documents has a ``doc_id`` and a ``text``. Throughout, a null text counts as empty, an
-empty table gives an empty result, and columns that an operator does not name are never read by name,
-so they cannot clash with its own. Operators that return documents keep all their columns.
+empty table gives an empty result, and extra columns may have any name. Operators that return
+documents keep all their columns.
 """

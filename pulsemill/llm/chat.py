@@ -1,9 +1,9 @@
 """Conversations as training text, after the cheapest repair of their roles.
 
-The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Turns go by ``turn``, null
-last, and ties in a fixed order that their content decides. Exact repeats of a row count once, a null
-text is empty, and the rows with a null ``conv_id`` are one conversation. Roles are compared without
-regard to case and surrounding spaces.
+The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Turns go by ``turn``,
+null last, and ties in a fixed order that their content decides. Exact repeats of a row count once,
+a null text is empty, and the rows with a null ``conv_id`` are one conversation. Roles are compared
+without regard to case and surrounding spaces.
 
 A very long conversation is never gathered in one task. It is cut into parts, each part reports what
 it costs to cross between any two states, and the states at the cuts are chosen from those small
@@ -43,8 +43,8 @@ _FORMATTED = pa.schema(
 class Template:
     """A turn is written as ``opener``, its role, a line feed, its text, ``closer``, a line feed.
 
-    Merged texts are joined by ``joiner``. A marker inside a text is broken up by a space, so that no
-    text can pose as a turn of its own.
+    Merged texts are joined by ``joiner``. A marker inside a text is broken up by a space, so that
+    no text can pose as a turn of its own.
     """
 
     opener: str = "<|im_start|>"
@@ -96,8 +96,9 @@ def format_chats(
     """One row per conversation, or per ``part`` of one with more than ``turns_per_part`` rows.
 
     ``text`` is the rendered conversation; the texts of parts join up in the order of ``part``.
-    ``trained_spans`` marks, in code points, what the trained roles said. ``roles`` lists the repaired
-    turns, ``n_turns`` counts the given ones, and the other columns tell what the repair did.
+    ``trained_spans`` marks, in code points, what the trained roles said. ``roles`` lists the
+    repaired turns, ``n_turns`` counts the given ones, and the other columns tell what the repair
+    did.
     """
     role = F.lower(F.trim(readable_text("role"))).alias("role")
     numbers = [F.col(name).cast("long") for name in ("conv_id", "turn")]
@@ -139,7 +140,8 @@ def _cut(rows: DataFrame) -> DataFrame:
 
 def _gathered(rows: DataFrame, *carried: str) -> DataFrame:
     turn = F.struct(F.isnull("turn"), "turn", "tie", "role", *carried)
-    return rows.groupBy("conversation", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_set(turn))
+    return rows.groupBy("conversation", "part").agg(in_order.alias("turns"))
 
 
 def _junctions(rows: DataFrame, rules: TurnRules) -> DataFrame:

@@ -1,7 +1,7 @@
 """The likelihood of the proportional-odds model (McCullagh, 1980), and its maximisation.
 
-A row with score ``s`` has a grade above the ``k``-th with probability ``sigmoid(s - threshold[k])``.
-All thresholds share the weights that make up the score.
+A row with score ``s`` has a grade above the ``k``-th with probability ``sigmoid(s -
+threshold[k])``. All thresholds share the weights that make up the score.
 """
 
 from collections import deque
@@ -82,7 +82,8 @@ def log_loss(
     loss = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(between)
     squeeze = 1 / between - 1
     by_lower, by_upper = _sigmoid(lower) + squeeze, -_sigmoid(-upper) - squeeze
-    by_edge = np.bincount(ranks, by_lower, len(edges)) + np.bincount(ranks + 1, by_upper, len(edges))
+    by_edge = np.bincount(ranks, by_lower, len(edges))
+    by_edge += np.bincount(ranks + 1, by_upper, len(edges))
     return float(loss.sum()), -(by_lower + by_upper), by_edge[1:-1]
 
 

@@ -10,8 +10,9 @@ _LEVELS_PER_STAGE = 8
 def hypergeometric(total: Column, marked: Column, drawn: Column, seed: Column) -> Column:
     """How many ``marked`` items are among ``drawn`` of ``total``.
 
-    Each outcome bids its log probability plus Gumbel noise, and the highest bid wins. By Hoeffding's
-    bound, the outcomes too far from the mean to be tried have a probability below 1e-21 together.
+    Each outcome bids its log probability plus Gumbel noise, and the highest bid wins. By
+    Hoeffding's bound, the outcomes too far from the mean to be tried have a probability below 1e-21
+    together.
     """
     mean = drawn.cast("double") * marked / F.greatest(total, F.lit(1))
     reach = 5 * F.sqrt(F.least(marked, drawn))
@@ -41,12 +42,11 @@ def multivariate_hypergeometric(counts: Column, drawn: Column, seed: Column) ->
         return F.struct(total.alias("total"), wanted.alias("wanted"), taken.alias("taken"))
 
     def step(urn: Column, count: Column) -> Column:
-        own_seed = F.xxhash64(seed, F.size(urn["taken"]))
-        draw = hypergeometric(urn["total"], count, urn["wanted"], own_seed)
+        total, wanted, taken = urn["total"], urn["wanted"], urn["taken"]
+        draw = hypergeometric(total, count, wanted, F.xxhash64(seed, F.size(taken)))
         # Passing the draw through a one-element array computes it once for its two uses.
         return F.transform(
-            F.array(draw),
-            lambda n: state(urn["total"] - count, urn["wanted"] - n, F.array_append(urn["taken"], n)),
+            F.array(draw), lambda n: state(total - count, wanted - n, F.array_append(taken, n))
         )[0]
 
     start = state(_sum(counts), drawn, F.array().cast("array<bigint>"))
@@ -79,8 +79,8 @@ def split_among_shards(urn: DataFrame, shards: int, seed: int) -> DataFrame:
         nodes = nodes.withColumn("left", draw).select(F.inline(children)).where(width > 0)
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(urn.sparkSession.sparkContext.defaultParallelism, "shard")
-    ranges = nodes.select("shard", F.posexplode(F.arrays_zip(firsts, counts)).alias("kind", "range"))
-    return ranges.select("shard", "kind", "range.*").toDF("shard", "kind", "first", "count")
+    ranges = nodes.select("shard", F.posexplode(F.arrays_zip(firsts, counts)))
+    return ranges.select("shard", "pos", "col.*").toDF("shard", "kind", "first", "count")
 
 
 def _node(shard: Column, width: Column, firsts: Column, counts: Column) -> Column:

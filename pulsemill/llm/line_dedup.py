@@ -5,9 +5,9 @@ document are dealt into shards. In each, a perfect hash leads into three compact
 fingerprint that turns foreign lines away, the count of documents, and the largest ``doc_id``.
 Documents then probe those arrays with their own lines, so no line is ever joined or regrouped.
 
-Lines end at line feeds, and an empty or null text is one empty line. A line's key is the line without
-ASCII white space at its ends, with A to Z in lower case. Every row counts as a document, even a
-repeated one, and a null ``doc_id`` is the smallest.
+Lines end at line feeds, and an empty or null text is one empty line. A line's key is the line
+without ASCII white space at its ends, with A to Z in lower case. Every row counts as a document,
+even a repeated one, and a null ``doc_id`` is the smallest.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _DOCS_PER_STEP = 2048
 _HASHES = pa.schema([(name, pa.int64()) for name in ("holder", "high", "low")])
 _SHARDS = pa.schema([("shard", pa.int64()), ("arrays", pa.binary())])
 _CLEANED = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()}
 )
 
 
@@ -95,7 +95,8 @@ class LineIndex:
     def clean(self, docs: DataFrame, min_docs: int = 3) -> DataFrame:
         """One row per input row: ``doc_id``, the ``text`` left, ``n_lines`` before, ``n_dropped``.
 
-        A key that ``min_docs`` documents hold loses all its lines, except in the largest ``doc_id``.
+        A key that ``min_docs`` documents hold loses all its lines, except in the largest
+        ``doc_id``.
         """
         texts = _texts(docs)
         if arrays := broadcast_shards(self.table):
@@ -105,9 +106,10 @@ class LineIndex:
         verdicts = (
             ask_shards(probes, self.table, partial(_surplus_rows, min_docs), _HASHES)
             .groupBy("holder")
-            .agg(F.flatten(F.collect_list(F.array("high", "low"))).alias("surplus"))
+            .agg(F.collect_list(F.array("high", "low")).alias("surplus"))
         )
-        marked = texts.join(checkpointed(verdicts), "holder", "left").select(*texts.columns, "surplus")
+        marked = texts.join(checkpointed(verdicts), "holder", "left")
+        marked = marked.select(*texts.columns, "surplus")
         return map_batches(marked, partial(_clean_marked, self.min_chars), _CLEANED)
 
 
@@ -209,7 +211,7 @@ def _surplus_rows(min_docs: int, arrays: bytes, probes: pa.Table) -> pa.RecordBa
 def _clean_marked(min_chars: int, batches: Batches) -> Batches:
     for batch in batches:
         rows = (
-            _Document.split(*row, min_chars).without(np.array(surplus or (), np.int64).reshape(-1, 2))
+            _Document.split(*row, min_chars).without(np.array(surplus or (), np.int64))
             for *row, surplus in rows_in(batch)
         )
         yield batch_of(rows, _CLEANED)

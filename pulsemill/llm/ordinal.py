@@ -92,8 +92,10 @@ class OrdinalModel:
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         vocabulary, weights = Vocabulary(np.array(self.ids, np.int64)), np.array(self.weights)
-        parts = (self.features.of(part, vocabulary).times(weights, len(part)) for part in chunks(texts))
-        return pa.array(np.concatenate([np.empty(0), *parts]))
+        scores = [np.empty(0)]
+        for part in chunks(texts):
+            scores.append(self.features.of(part, vocabulary).times(weights, len(part)))
+        return pa.array(np.concatenate(scores))
 
     def at_least(self, grade: int, score: Column) -> Column:
         """The probability of ``grade`` or a higher one."""
@@ -169,7 +171,9 @@ def _best_features(
     """The features of two or more texts that correlate most with being above some threshold."""
     rows, cuts = sum(tally.values()), sorted(tally)[:-1]
     moments = ["total", "squares", *(f"above_{number}" for number in range(len(cuts)))]
-    schema = pa.schema({"feature": pa.int64(), "texts": pa.int64()} | dict.fromkeys(moments, pa.float64()))
+    schema = pa.schema(
+        {"feature": pa.int64(), "texts": pa.int64()} | dict.fromkeys(moments, pa.float64())
+    )
     sums = (
         map_batches(sample, partial(_moments, features, cuts, schema), schema)
         .groupBy("feature")

@@ -83,7 +83,9 @@ common AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
     GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 ),
-judged AS (SELECT *, coalesce(keeper <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (key))
+judged AS (
+    SELECT *, coalesce(keeper <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (key)
+)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
            AS kept_sha256

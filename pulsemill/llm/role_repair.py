@@ -61,7 +61,9 @@ class TurnRules:
         """The start and the roles, in the order that breaks ties."""
         return list(self.follows)
 
-    def repair(self, roles: Sequence[str | None], entry: str = START, leave: str | None = None) -> Repair:
+    def repair(
+        self, roles: Sequence[str | None], entry: str = START, leave: str | None = None
+    ) -> Repair:
         """The cheapest moves from the state ``entry`` to ``leave``, or else to a legal end."""
         costs, steps = self._forward(roles, entry)
         closing = ()
@@ -94,8 +96,9 @@ class TurnRules:
         return [self.states[state] for state in reversed(path)]
 
     def _best_ending(self, costs: Mapping[str, float]) -> str:
-        can_end = (state for state in costs if state in self._closings)
-        return min(can_end, key=lambda state: costs[state] + self.insert * len(self._closings[state]))
+        closings = self._closings
+        can_end = (state for state in costs if state in closings)
+        return min(can_end, key=lambda state: costs[state] + self.insert * len(closings[state]))
 
     def _forward(self, roles: Sequence[str | None], entry: str) -> tuple[dict, list[dict]]:
         """The least cost of each last state, and for each turn how each state was best reached."""
@@ -134,7 +137,9 @@ class TurnRules:
     @cached_property
     def _moves(self) -> dict[str | None, dict[str, list[Move]]]:
         roles = [None, *(state for state in self.states if state != START)]
-        return {role: {state: self._options(role, state) for state in self.states} for role in roles}
+        return {
+            role: {state: self._options(role, state) for state in self.states} for role in roles
+        }
 
     def _options(self, given: str | None, state: str) -> list[Move]:
         def move(role: str, merged: bool, inserted: tuple[str, ...]) -> Move:

@@ -63,7 +63,8 @@ def _variates(samples: int) -> list[np.ndarray]:
     A shingle's hash picks one row of each, which is far cheaper than drawing its variates afresh.
     """
     random, shape = np.random.RandomState(0), (1 << _TABLE_BITS, samples)
-    tables = random.gamma(2, size=shape), random.random(shape), *random.exponential(size=(2, *shape))
+    tables = [random.gamma(2, size=shape), random.random(shape)]
+    tables.extend(random.exponential(size=(2, *shape)))
     return [table.astype(np.float32) for table in tables]
 
 

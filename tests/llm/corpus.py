@@ -19,7 +19,9 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "
 def prose(seed: int, words: int = 120) -> str:
     """Words of a large vocabulary, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words)
+    )
 
 
 def reworded(text: str, *places: int, mark: str = "changed") -> str:

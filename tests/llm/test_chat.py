@@ -16,7 +16,9 @@ GIVEN = st.lists(st.sampled_from([*ROLES, None, "bot"]), min_size=1, max_size=5)
 
 
 def turns(spark, rows):
-    return with_clashes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    return with_clashes(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 def rendered(*pairs: tuple[str, str]) -> str:
@@ -24,7 +26,7 @@ def rendered(*pairs: tuple[str, str]) -> str:
 
 
 def brute_force_cost(given: list[str | None]) -> float:
-    """Try every labelling. Equal neighbours are merged, and the gaps are filled with empty turns."""
+    """Try every labelling. Equal neighbours are merged, and gaps filled with empty turns."""
     costs = []
     for labels in product(ROLES, repeat=len(given)):
         merged = re.sub(r"(.)\1+", r"\1", "".join(label[0] for label in labels))
@@ -41,13 +43,17 @@ def brute_force_cost(given: list[str | None]) -> float:
 @settings(deadline=None)
 def test_the_repair_is_legal_and_none_is_cheaper(roles):
     repair = TurnRules().repair(roles)
-    opened = [role for move in repair.moves if not move.merged for role in (*move.inserted, move.role)]
+    opened = [
+        role for move in repair.moves if not move.merged for role in (*move.inserted, move.role)
+    ]
     assert re.fullmatch("s?(ua)+", "".join(role[0] for role in [*opened, *repair.closing]))
     assert repair.cost == brute_force_cost(roles)
 
 
 def test_another_automaton():
-    follows = {START: ["user"], "user": ["assistant"], "assistant": ["user", "tool"], "tool": ["assistant"]}
+    follows = {
+        START: ["user"], "user": ["assistant"], "assistant": ["user", "tool"], "tool": ["assistant"]
+    }
     repair = TurnRules(follows, relabel=20).repair(["user", "tool"])
     assert (repair.moves[1].inserted, repair.closing) == (("assistant",), ("assistant",))
 

@@ -25,7 +25,9 @@ from tests.support import assert_rows
 DIGESTS = mix(np.arange(1, 120_001, dtype=np.uint64)).view(np.int64)
 
 # A third of the rows are one text, and the others nearly or exactly equal one another.
-CROWDED = [(100 + n, "hot" if n % 3 == 0 else f"Text {n % 20}{' ' * (n % 7 == 0)}") for n in range(90)]
+CROWDED = [
+    (100 + n, "hot" if n % 3 == 0 else f"Text {n % 20}{' ' * (n % 7 == 0)}") for n in range(90)
+]
 
 
 @given(st.lists(st.tuples(st.booleans(), st.sampled_from(DIGESTS[:40].tolist())), max_size=150))
@@ -62,7 +64,9 @@ def test_odd_and_crowded_rows(spark):
 
 
 def test_clashing_digests_merge_no_texts(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "text_digest", lambda: F.xxhash64(F.length("text")).alias("digest"))
+    monkeypatch.setattr(
+        exact_dedup, "text_digest", lambda: F.xxhash64(F.length("text")).alias("digest")
+    )
     docs = documents(spark, CROWDED)
     assert_rows(exact_duplicates(docs), duckdb_on(docs, EXACT_COPIES_SQL))
 
@@ -75,7 +79,9 @@ def test_a_deleted_text_may_come_back(spark):
     arrivals = documents(spark, [(5, prose(1)), (6, prose(2)), (7, ""), (8, prose(3))])
     hits = index.probe(arrivals.select("doc_id", text_digest())).where("hit")
     assert_rows(hits.select("doc_id"), [(6,), (7,)])
-    assert_rows(drop_stored(arrivals, stored.where(~gone), index), arrivals.where("doc_id IN (5, 8)"))
+    assert_rows(
+        drop_stored(arrivals, stored.where(~gone), index), arrivals.where("doc_id IN (5, 8)")
+    )
 
 
 def test_no_rows(no_docs):

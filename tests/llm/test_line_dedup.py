@@ -56,7 +56,9 @@ def test_worked_example(spark):
 def test_many_lines_and_a_hot_one(spark):
     rows = [(n, "\n".join([NOTICE, *(prose(n * k % 150, 8) for k in range(5))])) for n in range(60)]
     docs = documents(spark, [*rows, (-1, f"{LONG_TEXT}\n{NOTICE}")])
-    cleaned = drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256))
+    cleaned = drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256)
+    )
     assert_rows(cleaned, duckdb_on(docs, REPEATED_LINES_SQL))
 
 

@@ -34,7 +34,9 @@ def spoiled(seed: int) -> str:
 @pytest.fixture(scope="module")
 def severity(spark):
     docs = documents(spark, [(n, insulting(n)) for n in range(400)])
-    return fit_toxicity(docs, graded(spark, [*((n, n % 4) for n in range(400)), (None, 1), (3, None)]))
+    return fit_toxicity(
+        docs, graded(spark, [*((n, n % 4) for n in range(400)), (None, 1), (3, None)])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -85,10 +87,13 @@ def test_held_out_quality_grades(spark, quality):
 
 def test_odd_rows(odd_docs, no_docs, severity, quality):
     assert_rows(drop_toxic(odd_docs, severity), odd_docs)
-    assert score_toxicity(odd_docs, severity).dropna(subset="expected_severity").count() == len(ODD_ROWS)
+    scores = score_toxicity(odd_docs, severity)
+    assert scores.dropna(subset="expected_severity").count() == len(ODD_ROWS)
     kept = select_quality(odd_docs, quality, min_grade=0)
     assert_rows(kept, odd_docs.where(F.col("text").rlike("[a-z]")))
-    assert_rows(score_quality(odd_docs, quality, 0).where("kept").select("doc_id"), kept.select("doc_id"))
+    assert_rows(
+        score_quality(odd_docs, quality, 0).where("kept").select("doc_id"), kept.select("doc_id")
+    )
     assert score_toxicity(no_docs, severity).isEmpty() and score_quality(no_docs, quality).isEmpty()
 
 

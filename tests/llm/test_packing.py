@@ -14,7 +14,7 @@ from pulsemill.llm.queries import VOCABULARY
 from pulsemill.llm.tokens import encoder, pack_ids, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-FRAGMENTS = [*"aZé1.,' \t\n\x0b\x1c ́ΣİΑ語🙂", "'s", "the", "The", "<|endoftext|>"]
+FRAGMENTS = [*"aZé1.,' \t\n\x0b\x1c\u00a0\u0301ΣİΑ語🙂", "'s", "the", "The", "<|endoftext|>"]
 
 
 def pieces_of(*lengths: int) -> list[Piece]:
@@ -33,7 +33,9 @@ def test_ids_are_those_of_the_tokenizer(name):
     @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
     @settings(deadline=None, max_examples=1000)
     def compare(text):
-        assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert encode(text.encode()) == pack_ids(
+            tokenizer.encode(text, add_special_tokens=False).ids
+        )
 
     compare()
 
@@ -55,13 +57,19 @@ def test_every_id_of_odd_rows_comes_back_from_the_sequences(spark):
     rows = [*ODD_ROWS, *((n, prose(n, chance.randint(1, 150)), "a") for n in range(100, 400))]
     packing = Packing(length=500, open_windows=8, max_padding=4, partitions_per_merge=2)
     pieces = pack_documents(documents(spark, rows), tokenizer_file(VOCABULARY), packing)
-    sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 500, pad_id=7).collect()}
+    sequences = {
+        row.sequence_id: row for row in assemble_sequences(pieces, 500, pad_id=7).collect()
+    }
     found = Counter()
     for piece in pieces.collect():
         ids = memoryview(sequences[piece.sequence_id].ids).cast("I")[piece.offset :][: piece.length]
-        found.update((piece.doc_id, piece.doc_tokens, *pair) for pair in enumerate(ids, piece.start))
+        found.update(
+            (piece.doc_id, piece.doc_tokens, *pair) for pair in enumerate(ids, piece.start)
+        )
     encoded = [(doc_id, [*tokenizer.encode(text or "").ids, 2]) for doc_id, text, _ in rows]
-    assert found == Counter((own, len(ids), *pair) for own, ids in encoded for pair in enumerate(ids))
+    assert found == Counter(
+        (own, len(ids), *pair) for own, ids in encoded for pair in enumerate(ids)
+    )
     assert sum(row.tokens for row in sequences.values()) == found.total()
     assert sum(not 496 <= row.tokens <= 500 for row in sequences.values()) <= 2
 

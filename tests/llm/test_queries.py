@@ -59,7 +59,8 @@ def test_packed_pieces_have_the_checksums_of_their_ids(spark, source):
 
 def write_corpus(spark, folder, rows, labels) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

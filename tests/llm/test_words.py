@@ -10,7 +10,7 @@ from pulsemill.llm.arrays import chunks
 from pulsemill.llm.words import Words
 from tests.llm.corpus import LONG_TEXT
 
-TEXTS = st.lists(st.text("abAÉé9 \t\n.,— 。語", max_size=20), max_size=6)
+TEXTS = st.lists(st.text("abAÉé9 \t\n.,—\u00a0。語", max_size=20), max_size=6)
 
 
 def spelled(words: Words) -> list[list[str]]:
