@@ -33,7 +33,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each document up to twice, to meet the sources' weights. One without words is left out."""
+    """Draw each document that has words up to twice, to meet the weights of the sources."""
     return mix_documents(docs, cycled_weights(queries.SOURCE_WEIGHTS), queries.RECIPE)
 
 
@@ -52,8 +52,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = queries.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+        docs = checkpointed(stage(spark, docs, sf_dir), replaces=[docs])
     return docs
