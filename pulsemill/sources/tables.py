@@ -7,10 +7,10 @@ partitioned Spark write into a new folder, and a small index file then says whic
     report/_loads/load=4be0.../event_date=2024-01-30/part-....parquet
     report/_index/0000000007.json
 
-A write that fails is never listed and so leaves no rows. Readers skip folders whose names start with
-an underscore, so a plain read of the table's path fails instead of showing replaced rows. Replaced
-files stay until they are discarded, so a DataFrame keeps showing the table as it was when read. One
-job at a time may write to a table.
+A write that fails is never listed and so leaves no rows. Readers skip folders whose names start
+with an underscore, so a plain read of the table's path fails instead of showing replaced rows.
+Replaced files stay until they are discarded, so a DataFrame keeps showing the table as it was when
+read. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsemill.session import cached
+from pulsemill.session import cached, default_settings
 from pulsemill.sources import files, views
 from pulsemill.sources.schemas import Schema, SchemaError, check, ddl
 
@@ -39,6 +39,8 @@ Progress = int | str | list[str] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _GLOB_CHARACTERS = "*?[]{}\\"
+# Left to itself, Spark starts one task for each folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # The load folders that this run has written, which are the only ones that it may remove.
 _own_loads: set[str] = set()
@@ -182,7 +184,9 @@ class Table:
             elif path.startswith(self._loads):
                 others.append(path)
         if others:
-            logger.warning("%d retired folders of earlier runs remain in %s", len(others), self.path)
+            logger.warning(
+                "%d retired folders of earlier runs remain in %s", len(others), self.path
+            )
         return others
 
     def read(self, partitions: Selection | None = None) -> DataFrame:
@@ -193,7 +197,10 @@ class Table:
         """The rows in some of the table's :meth:`folders`."""
         if folders:
             reader = self.spark.read.schema(ddl({**self.schema, "load": "string"}))
-            return reader.load(folders, self.file_format, basePath=self._loads).select(*self.schema)
+            tasks = str(self.spark.sparkContext.defaultParallelism)
+            with default_settings(self.spark, {_LISTING_TASKS: tasks}):
+                rows = reader.load(folders, self.file_format, basePath=self._loads)
+            return rows.select(*self.schema)
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()]
         return self.spark.range(1).select(*nulls).limit(0)
 
@@ -296,7 +303,9 @@ class Table:
     def _index(self) -> dict:
         index = _latest_index(self.spark, self.path)
         if index is None:
-            return {"version": 0, "layout": self._layout(), "progress": None, "names": [], "loads": {}}
+            return {
+                "version": 0, "layout": self._layout(), "progress": None, "names": [], "loads": {}
+            }
         if index["layout"] != self._layout():
             raise SchemaError(f"{self.path} holds another kind of table: {index['layout']}")
         return index
