@@ -40,7 +40,7 @@ def unsettled(neighbours: Salted, nodes: DataFrame) -> DataFrame:
 def _lower_bounds(neighbours: Salted, nodes: DataFrame) -> DataFrame:
     """One step, in which only the edges of the unsettled nodes are shuffled."""
     outgoing = send(neighbours, unsettled(neighbours, nodes))
-    incoming = neighbours.deal(outgoing.select(F.col("node").alias("src"), F.col("src").alias("dst")))
+    incoming = neighbours.deal(outgoing.select("node", "src").toDF("src", "dst"))
     lowered = _h_index(send(incoming, nodes.select("node", "bound")))
     return (
         nodes.select("node", "degree", F.col("bound").alias("before"))

@@ -1,4 +1,4 @@
-"""Jobs that store both logs by event day and load date. Their target is a source for any other job."""
+"""Jobs that store both logs by event day and load date. Any other job can read their target."""
 
 from datetime import date
 

@@ -45,9 +45,10 @@ def expire_events(
     counts none of them again. Late rows of an archived day are added to its counts.
     """
     cutoff = run_date - timedelta(days_to_keep)
-    tables, counts = [Table.open(spark, f"{logs}/{log.name}") for log in LOGS], archive_table(spark, archive)
+    tables = [Table.open(spark, f"{logs}/{log.name}") for log in LOGS]
+    counts = archive_table(spark, archive)
     expired = [
-        [(day, loaded) for day, loaded in table.subpartitions() if _is_before(day or loaded, cutoff)]
+        [(day, load) for day, load in table.subpartitions() if _is_before(day or load, cutoff)]
         for table in tables
     ]
     folders, counted = list(map(Table.folders, tables, expired)), set(counts.progress() or ())
@@ -74,8 +75,8 @@ def erase_dormant_accounts(
 ) -> list[str]:
     """Delete the events of accounts silent for ``dormant_days``, and blank them as receivers.
 
-    Only days with such rows are rewritten. Messages go first, in one step: a rerun after a stop then
-    finds in the feed exactly the accounts that are left to erase, so no list of them is kept.
+    Only days with such rows are rewritten. Messages go first, in one step: a rerun after a stop
+    then finds in the feed exactly the accounts that are left to erase, so no list of them is kept.
     """
     tables = [Table.open(spark, f"{logs}/{log.name}") for log in (MESSAGES, FEED)]
     long_ago = Period.all_before(run_date - timedelta(dormant_days))
@@ -95,7 +96,7 @@ def erase_dormant_accounts(
 
 
 def _marked(rows: DataFrame, dormant: DataFrame) -> DataFrame:
-    """Mark the rows of dormant users as ``deleted``, and remove dormant receivers as ``blanked``."""
+    """Mark dormant users' rows as ``deleted``, and remove dormant receivers as ``blanked``."""
     rows = lookup_join(rows, dormant.toDF("user_id", "deleted"), "user_id", "left")
     if "receiver_id" not in rows.columns:
         return rows.withColumn("blanked", F.lit(False))

@@ -35,7 +35,8 @@ def members(assignments: DataFrame, until: date) -> DataFrame:
 
 def _of_members(events: DataFrame, enrolled: DataFrame, until: date) -> DataFrame:
     """Each event before ``until``, once for every experiment that its user is in."""
-    seats = enrolled.groupBy("user_id").agg(F.collect_list(F.struct(*_GROUP, "joined")).alias("seats"))
+    seat = F.struct(*_GROUP, "joined")
+    seats = enrolled.groupBy("user_id").agg(F.collect_list(seat).alias("seats"))
     events = events.where(known("user_id") & Period.all_before(until).covers())
     return lookup_join(events, seats, "user_id").select(*events.columns, F.inline("seats"))
 
@@ -69,21 +70,23 @@ def ctr_test(assignments: DataFrame, feed: DataFrame, until: date) -> DataFrame:
     sums = [F.sum(name).cast("double").alias(f"all_{name}") for name in ("views", "likes")]
     # Cross-multiplied, so that a user at exactly the group's rate has no residual at all.
     residual = F.col("likes") * F.col("all_views") - F.col("views") * F.col("all_likes")
-    users, error = F.col("users"), F.col("std_error")
+    users, error = F.count("*"), F.col("std_error")
+    spread = F.sqrt(F.try_divide(users, users - 1) * F.sum(residual**2))
     return (
         _with_summary(viewers, _GROUP, *sums)
         .groupBy(*_GROUP, F.lit("ctr").alias("metric"))
-        .agg(F.count("*").alias("users"), *totals(["views", "likes"]), F.sum(residual**2).alias("squares"))
-        .select("*", ctr())
-        .withColumn("std_error", F.sqrt(F.try_divide(users, users - 1) * F.col("squares")) / F.col("views") ** 2)
+        .agg(users.alias("users"), *totals(["views", "likes"]), spread.alias("spread"))
+        .select("*", ctr(), (F.col("spread") / F.col("views") ** 2).alias("std_error"))
         .withColumn("ctr_diff", F.col("ctr") - _of_control("ctr"))
         .withColumn("z_score", F.try_divide("ctr_diff", F.hypot(error, _of_control("std_error"))))
         .withColumn("p_value", two_sided_p_value(F.col("z_score")))
-        .drop("metric", "squares")
+        .drop("metric", "spread")
     )
 
 
-def scorecard(assignments: DataFrame, feed: DataFrame, messages: DataFrame, until: date) -> DataFrame:
+def scorecard(
+    assignments: DataFrame, feed: DataFrame, messages: DataFrame, until: date
+) -> DataFrame:
     """Each group's mean views, likes, messages and contacts per member, and their ``effect``.
 
     Most of the spread between users was there before they joined. Taking out what their activity in
@@ -99,10 +102,16 @@ def scorecard(assignments: DataFrame, feed: DataFrame, messages: DataFrame, unti
             .agg(*counts)
         )
 
-    sent = [F.count("*").alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent")]
+    sent = [
+        F.count("*").alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent")
+    ]
     after, x, y = F.col("after"), F.col("x"), F.col("y")
     outcomes = [
-        F.struct(F.lit(name).alias("metric"), total(name, ~after).alias("x"), total(name, after).alias("y"))
+        F.struct(
+            F.lit(name).alias("metric"),
+            total(name, ~after).alias("x"),
+            total(name, after).alias("y"),
+        )
         for name in SCORECARD_METRICS
     ]
     values = (

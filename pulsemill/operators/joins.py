@@ -54,7 +54,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     hot = hot_keys(rows, [key])
     if hot is None:
         return rows.join(lookup, key, how)
-    in_place = rows.join(hot, key, "semi").join(F.broadcast(lookup.join(hot, key, "semi")), key, how)
+    hot_lookup = F.broadcast(lookup.join(hot, key, "semi"))
+    in_place = rows.join(hot, key, "semi").join(hot_lookup, key, how)
     return rows.join(hot, key, "anti").join(lookup, key, how).unionByName(in_place)
 
 

@@ -24,7 +24,8 @@ def with_previous(
     """
     keys, in_order, hot = list(keys), ["time", *tiebreak], hot_keys(timeline, keys)
     ordinary = timeline if hot is None else timeline.join(hot, keys, "anti")
-    result = _shift(_merged(ordinary.repartition(*keys)).withColumn("previous", value), keys, in_order)
+    ordinary = _merged(ordinary.repartition(*keys)).withColumn("previous", value)
+    result = _shift(ordinary, keys, in_order)
     if hot is None:
         return result
     busy = _merged(timeline.join(hot, keys, "semi"))

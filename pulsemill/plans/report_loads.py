@@ -119,7 +119,9 @@ ACTIVITY_REPORT_LATE_UPSERT_SQL = changes_sql(
     ACTIVITY_REPORT_BACKFILL_SQL,
 )
 
-_MONTHLY_TOTALS = ", ".join(f"CAST(coalesce(sum({name}), 0) AS BIGINT) AS {name}" for name in COUNTERS)
+_MONTHLY_TOTALS = ", ".join(
+    f"CAST(coalesce(sum({name}), 0) AS BIGINT) AS {name}" for name in COUNTERS
+)
 
 MONTHLY_STATEMENT = f"""
 SELECT trunc(event_date, 'month') AS month_start, dimension, dimension_value,

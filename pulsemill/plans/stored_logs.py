@@ -33,7 +33,7 @@ def _stored_copies(spark: SparkSession, source: str) -> str:
 def action_log_incremental_load(
     spark: SparkSession, source: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Both logs by event day and load date, stored three days before ``run_date`` and grown daily."""
+    """Both logs by event day and load date, stored three days ago and grown daily since."""
     target, first_run = scratch_folder(spark, "stored-logs"), run_date - timedelta(3)
     for load_date in sorted({first_run, *load_dates(spark, source, Period(first_run, date.max))}):
         load_arrivals(spark, load_date, source, target)
@@ -106,7 +106,8 @@ SELECT log, day, count(*) FILTER (NOT old) AS rows_kept, count(*) FILTER (old) A
        count(DISTINCT (user_id, gender, age, os)) FILTER (old) AS archive_rows,
        count(DISTINCT user_id) AS users, {VIEWS} AS views, {LIKES} AS likes,
        count(user_id) FILTER (log = 'messages') AS messages
-FROM (SELECT *, coalesce(time, loaded_at)::DATE AS day, day < {_A_MONTH_AGO} AS old FROM {BOTH_LOGS})
+FROM (
+    SELECT *, coalesce(time, loaded_at)::DATE AS day, day < {_A_MONTH_AGO} AS old FROM {BOTH_LOGS})
 GROUP BY 1, 2
 """
 
@@ -122,7 +123,9 @@ def dormant_account_erasure(
         for folder, is_after in ((source, False), (logs, True))
     )
     is_after, keys = F.col("after"), ["log", "event_date"]
-    links = checkpointed(before.union(after).groupBy(*keys, "user_id", "receiver_id", "after").count())
+    links = checkpointed(
+        before.union(after).groupBy(*keys, "user_id", "receiver_id", "after").count()
+    )
     lost = F.when(is_after, -F.col("count")).otherwise(F.col("count"))
     senders = links.groupBy(*keys, "user_id").agg(
         total(lost).alias("rows_deleted"),
@@ -130,7 +133,8 @@ def dormant_account_erasure(
         total("count", is_after).alias("rows_kept"),
         (F.bool_or(is_after) & known("user_id")).cast("long").alias("users"),
     )
-    receivers = links.where(is_after).groupBy(*keys).agg(F.count_distinct("receiver_id").alias("receivers"))
+    remaining = links.where(is_after).groupBy(*keys)
+    receivers = remaining.agg(F.count_distinct("receiver_id").alias("receivers"))
     parts = senders.drop("user_id").unionByName(receivers, allowMissingColumns=True)
     return parts.groupBy(*keys).agg(*totals(parts.columns[len(keys) :]))
 

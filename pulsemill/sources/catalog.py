@@ -9,7 +9,9 @@ from pulsemill.sources.schemas import LEGACY_NAMES, check
 from pulsemill.sources.views import quoted, show_query
 
 
-def register_logs(spark: SparkSession, source: str, database: str, logs: Sequence[Log] = LOGS) -> None:
+def register_logs(
+    spark: SparkSession, source: str, database: str, logs: Sequence[Log] = LOGS
+) -> None:
     """Show the logs in ``source``, with all their loads so far, as views of ``database``.
 
     Each view has an ``event_date``. Where a log is stored by day, a filter on that column keeps all
@@ -22,7 +24,9 @@ def register_logs(spark: SparkSession, source: str, database: str, logs: Sequenc
         path = f"{source}/{log.name}.parquet"
         raw = spark.read.parquet(path)
         check(raw.withColumnsRenamed(LEGACY_NAMES), log.schema, path)
-        columns = [f"{quoted(name)} AS {quoted(LEGACY_NAMES.get(name, name))}" for name in raw.columns]
+        columns = [
+            f"{quoted(name)} AS {quoted(LEGACY_NAMES.get(name, name))}" for name in raw.columns
+        ]
         if "event_date" not in raw.columns:
             columns.append("to_date(time) AS event_date")
         query = f"SELECT {', '.join(columns)} FROM parquet.{quoted(path)}"

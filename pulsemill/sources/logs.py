@@ -85,7 +85,7 @@ class Log:
         return rows
 
     def table(self, spark: SparkSession, folder: str) -> Table:
-        """This log as a table that makes ``folder`` a source. Write to it through :func:`with_dates`."""
+        """This log as a table that makes ``folder`` a source. Its rows need :func:`with_dates`."""
         by_day = event_table(spark, f"{folder}/{self.name}", self.schema)
         schema = {**by_day.schema, "load_date": "date"}
         return replace(by_day, schema=schema, subpartition_by="load_date")

@@ -1,4 +1,4 @@
-"""Names in Spark's catalog for data that lies in files. Views hold no data and cannot be written to."""
+"""Names in Spark's catalog for data that lies in files. A view cannot be written to."""
 
 import zlib
 from collections.abc import Mapping, Sequence
@@ -44,7 +44,7 @@ def show_query(spark: SparkSession, database: str, name: str, query: str) -> Non
 def show_folders(
     spark: SparkSession, database: str, name: str, layout: Layout, folders: Mapping[tuple, str]
 ) -> None:
-    """Make ``database.name`` show exactly ``folders``, which are keyed by partition values and load.
+    """Make ``database.name`` show exactly ``folders``, keyed by partition values and load.
 
     The folders become partitions of an external table, so that a filter prunes them before any file
     is listed. A view on top picks the current ones, which switches all readers over at once.

@@ -20,7 +20,7 @@ from pulsemill.streaming.core import read_stream, start
 BATCHES_PER_FOLD = 16
 
 _USER_DAY = ["event_date", "user_id"]
-# A user's messages to one contact under one set of attributes if ``sent``, or else from one contact.
+# A user's messages from one contact, or if ``sent``, to one contact under one set of attributes.
 _CONTACT = {
     "event_date": "date",
     "user_id": "bigint",
@@ -35,9 +35,9 @@ def start_activity_report(
 ) -> StreamingQuery:
     """Upsert the activity report's rows for every day that a micro-batch has events of.
 
-    No day is ever closed, so stream state could never be freed. Who wrote to whom is kept in a table
-    instead, where a quiet day costs nothing. A batch recomputes only the users whom it touches, and
-    adds the difference to the stored report.
+    No day is ever closed, so stream state could never be freed. Who wrote to whom is kept in a
+    table instead, where a quiet day costs nothing. A batch recomputes only the users whom it
+    touches, and adds the difference to the stored report.
     """
     report = report_table(spark, target)
     contacts = Table(spark, f"{target}/_contacts", {**_CONTACT, "messages": "bigint"}, "event_date")
@@ -96,7 +96,8 @@ def message_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy(*_USER_DAY, "sent", *ATTRIBUTES)
         .agg(*map(_messages_and_users, ("before", "after")))
     )
-    receipts = sides.where(~F.col("sent")).select(*_USER_DAY, F.struct("before", "after").alias("got"))
+    got = F.struct("before", "after").alias("got")
+    receipts = sides.where(~F.col("sent")).select(*_USER_DAY, got)
     was_counted = (F.col("before.messages") > 0) & (F.col("got.before.messages") > 0)
 
     def change(counter: str) -> Column:

@@ -53,7 +53,7 @@ def _tallies(events: DataFrame) -> DataFrame:
 
 
 def _changes(tallies: DataFrame) -> DataFrame:
-    """Per window, the users who are new in a batch, and the totals so far of each log that it has."""
+    """Per window, the users who are new in a batch, and the running totals of the logs it has."""
     in_feed, is_total = F.col("log") == FEED.label, F.isnull("member")
     newcomer = F.col("is_new") & ~is_total
     return (
@@ -86,7 +86,8 @@ def start_feed_kpis(
     accepted = (F.col("time") <= F.col("loaded_at")) & ~clock.missed_cutoff(clock.REPORT_TIME)
     events = read_stream(spark, source, FEED).where(accepted).withColumn("log", F.lit(FEED.label))
     tallies = _tallies(_in_windows(events, clock.midnight("time"), clock.DAY))
-    table, merge = feed_kpi_table(spark, target), partial(_merged, ["day"], ["dau"], [*FEED_COUNTERS])
+    table = feed_kpi_table(spark, target)
+    merge = partial(_merged, ["day"], ["dau"], [*FEED_COUNTERS])
 
     def write(batch: DataFrame, number: int) -> None:
         accumulate(table, _changes(batch).withColumnRenamed("users", "dau"), number, merge)

@@ -39,8 +39,8 @@ BURSTS = {
 def _with_new_pairs(messages: DataFrame, lag: timedelta) -> DataFrame:
     """The messages, and each distinct row once more, marked as ``new_pair``.
 
-    An aggregation cannot feed another in a stream of updates, so this takes ``dropDuplicates``. That
-    would send all copies of a hot row to one task, so each Arrow batch is thinned first.
+    An aggregation cannot feed another in a stream of updates, so this takes ``dropDuplicates``.
+    That would send all copies of a hot row to one task, so each Arrow batch is thinned first.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,9 @@ def start_contact_totals(
 
     def merge(rows: DataFrame) -> DataFrame:
         latest = [F.max(name).alias(name) for name in ("messages_received", "messages_sent")]
-        return rows.groupBy("user_id", "bucket").agg(*latest, *totals(["users_received", "users_sent"]))
+        return rows.groupBy("user_id", "bucket").agg(
+            *latest, *totals(["users_received", "users_sent"])
+        )
 
     def write(batch: DataFrame, number: int) -> None:
         changes = (

@@ -40,8 +40,8 @@ def replay(
     delivery = load_date if step == "day" else F.trunc(load_date, step)
     waiting = defaultdict(list)
     for log in logs:
-        folder = f"{log.name}.parquet"
-        writer = log.read(spark, source).withColumn("delivery", delivery).write.partitionBy("delivery")
+        folder, rows = f"{log.name}.parquet", log.read(spark, source)
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         with default_settings(spark, _UNSORTED_WRITES):
             writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{staging}/{folder}")
         files.make_folder(spark, f"{inbox}/{folder}")

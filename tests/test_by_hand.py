@@ -54,17 +54,22 @@ def test_rolling_windows_hold_seven_and_thirty_days(run):
     check(
         run("rolling_active_users", feed, [sent(3, 4, 31)]),
         "day dau wau mau stickiness",
-        *[(jan(1), 1, 1, 1, 1.0), (jan(7), 1, 2, 2, 0.5), (jan(8), 1, 1, 2, 0.5)],
-        *[(jan(30), 1, 1, 2, 0.5), (jan(31), 1, 2, 2, 0.5)],
+        (jan(1), 1, 1, 1, 1.0),
+        (jan(7), 1, 2, 2, 0.5),
+        (jan(8), 1, 1, 2, 0.5),
+        (jan(30), 1, 1, 2, 0.5),
+        (jan(31), 1, 2, 2, 0.5),
     )
 
 
 def test_receiving_puts_nobody_into_a_product(run):
-    feed, messages = [view(1, 5), like(2, 5), view(4, 5, kind="hide")], [sent(2, 1, 5), sent(3, 9, 5)]
+    feed = [view(1, 5), like(2, 5), view(4, 5, kind="hide")]
+    messages = [sent(2, 1, 5), sent(3, 9, 5)]
     check(
         run("product_overlap_daily", feed, messages),
         "segment users share views likes messages",
-        *[("feed_only", 2, 0.5, 1, 0, 0), ("both", 1, 0.25, 0, 1, 1)],
+        ("feed_only", 2, 0.5, 1, 0, 0),
+        ("both", 1, 0.25, 0, 1, 1),
         ("messenger_only", 1, 0.25, 0, 0, 1),
     )
 
@@ -74,8 +79,10 @@ def test_a_cohort_starts_within_the_period_and_shows_empty_days(run):
     check(
         run("retention_cohorts", feed, [sent(1, 2, 7)], period=Period(jan(5), jan(7))),
         "product cohort_day day_number cohort_users retained_users retention",
-        *[("feed", jan(5), 0, 2, 2, 1.0), ("feed", jan(5), 1, 2, 0, 0.0)],
-        *[("feed", jan(5), 2, 2, 1, 0.5), ("messenger", jan(7), 0, 1, 1, 1.0)],
+        ("feed", jan(5), 0, 2, 2, 1.0),
+        ("feed", jan(5), 1, 2, 0, 0.0),
+        ("feed", jan(5), 2, 2, 1, 0.5),
+        ("messenger", jan(7), 0, 1, 1, 1.0),
     )
 
 
@@ -84,8 +91,10 @@ def test_a_user_leaves_and_returns_by_whole_weeks(run):
     check(
         run("weekly_audience_flow", feed, period=Period(jan(1), jan(28))),
         "week_start active_users new_users retained_users returned_users gone_users",
-        *[(jan(1), 2, 2, 0, 0, 0), (jan(8), 1, 0, 1, 0, 1)],
-        *[(jan(15), 1, 0, 0, 1, 1), (jan(22), 0, 0, 0, 0, 1)],
+        (jan(1), 2, 2, 0, 0, 0),
+        (jan(8), 1, 0, 1, 0, 1),
+        (jan(15), 1, 0, 0, 1, 1),
+        (jan(22), 0, 0, 0, 0, 1),
     )
 
 
@@ -94,7 +103,8 @@ def test_the_earliest_of_two_equal_streaks_is_the_longest(run):
     check(
         run("activity_streaks", feed, [sent(1, 2, 30)]),
         "user_id active_days longest_streak longest_start current_streak",
-        *[(1, 4, 2, jan(3), 2), (2, 1, 1, jan(29), 0)],
+        (1, 4, 2, jan(3), 2),
+        (2, 1, 1, jan(29), 0),
     )
 
 
@@ -103,12 +113,14 @@ def test_the_power_user_curve_covers_twenty_eight_days(run):
     check(
         run("power_user_curve", feed, [sent(2, 1, 30)]),
         "active_days users views likes messages",
-        *[(1, 2, 2, 0, 0), (2, 1, 0, 1, 1)],
+        (1, 2, 2, 0, 0),
+        (2, 1, 0, 1, 1),
     )
 
 
 def test_the_funnel_takes_ties_but_not_exactly_168_hours(run):
-    feed = [view(user, 1) for user in range(4)] + [like(0, 1), like(1, 2), like(2, 8), like(3, 1, "11:59")]
+    feed = [view(user, 1) for user in range(4)]
+    feed += [like(0, 1), like(1, 2), like(2, 8), like(3, 1, "11:59")]
     messages = [sent(0, 9, 1), sent(1, 9, 1, "13:00"), sent(1, 9, 8), sent(3, 9, 2)]
     check(
         run("messenger_adoption_funnel", feed, messages),
@@ -122,7 +134,8 @@ def test_percentiles_take_the_nearest_rank_and_count_zeros(run):
     check(
         run("engagement_percentiles", feed),
         "metric users p50 p90 p99 max_value mean_value",
-        *[("views", 10, 4, 8, 9, 9, 4.5), ("likes", 10, 0, 0, 1, 1, 0.1)],
+        ("views", 10, 4, 8, 9, 9, 4.5),
+        ("likes", 10, 0, 0, 1, 1, 0.1),
     )
 
 
@@ -136,11 +149,14 @@ def test_an_outlier_exceeds_ten_times_the_lower_median(run):
 
 
 def test_tied_leaders_go_by_id(run):
-    leaders = run("top_users_daily", [view(user, 5) for user in [*range(1, 13), 12]], [sent(None, 7, 5)])
+    leaders = run(
+        "top_users_daily", [view(user, 5) for user in [*range(1, 13), 12]], [sent(None, 7, 5)]
+    )
     check(
         leaders,
         "metric position user_id value",
-        *[("views", 1, 12, 2), ("messages_received", 1, 7, 1)],
+        ("views", 1, 12, 2),
+        ("messages_received", 1, 7, 1),
         *[("views", user + 1, user, 1) for user in range(1, 10)],
     )
 
@@ -152,7 +168,9 @@ def test_exactly_three_deviations_are_no_anomaly(run):
     check(
         hours.where("hour(hour_start) = 12 AND metric <> 'users'"),
         "metric value baseline_mean baseline_sd is_anomaly",
-        *[("views", 4, 1.0, 1.0, False), ("likes", 5, 1.0, 1.0, True), ("messages", 1, 0.0, 0.0, True)],
+        ("views", 4, 1.0, 1.0, False),
+        ("likes", 5, 1.0, 1.0, True),
+        ("messages", 1, 0.0, 0.0, True),
     )
 
 
@@ -161,7 +179,9 @@ def test_tied_posts_go_by_likes_and_then_id(run):
     check(
         run("top_posts_daily", [*feed, like(2, 5, post=3), like(2, 5, post=4)]),
         "position post_id views likes viewers ctr",
-        *[(1, 3, 2, 1, 1, 0.5), (2, 1, 2, 0, 1, 0.0), (3, 2, 2, 0, 1, 0.0)],
+        (1, 3, 2, 1, 1, 0.5),
+        (2, 1, 2, 0, 1, 0.0),
+        (3, 2, 2, 0, 1, 0.0),
     )
 
 
@@ -171,7 +191,9 @@ def test_a_like_goes_to_the_latest_view_at_or_before_it(run):
     check(
         run("like_attribution", views + likes),
         "view_time seconds_to_like",
-        *[(None, None), (at(on(5, "10:00")), 59), (at(on(5)), 0)],
+        (None, None),
+        (at(on(5, "10:00")), 59),
+        (at(on(5)), 0),
     )
 
 
@@ -180,16 +202,20 @@ def test_a_post_ages_in_whole_periods_of_24_hours(run):
     check(
         run("post_attention_decay", feed),
         "age_days posts views likes ctr cumulative_view_share",
-        *[(0, 2, 2, 1, 0.5, 2 / 3), (1, 1, 1, 0, 0.0, 1.0), (3, 1, 0, 1, None, 1.0)],
+        (0, 2, 2, 1, 0.5, 2 / 3),
+        (1, 1, 1, 0, 0.0, 1.0),
+        (3, 1, 0, 1, None, 1.0),
     )
 
 
 def test_a_change_in_ctr_splits_into_rate_and_mix(run):
-    feed = [*[view(1, 5)] * 4, like(1, 5), view(1, 6), like(1, 6), view(2, 6, os=None), like(2, 6, os=None)]
+    feed = [*[view(1, 5)] * 4, like(1, 5), view(1, 6), like(1, 6)]
+    feed += [view(2, 6, os=None), like(2, 6, os=None)]
     check(
         run("ctr_change_breakdown", feed).where("dimension = 'os'"),
         "day dimension_value contribution rate_effect mix_effect",
-        *[(jan(6), "iOS", 0.25, 0.375, -0.125), (jan(6), None, 0.5, 0.0, 0.5)],
+        (jan(6), "iOS", 0.25, 0.375, -0.125),
+        (jan(6), None, 0.5, 0.0, 0.5),
     )
 
 
@@ -198,7 +224,8 @@ def test_a_slice_of_one_user_has_no_error_band(run):
     check(
         run("ctr_confidence_by_slice", feed).where("dimension = 'os'"),
         "dimension_value users ctr std_error ci_low ci_high",
-        *[("iOS", 2, 0.5, 0.5, -0.48, 1.48), ("x", 1, 0.0, None, None, None)],
+        ("iOS", 2, 0.5, 0.5, -0.48, 1.48),
+        ("x", 1, 0.0, None, None, None),
     )
 
 
@@ -207,7 +234,8 @@ def test_a_pair_is_named_by_its_smaller_id(run):
     check(
         run("conversation_pairs", messages=messages),
         "user_a user_b messages_ab messages_ba first_time last_time active_days is_mutual",
-        *[(1, 2, 1, 2, at(on(5)), at(on(7)), 2, True), (1, 3, 0, 1, at(on(6)), at(on(6)), 1, False)],
+        (1, 2, 1, 2, at(on(5)), at(on(7)), 2, True),
+        (1, 3, 0, 1, at(on(6)), at(on(6)), 1, False),
     )
 
 
@@ -217,7 +245,8 @@ def test_new_contacts_get_a_rate_only_once_their_week_is_over(run):
     check(
         run("new_contacts_daily", messages=messages),
         "day opened answered answer_rate is_final",
-        *[(jan(23), 2, 1, 0.5, True), (jan(24), 1, 1, None, False)],
+        (jan(23), 2, 1, 0.5, True),
+        (jan(24), 1, 1, None, False),
     )
 
 
@@ -237,7 +266,8 @@ def test_a_receiver_is_as_last_seen_with_ties_to_the_greatest(run):
     check(
         run("message_flow_by_dimension", feed, messages).where("dimension = 'age'"),
         "sender_value receiver_value messages senders",
-        *[("25", None, 1, 1), ("25", "30", 3, 2)],
+        ("25", None, 1, 1),
+        ("25", "30", 3, 2),
     )
 
 
@@ -247,12 +277,16 @@ def test_clustering_counts_only_mutual_contacts(run):
     check(
         run("contact_clustering", messages=messages),
         "user_id contacts triangles clustering",
-        *[(1, 3, 1, 1 / 3), (2, 2, 1, 1.0), (3, 2, 1, 1.0), (4, 1, 0, None)],
+        (1, 3, 1, 1 / 3),
+        (2, 2, 1, 1.0),
+        (3, 2, 1, 1.0),
+        (4, 1, 0, None),
     )
 
 
 def test_each_quality_rule_counts_its_own_rows(run):
-    feed = [view(None, 30), view(None, 30, delay=9), action(1, None, None), view(2, 30, delay=-1, age=None)]
+    feed = [view(None, 30), view(None, 30, delay=9), action(1, None, None)]
+    feed += [view(2, 30, delay=-1, age=None)]
     feed += [view(3, 30, os="я" * 50, delay=0), view(3, 30, os="я" * 51)]
     failures = {"null_user": 2, "unknown_os": 2, "repeated": 1, "null_time": 1, "future_time": 1}
     failures |= {"null_attribute": 1, "long_os": 1, "unknown_action": 1}
@@ -282,7 +316,8 @@ def test_late_rows_show_in_the_next_morning_report(run):
     check(
         run("feed_report_restatements", LATE_ROWS),
         "day run_date dau views likes",
-        *[(jan(29), jan(30), 1, 1, 0), (jan(29), jan(31), 2, 2, 1)],
+        (jan(29), jan(30), 1, 1, 0),
+        (jan(29), jan(31), 2, 2, 1),
     )
 
 
@@ -296,18 +331,22 @@ def test_the_audit_gives_the_first_status_that_applies(run):
     check(
         run("report_history_audit", feed, tables={"report_history": history}),
         "event_date stored_rows surplus_rows stored_views log_views status",
-        *[(jan(26), 3, 0, 1, None, "ok"), (jan(27), 3, 0, 1, 0, "stale")],
-        *[(jan(28), 1, 0, 0, 1, "unbalanced"), (jan(29), 2, 1, 2, None, "repeated")],
+        (jan(26), 3, 0, 1, None, "ok"),
+        (jan(27), 3, 0, 1, 0, "stale"),
+        (jan(28), 1, 0, 0, 1, "unbalanced"),
+        (jan(29), 2, 1, 2, None, "repeated"),
         (jan(30), 0, 0, 0, None, "missing"),
     )
 
 
 def test_a_silent_log_gives_zeros_and_null_rates(run):
-    feed, messages = [view(1, 5), view(None, 5), like(2, 5)], [sent(2, 1, 5), sent(3, 1, 5), sent(None, 1, 6)]
+    feed = [view(1, 5), view(None, 5), like(2, 5)]
+    messages = [sent(2, 1, 5), sent(3, 1, 5), sent(None, 1, 6)]
     check(
         run("app_kpi_history", feed, messages),
         "day users views ctr likes_per_user sender_users messages_per_user app_users",
-        *[(jan(5), 2, 2, 0.5, 0.5, 2, 1.0, 3), (jan(6), 0, 0, None, None, 0, None, 0)],
+        (jan(5), 2, 2, 0.5, 0.5, 2, 1.0, 3),
+        (jan(6), 0, 0, None, None, 0, None, 0),
     )
 
 
@@ -316,7 +355,9 @@ def test_a_user_counts_in_each_of_their_slices(run):
     check(
         run("kpi_by_dimension", feed, messages).where("dimension = 'os'"),
         "dimension_value users views ctr sender_users messages_per_user",
-        *[("iOS", 1, 1, 1.0, 0, None), (None, 1, 1, 0.0, 0, None), ("ios", 0, 0, None, 1, 2.0)],
+        ("iOS", 1, 1, 1.0, 0, None),
+        (None, 1, 1, 0.0, 0, None),
+        ("ios", 0, 0, None, 1, 2.0),
     )
 
 
@@ -325,13 +366,17 @@ def test_the_cube_tells_a_null_value_from_a_subtotal(run):
     check(
         cube.where("grouped_by IN ('all', 'gender')"),
         "week_start grouped_by gender users views messages",
-        *[(jan(1), "all", None, 2, 2, 1), (jan(1), "gender", 1, 2, 1, 1)],
+        (jan(1), "all", None, 2, 2, 1),
+        (jan(1), "gender", 1, 2, 1, 1),
         (jan(1), "gender", None, 1, 1, 0),
     )
 
 
 def test_local_days_follow_half_hours_and_daylight_saving(run):
-    days = run("feed_kpi_local_days", [view(1, 5, "04:30"), view(2, 5, "18:30"), action(3, "2023-07-05 04:30")])
+    days = run(
+        "feed_kpi_local_days",
+        [view(1, 5, "04:30"), view(2, 5, "18:30"), action(3, "2023-07-05 04:30")],
+    )
     check(
         days.where("time_zone <> 'UTC'"),
         "time_zone day dau",
@@ -345,7 +390,8 @@ def test_changes_look_back_by_the_calendar(run):
     check(
         run("kpi_period_change", feed).where("metric = 'views'"),
         "day value day_before week_before day_change week_change",
-        *[(jan(1), 2.0, None, None, None, None), (jan(7), 0.0, None, None, None, None)],
+        (jan(1), 2.0, None, None, None, None),
+        (jan(7), 0.0, None, None, None, None),
         (jan(8), 3.0, 0.0, 2.0, None, 0.5),
     )
 
@@ -373,7 +419,8 @@ def test_a_version_starts_when_the_last_state_of_a_day_differs(run):
     check(
         run("user_attribute_history", feed, [sent(1, 2, 5)]),
         "version age valid_from valid_to",
-        *[(1, None, jan(1), jan(5)), (2, 25, jan(5), None)],
+        (1, None, jan(1), jan(5)),
+        (2, 25, jan(5), None),
     )
 
 
@@ -392,7 +439,8 @@ def test_a_session_is_online_on_both_sides_of_midnight(run):
     check(
         run("peak_concurrency_daily", SESSIONS),
         "day peak_users peak_minute",
-        *[(jan(5), 2, at(on(5, "23:55"))), (jan(6), 1, at(on(6, "00:00")))],
+        (jan(5), 2, at(on(5, "23:55"))),
+        (jan(6), 1, at(on(6, "00:00"))),
     )
 
 
@@ -419,14 +467,17 @@ def test_the_scorecard_takes_out_what_the_last_336_hours_predict(run):
     check(
         scorecard.where("metric IN ('views', 'users_sent')"),
         "metric group_name users mean_value adjusted_mean std_error effect",
-        *[("views", "control", 2, 1.0, 2.0, 0.0, None), ("views", "b", 2, 3.0, 2.0, 0.0, 0.0)],
-        *[("users_sent", "control", 2, 0.0, 0.0, 0.0, None), ("users_sent", "b", 2, 0.5, 0.5, 0.5, 0.5)],
+        ("views", "control", 2, 1.0, 2.0, 0.0, None),
+        ("views", "b", 2, 3.0, 2.0, 0.0, 0.0),
+        ("users_sent", "control", 2, 0.0, 0.0, 0.0, None),
+        ("users_sent", "b", 2, 0.5, 0.5, 0.5, 0.5),
     )
 
 
 def test_p_values_match_the_error_function(spark):
     scores = [0.0, 1e-9, 1.4e-4, 1.5e-4, 0.01, -0.5, 1.96, 4.0, 7.0, 7.2, -1e9]
+    rows = spark.createDataFrame([*zip(scores), (None,)], "z double")
     assert_rows(
-        spark.createDataFrame([*zip(scores), (None,)], "z double").select("z", two_sided_p_value(F.col("z"))),
+        rows.select("z", two_sided_p_value(F.col("z"))),
         [*((z, max(math.erfc(abs(z) / math.sqrt(2)), 1e-12)) for z in scores), (None, None)],
     )

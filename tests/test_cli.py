@@ -56,7 +56,17 @@ def test_sql_takes_parameters(spark, worked_example, target):
 
 def test_sql_reaches_the_report_by_name(spark, worked_example, tmp_path, target):
     report = str(tmp_path / "report")
-    main(["daily-activity", "--run-date", "2024-01-31", "--source", worked_example, "--target", report])
+    main(
+        [
+            "daily-activity",
+            "--run-date",
+            "2024-01-31",
+            "--source",
+            worked_example,
+            "--target",
+            report,
+        ]
+    )
     text = "SELECT sum(views) FROM desk.activity_report WHERE dimension = 'os'"
     main(["sql", "--text", text, "--report", report, "--database", "desk", "--output", target])
     assert_rows(pq.read_table(target), [(3,)])

@@ -93,7 +93,9 @@ def test_a_merged_event_reaches_the_morning_report(spark, tmp_path, target):
     assert_rows(kpis.feed_kpi_snapshot(spark, target), [(jan(30), 2, 1, 1, 1.0)])
 
 
-def test_a_recovery_stopped_before_the_report_is_finished_by_a_rerun(spark, stored, tmp_path, target):
+def test_a_recovery_stopped_before_the_report_is_finished_by_a_rerun(
+    spark, stored, tmp_path, target
+):
     answer = {"user_id": 2, "reciever_id": 1, "time": "2024-01-30 13:00:00", "os": "iOS"}
     views = [f"{user}\t1\t2024-01-30 08:00:00\tview\t1\t25\tiOS" for user in (1, 2, 2, "x")]
     logs = stored(
@@ -149,7 +151,9 @@ def test_erasure_survives_a_stop_and_leaves_the_id_in_no_file(spark, stored):
     assert_rows(FEED.read(spark, logs), [action(None, "2023-12-31"), recent, wrong_clock])
     assert_rows(MESSAGES.read(spark, logs), [message(1, None), message(1, None), message(1, 7)])
     assert FEED.table(spark, logs).folders([jan(20)]) == untouched
-    rows = [row for path in Path(logs).rglob("*.parquet") for row in pq.read_table(path).to_pylist()]
+    rows = [
+        row for path in Path(logs).rglob("*.parquet") for row in pq.read_table(path).to_pylist()
+    ]
     assert not {8, 9} & {row.get(name) for row in rows for name in ("user_id", "receiver_id")}
     folders = [log.table(spark, logs).folders() for log in LOGS]
     erase_dormant_accounts(spark, jan(31), logs)

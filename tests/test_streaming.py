@@ -197,7 +197,9 @@ def test_a_batch_recomputes_only_the_users_whom_it_touches(spark):
         return activity_report.both_sides(message_links(rows))
 
     changes = activity_report.message_changes(sides((1, 2), (1, 2), (3, 4), (4, 3)), sides((2, 1)))
-    assert_rows(changes.select("user_id", "messages_sent", "messages_received"), [(1, 2, 1), (2, 1, 2)])
+    assert_rows(
+        changes.select("user_id", "messages_sent", "messages_received"), [(1, 2, 1), (2, 1, 2)]
+    )
 
 
 def test_the_contacts_behind_the_report_are_folded(spark, target, deliver, monkeypatch):
@@ -216,7 +218,9 @@ def two_days(tmp_path_factory):
     return write_source(
         tmp_path_factory.mktemp("two_days"),
         feed_actions=[action(1, late), action(1, late, delay=600), action(1, early, "like")],
-        message_actions=[*(message(1, n, (late, early)[n % 2]) for n in range(12)), message(2, 1, early)],
+        message_actions=[
+            *(message(1, n, (late, early)[n % 2]) for n in range(12)), message(2, 1, early)
+        ],
     )
 
 
