@@ -43,7 +43,7 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 
 def cycled_weights(weights: Sequence[float]) -> Column:
-    """Weights given out in turn to the sources, in the order of their code points with null last."""
+    """Weights given out in turn to the sources, in code point order with null last."""
     return F.lit([float(weight) for weight in weights])[F.col("kind") % len(weights)]
 
 
@@ -63,7 +63,7 @@ def mix_usage(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Dat
 
 
 def mix_shards(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mix, as a ``shard`` and an input ``row`` per copy. Each shard lies shuffled in one task."""
+    """A ``shard`` and an input ``row`` per copy drawn. Each shard lies shuffled in one task."""
     drawn = _copies(docs, weight, recipe).where(F.isnotnull("shard")).select("key", "copy", "shard")
     rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
     return (
@@ -87,7 +87,8 @@ def _copies(docs: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     """Every allowed copy of every document, with the ``shard`` that draws it, or null."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     # Wrapped in a struct, a null source matches itself in a join.
-    sized = checkpointed(docs.select(_row_key(), F.struct("source").alias("origin"), size.alias("size")))
+    origin = F.struct("source").alias("origin")
+    sized = checkpointed(docs.select(_row_key(), origin, size.alias("size")))
     sources = checkpointed(_quotas(sized, weight, recipe))
     copies = _laid_out(lookup_join(sized, sources, "origin"), recipe.seed).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_repeats - 1)))
@@ -96,17 +97,16 @@ def _copies(docs: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     block_words = F.coalesce(F.try_divide("target", "quota"), F.lit(recipe.block_words))
     # Documents without words get blocks that no shard draws.
     block = F.when(F.col("size") > 0, F.floor(middle / block_words)).otherwise(-1 - F.col("lane"))
-    return (
-        copies.withColumns({"block": block, "doc_id": F.col("key.doc_id")})
-        .join(_drawn_blocks(sources, recipe), ["kind", "block"], "left")
-    )
+    copies = copies.withColumns({"block": block, "doc_id": F.col("key.doc_id")})
+    return copies.join(_drawn_blocks(sources, recipe), ["kind", "block"], "left")
 
 
 def _quotas(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     """Each source's ``target`` in words, and its ``quota`` of blocks.
 
-    Sources fill up in the order of cap per weight. Supposing that all before a source are full gives
-    a lower bound on the words per unit of weight, and the greatest such bound is the true one.
+    Sources fill up in the order of cap per weight. Supposing that all before a source are full
+    gives a lower bound on the words per unit of weight, and the greatest such bound is the true
+    one.
     """
     cap, own_weight = F.col("source_size") * recipe.max_repeats, F.col("weight")
     everyone = Window.partitionBy()
@@ -131,7 +131,8 @@ def _quotas(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
 def _laid_out(rows: DataFrame, seed: int) -> DataFrame:
     """Permute each source, and add the number of its words up to the ``end`` of each document.
 
-    A source of n documents is dealt into sqrt(n) lanes, so no window holds many more rows than that.
+    A source of n documents is dealt into sqrt(n) lanes, so no window holds many more rows than
+    that.
     """
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     rows = rows.withColumn("lane", F.pmod("draw", "lanes"))
@@ -139,7 +140,8 @@ def _laid_out(rows: DataFrame, seed: int) -> DataFrame:
     before = F.sum("words").over(Window.partitionBy("kind").orderBy("lane")) - F.col("words")
     in_lane = Window.partitionBy("kind", "lane").orderBy("draw", "key")
     so_far = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.join(lanes.select("kind", "lane", before.alias("before")), ["kind", "lane"]).withColumns(
+    offsets = lanes.select("kind", "lane", before.alias("before"))
+    return rows.join(offsets, ["kind", "lane"]).withColumns(
         {"end": F.col("before") + so_far, "place": F.row_number().over(in_lane)}
     )
 
@@ -151,4 +153,6 @@ def _drawn_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:
     quotas = F.sort_array(F.collect_list(F.struct("kind", "quota")))["quota"]
     ranges = split_among_shards(sources.agg(quotas.alias("counts")), shards, recipe.seed)
     each = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
-    return ranges.where(F.col("count") > 0).select("kind", each.alias("block"), "shard")
+    # All this stems from one row, so Spark would otherwise take it for small and broadcast it.
+    drawn = ranges.where(F.col("count") > 0).select("kind", each.alias("block"), "shard")
+    return drawn.hint("merge")
