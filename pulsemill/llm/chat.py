@@ -1,9 +1,9 @@
 """Conversations as training text, after the cheapest repair of their roles.
 
 The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Turns go by ``turn``,
-null last, and ties in a fixed order that their content decides. Exact repeats of a row count once,
-a null text is empty, and the rows with a null ``conv_id`` are one conversation. Roles are compared
-without regard to case and surrounding spaces.
+null last, then system before user before assistant, then by text. Exact repeats of a row count
+once, a null text is empty, and the rows with a null ``conv_id`` are one conversation. Roles are
+compared without regard to case and surrounding spaces.
 
 A very long conversation is never gathered in one task. It is cut into parts, each part reports what
 it costs to cross between any two states, and the states at the cuts are chosen from those small
@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.role_repair import START, Repair, TurnRules
 from pulsemill.llm.tasks import Batches, batch_of, map_batches, map_groups, readable_text, rows_in
 from pulsemill.operators.joins import lookup_join
+from pulsemill.operators.ordering import ranked
 from pulsemill.session import checkpointed
 
 _PART = [("conv_id", pa.int64()), ("part", pa.int64())]
@@ -100,51 +101,46 @@ def format_chats(
     repaired turns, ``n_turns`` counts the given ones, and the other columns tell what the repair
     did.
     """
-    role = F.lower(F.trim(readable_text("role"))).alias("role")
-    numbers = [F.col(name).cast("long") for name in ("conv_id", "turn")]
-    rows = turns.select(*numbers, role, readable_text().alias("text")).withColumns(
-        {
-            # Wrapped in a struct, a null id matches itself in a join.
-            "conversation": F.struct("conv_id"),
-            "tie": F.shiftrightunsigned(F.xxhash64("role", "text"), 11) / float(2**53),
-        }
-    )
-    long_ones = checkpointed(
-        rows.groupBy("conversation")
-        .agg(
-            F.ceil(F.count("*") / turns_per_part).alias("parts"),
-            F.coalesce(F.min("turn"), F.lit(0)).cast("double").alias("first"),
-            (F.coalesce(F.max("turn"), F.lit(-1)).cast("double") + 1).alias("after"),
-            F.bool_or(F.isnull("turn")).cast("int").alias("unnumbered"),
-        )
-        .where(F.col("parts") > 1)
+    role = F.lower(F.trim(readable_text("role")))
+    turn = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").alias("number"),
+        F.array_position(F.lit(rules.states), role).alias("precedence"),
+        role.alias("role"),
+        readable_text().alias("text"),
     )
+    # Wrapped in a struct, a null id matches itself in a join.
+    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
+    rows = turns.select(conversation.alias("conversation"), turn.alias("turn"))
+    sizes = rows.groupBy("conversation").count()
+    long_ones = checkpointed(sizes.where(F.col("count") > turns_per_part))
     if long_ones.isEmpty():
-        parts = _gathered(rows.withColumn("part", F.lit(0).cast("long")), "text")
-        parts = parts.withColumns({"entry": F.lit(START), "leave": F.lit(None).cast("string")})
+        parts = _whole(rows)
     else:
-        rows = _cut(lookup_join(rows, long_ones, "conversation", "left"))
-        junctions = _junctions(rows.where(F.isnotnull("parts")), rules)
-        spread = rows.repartition("conversation", "part")
-        parts = _gathered(spread, "text").join(junctions, ["conversation", "part"], "left")
+        rows, is_long = lookup_join(rows, long_ones, "conversation", "left"), F.isnotnull("count")
+        cut = _in_parts(rows.where(is_long).drop("count"), rules, turns_per_part)
+        parts = _whole(rows.where(~is_long)).unionByName(cut)
     columns = ["conversation.conv_id", "part", "turns.role", "turns.text", "entry", "leave"]
     return map_batches(parts.select(*columns), partial(_format, rules, template), _FORMATTED)
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """Divide a long conversation's range of turns evenly. Tied turns spread over their own step."""
-    place = F.coalesce(F.col("turn").cast("double"), "after") + F.col("tie") - F.col("first")
-    width = F.greatest(F.col("after") + F.col("unnumbered") - F.col("first"), F.lit(1))
-    return rows.withColumn("part", F.coalesce(F.floor(place / width * F.col("parts")), F.lit(0)))
+def _in_order() -> Column:
+    return F.sort_array(F.collect_set("turn")).alias("turns")
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    only_part = {"part": F.lit(0), "entry": F.lit(START), "leave": F.lit(None).cast("string")}
+    return rows.groupBy("conversation").agg(_in_order()).withColumns(only_part)
 
 
-def _gathered(rows: DataFrame, *carried: str) -> DataFrame:
-    turn = F.struct(F.isnull("turn"), "turn", "tie", "role", *carried)
-    in_order = F.sort_array(F.collect_set(turn))
-    return rows.groupBy("conversation", "part").agg(in_order.alias("turns"))
+def _in_parts(rows: DataFrame, rules: TurnRules, turns_per_part: int) -> DataFrame:
+    numbered = ranked(rows.distinct(), ["conversation"], ["turn"])
+    part = F.floor((F.col("rank") - 1) / turns_per_part).alias("part")
+    parts = checkpointed(numbered.groupBy("conversation", part).agg(_in_order()))
+    return parts.join(_junctions(parts, rules), ["conversation", "part"])
 
 
-def _junctions(rows: DataFrame, rules: TurnRules) -> DataFrame:
+def _junctions(parts: DataFrame, rules: TurnRules) -> DataFrame:
     """The states in which each part is entered and left. The last part is left to end as it can."""
 
     def cross(batches: Batches) -> Batches:
@@ -157,18 +153,18 @@ def _junctions(rows: DataFrame, rules: TurnRules) -> DataFrame:
         inner = rules.junctions(costs)[:-1]
         return batch_of(zip(ids, parts, [START, *inner], [*inner, None], strict=True), _JUNCTIONS)
 
-    roles = _gathered(rows).select("conversation.conv_id", "part", "turns.role")
+    roles = parts.select("conversation.conv_id", "part", "turns.role")
     chosen = map_groups(map_batches(roles, cross, _CROSSINGS), ["conv_id"], choose, _JUNCTIONS)
     return chosen.select(F.struct("conv_id").alias("conversation"), "part", "entry", "leave")
 
 
 def _format(rules: TurnRules, template: Template, batches: Batches) -> Batches:
     def formatted(conv_id, part, roles, texts, entry, leave) -> tuple:
-        repair = rules.repair(roles, entry or START, leave)
+        repair = rules.repair(roles, entry, leave)
         return (
             conv_id,
             part,
-            *template.render(texts, repair, entry or START, ends=leave is None),
+            *template.render(texts, repair, entry, ends=leave is None),
             len(roles),
             sum(move.merged for move in repair.moves),
             sum(move.relabelled for move in repair.moves),

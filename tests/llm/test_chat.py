@@ -60,7 +60,7 @@ def test_another_automaton():
 
 def test_worked_and_odd_conversations(spark):
     rows = [
-        (1, 2, " Assistant", "é 4"),
+        (1, 1, " Assistant", "é 4"),
         (1, 0, "user", "2 + 2"),
         (1, 1, "user", "please"),
         (1, 1, "user", "please"),
@@ -88,7 +88,7 @@ def test_worked_and_odd_conversations(spark):
 
 def test_long_conversations_are_cut_without_raising_the_cost(spark):
     chance = random.Random(0)
-    numbering = {1: lambda n: n, 2: lambda n: n // 50, None: lambda n: None}
+    numbering = {1: lambda n: n**8, 2: lambda n: n // 50, None: lambda n: None}
     rows = [
         (conv_id, turn(n), chance.choice([*ROLES, None]), f"text{n}")
         for conv_id, turn in numbering.items()
@@ -96,7 +96,7 @@ def test_long_conversations_are_cut_without_raising_the_cost(spark):
     ]
     given_turns = turns(spark, [*rows, (3, 0, "user", "short")])
     parts = format_chats(given_turns, turns_per_part=10).orderBy("part").collect()
-    assert max(part.n_turns for part in parts) <= 25
+    assert max(part.n_turns for part in parts) == 10
     for whole in format_chats(given_turns).collect():
         own = [part for part in parts if part.conv_id == whole.conv_id]
         text = "".join(part.text for part in own)
