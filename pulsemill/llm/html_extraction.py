@@ -27,7 +27,7 @@ from pulsemill.operators.joins import lookup_join
 from pulsemill.session import checkpointed
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
-_OPEN_WRAPPERS = 1000
+_OPEN_WRAPPERS = 256
 _MERGE_LANES = 64
 
 _WRAPPERS = pa.schema([("host", pa.string()), ("wrapper", pa.string())])

@@ -153,9 +153,7 @@ class _Reader:
             self._after_break = True
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif tag not in _VOID and (
-            tag in _CONTROLS or tag in self._muted[-1:] or _label(tag, attributes).endswith("!")
-        ):
+        elif tag in _CONTROLS or tag in self._muted[-1:] or self._is_furniture(tag, attributes):
             self._muted.append(tag)
 
     def end(self, tag: str) -> None:
@@ -173,6 +171,12 @@ class _Reader:
         self._end_text()
         return self._open[0]
 
+    def _is_furniture(self, tag: str, attributes: str) -> bool:
+        """Within preformatted text, a class such as ``comment`` only colours code."""
+        if tag in _VOID or tag in ("html", "body") or self._depths["pre"]:
+            return False
+        return _label(tag, attributes).endswith("!")
+
     def _start_block(self, tag: str, label: str) -> None:
         self._end_text()
         while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSED_BY.get(tag, ()):

@@ -66,6 +66,11 @@ def test_furniture_markup_and_references():
     assert alone(page) == "Fish & chips\n\nOne two three\n\n1 < 2, and 2 < 3!\n\na\n\nb link c"
 
 
+def test_classes_on_the_body_and_within_code_hide_nothing():
+    page = '<body class="sidebar-left">a<span class=ad>No</span><pre><i class=comment># b</i></pre>'
+    assert alone(page) == "a\n\n# b"
+
+
 def test_only_the_wrapper_tells_an_unmarked_template_from_the_article():
     pages = [unmarked_page(n) for n in range(12)]
     wrapper = wrapper_of(*(page for page, _ in pages[:6]))
