@@ -39,6 +39,8 @@ Progress = int | str | list[str] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _GLOB_CHARACTERS = "*?[]{}\\"
+# Creating a file costs more than writing a few rows to it, so even small writes use every core.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 # Left to itself, Spark starts one task for each folder that it lists.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -287,7 +289,8 @@ class Table:
             rows, order = rows.hint("rebalance", *self._levels), filter(None, [self.sort_by])
         _own_loads.add(folder)
         rows = rows.sortWithinPartitions(*self._levels, *order)
-        rows.write.save(folder, self.file_format, partitionBy=self._levels)
+        with default_settings(self.spark, _ALL_CORES):
+            rows.write.save(folder, self.file_format, partitionBy=self._levels)
 
     def _values(self, name: str) -> tuple[Partition, ...]:
         return tuple(map(partition_value, name.split("/"), map(self.schema.get, self._levels)))
