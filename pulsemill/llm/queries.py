@@ -28,21 +28,27 @@ def read_table(spark: SparkSession, source: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
-def read_grades(spark: SparkSession, source: str, label: str) -> DataFrame:
-    """One column of the ``labels`` table as the ``grade`` of each ``doc_id``."""
-    return read_table(spark, source, "labels").select("doc_id", F.col(label).alias("grade"))
+def read_severities(spark: SparkSession, source: str) -> DataFrame:
+    """The ``toxic`` label as the ``grade`` of each labelled ``doc_id``."""
+    return read_table(spark, source, "labels").select("doc_id", F.col("toxic").alias("grade"))
+
+
+def read_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Both labels as one ``grade``: 0 is junk, 1 is well-formed but toxic, and 2 is good."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    return read_table(spark, source, "labels").select("doc_id", grade.alias("grade"))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's expected severity and whether it is toxic, learned from the labels."""
     docs = read_table(spark, source)
-    return score_toxicity(docs, fit_toxicity(docs, read_grades(spark, source, "toxic")))
+    return score_toxicity(docs, fit_toxicity(docs, read_severities(spark, source)))
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's expected quality grade and whether it is kept, learned from the labels."""
+    """Every document's expected rating, and whether it is kept for being better than junk."""
     docs = read_table(spark, source)
-    return score_quality(docs, fit_quality(docs, read_grades(spark, source, "quality")))
+    return score_quality(docs, fit_quality(docs, read_ratings(spark, source)))
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:

@@ -109,13 +109,16 @@ def test_without_two_grades_nothing_is_rejected(spark, odd_docs, labels, expecte
 
 
 @pytest.mark.parametrize(
-    ("label", "fit", "score"),
-    [("toxic", fit_toxicity, score_toxicity), ("quality", fit_quality, score_quality)],
+    ("read", "fit", "score"),
+    [
+        (queries.read_severities, fit_toxicity, score_toxicity),
+        (queries.read_ratings, fit_quality, score_quality),
+    ],
 )
-def test_held_out_accuracy_on_sample_data(spark, label, fit, score):
+def test_held_out_accuracy_on_sample_data(spark, read, fit, score):
     source, held_out = sample_data("sf0.01"), F.col("doc_id") % 3 == 0
-    docs, labels = queries.read_table(spark, source), queries.read_grades(spark, source, label)
+    docs, labels = queries.read_table(spark, source), read(spark, source)
     rows = score(docs, fit(docs, labels.where(~held_out))).join(labels.where(held_out), "doc_id")
-    outcomes = [(grade, verdict) for *_, verdict, grade in rows.collect()]
-    for grade in (0, 1):
-        assert np.mean([verdict == grade for own, verdict in outcomes if own == grade]) >= 0.9
+    outcomes = [(grade > 0, verdict) for *_, verdict, grade in rows.collect()]
+    for truth in (False, True):
+        assert np.mean([verdict == truth for own, verdict in outcomes if own == truth]) >= 0.9
