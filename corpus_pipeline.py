@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the source folder. All
 but the last return the columns of ``documents``. The mix repeats a document under its own id.
+
+Extra columns are carried along, and a null id or source is a value like any other. Null and empty
+texts pass the toxicity filter, shrink to one row as exact copies, and are left out of the mix, as is
+any text without words. Repeated rows shrink to one. No text is cut, and no rows give no pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +22,7 @@ from pulsemill.session import checkpointed
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the source folder's labelled documents calls toxic."""
-    labels = queries.read_grades(spark, sf_dir, "toxic")
+    labels = queries.read_severities(spark, sf_dir)
     return drop_toxic(docs, fit_toxicity(queries.read_table(spark, sf_dir), labels))
 
 
