@@ -38,6 +38,9 @@ from pulsemill.session import checkpointed
 _COUNT_SLICES = 256
 # Against a block's budget, a text counts for this many shingles more than it has.
 _TEXT_OVERHEAD = 1000
+# Counting the shingles of a family costs about as much as comparing it with this many blocks.
+_BLOCKS_PER_COUNT = 4
+_ROUNDING = 1e-9
 
 _COUNTS = pa.schema([("slice", pa.int32()), ("documents", pa.int64()), ("counts", pa.binary())])
 _SIGNED = pa.schema(
@@ -49,6 +52,10 @@ _SIGNED = pa.schema(
     ]
 )
 _LINKS = pa.schema([("family", pa.int64()), ("key", pa.binary()), ("root", pa.binary())])
+_WEIGHED = pa.schema(
+    [("family", pa.int64()), ("key", pa.binary()), ("total", pa.float64())]
+    + [("shingle", pa.int64()), ("weight", pa.float64())]
+)
 
 
 @dataclass(frozen=True)
@@ -112,13 +119,16 @@ def _search(docs: DataFrame, settings: NearCopies) -> tuple[DataFrame, DataFrame
             F.min("doc_id").alias("first"), F.count("*").alias("copies")
         )
     )
-    contents = rows.select("key", "text").dropDuplicates(["key"])
-    links = _verified_links(checkpointed(contents.join(_families(texts), "key")), settings, idf)
+    families = checkpointed(_families(texts))
+    contents = rows.select("key", "text").dropDuplicates(["key"]).join(families, "key", "semi")
+    verifier = _Verifier(checkpointed(contents), settings, idf)
+    links = verifier.links(families)
     ends = [F.col("key"), F.col("root")]
     ways = [F.struct(src.alias("src"), dst.alias("dst")) for src, dst in (ends, ends[::-1])]
     edges = links.select(F.inline(F.array(*ways)), F.lit(1).cast("long").alias("weight"))
     components = connected_components(edges).select(F.col("user_id").alias("key"), "component_id")
-    members = checkpointed(components.join(texts.select("key", "first", "copies"), "key"))
+    members = components.join(texts.select("key", "first", "copies"), "key")
+    members = checkpointed(members, replaces=[families, verifier.contents])
     classes = members.groupBy("component_id").agg(
         F.min(F.struct(F.isnull("first"), "first", "key")).alias("leader"),
         F.sum("copies").alias("class_size"),
@@ -204,43 +214,93 @@ def _families(texts: DataFrame) -> DataFrame:
     return lookup_join(seats, families, "bucket").drop("bucket").distinct()
 
 
-def _verified_links(members: DataFrame, settings: NearCopies, idf: Broadcast) -> DataFrame:
-    """Links from a ``key`` to a ``root`` that connect all the near copies within each family.
-
-    First each block of a family is compared with itself and the family's centre, which settles a
-    group of copies of any size in linear time. Only the texts that this did not link to the centre
-    then meet the family's other blocks.
-    """
-    link = partial(_link_tile, settings, idf)
-
-    def blocks(condition: Column) -> Column:
+@dataclass(frozen=True)
+class _Verifier:
+    """Compares the members of families exactly. ``contents`` has the ``text`` of each ``key``."""
+
+    contents: DataFrame
+    settings: NearCopies
+    idf: Broadcast
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """Links from a ``key`` to a ``root`` that connect all the near copies within each family.
+
+        First each block of a family is compared with itself and the family's centre, which settles
+        a group of copies of any size in linear time. Only the texts that this leaves open, by not
+        linking them to the centre, then meet the family's other blocks.
+        """
+        centre = F.max(F.struct("reach", "key"))["key"].alias("root")
+        blocks = self._blocks(F.lit(True)).alias("blocks")
+        layout = checkpointed(members.groupBy("family").agg(blocks, centre))
+        members = lookup_join(members, layout, "family")
+        own_block = F.array(F.pmod(F.xxhash64("key"), "blocks"))
+        every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+        is_centre, is_split = F.col("key") == F.col("root"), F.col("blocks") > 1
+        links = self._compare(members, F.when(is_centre, every_block).otherwise(own_block))
+        if layout.where(is_split).isEmpty():
+            return links
+
+        settled = links.withColumn("is_open", F.lit(False))
+        rest = members.where(is_split & ~is_centre).join(settled, ["family", "key", "root"], "left")
+        rest = self._reblocked(rest.fillna(True, ["is_open"]))
+        crowded = rest.where(F.col("open") > _BLOCKS_PER_COUNT)
+        if not crowded.isEmpty():
+            rest = self._reblocked(rest.join(self._loners(crowded), ["family", "key"], "anti"))
+        tiles = _tiles_with_an_open_block(F.col("is_open"))
+        return links.unionByName(self._compare(rest, tiles))
+
+    def _blocks(self, condition: Column) -> Column:
         cost = F.when(condition, F.col("shingles") + _TEXT_OVERHEAD).otherwise(0)
-        return F.ceil(F.sum(cost) / settings.block_shingles)
+        return F.ceil(F.sum(cost) / self.settings.block_shingles)
 
-    def compare(rows: DataFrame, tiles: Column) -> DataFrame:
-        dealt = rows.select("family", F.explode(tiles).alias("tile"), "key", "reach", "text")
-        return map_groups(dealt, ["family", "tile"], link, _LINKS)
+    def _reblocked(self, members: DataFrame) -> DataFrame:
+        """The families that have open texts, with their numbers of ``open`` and ``shut`` blocks."""
+        members, is_open = checkpointed(members.drop("open", "shut")), F.col("is_open")
+        counts = members.groupBy("family").agg(
+            self._blocks(is_open).alias("open"), self._blocks(~is_open).alias("shut")
+        )
+        return lookup_join(members, checkpointed(counts.where(F.col("open") > 0)), "family")
 
-    layout = checkpointed(
-        members.groupBy("family").agg(
-            blocks(F.lit(True)).alias("blocks"),
-            F.max(F.struct("reach", "key"))["key"].alias("centre"),
+    def _compare(self, members: DataFrame, tiles: Column) -> DataFrame:
+        dealt = (
+            members.select("family", "key", "reach", F.explode(tiles).alias("tile"))
+            .hint("merge")
+            .join(self.contents, "key")
         )
-    )
-    own_block = F.array(F.pmod(F.xxhash64("key"), "blocks"))
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(F.col("key") == F.col("centre"), every_block).otherwise(own_block)
-    links = checkpointed(compare(lookup_join(members, layout, "family"), tiles))
-    split = layout.where(F.col("blocks") > 1).select("family", F.col("centre").alias("root"))
-    if split.isEmpty():
-        return links
-
-    settled = links.join(split, ["family", "root"]).select("family", "key", "root")
-    rest = members.join(split, "family", "semi").join(settled, ["family", "key"], "left")
-    is_open = F.isnull("root")
-    counts = rest.groupBy("family").agg(blocks(is_open).alias("open"), blocks(~is_open).alias("shut"))
-    rest = lookup_join(rest, checkpointed(counts), "family")
-    return links.unionByName(compare(rest, _tiles_with_an_open_block(is_open)))
+        link = partial(_link_tile, self.settings, self.idf)
+        return checkpointed(map_groups(dealt, ["family", "tile"], link, _LINKS))
+
+    def _loners(self, members: DataFrame) -> DataFrame:
+        """The members whose own shingles, which no other member has, rule out any partner.
+
+        This clears away, in linear time, the crowds of texts that merely share a long passage.
+        """
+        members = members.select("family", "key")
+        texts = members.join(self.contents, "key").select("family", "key", "text")
+        weigh = partial(_weigh, self.settings.shingle_words, self.idf)
+        own = (
+            map_batches(texts, weigh, _WEIGHED)
+            .groupBy("family", "shingle")
+            .agg(F.count("*").alias("texts"), F.max(F.struct("key", "total", "weight")).alias("of"))
+            .where(F.col("texts") == 1)
+            .groupBy("family", "of.key", "of.total")
+            .agg(F.sum("of.weight").alias("own"))
+        )
+        own = checkpointed(members.join(own, ["family", "key"], "left").fillna(0, ["own"]))
+        least = own.groupBy("family").agg(F.min("own").alias("least"))
+        at_best = (F.col("total") - F.col("own")) / (F.col("total") + F.col("least"))
+        is_hopeless = at_best < self.settings.threshold - _ROUNDING
+        return lookup_join(own, least, "family").where(is_hopeless)
+
+
+def _weigh(width: int, idf: Broadcast, batches: Batches) -> Batches:
+    for batch in batches:
+        texts = minhash.shingles(batch["text"], width)
+        for family, key, hashes in zip(batch["family"], batch["key"], texts, strict=True):
+            shingles, weights = minhash.weigh(hashes, idf.value)
+            same = [pa.repeat(value, len(weights)) for value in (family, key, weights.sum())]
+            columns = [*same, shingles.view(np.int64), weights]
+            yield pa.record_batch(columns, schema=_WEIGHED)
 
 
 def _tiles_with_an_open_block(is_open: Column) -> Column:
@@ -258,7 +318,7 @@ def _link_tile(settings: NearCopies, idf: Broadcast, tile: pa.Table) -> pa.Recor
     """Link each text of a tile to the most central one that a chain of near copies leads to."""
     tile = tile.sort_by([("reach", "descending"), ("key", "descending")])
     texts = list(minhash.shingles(tile["text"].combine_chunks(), settings.shingle_words))
-    near = minhash.similarities(texts, idf.value) >= settings.threshold - 1e-9
+    near = minhash.similarities(texts, idf.value) >= settings.threshold - _ROUNDING
     roots = own = np.arange(len(texts))
     while (roots != (lower := np.where(near, roots, len(texts)).min(axis=1))).any():
         roots = lower[lower]

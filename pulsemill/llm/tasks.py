@@ -65,9 +65,9 @@ def map_groups(
 ) -> DataFrame:
     """Pass each group through ``function``. The caller must have bounded the groups."""
     ship_package(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(
-        lambda group: pa.table(function(group)), from_arrow_schema(schema)
-    )
+    # Spark would settle for an earlier partitioning by fewer keys, and so rejoin a split hot key.
+    groups = rows.repartition(*keys).groupBy(*keys)
+    return groups.applyInArrow(lambda group: pa.table(function(group)), from_arrow_schema(schema))
 
 
 def map_cogroups(

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pulsemill.llm import near_dedup
 from pulsemill.llm import weighted_minhash as minhash
 from pulsemill.llm.arrays import mix
 from pulsemill.llm.near_dedup import NearCopies, drop_near_duplicates, near_duplicate_classes
@@ -23,7 +24,9 @@ def shingle_counts(text: str) -> Counter:
 
 
 def similarity(ours: Counter, theirs: Counter, weight=lambda shingle: 1) -> float:
-    low, high = (sum(n * weight(s) for s, n in own.items()) for own in (ours & theirs, ours | theirs))
+    low, high = (
+        sum(n * weight(s) for s, n in own.items()) for own in (ours & theirs, ours | theirs)
+    )
     return low / high
 
 
@@ -61,7 +64,9 @@ def test_exact_similarities_count_repeated_shingles():
 
 def test_classes_equal_brute_force_when_families_are_split(spark, small_shards):
     chance, original, footer = random.Random(0), prose(1, 300), prose(2, 80)
-    crowd = [reworded(original, *chance.sample(range(300), n % 7), mark=f"m{n}x") for n in range(42)]
+    crowd = [
+        reworded(original, *chance.sample(range(300), n % 7), mark=f"m{n}x") for n in range(42)
+    ]
     # Pairs that are close to each other, but too far from the centre of the crowd to link to it.
     outsiders = [reworded(text, 299) for text in crowd[6::7]]
     chain = [reworded(prose(3, 300), *range(0, 20 * step, 10)) for step in range(10)]
@@ -76,10 +81,27 @@ def test_classes_equal_brute_force_when_families_are_split(spark, small_shards):
     )
 
 
+def test_crowds_are_settled_without_pairing_their_blocks(spark, monkeypatch):
+    compared, map_groups = [], near_dedup.map_groups
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    copies = [f"{prose(1, 200)} end{n}" for n in range(300)]
+    sharing_a_passage = [f"{prose(2, 200)} {prose(100 + n, 12)}" for n in range(300)]
+    docs = documents(spark, enumerate(copies + sharing_a_passage))
+    classes = near_duplicate_classes(docs, NearCopies(block_shingles=20_000))
+    assert_rows(classes.select("doc_id", "class_id"), [(n, n * (n >= 300)) for n in range(600)])
+    assert 550 < sum(compared) < 800
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (8, LONG_TEXT.upper() + " the end", "a"), (9, "?!", "a")]
     docs = documents(spark, rows)
-    classes = [(1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 3, 3), (4, 3, 3), (None, 3, 3), (6, 6, 2), (8, 6, 2)]
+    classes = [(1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 3, 3), (4, 3, 3), (None, 3, 3)]
+    classes += [(6, 6, 2), (8, 6, 2)]
     alone = [(doc_id, doc_id, 1) for doc_id in (5, 7, 7, 9, None, -(2**62))]
     assert_rows(near_duplicate_classes(docs), [(*row, row[0] == row[1]) for row in classes + alone])
     survivors = [rows[number] for number in (0, 3, 5, 6, 7, 8, 9, 11, 13)]
