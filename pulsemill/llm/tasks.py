@@ -17,10 +17,14 @@ from pulsemill.sources import files
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
+def _prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep batches of texts small unless told otherwise."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files("pulsemill"), "pulsemill"):
@@ -53,7 +57,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Pass the batches of each partition through ``function``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
@@ -64,7 +68,7 @@ def map_groups(
     schema: pa.Schema,
 ) -> DataFrame:
     """Pass each group through ``function``. The caller must have bounded the groups."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     # Spark would settle for an earlier partitioning by fewer keys, and so rejoin a split hot key.
     groups = rows.repartition(*keys).groupBy(*keys)
     return groups.applyInArrow(lambda group: pa.table(function(group)), from_arrow_schema(schema))
@@ -78,7 +82,7 @@ def map_cogroups(
     schema: pa.Schema,
 ) -> DataFrame:
     """Pass both sides' rows of each key through ``function``. Either side may be empty."""
-    ship_package(left.sparkSession)
+    _prepare(left.sparkSession)
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
     return pairs.applyInArrow(
         lambda ours, theirs: pa.table(function(ours, theirs)), from_arrow_schema(schema)
@@ -87,7 +91,7 @@ def map_cogroups(
 
 def map_columns(function: Callable[..., pa.Array], kind: str, *columns: Column | str) -> Column:
     """A column of type ``kind`` that ``function`` computes from the arrays of ``columns``."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(lambda *arrays: function(*arrays), kind)(*columns)
 
 

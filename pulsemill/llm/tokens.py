@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+# About 100 MB in each Python worker, and just short of the size at which a dict doubles.
+_MAX_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_WORD = 48
 _END_OF_CYRILLIC = 0x0530
 
