@@ -120,7 +120,9 @@ def _search(docs: DataFrame, settings: NearCopies) -> tuple[DataFrame, DataFrame
         )
     )
     families = checkpointed(_families(texts))
-    contents = rows.select("key", "text").dropDuplicates(["key"]).join(families, "key", "semi")
+    # The candidates grow with the corpus, so they are joined in the same way at every size.
+    contents = rows.select("key", "text").dropDuplicates(["key"])
+    contents = contents.join(families.hint("merge"), "key", "semi")
     verifier = _Verifier(checkpointed(contents), settings, idf)
     links = verifier.links(families)
     ends = [F.col("key"), F.col("root")]
@@ -201,7 +203,7 @@ def _families(texts: DataFrame) -> DataFrame:
     """
     entries = texts.select("key", "shingles", F.explode("buckets").alias("bucket"))
     shared = checkpointed(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    candidates = lookup_join(entries, shared, "bucket").groupBy("key", "shingles")
+    candidates = lookup_join(entries, shared.hint("merge"), "bucket").groupBy("key", "shingles")
     seats = checkpointed(
         candidates.agg(
             F.max(F.struct("count", "bucket")).alias("home"),
