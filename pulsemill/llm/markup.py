@@ -132,7 +132,9 @@ class _Reader:
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._blocks = self._link_chars = 0
-        self._in_link = self._after_break = False
+        # The block in which a link is open. An unclosed link ends with it.
+        self._linking: Element | None = None
+        self._after_break = False
         self._muted: list[str] = []
 
     def text(self, raw: str) -> None:
@@ -140,7 +142,7 @@ class _Reader:
             if "&" in raw:
                 raw = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw))
             self._pieces.append(raw)
-            self._link_chars += len(raw.strip()) if self._in_link else 0
+            self._link_chars += len(raw.strip()) if self._linking else 0
             self._after_break = self._after_break and raw.isspace()
 
     def start(self, tag: str, attributes: str) -> None:
@@ -152,7 +154,7 @@ class _Reader:
             self._pieces.append(" ")
             self._after_break = True
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._linking = self._open[-1] if "href" in attributes.lower() else None
         elif tag in _CONTROLS or tag in self._muted[-1:] or self._is_furniture(tag, attributes):
             self._muted.append(tag)
 
@@ -163,7 +165,7 @@ class _Reader:
                 while self._close() != tag:
                     pass
         elif tag == "a":
-            self._in_link = False
+            self._linking = None
         elif tag in self._muted[-1:]:
             self._muted.pop()
 
@@ -192,10 +194,11 @@ class _Reader:
         self._depths[tag] += 1
 
     def _close(self) -> str:
-        tag = self._open.pop().tag
-        self._depths[tag] -= 1
-        self._in_link = self._in_link and tag in PROSE and tag != "li"
-        return tag
+        element = self._open.pop()
+        self._depths[element.tag] -= 1
+        if element is self._linking:
+            self._linking = None
+        return element.tag
 
     def _end_text(self) -> None:
         if self._pieces and (content := " ".join("".join(self._pieces).split())):

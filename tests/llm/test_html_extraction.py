@@ -71,6 +71,10 @@ def test_classes_on_the_body_and_within_code_hide_nothing():
     assert alone(page) == "a\n\n# b"
 
 
+def test_an_unclosed_link_does_not_turn_the_article_into_a_menu():
+    assert alone(f"<p>See <a href=x>this<p>{prose(1)}") == f"See this\n\n{prose(1)}"
+
+
 def test_only_the_wrapper_tells_an_unmarked_template_from_the_article():
     pages = [unmarked_page(n) for n in range(12)]
     wrapper = wrapper_of(*(page for page, _ in pages[:6]))
