@@ -43,14 +43,14 @@ def expire_events(
     Expired rows fill whole folders, so no kept row is read or rewritten. The archive is written
     first, together with the list of the folders that it has just counted, so a rerun after a stop
     counts none of them again. Late rows of an archived day are added to its counts.
+
+    In logs that ``load_arrivals`` grows, the rows of its latest load date wait for a later run. It
+    reads that date once more, and would store them again.
     """
     cutoff = run_date - timedelta(days_to_keep)
     tables = [Table.open(spark, f"{logs}/{log.name}") for log in LOGS]
     counts = archive_table(spark, archive)
-    expired = [
-        [(day, load) for day, load in table.subpartitions() if _is_before(day or load, cutoff)]
-        for table in tables
-    ]
+    expired = [_expired_partitions(table, cutoff) for table in tables]
     folders, counted = list(map(Table.folders, tables, expired)), set(counts.progress() or ())
     pending = [sorted(set(own) - counted) for own in folders]
     if any(pending):
@@ -65,6 +65,14 @@ def expire_events(
     return [path for table in tables for path in table.discard_retired()]
 
 
+def _expired_partitions(table: Table, cutoff: date) -> list[tuple[Partition, Partition]]:
+    return [
+        (day, load_date)
+        for day, load_date in table.subpartitions()
+        if _is_before(day or load_date, cutoff) and str(load_date) != table.progress()
+    ]
+
+
 def _is_before(day: Partition, cutoff: date) -> bool:
     """A day outside Python's years is text, and starts with a plus sign if it is in the future."""
     return not day.startswith("+") if isinstance(day, str) else day < cutoff
@@ -77,6 +85,8 @@ def erase_dormant_accounts(
 
     Only days with such rows are rewritten. Messages go first, in one step: a rerun after a stop
     then finds in the feed exactly the accounts that are left to erase, so no list of them is kept.
+
+    The raw source is not changed. Erase there too, or a later load may bring a receiver's id back.
     """
     tables = [Table.open(spark, f"{logs}/{log.name}") for log in (MESSAGES, FEED)]
     long_ago = Period.all_before(run_date - timedelta(dormant_days))

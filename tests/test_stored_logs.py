@@ -138,6 +138,16 @@ def test_expiry_counts_each_row_once_across_a_stop_and_late_rows(spark, stored,
     assert_rows(FEED.read(spark, logs), kept)
 
 
+def test_the_next_load_does_not_bring_an_expired_row_back(spark, tmp_path, target):
+    very_late = action(1, "2023-12-01 08:00", delay=60 * DAY)
+    source, logs = write_source(tmp_path / "raw", feed_actions=[very_late]), str(tmp_path / "logs")
+    for day in (jan(30), jan(31)):
+        load_arrivals(spark, day, source, logs)
+        expire_events(spark, day, logs, target)
+    assert_rows(archive_table(spark, target).read().select("rows"), [(1,)])
+    assert FEED.read(spark, logs).isEmpty()
+
+
 def test_erasure_survives_a_stop_and_leaves_the_id_in_no_file(spark, stored):
     recent, wrong_clock = action(1, "2024-01-20"), action(2, "2023-12-01", delay=31 * DAY)
     logs = stored(
