@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import zip_longest
 
 from pulsemill.llm.markup import HEADINGS, PROSE, Text, read_page
 from pulsemill.llm.wrappers import SLOT, Pattern, align
@@ -24,8 +25,17 @@ def main_text(page: str, wrapper: Pattern) -> str:
     parts = _Part(Pattern.of(read_page(page)), wrapper, wrapper.pages).article()
     # If the pages are all copies of one article, that article itself looks like template.
     with_template = sum(part.template - part.varying for part in parts) > 0
-    texts = sorted(text for part in parts for text in part.texts(with_template))
-    return "\n\n".join(text.content for text in texts)
+    return "\n\n".join(text.content for text in sorted(_texts(parts, with_template)))
+
+
+def _texts(parts: list[_Part], with_template: bool) -> Iterator[Text]:
+    """The blocks that ``parts`` hold. A subheading over varying text stays even if it is fixed."""
+    for part, following in zip_longest(parts, parts[1:]):
+        heads_text = bool(following and following.varying and not following.has_title)
+        wanted = with_template or (heads_text and part.tag in HEADINGS and not part.has_title)
+        if part.varying or (wanted and part.template):
+            yield from part.own.texts
+            yield from _texts(part.children, wanted)
 
 
 class _Part:
@@ -92,13 +102,6 @@ class _Part:
         inner = [core] if core.is_prose or core.own.repeated else core.article()
         return [*(child for child in self.children[first : last + 1] if child is not core), *inner]
 
-    def texts(self, with_template: bool) -> Iterator[Text]:
-        """The blocks of text that this part holds."""
-        if self.varying or (with_template and self.template):
-            yield from self.own.texts
-            for child in self.children:
-                yield from child.texts(with_template)
-
     @property
     def _merit(self) -> float:
         return self.weight * (HEADLINE_BONUS if self.has_title else 1)

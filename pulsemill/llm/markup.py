@@ -183,7 +183,7 @@ class _Reader:
         self._end_text()
         while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSED_BY.get(tag, ()):
             self._close()
-        parent = self._open[-1]
+        parent = self._headline_parent() if tag == "h1" else self._open[-1]
         if len(self._open) <= MAX_DEPTH:
             element = Element(tag, label)
             parent.children.append(element)
@@ -193,6 +193,14 @@ class _Reader:
         self._open.append(element)
         self._depths[tag] += 1
 
+    def _headline_parent(self) -> Element:
+        """A headline belongs to its article even from inside a header, but no other furniture."""
+        around = self._open[-MAX_DEPTH:]
+        articles = [element for element in around if element.tag == "article"]
+        furniture = (element.label for element in around if element.label.endswith("!"))
+        is_lifted = articles and all("header" in label for label in furniture)
+        return articles[-1] if is_lifted else around[-1]
+
     def _close(self) -> str:
         element = self._open.pop()
         self._depths[element.tag] -= 1

@@ -75,6 +75,27 @@ def test_an_unclosed_link_does_not_turn_the_article_into_a_menu():
     assert alone(f"<p>See <a href=x>this<p>{prose(1)}") == f"See this\n\n{prose(1)}"
 
 
+@pytest.mark.parametrize("tag", ["header", "div class=entry-header"])
+def test_an_article_keeps_the_headline_in_its_own_header(tag):
+    page = f"""<header><h1>No</h1></header><article>
+        <{tag}><div><h1>Title</h1></div><p>No byline</p></{tag.split()[0]}><p>Body</p>
+        <aside><header><h1>No</h1></header></aside>
+        <div id=comments><article><header><h1>No</h1></header></article></div></article>"""
+    assert alone(page) == "Title\n\nBody"
+
+
+def test_standing_subheadings_stay_only_above_the_text_of_the_article():
+    def recipe(n: int) -> tuple[str, str]:
+        blocks = [f"Dish {n}", "Ingredients", prose(n, 20), "Method", prose(10 + n, 60)]
+        page = """<article><h2>No section name</h2><h1>{}</h1><h2>{}</h2><p>{}<h2>{}</h2><p>{}
+            <h3>No more to read</h3><ul><li><a href=/>Home</a></ul></article>""".format(*blocks)
+        return page, "\n\n".join(blocks)
+
+    pages = [recipe(n) for n in range(5)]
+    wrapper = wrapper_of(*(html for html, _ in pages))
+    assert [main_text(html, wrapper) for html, _ in pages] == [text for _, text in pages]
+
+
 def test_only_the_wrapper_tells_an_unmarked_template_from_the_article():
     pages = [unmarked_page(n) for n in range(12)]
     wrapper = wrapper_of(*(page for page, _ in pages[:6]))
