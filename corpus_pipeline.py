@@ -8,16 +8,22 @@ texts pass the toxicity filter, shrink to one row as exact copies, and are left
 any text without words. Repeated rows shrink to one. No text is cut, and no rows give no pieces.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.llm import queries
 from pulsemill.llm.exact_dedup import drop_exact_duplicates
 from pulsemill.llm.mixing import cycled_weights, mix_documents
 from pulsemill.llm.near_dedup import drop_near_duplicates
-from pulsemill.llm.packing import pack_documents
+from pulsemill.llm.packing import assemble_sequences, pack_documents
 from pulsemill.llm.tokens import tokenizer_file
 from pulsemill.llm.toxicity import drop_toxic, fit_toxicity
-from pulsemill.session import checkpointed
+from pulsemill.session import build_session, checkpointed
+from pulsemill.sources import files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +67,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir), replaces=[docs])
     return docs
+
+
+def prepare(spark: SparkSession, source: str, target: str) -> str:
+    """Keep each stage's table under ``target``, and return the folder of the padded sequences.
+
+    A job that was stopped resumes after its last finished stage, so other input needs another
+    ``target``. What an unfinished stage wrote is ignored, and nothing there is ever deleted.
+    """
+    docs = queries.read_table(spark, source)
+    for name, stage in STAGES:
+        table = _stored(spark, f"{target}/{name}", partial(stage, spark, docs, source))
+        docs = spark.read.parquet(table)
+    return _stored(spark, f"{target}/sequences", partial(assemble_sequences, docs))
+
+
+def _stored(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of the finished table in ``folder``, which is computed only if there is none."""
+    if marker := files.last_match(spark, f"{folder}/attempt-*/_SUCCESS"):
+        return marker.removesuffix("/_SUCCESS")
+    attempt = files.qualified(spark, f"{folder}/attempt-{uuid.uuid4().hex}")
+    compute().write.parquet(attempt)
+    return attempt
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`prepare` from the command line, and print where the sequences are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--source", required=True, help="the folder with documents and labels")
+    parser.add_argument("--target", required=True, help="the folder for the table of each stage")
+    options = parser.parse_args(arguments)
+    print(prepare(build_session(), options.source, options.target))
+
+
+if __name__ == "__main__":
+    main()

@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pulsemill.llm import queries
-from pulsemill.llm.tokens import pack_ids, tokenizer_file
+from pulsemill.llm.tokens import ID_BYTES, pack_ids, tokenizer_file
 from pulsemill.session import checkpointed
 from tests.llm.corpus import ODD_ROWS, documents, duckdb_on, prose, reworded
 from tests.support import assert_rows, sample_data
@@ -86,5 +87,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == mixed
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def broken(spark, docs, source):
+        return docs.where(F.raise_error("stopped").isNull())
+
+    rows = [(1, prose(1), "a"), (2, prose(1), "a"), (3, prose(3), "a")]
+    source = write_corpus(spark, tmp_path, rows, [])
+    arguments = ["--source", source, "--target", f"{source}/prepared"]
+
+    def run_with(dedup, pack) -> str:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("dedup", dedup), ("packing", pack)])
+        corpus_pipeline.main(arguments)
+        return capsys.readouterr().out.strip()
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(Exception, match="stopped"):
+        run_with(corpus_pipeline.remove_exact_copies, broken)
+    folder = run_with(broken, corpus_pipeline.pack_sequences)
+    assert run_with(broken, broken) == folder
+    (sequence,) = spark.read.parquet(folder).collect()
+    assert (len(sequence.offsets), len(sequence.ids)) == (2, 4096 * ID_BYTES)
+
+
 def test_the_pipeline_runs_on_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
