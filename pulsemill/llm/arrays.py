@@ -40,11 +40,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, (bounds - bounds[0]).astype(np.int64)
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts. A text longer than a chunk is never cut."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes of whole texts. A longer text is never cut."""
     if len(texts):
         ends = utf8(texts)[1][1:] + _BYTES_PER_ROW * np.arange(len(texts))
-        cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
             yield texts[start:end]
 

@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
     ``tokenizer`` is a vocabulary file, which only the machine that starts the job needs to have.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long"), readable_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     pieces = checkpointed(map_batches(texts, partial(_pack, vocabulary, packing), _PIECES))
     span = _SEQUENCES_PER_PARTITION * packing.partitions_per_merge
     merge_id = F.col("sequence_id") - F.col("sequence_id") % span + _SEQUENCES_PER_PARTITION // 2
@@ -143,9 +143,9 @@ def _pack(vocabulary: Broadcast, packing: Packing, batches: Batches) -> Batches:
     encode, end = encoder(vocabulary.value), pack_ids([packing.end_id])
 
     def documents() -> Iterator[Piece]:
-        for doc_id, text in chain.from_iterable(map(rows_in, batches)):
-            ids = encode(text) + end
-            yield Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
+        for batch in batches:
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+                yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
 
     first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
     windows = OpenWindows(packing)

@@ -2,16 +2,22 @@
 
 import os
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from pulsemill.llm.arrays import chunks
+
 ID_BYTES = 4
 
-# About 100 MB in each Python worker, and just short of the size at which a dict doubles.
-_MAX_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED_WORD = 48
+# Room in each Python worker for the ids of about a million words.
+REMEMBERED_BYTES = 32 << 20
+# The remembered words are scanned once for this much text.
+_STEP_BYTES = 2 << 20
+_MAX_CHUNKS = 256
 _END_OF_CYRILLIC = 0x0530
 
 # Every kind of ASCII white space, between words, numbers, punctuation and accents.
@@ -28,8 +34,12 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    return (_encode_whole(tokenizer, text.as_py()) for text in texts)
 
 
 def _model_input(tokenizer: Tokenizer, text: str) -> list[str]:
@@ -52,40 +62,70 @@ def _letters_and_marks(tokenizer: Tokenizer) -> tuple[dict[int, str], str]:
     return spellings, "".join(marks)
 
 
-class _KnownWords(dict):
-    """The ids of the words seen lately. It starts afresh when full, which bounds its memory.
+class WordEncoder:
+    """Encodes texts word by word, and remembers the ids of words in an Arrow table.
 
-    Normalising and splitting a new word costs more than encoding it, so a word of plain letters
-    goes straight to the tokenizer's model.
+    A word takes a quarter of the room there that it would in a dict. Once the table is larger than
+    ``max_bytes`` it keeps only the words of the texts at hand, which include all frequent ones.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._spellings, marks = _letters_and_marks(tokenizer)
-        self._letters, self._marks = frozenset(map(chr, self._spellings)), marks.encode()
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(self._marks)
-        if not stem or not self._letters.issuperset(letters := stem.decode()):
-            ids = _encode_whole(self._tokenizer, word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            tokens = self._model.tokenize(letters.translate(self._spellings))
-            ids = pack_ids([token.id for token in tokens])
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int = REMEMBERED_BYTES) -> None:
+        self._tokenizer, self._model, self._max_bytes = tokenizer, tokenizer.model, max_bytes
+        self._spellings, self._marks = _letters_and_marks(tokenizer)
+        self._letters = "".join(map(chr, self._spellings))
+        self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each of the non-null ``texts``."""
+        for part in chunks(texts, _STEP_BYTES):
+            yield from (ids.as_py() for ids in self._encode_part(part.cast(pa.string())))
+        # An idle worker would otherwise hold on to all the room that its last texts needed.
+        pa.default_memory_pool().release_unused()
+
+    def _encode_part(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        bounds, words = words.offsets, words.values.dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Letters and the marks that follow them are looked up apart, which leaves fewer words."""
+        stems, tails = pc.utf8_rtrim(words, self._marks), pc.utf8_ltrim(words, self._letters)
+        is_plain = self._is_plain(stems)
+        halves = [pc.if_else(is_plain, stems, words), pc.if_else(is_plain, tails, "")]
+        halves = pa.concat_arrays(halves).dictionary_encode()
+        ids = self._look_up(halves.dictionary).take(halves.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _is_plain(self, words: pa.Array) -> pa.Array:
+        return pc.equal(pc.utf8_ltrim(words, self._letters), "")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which the new ones are remembered."""
+        seen = self.known.filter(pc.is_in(self.known["word"], words))
+        new = self._learn(words.filter(pc.invert(pc.is_in(words, seen["word"]))))
+        at_hand = pa.concat_tables([seen, new]).combine_chunks()
+        is_full = self.known.get_total_buffer_size() > self._max_bytes
+        self.known = at_hand if is_full else pa.concat_tables([self.known, new])
+        if self.known["word"].num_chunks > _MAX_CHUNKS:
+            self.known = self.known.combine_chunks()
+        return at_hand["ids"].take(pc.index_in(words, at_hand["word"])).combine_chunks()
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """Normalising and splitting cost more than encoding, so plain letters skip both."""
+        pairs = zip(words.to_pylist(), self._is_plain(words).to_pylist(), strict=True)
+        ids = (
+            pack_ids([token.id for token in self._model.tokenize(word.translate(self._spellings))])
+            if is_plain
+            else _encode_whole(self._tokenizer, word)
+            for word, is_plain in pairs
+        )
+        return pa.table({"word": words, "ids": pa.array(ids, pa.binary())})
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, without special tokens, for a vocabulary in JSON.
+def encoder(vocabulary: str) -> Callable[[pa.Array], Iterator[bytes]]:
+    """A function from texts to the ids of each, without special tokens, for a vocabulary in JSON.
 
     A tokenizer that drops white space encodes each word on its own. Words recur all the time, so
     remembering their ids gives the same result many times faster. Other tokenizers get whole texts.
@@ -93,5 +133,6 @@ def encoder(vocabulary: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, by_word = partial(_encode_whole, tokenizer), _KnownWords(tokenizer).encode
-    return by_word if by_word(_PROBE.encode()) == whole(_PROBE.encode()) else whole
+    whole, by_word = partial(_encode_each, tokenizer), WordEncoder(tokenizer).encode
+    probe = pa.array([_PROBE])
+    return by_word if list(by_word(probe)) == list(whole(probe)) else whole

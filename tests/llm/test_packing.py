@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from pulsemill.llm.packing import OpenWindows, Packing, Piece, assemble_sequences, pack_documents
 from pulsemill.llm.queries import VOCABULARY
-from pulsemill.llm.tokens import encoder, pack_ids, tokenizer_file
+from pulsemill.llm.tokens import WordEncoder, encoder, pack_ids, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 FRAGMENTS = [*"aZé1.,' \t\n\x0b\x1c\u00a0\u0301ΣİΑ語🙂", "'s", "the", "The", "<|endoftext|>"]
@@ -25,21 +26,34 @@ def lengths_of(sequences) -> list[list[int]]:
     return [[piece.length for piece in pieces] for pieces in sequences]
 
 
+def ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 @pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encode = encoder(Path(tokenizer_file(name)).read_text("utf-8"))
 
-    @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
     @settings(deadline=None, max_examples=1000)
-    def compare(text):
-        assert encode(text.encode()) == pack_ids(
-            tokenizer.encode(text, add_special_tokens=False).ids
-        )
+    def compare(texts):
+        assert list(encode(pa.array(["skipped", *texts])[1:])) == ids_of(tokenizer, texts)
 
     compare()
 
 
+@pytest.mark.parametrize("max_bytes", [0, 2_000, 1_000_000])
+def test_remembered_words_stay_within_their_room(max_bytes):
+    tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
+    words = WordEncoder(tokenizer, max_bytes)
+    for seed in range(300):
+        texts = [f"{prose(seed, 8)}?!", "", f" {prose(seed + 1, 8).title()}, "]
+        assert list(words.encode(pa.array(texts, pa.large_string()))) == ids_of(tokenizer, texts)
+        assert words.known.nbytes <= max_bytes + 1_000
+    assert len(words.known["word"].unique()) == len(words.known)
+
+
 def test_the_best_fit_is_taken_and_the_fullest_window_goes():
     windows = OpenWindows(Packing(length=10, open_windows=2, max_padding=10))
     assert lengths_of(windows.pack(pieces_of(6, 7, 2, 5, 4, 23))) == [[7, 2], [6, 4], [10], [10]]
