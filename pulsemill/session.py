@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -31,6 +32,8 @@ _COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 
 # The folder that this run made for each checkpoint.
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The checkpoints behind the short-lived result that this thread is building.
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def build_session(
@@ -84,6 +87,7 @@ def checkpointed(rows: DataFrame, replaces: Iterable[DataFrame] = ()) -> DataFra
     rows.write.parquet(f"{folder}/rows")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     _checkpoint_folders[stored] = folder
+    _intermediates.get([]).append(stored)
     release(*replaces)
     return stored
 
@@ -95,6 +99,20 @@ def release(*checkpoints: DataFrame) -> None:
             remove(rows.sparkSession, folder)
 
 
+@contextmanager
+def short_lived(build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """The result of ``build``, to be stored within a block. The checkpoints it made are then freed.
+
+    Those that existed before stay, and so do those that the block itself makes.
+    """
+    made, context = [], copy_context()
+    context.run(_intermediates.set, made)
+    try:
+        yield context.run(build)
+    finally:
+        release(*made)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those ``settings`` that the session has left unset."""
