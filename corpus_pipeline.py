@@ -22,7 +22,7 @@ from pulsemill.llm.near_dedup import drop_near_duplicates
 from pulsemill.llm.packing import assemble_sequences, pack_documents
 from pulsemill.llm.tokens import tokenizer_file
 from pulsemill.llm.toxicity import drop_toxic, fit_toxicity
-from pulsemill.session import build_session, checkpointed
+from pulsemill.session import build_session, checkpointed, short_lived
 from pulsemill.sources import files
 
 
@@ -62,10 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Once a stage's result is written, its working tables and the result before it are freed.
+    """
     docs = queries.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir), replaces=[docs])
+        with short_lived(partial(stage, spark, docs, sf_dir)) as result:
+            docs = checkpointed(result, replaces=[docs])
     return docs
 
 
@@ -87,7 +91,8 @@ def _stored(spark: SparkSession, folder: str, compute: Callable[[], DataFrame])
     if marker := files.last_match(spark, f"{folder}/attempt-*/_SUCCESS"):
         return marker.removesuffix("/_SUCCESS")
     attempt = files.qualified(spark, f"{folder}/attempt-{uuid.uuid4().hex}")
-    compute().write.parquet(attempt)
+    with short_lived(compute) as result:
+        result.write.parquet(attempt)
     return attempt
 
 

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from pulsemill.llm import queries
 from pulsemill.llm.tokens import ID_BYTES, pack_ids, tokenizer_file
-from pulsemill.session import checkpointed
+from pulsemill.session import checkpointed, shared_folder
+from pulsemill.sources import files
 from tests.llm.corpus import ODD_ROWS, documents, duckdb_on, prose, reworded
 from tests.support import assert_rows, sample_data
 
@@ -111,5 +112,10 @@ def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(
     assert (len(sequence.offsets), len(sequence.ids)) == (2, 4096 * ID_BYTES)
 
 
-def test_the_pipeline_runs_on_no_rows(spark, tmp_path):
+def test_the_pipeline_runs_on_no_rows_and_leaves_only_its_result(spark, tmp_path):
+    def checkpoints() -> set[str]:
+        return set(files.list_names(spark, f"{shared_folder(spark)}/pulsemill", "*/rows"))
+
+    before = checkpoints()
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+    assert len(checkpoints() - before) == 1
