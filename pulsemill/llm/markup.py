@@ -1,7 +1,7 @@
 """Raw HTML as a balanced stream of block tags and texts, however broken the page is.
 
 Inline tags dissolve into the text around them. One line break is a space, and two end a block.
-Scripts, styles, comments and form controls vanish.
+Scripts, styles, comments, form controls and the stand-in texts of media vanish.
 """
 
 import html
@@ -21,7 +21,8 @@ _CONTAINERS = frozenset(
     "article center details div hgroup main section table tbody td tfoot th thead tr".split()
 )
 _BLOCKS = PROSE | _FURNITURE | _CONTAINERS
-_UNREAD = frozenset("iframe noscript script select style svg template textarea title".split())
+_RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_UNREAD = _RAW_TEXT | frozenset("audio canvas datalist object select svg template video".split())
 _CONTROLS = frozenset("button label".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -83,7 +84,7 @@ class Element:
 
 def read_page(page: str) -> Element:
     """The blocks of a whole page. References are decoded and white space is collapsed."""
-    reader, position = _Reader(), 0
+    reader, position, unclosed = _Reader(), 0, set()
     while token := _TOKEN.search(page, position):
         if token.start() > position:
             reader.text(page[position : token.start()])
@@ -95,16 +96,33 @@ def read_page(page: str) -> Element:
             reader.end(tag)
         elif tag not in _UNREAD:
             reader.start(tag, attributes)
-        elif not attributes.endswith("/"):
-            end = _end_tag(tag).search(page, position)
-            position = end.start() if end else len(page)
+        elif not attributes.endswith("/") and tag not in unclosed:
+            if end := _end_of(tag, page, position):
+                position = end
+            else:
+                unclosed.add(tag)
     reader.text(page[position:])
     return reader.finish()
 
 
+def _end_of(tag: str, page: str, position: int) -> int | None:
+    """Where the unread element that is open at ``position`` ends.
+
+    Raw text cannot nest, and without an end tag it takes the rest of the page. Any other unclosed
+    element gives None, so that it does not swallow the article after it.
+    """
+    depth = 1
+    for found in _tags_named(tag).finditer(page, position):
+        depth += -1 if found[1] else not found[0].endswith("/")
+        if not depth:
+            return found.start()
+    return len(page) if tag in _RAW_TEXT else None
+
+
 @cache
-def _end_tag(tag: str) -> re.Pattern:
-    return re.compile(rf"</{tag}[\s/>]", re.IGNORECASE)
+def _tags_named(tag: str) -> re.Pattern:
+    slash = "/" if tag in _RAW_TEXT else "/?"
+    return re.compile(rf"<({slash}){tag}(?=[\s/>])[^>]*+", re.IGNORECASE)
 
 
 @lru_cache(maxsize=4096)

@@ -177,3 +177,21 @@ def test_a_hot_host_and_odd_rows(spark):
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in [*site, *odd]]
     assert_rows(extract_main_text(pages), expected)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "embedded",
+    [
+        "<video src='a.mp4'><p>Your browser cannot play this.</p></video>",
+        "<object><object>No plug-in.</object><p>Get the player.</p></OBJECT>",
+        "<svg><svg/><svg><text>x axis</text></svg><text>y axis</text></svg>",
+        "<template><template>inner</template><p>outer</p></template>",
+        "<script>document.write('<script>')</script>",
+        "<svg><path d='M0 0'>",
+        "<video>" * 50_000,
+    ],
+    ids=["media", "objects", "drawings", "templates", "raw text", "unclosed", "many unclosed"],
+)
+def test_embedded_content_goes_and_the_article_after_it_stays(embedded):
+    page = f"<article><p>Before.</p>{embedded}<p>After.</p></article>"
+    assert main_text(page, empty_wrapper()) == "Before.\n\nAfter."
