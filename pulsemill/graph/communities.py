@@ -37,7 +37,9 @@ def communities(edges: DataFrame, precision: float = 1e-7) -> DataFrame:
             if merged is apart:
                 return final_groups([members], "community")
             parents = merged.select(F.col("node").alias("group"), F.col("group").alias("parent"))
-            regrouped = salted_join(members, parents, "group").withColumn("group", F.col("parent"))
+            regrouped = salted_join(members, parents, "group", merge=True).select(
+                "node", "degree", F.col("parent").alias("group")
+            )
             members = checkpointed(regrouped, replaces=[members, merged, groups.rows])
 
 
@@ -85,7 +87,7 @@ def _move(neighbours: Salted, members: DataFrame, ends: int, seed: int) -> DataF
     groups = members.groupBy("group").agg(
         F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single")
     )
-    placed = salted_join(members, groups, "group")
+    placed = salted_join(members, groups, "group", merge=True)
     options = (
         send(neighbours, placed.drop("degree"))
         .unionByName(placed.withColumn("own", F.lit(True)), allowMissingColumns=True)

@@ -51,7 +51,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def send(edges: Salted, values: DataFrame) -> DataFrame:
     """Pass the columns of each ``node`` along its edges. The result's ``node`` is the receiver."""
-    return edges.join(values.withColumnRenamed("node", "src")).withColumnRenamed("dst", "node")
+    sent = edges.join(values.withColumnRenamed("node", "src"), merge=True)
+    return sent.withColumnRenamed("dst", "node")
 
 
 def contract(edges: Salted, grouping: DataFrame) -> DataFrame:
@@ -76,10 +77,11 @@ def final_groups(levels: Sequence[DataFrame], name: str) -> DataFrame:
     outcome = levels[-1].select("node", "group")
     for level in reversed(levels[:-1]):
         above = outcome.toDF("group", "parent")
-        members = salted_join(level.select("node", "group"), above, "group", "left")
+        members = salted_join(level.select("node", "group"), above, "group", "left", merge=True)
         outcome = members.select("node", F.coalesce("parent", "group").alias("group"))
     outcome = checkpointed(outcome)
     summary = outcome.groupBy("group").agg(
         F.min("node").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
     )
-    return salted_join(outcome, summary, "group").drop("group").withColumnRenamed("node", "user_id")
+    named = salted_join(outcome, summary, "group", merge=True)
+    return named.drop("group").withColumnRenamed("node", "user_id")

@@ -83,11 +83,16 @@ class Salted:
     def _join_keys(self) -> list[str]:
         return [self.key] if self.hot is None else [self.key, "shard"]
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join to ``lookup``, whose rows are repeated for the hot keys only."""
+    def join(self, lookup: DataFrame, how: str = "inner", merge: bool = False) -> DataFrame:
+        """An inner or left join to ``lookup``, whose rows are repeated for the hot keys only.
+
+        ``merge`` insists on a sort-merge join, as loops should: a side that is small enough to be
+        broadcast would pass through the driver again in every iteration.
+        """
         if self.hot is not None:
             shards = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
             lookup = lookup.join(self.hot, self.key, "left").withColumn("shard", shards)
+        lookup = lookup.hint("merge") if merge else lookup
         return self.rows.join(lookup, self._join_keys, how).drop("shard", "shards")
 
     @contextmanager
@@ -98,6 +103,8 @@ class Salted:
             yield replace(self, rows=arranged)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", merge: bool = False
+) -> DataFrame:
     """A single :class:`Salted` join. It reads ``rows`` twice, so they should be cheap to read."""
-    return Salted.of(rows, key).join(lookup, how)
+    return Salted.of(rows, key).join(lookup, how, merge)

@@ -11,6 +11,7 @@ from pulsemill.graph.cohesion import unsettled
 from pulsemill.operators.joins import Salted
 from pulsemill.plans import graph
 from pulsemill.plans.sql_parts import IN_REPORT_WINDOW
+from pulsemill.session import checkpointed
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
@@ -138,6 +139,27 @@ def test_large_sparse_groups_are_found(spark, tmp_path, groups, size, contacts,
     assert modularity_of(rows_of(graph.contact_communities(spark, source)), source) >= 0.6
 
 
+def test_communities_merge_again_after_no_single_user_has_moved(spark, tmp_path):
+    circles = [pair for n in range(0, 256, 4) for pair in combinations(range(n, n + 4), 2)]
+    ring = [(n + 3, (n + 4) % 256) for n in range(0, 256, 4)]
+    source = source_of(tmp_path, mutual([*circles, *ring]))
+    assert modularity_of(rows_of(graph.contact_communities(spark, source)), source) >= 0.89
+
+
+def test_no_pass_sends_the_graph_through_the_driver(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows, replaces=()):
+        rows.explain()
+        return checkpointed(rows, replaces)
+
+    monkeypatch.setattr("pulsemill.graph.communities.checkpointed", explained)
+    triangles = [*combinations((1, 2, 3), 2), *combinations((4, 5, 6), 2)]
+    found = graph.contact_communities(spark, source_of(tmp_path, mutual(triangles)))
+    assert_rows(found, [(user, 1 if user < 4 else 4, 3) for user in range(1, 7)])
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastExchange" not in plans
+
+
 def test_only_the_neighbours_of_fallen_bounds_are_recomputed(spark):
     chain = spark.createDataFrame(mutual(pairwise(range(8))), "src long, dst long")
     bounds = [(node, 1 if node == 3 else 2, 2) for node in range(8)]
