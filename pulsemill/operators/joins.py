@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,26 +25,44 @@ MAX_HOT_KEYS = 10_000
 _PROBES_PER_SHARD = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys with the number of ``shards`` that each would fill, or None if there are none.
+class KeySizes(NamedTuple):
+    """The :func:`hot_keys` of some rows, and about how many rows all keys and the hot ones have."""
+
+    hot: DataFrame | None
+    rows: int
+    hot_rows: int
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Estimate how many ``rows`` there are, and which keys hold many of them.
 
     This runs a job that reads the key columns and shuffles next to nothing.
     """
     spark = rows.sparkSession
     rows_per_shard, most_shards = rows_per_task(spark), 4 * shuffle_partitions(spark)
     probes = min(_PROBES_PER_SHARD, rows_per_shard)
+    # The total has null keys, and Arrow takes a null struct only if its fields may be null too.
+    fields = rows.select(*keys).schema.toNullable()
     found = (
-        rows.select(*keys)
+        rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
         .sample(probes / rows_per_shard, seed=0)
-        .groupBy(*keys)
-        .count()
+        .groupingSets([list(keys), []], *keys)
+        .agg(F.count("*").alias("count"), (F.grouping_id() > 0).alias("is_total"))
         .where(F.col("count") > probes)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / probes), F.lit(most_shards)).alias("shards"))
+        .orderBy(F.desc("is_total"), F.desc("count"))
+        .limit(1 + MAX_HOT_KEYS)
+        .withColumn("shards", F.least(F.ceil(F.col("count") / probes), F.lit(most_shards)))
         .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+    sizes = [count * rows_per_shard // probes for count in found["count"].to_pylist()]
+    hottest = found.slice(1).select([*keys, "shards"]) if sizes[1:] else None
+    hot = None if hottest is None else F.broadcast(spark.createDataFrame(hottest))
+    return KeySizes(hot, sum(sizes[:1]), sum(sizes[1:]))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys with the number of ``shards`` that each would fill, or None without any."""
+    return key_sizes(rows, keys).hot
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

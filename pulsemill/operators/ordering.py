@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.operators.joins import hot_keys
-from pulsemill.session import checkpointed, shuffle_partitions
+from pulsemill.operators.joins import key_sizes
+from pulsemill.session import checkpointed, tasks_to_hold
 
 
 def with_previous(
@@ -20,22 +20,25 @@ def with_previous(
 
     An ordinary key takes one shuffle. The rows of hot keys are cut into even parts and sorted one
     part at a time: each part is opened by a seed row with the last value of the parts before it,
-    and the seeds come from a window over just one summary row per part.
+    and the seeds come from a window over just one summary row per part. Either way, the number of
+    tasks follows the number of rows.
     """
-    keys, in_order, hot = list(keys), ["time", *tiebreak], hot_keys(timeline, keys)
+    spark, keys, in_order = timeline.sparkSession, list(keys), ["time", *tiebreak]
+    hot, size, hot_size = key_sizes(timeline, keys)
+    tasks, parts = tasks_to_hold(spark, size - hot_size), tasks_to_hold(spark, hot_size)
     ordinary = timeline if hot is None else timeline.join(hot, keys, "anti")
-    ordinary = _merged(ordinary.repartition(*keys)).withColumn("previous", value)
+    ordinary = _merged(ordinary.repartition(tasks, *keys)).withColumn("previous", value)
     result = _shift(ordinary, keys, in_order)
     if hot is None:
         return result
     busy = _merged(timeline.join(hot, keys, "semi"))
-    parts = min(hot.agg(F.sum("shards")).first()[0], shuffle_partitions(timeline.sparkSession))
     busy = _numbered_parts(busy.repartitionByRange(parts, *keys, *in_order))
     busy = busy.withColumn("previous", value)
     last_in_part = F.max_by("previous", F.when(F.col("previous").isNotNull(), F.struct(*in_order)))
     seeds = _shift(busy.groupBy(*keys, "part").agg(last_in_part.alias("previous")), keys, ["part"])
+    opened = busy.unionByName(seeds, allowMissingColumns=True).repartition(parts, *keys, "part")
     # A seed has no time, and so sorts first.
-    seeded = _shift(busy.unionByName(seeds, allowMissingColumns=True), [*keys, "part"], in_order)
+    seeded = _shift(opened, [*keys, "part"], in_order)
     return result.unionByName(seeded.where(F.col("time").isNotNull()).drop("part"))
 
 

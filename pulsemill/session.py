@@ -1,5 +1,6 @@
 """Session settings, and the shared folder that holds checkpoints and scratch tables."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -14,6 +15,7 @@ from pulsemill.sources.files import make_temporary_folder, remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.pulsemill.rowsPerTask"
+MAX_ROWS_PER_TASK_SETTING = "spark.pulsemill.maxRowsPerTask"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -151,3 +153,18 @@ def tasks_for(rows: DataFrame) -> int:
     """Count ``rows`` and size a fixed partitioning, which adaptive execution would not adjust."""
     spark = rows.sparkSession
     return min(rows.count() // rows_per_task(spark) + 1, shuffle_partitions(spark))
+
+
+def max_rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task should have to sort or group at most."""
+    return int(spark.conf.get(MAX_ROWS_PER_TASK_SETTING, "500000"))
+
+
+def tasks_to_hold(spark: SparkSession, size: int) -> int:
+    """Size a partitioning of ``size`` rows, so that more rows mean more tasks, not larger ones.
+
+    Adaptive execution only merges partitions, and goes by their compressed bytes, which are a
+    small part of the memory that sorting or grouping narrow rows takes.
+    """
+    worthwhile = min(size // rows_per_task(spark) + 1, shuffle_partitions(spark))
+    return max(worthwhile, math.ceil(size / max_rows_per_task(spark)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsemill.operators.joins import Salted, hot_keys, lookup_join
 from pulsemill.operators.ordering import ranked, with_previous
 from pulsemill.plans.registry import all_plans
+from pulsemill.session import MAX_ROWS_PER_TASK_SETTING, default_settings
 from pulsemill.sources.exports import parse_feed_lines, read_export
 from tests.support import assert_rows, rows_of
 
@@ -103,3 +104,22 @@ def test_a_hot_key_is_spread_even_if_all_its_rows_have_the_same_time(skewed):
         result.where("key = 0").groupBy("previous").agg(F.min("id"), F.max("id")),
         [(None, 0, 3), (3, 6, 450_000), (450_000, 450_003, 599_997)],
     )
+
+
+@pytest.fixture
+def small_tasks(spark):
+    with default_settings(spark, {MAX_ROWS_PER_TASK_SETTING: "10000"}):
+        yield
+
+
+def largest_task(rows) -> int:
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_a_long_timeline_takes_more_tasks_instead_of_larger_ones(skewed, small_tasks):
+    timeline = skewed.withColumn("time", F.expr("TIMESTAMP_NTZ '2024-01-30 10:00:00'"))
+    result = with_previous(timeline, ["key"], ["id"], F.col("id")).where("previous IS NOT NULL")
+    assert largest_task(result.where("key > 0")) < 25_000
+    assert len(result.inputFiles()) >= 16
+    steps = result.where("key = 0").groupBy(F.col("id") - F.col("previous")).count()
+    assert_rows(steps, [(3, 199_999)])
