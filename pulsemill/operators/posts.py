@@ -34,6 +34,7 @@ def like_attribution(feed: DataFrame) -> DataFrame:
     pair = ["user_id", "post_id"]
     actions = feed.where(known(*pair, "time") & (is_view() | is_like()))
     timeline = actions.select(*pair, "time", is_like().alias("is_like"))
+    # Copies of a like come out of the timeline merged, so the likes need no grouping of their own.
     return (
         with_previous(timeline, pair, ["is_like"], F.when(~F.col("is_like"), F.col("time")))
         .where("is_like")
@@ -43,7 +44,6 @@ def like_attribution(feed: DataFrame) -> DataFrame:
             F.col("previous").alias("view_time"),
             seconds_between("previous", "time").alias("seconds_to_like"),
         )
-        .distinct()
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.operators.joins import Salted, hot_keys, lookup_join
 from pulsemill.operators.ordering import ranked, with_previous
+from pulsemill.operators.posts import like_attribution
 from pulsemill.plans.registry import all_plans
 from pulsemill.session import MAX_ROWS_PER_TASK_SETTING, default_settings
 from pulsemill.sources.exports import parse_feed_lines, read_export
@@ -123,3 +124,21 @@ def test_a_long_timeline_takes_more_tasks_instead_of_larger_ones(skewed, small_t
     assert len(result.inputFiles()) >= 16
     steps = result.where("key = 0").groupBy(F.col("id") - F.col("previous")).count()
     assert_rows(steps, [(3, 199_999)])
+
+
+@pytest.fixture
+def long_feed(spark):
+    """300,000 actions: each user views a post of their own, and likes it twice a day later."""
+    is_view, user = F.col("id") % 3 == 0, F.floor(F.col("id") / 3)
+    return spark.range(300_000).select(
+        user.alias("user_id"),
+        user.alias("post_id"),
+        F.when(is_view, "2024-01-29").otherwise("2024-01-30").cast("timestamp_ntz").alias("time"),
+        F.when(is_view, "view").otherwise("like").alias("action"),
+    )
+
+
+def test_likes_are_attributed_in_small_tasks_and_each_only_once(long_feed, small_tasks):
+    likes = like_attribution(long_feed)
+    assert largest_task(likes) < 5_000
+    assert_rows(likes.groupBy("seconds_to_like").count(), [(86_400, 100_000)])
