@@ -7,21 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.clock import arrived_within, to_instant
+from pulsemill.functions.clock import arrived_within
 from pulsemill.functions.metrics import feed_counts, known
 from pulsemill.operators.sessions import SESSION_GAP, fragments, join_fragments
 from pulsemill.session import cached
 from pulsemill.sources.logs import FEED, event_table, with_event_date
 from pulsemill.sources.schemas import FEED_EVENT, FEED_LOG
-from pulsemill.sources.tables import Table
-from pulsemill.streaming.core import (
-    MAX_DELAY,
-    final_before,
-    read_stream,
-    running_groups,
-    start,
-    watermarked,
-)
+from pulsemill.sources.tables import Table, distinct_values
+from pulsemill.streaming.core import MAX_DELAY, final_before, read_stream, start
 
 # How long after an event the source may still deliver it again.
 REDELIVERY_HORIZON = timedelta(hours=168)
@@ -55,28 +48,43 @@ def landing_tables(spark: SparkSession, target: str) -> Landing:
 def start_feed_landing(
     spark: SparkSession, source: str, target: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append each feed event to a table exactly once, and quarantine rows with unusable times."""
+    """Append each feed event to a table exactly once, and quarantine rows with unusable times.
+
+    The landed events are the state. A redelivery has the time of its original, so a batch is
+    compared only with the stored days that it has accepted rows of.
+    """
     reason = (
         F.when(~known("time"), "no_time")
         .when(F.col("time") > F.col("loaded_at"), "future_time")
         .when(~arrived_within(REDELIVERY_HORIZON), "too_late")
     )
     rows, refused = read_stream(spark, source, FEED).withColumn("reason", reason), known("reason")
-    accepted = rows.where(~refused).select(*FEED_EVENT, to_instant("time").alias("event_time"))
-    sightings = running_groups(watermarked(accepted, REDELIVERY_HORIZON), accepted.columns)
-    events = sightings.where("is_new").select(*FEED_EVENT)
-    landing = landing_tables(spark, target)
+    events, quarantine = landing_tables(spark, target)
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(with_event_date(batch).withColumn("load_date", F.to_date("loaded_at"))) as new:
-            # Stream state advances only when a batch is read whole, even one already stored.
-            new.count()
-            for table, wanted in zip(landing, (~refused, refused), strict=True):
-                if table.progress() != number:
-                    table.append(new.where(wanted), number)
-
-    both = events.unionByName(rows.where(refused), allowMissingColumns=True)
-    return start(both, target, write, every)
+        if events.progress() != number:
+            events.append(_not_landed(batch.where(~refused), events), number)
+        if quarantine.progress() != number:
+            unusable = batch.where(refused).withColumn("load_date", F.to_date("loaded_at"))
+            quarantine.append(unusable, number)
+
+    return start(rows, target, write, every)
+
+
+def _not_landed(arrived: DataFrame, events: Table) -> DataFrame:
+    """The distinct events that have ``arrived`` and that the table lacks, with their day.
+
+    One aggregation drops both kinds of copies, and merges those of a hot row before the shuffle.
+    """
+    stored = events.read(distinct_values(with_event_date(arrived), "event_date"))
+    return with_event_date(
+        arrived.select(*FEED_EVENT, F.lit(True).alias("is_new"))
+        .unionByName(stored.select(*FEED_EVENT, F.lit(False).alias("is_new")))
+        .groupBy(*FEED_EVENT)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def session_table(spark: SparkSession, target: str) -> Table:

@@ -173,6 +173,18 @@ def test_landing_drops_week_old_redeliveries_and_quarantines_the_rest(spark, tar
     )
 
 
+def test_landing_keeps_no_state_and_reads_only_touched_days(spark, target, deliver, monkeypatch):
+    job, read, asked = feed.start_feed_landing, Table.read, []
+    unknown = action(None, "2024-01-10 08:00", gender=None, os=None)
+    deliver(job, [action(1, "2024-01-09 08:00"), unknown, unknown])
+    monkeypatch.setattr(Table, "read", lambda table, days: asked.append(days) or read(table, days))
+    query = deliver(job, [unknown, action(2, "2024-01-11"), action(3, "2024-01-09", delay=-1)])
+    assert not query.lastProgress.stateOperators
+    assert asked == [{jan(10), jan(11)}]
+    landed = read(feed.landing_tables(spark, target).events)
+    assert_rows(landed.select("user_id"), [(1,), (None,), (2,)])
+
+
 def test_a_burst_builds_up_over_batches(spark, target, deliver):
     job, table = messenger.start_burst_alerts, messenger.burst_table(spark, target)
     deliver(job, messages=[message(1, receiver, "2024-01-10 08:00") for receiver in range(9)])
