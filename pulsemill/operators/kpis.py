@@ -23,6 +23,7 @@ from pulsemill.functions.metrics import (
 )
 from pulsemill.functions.slices import ATTRIBUTES, SLICE, each_slice
 from pulsemill.operators.events import USAGE_COUNTS, both_logs, day, usage_counts, week_start
+from pulsemill.session import tasks_to_hold
 
 
 def feed_kpis(feed: DataFrame) -> DataFrame:
@@ -94,14 +95,19 @@ def app_kpi_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return days.select("day", *_app_metrics(), "app_users")
 
 
-def _by_group(usage: DataFrame, period: str, groups: Column, keys: Sequence[str]) -> DataFrame:
+def _by_group(
+    feed: DataFrame, messages: DataFrame, span: Column, groups: Column, keys: Sequence[str]
+) -> DataFrame:
     """Audience counts for overlapping groups, which the generator ``groups`` lists for each row.
 
     A user's rows are brought together before they are repeated per group, so the shuffle does not
-    grow with the number of groups.
+    grow with the number of groups. A task holds all those repeats, so the number of tasks follows
+    the size of the logs.
     """
+    usage = _usage(feed, messages, span, "user_id", *ATTRIBUTES)
+    period, size = usage.columns[0], both_logs(feed, messages).count()
     return (
-        usage.repartition(period, "user_id")
+        usage.repartition(tasks_to_hold(usage.sparkSession, size), period, "user_id")
         .select(period, "user_id", groups, *USAGE_COUNTS)
         .groupBy(period, "user_id", *keys)
         .agg(*totals(USAGE_COUNTS))
@@ -112,8 +118,8 @@ def _by_group(usage: DataFrame, period: str, groups: Column, keys: Sequence[str]
 
 def kpis_by_slice(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The app metrics per day and slice. A row counts under the attributes that it carries."""
-    usage = _usage(feed, messages, day(), "user_id", *ATTRIBUTES)
-    return _by_group(usage, "day", each_slice(), SLICE).select("day", *SLICE, *_app_metrics())
+    slices = _by_group(feed, messages, day(), each_slice(), SLICE)
+    return slices.select("day", *SLICE, *_app_metrics())
 
 
 def weekly_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -127,8 +133,7 @@ def weekly_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
         for subset in combinations(ATTRIBUTES, size)
     ]
     keys = ["grouped_by", *ATTRIBUTES]
-    usage = _usage(feed, messages, week_start(), "user_id", *ATTRIBUTES)
-    return _by_group(usage, "week_start", F.inline(F.array(*cells)), keys).select(
+    return _by_group(feed, messages, week_start(), F.inline(F.array(*cells)), keys).select(
         "week_start", *keys, F.col("app_users").alias("users"), "views", "likes", "messages"
     )
 

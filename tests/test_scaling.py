@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsemill.operators.joins import Salted, hot_keys, lookup_join
+from pulsemill.operators.kpis import kpis_by_slice, weekly_cube
 from pulsemill.operators.ordering import ranked, with_previous
 from pulsemill.operators.posts import like_attribution
 from pulsemill.plans.registry import all_plans
@@ -142,3 +143,12 @@ def test_likes_are_attributed_in_small_tasks_and_each_only_once(long_feed, small
     likes = like_attribution(long_feed)
     assert largest_task(likes) < 5_000
     assert_rows(likes.groupBy("seconds_to_like").count(), [(86_400, 100_000)])
+
+
+@pytest.mark.parametrize("report", [kpis_by_slice, weekly_cube])
+def test_users_are_repeated_per_slice_in_small_tasks(long_feed, small_tasks, capsys, report):
+    feed = long_feed.withColumns({"gender": F.lit(1), "age": F.lit(25), "os": F.lit("iOS")})
+    result = report(feed, feed.drop("post_id", "action"))
+    result.explain()
+    assert re.search(r"hashpartitioning\(\w+#\d+, user_id#\d+L, 60\)", capsys.readouterr().out)
+    assert_rows(result.select("users").distinct(), [(100_000,)])
