@@ -15,7 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.session import cached, rows_per_task, shuffle_partitions, tasks_for
+from pulsemill.session import (
+    cached,
+    max_rows_per_task,
+    rows_per_task,
+    shuffle_partitions,
+    tasks_for,
+    tasks_to_hold,
+)
 
 # Only this many of the hottest keys are treated apart, which bounds every broadcast here. Any
 # other key holds less than one part in MAX_HOT_KEYS of the rows, and goes the ordinary way.
@@ -68,14 +75,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a ``lookup`` with one row per key, fit for raw rows and copies.
 
-    The rows of hot keys are not shuffled at all: their few lookup rows are broadcast to them.
+    The rows of hot keys are not shuffled at all: their few lookup rows are broadcast to them. The
+    others are joined in as many tasks as their number calls for.
     """
-    hot = hot_keys(rows, [key])
+    hot, size, hot_size = key_sizes(rows, [key])
+    spread = _spread_for(size - hot_size, lookup, key)
     if hot is None:
-        return rows.join(lookup, key, how)
-    hot_lookup = F.broadcast(lookup.join(hot, key, "semi"))
-    in_place = rows.join(hot, key, "semi").join(hot_lookup, key, how)
-    return rows.join(hot, key, "anti").join(lookup, key, how).unionByName(in_place)
+        return rows.join(spread, key, how)
+    hot_lookup, is_hot = F.broadcast(lookup.join(hot, key, "semi")), rows[key].eqNullSafe(hot[key])
+    in_place = rows.join(hot, is_hot, "semi").join(hot_lookup, key, how)
+    return rows.join(hot, is_hot, "anti").join(spread, key, how).unionByName(in_place)
+
+
+def _spread_for(size: int, lookup: DataFrame, key: str) -> DataFrame:
+    """Partition ``lookup`` for a join to ``size`` rows, if they could overfill the usual tasks.
+
+    The rows follow that partitioning, but still stay in place if the lookup can be broadcast.
+    """
+    spark = lookup.sparkSession
+    usual = shuffle_partitions(spark)
+    if size <= max_rows_per_task(spark) * min(usual, spark.sparkContext.defaultParallelism):
+        return lookup
+    return lookup.repartition(max(usual, tasks_to_hold(spark, size)), key)
 
 
 @dataclass(frozen=True)

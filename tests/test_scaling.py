@@ -152,3 +152,13 @@ def test_users_are_repeated_per_slice_in_small_tasks(long_feed, small_tasks, cap
     result.explain()
     assert re.search(r"hashpartitioning\(\w+#\d+, user_id#\d+L, 60\)", capsys.readouterr().out)
     assert_rows(result.select("users").distinct(), [(100_000,)])
+
+
+def test_a_large_lookup_is_joined_in_small_tasks_even_with_many_nulls(spark, skewed, small_tasks):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0))).repartition(16)
+    lookup = spark.range(501).select(F.col("id").alias("key"), F.lit(True).alias("found"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(rows, lookup, "key", "left")
+        assert largest_task(joined) < 25_000
+        plain = rows.join(lookup, "key", "left")
+        assert_rows(joined.groupBy("key", "found").count(), plain.groupBy("key", "found").count())
